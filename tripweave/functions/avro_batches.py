@@ -1,0 +1,104 @@
+"""Reads a column of Avro frames, one field of all messages at a time.
+
+This runs inside tasks and is shipped to them by value, so it imports nothing from the package.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_HEADER_BYTES = 5
+_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
+
+
+class _Cursors:
+    """A read position in each of many messages. `valid` turns false for those that break a rule."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        self.data, self.at, self.ends = data, starts, ends
+        self.valid = np.ones(len(starts), bool)
+
+    def field(self, kind: str, null_branch: int | None) -> pa.Array:
+        present = self.valid.copy()
+        if null_branch is not None:
+            branch = self._integers(present)
+            self.valid &= (branch == 0) | (branch == 1)
+            present = self.valid & (branch != null_branch)
+        if kind == "int":
+            return pa.array(self._integers(present).astype(np.int32), mask=~present)
+        if kind == "double":
+            return pa.array(_fixed(self.data, self._advance(8 * present), "<f8"), mask=~present)
+        return self._strings(present)
+
+    def _advance(self, sizes: np.ndarray) -> np.ndarray:
+        start = self.at
+        self.valid &= (sizes >= 0) & (start + sizes <= self.ends)
+        self.at = np.where(self.valid, start + sizes, start)
+        return start
+
+    def _integers(self, present: np.ndarray) -> np.ndarray:
+        zigzag, reading = np.zeros(len(present), np.int64), present
+        for shift in range(0, 35, 7):
+            byte = self.data.take(self._advance(reading), mode="clip").astype(np.int64) * reading
+            zigzag |= (byte & 127) << shift
+            reading = self.valid & (byte > 127)
+            if not reading.any():
+                break
+        self.valid &= ~reading & (zigzag < 2**32)
+        return (zigzag >> 1) ^ -(zigzag & 1)
+
+    def _strings(self, present: np.ndarray) -> pa.Array:
+        bounds = np.column_stack([self._advance(self._integers(present)), self.at]).ravel()
+        # Read as offsets into the messages, the bounds alternate between a text and the bytes after it.
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.data)]
+        spans = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+        texts = spans.take(pa.array(np.arange(0, len(bounds), 2), mask=~present))
+        beyond_ascii = pc.indices_nonzero(pc.invert(pc.string_is_ascii(texts)))
+        raw = texts.take(beyond_ascii).view(pa.large_binary()).to_numpy(zero_copy_only=False)
+        self.valid[beyond_ascii.to_numpy()] &= np.fromiter(map(_is_utf8, raw), bool, len(raw))
+        return texts
+
+
+def _is_utf8(raw: bytes) -> bool:
+    try:
+        raw.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _fixed(data: np.ndarray, starts: np.ndarray, dtype: str) -> np.ndarray:
+    return data.take(starts[:, None] + np.arange(np.dtype(dtype).itemsize), mode="clip").view(dtype).ravel()
+
+
+def read_frames(values: pa.Array, layouts: dict[int, list[tuple]], columns: list[tuple]) -> pa.Array:
+    """One struct per value, null where it cannot be decoded.
+
+    `layouts` lists the (name, kind, null branch) of each schema id's fields, and `columns` the
+    (name, kind, default) of the fields to return after `schema_id`.
+    """
+    result = pa.struct([("schema_id", pa.int64()), *((name, _ARROW_TYPES[kind]) for name, kind, _ in columns)])
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offset_buffer, data_buffer = values.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(data_buffer or b"\0", np.uint8)
+    starts, ends = offsets[:-1], offsets[1:]
+    framed = (ends - starts >= _HEADER_BYTES) & (data.take(starts, mode="clip") == 0)
+    schema_ids = _fixed(data, starts + 1, ">u4").astype(np.int64)
+
+    parts, places = [pa.nulls(1, result)], np.zeros(len(values), np.int64)
+    for schema_id, layout in layouts.items():
+        rows = np.flatnonzero(framed & (schema_ids == schema_id))
+        if not len(rows):
+            continue
+        cursors = _Cursors(data, starts[rows] + _HEADER_BYTES, ends[rows])
+        fields = {name: cursors.field(kind, null_branch) for name, kind, null_branch in layout}
+        whole = cursors.valid & (cursors.at == cursors.ends)
+        count = int(whole.sum())
+        arrays = [pa.repeat(schema_id, count)]
+        for name, kind, default in columns:
+            found = fields[name].filter(whole) if name in fields else pa.repeat(default, count)
+            arrays.append(found.cast(_ARROW_TYPES[kind]))
+        places[rows[whole]] = sum(map(len, parts)) + np.arange(count)
+        parts.append(pa.StructArray.from_arrays(arrays, fields=list(result)))
+    return pa.concat_arrays(parts).take(places)

@@ -1,0 +1,121 @@
+"""Avro records and frames. A frame is a zero byte, a schema id in four big-endian bytes, and one record.
+
+Encoding is made of built-in expressions, so it needs no Avro package on the cluster. Decoding has to
+follow the lengths inside each message and to notice bytes left over, and runs on Arrow batches.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tripweave.functions import avro_batches
+from tripweave.sources.registry import AvroField, AvroSchema, SchemaError
+
+# Tasks get the batch reader with the function that calls it, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(avro_batches)
+
+
+def encode_records(rows: DataFrame, schema: AvroSchema, name: str = "body") -> DataFrame:
+    """Replace the schema's columns, which must be conformed to it, by their binary record."""
+    return _encode(rows, schema, name, b"")
+
+
+def encode_frames(rows: DataFrame, schema: AvroSchema, name: str = "msg_value") -> DataFrame:
+    """Replace the schema's columns, which must be conformed to it, by their frame."""
+    return _encode(rows, schema, name, b"\0" + schema.schema_id.to_bytes(4, "big"))
+
+
+def is_framed(column: str = "msg_value") -> Column:
+    """Whether a value is meant as a frame, that is begins with a zero byte; null for a null value."""
+    return F.substring(column, 1, 1) == F.lit(b"\0")
+
+
+def with_decoded_frame(
+    records: DataFrame, writers: Sequence[AvroSchema], wanted: Sequence[AvroField], name: str = "frame"
+) -> DataFrame:
+    """Add a struct of `schema_id` and the `wanted` fields, read from each `msg_value` by its own schema.
+
+    Fields are matched by name, and one that the writer lacks takes its default. The struct is null unless
+    the value is a frame of one of the `writers` that holds exactly one valid record.
+    """
+    for writer in writers:
+        _check_readable(writer, wanted)
+    layouts = {w.schema_id: [(f.name, f.kind, f.null_branch) for f in w.fields] for w in writers}
+    columns = [(field.name, field.kind, field.default) for field in wanted]
+    fields = [StructField(field.name, field.data_type) for field in wanted]
+
+    @F.arrow_udf(StructType([StructField("schema_id", LongType()), *fields]))
+    def decode_frames(values: pa.Array) -> pa.Array:
+        return avro_batches.read_frames(values, layouts, columns)
+
+    # Declared nondeterministic only so that a filter on the result does not decode everything twice.
+    decode_once = decode_frames.asNondeterministic()
+    return records.withColumn(name, decode_once(F.when(is_framed(), F.col("msg_value"))))
+
+
+def _check_readable(writer: AvroSchema, wanted: Sequence[AvroField]) -> None:
+    written = {field.name: field.kind for field in writer.fields}
+    for field in wanted:
+        if field.name not in written and not (field.has_default or field.nullable):
+            raise SchemaError(f"{writer} lacks {field.name}, which has no default")
+        if written.get(field.name, field.kind) not in (field.kind, "int"):
+            raise SchemaError(f"{field.name} of {writer} cannot be read as {field.kind}")
+
+
+def _encode(rows: DataFrame, schema: AvroSchema, name: str, header: bytes) -> DataFrame:
+    carried = [column for column in rows.columns if column not in schema.struct.names]
+    doubles = [field.name for field in schema.fields if field.kind == "double"]
+    exponents = {f"_exponent_{x}": F.expr(_exponent(f"`{x}`")) for x in doubles}
+    bits = {f"_bits_{x}": F.expr(_double_bits(f"`{x}`", f"_exponent_{x}")) for x in doubles}
+    pieces = [F.lit(header), *(F.expr(_field_bytes(field)) for field in schema.fields)]
+    return rows.withColumns(exponents).withColumns(bits).select(*carried, F.concat(*pieces).alias(name))
+
+
+def _field_bytes(field: AvroField) -> str:
+    column = f"`{field.name}`"
+    if field.kind == "int":
+        value = _varint(f"(shiftleft(bigint({column}), 1) ^ shiftright(bigint({column}), 63))")
+    elif field.kind == "string":
+        value = f"concat({_varint(f'shiftleft(bigint(octet_length({column})), 1)')}, binary({column}))"
+    else:
+        value = _little_endian(f"_bits_{field.name}")
+    if not field.nullable:
+        return value
+    null_tag, value_tag = ("X'00'", "X'02'") if field.null_branch == 0 else ("X'02'", "X'00'")
+    return f"if({column} IS NULL, {null_tag}, concat({value_tag}, {value}))"
+
+
+def _varint(number: str) -> str:
+    """A number below 2^35 in groups of seven bits, lowest first, all but the last with the top bit set."""
+
+    def packed(size: int) -> str:
+        groups = (f"shiftleft(shiftright({number}, {7 * i}) & 127, {8 * (size - 1 - i)})" for i in range(size))
+        return " | ".join([*groups, f"{int('80' * (size - 1) + '00', 16)}L"])
+
+    by_size = " ".join(f"WHEN {number} < {1 << 7 * size} THEN {packed(size)}" for size in range(1, 5))
+    return f"unhex(hex(CASE {by_size} ELSE {packed(5)} END))"
+
+
+def _exponent(x: str) -> str:
+    """The binary exponent of a finite double. The logarithm is inexact, so a comparison settles it."""
+    nearest = f"rint(log2(abs({x})))"
+    return f"greatest(-1022D, {nearest} - if(abs({x}) < pow(2, {nearest}), 1, 0))"
+
+
+def _double_bits(x: str, exponent: str) -> str:
+    """The IEEE 754 bits of a double. Scaling by powers of two is exact, so none is lost."""
+    magnitude = f"""CASE WHEN isnan({x}) THEN {0x7FF8 << 48}L
+                         WHEN abs({x}) = double('Infinity') THEN {0x7FF0 << 48}L
+                         ELSE shiftleft(bigint({exponent}) + 1022, 52)
+                              + bigint(abs({x}) / pow(2, {exponent}) * pow(2, 52)) END"""
+    # -0.0 compares equal to 0.0, but its reciprocal is negative.
+    return f"({magnitude}) | if({x} < 0 OR ({x} = 0 AND pow({x}, -1) < 0), shiftleft(1L, 63), 0L)"
+
+
+def _little_endian(bits: str) -> str:
+    swapped = " | ".join(f"shiftleft(shiftright({bits}, {8 * i}) & 255, {56 - 8 * i})" for i in range(8))
+    return f"unhex(lpad(hex({swapped}), 16, '0'))"

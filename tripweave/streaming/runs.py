@@ -1,0 +1,124 @@
+"""Starting, resuming, replaying and stopping streams."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tripweave.sources import filesystem
+from tripweave.sources.tables import BatchTable
+from tripweave.sources.topics import FolderTopic, Topic
+from tripweave.workspace import checkpointed, scratch_folder
+
+BATCH_SECONDS = 10
+
+# A handler gets the rows of a micro-batch, and a label that stays the same when that batch is retried.
+Handler = Callable[[DataFrame, str], None]
+
+_POLL_SEC = 0.05
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@dataclass(frozen=True)
+class Run:
+    """How to run a stream, and the folder for its progress and side outputs.
+
+    A run resumes where the last run with the same folder stopped; with `replay` it starts again at the
+    earliest record. It takes what has arrived `every_sec` seconds, or by default finishes the pending work
+    and stops. `state_partitions` is fixed by the first run, and defaults to the cluster's number of cores.
+    """
+
+    folder: str
+    every_sec: float | None = None
+    replay: bool = False
+    state_partitions: int | None = None
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream with this run's progress and trigger."""
+        passes = filesystem.list_names(spark, f"{self.folder}/progress")
+        latest = max((int(name) for name in passes if name.isdigit()), default=0)
+        current = latest + 1 if self.replay or not latest else latest
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{current}")
+        if self.every_sec is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{round(self.every_sec * 1000)} milliseconds").start()
+
+    def each_batch(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
+        """Pass each micro-batch of a stream to `handle`."""
+        return self.start(stream.sparkSession, stream.writeStream.foreachBatch(_labelled(handle)))
+
+    def each_update(self, aggregate: DataFrame, handle: Handler) -> StreamingQuery:
+        """Keep a streaming aggregate as state, and pass the rows that each micro-batch changed to `handle`.
+
+        Unless the session chooses a state store, state is kept in RocksDB and so may outgrow the heap.
+        """
+
+        def handle_changes(changed: DataFrame, label: str) -> None:
+            # Reading a batch is what updates the state, so it is read exactly once whatever `handle` does.
+            handle(checkpointed(changed), label)
+
+        spark = aggregate.sparkSession
+        settings = {"spark.sql.shuffle.partitions": self.state_partitions or spark.sparkContext.defaultParallelism}
+        if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+            settings[f"{_STATE_STORE}.providerClass"] = _ROCKSDB
+            settings[f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"] = False
+        with _settings(spark, settings):
+            writer = aggregate.writeStream.outputMode("update").foreachBatch(_labelled(handle_changes))
+            return self.start(spark, writer)
+
+
+def scratch_run(spark: SparkSession, purpose: str) -> Run:
+    """A first run, in a new scratch folder, that finishes the pending work and stops."""
+    return Run(scratch_folder(spark, purpose))
+
+
+def stop_gracefully(query: StreamingQuery) -> None:
+    """Stop a stream between two micro-batches, and not before it has looked for records once."""
+    while not query.awaitTermination(_POLL_SEC):
+        if query.lastProgress is not None and not query.status["isTriggerActive"]:
+            query.stop()
+
+
+def whole_backlog(spark: SparkSession, topic: Topic, run: Run) -> DataFrame:
+    """A stream of the topic that delivers all its pending records in a single micro-batch.
+
+    A topic with a rate limit is first copied at that rate to the run's folder.
+    """
+    if run.every_sec is not None:
+        raise ValueError("only a run that finishes the pending work and stops can know the whole backlog")
+    if topic.max_per_trigger is None:
+        return topic.read_stream(spark)
+    copy = BatchTable(spark, f"{run.folder}/backlog/records")
+    filesystem.make_folder(spark, copy.path)
+    Run(f"{run.folder}/backlog").each_batch(topic.read_stream(spark), copy.append).awaitTermination()
+    return FolderTopic(copy.path, topic.name).read_stream(spark)
+
+
+def _labelled(handle: Handler) -> Callable[[DataFrame, int], None]:
+    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        # The query's id is saved with its progress: a restart keeps it, and a replay gets a new one.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id is None:
+            raise RuntimeError("cannot identify the stream; PYSPARK_PIN_THREAD must not be switched off")
+        handle(rows, f"{query_id}-{batch_id}")
+
+    return handle_batch
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str | int | bool]) -> Iterator[None]:
+    """Apply settings while a stream starts. It takes its own copy, and the session gets its own back."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
