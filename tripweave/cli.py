@@ -1,0 +1,277 @@
+"""The command line: `python -m tripweave <command> --help` describes each job's arguments."""
+
+import argparse
+import datetime
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tripweave.catalog import REPORTS
+from tripweave.plans.loads import Backfill, DistinctTrips, EnrichedTrips
+from tripweave.plans.publish import BATCH_SIZE, SAMPLE_SIZE, publish_files, publish_sample
+from tripweave.plans.station_changes import STATION_UPDATE
+from tripweave.session import build_session
+from tripweave.sources.registry import ENRICHED_SUBJECT, SchemaRegistry
+from tripweave.sources.stations import StationFolder, read_station_csv
+from tripweave.sources.tables import BatchTable, stream_table
+from tripweave.sources.text_files import read_lines
+from tripweave.sources.topics import ENRICHED_TOPIC, TRIP_TOPIC, Topic, open_topic
+from tripweave.streaming import monitoring, routing, station_activity, station_feed
+from tripweave.streaming.chain import run_chain
+from tripweave.streaming.enrichment import JOINS, MALFORMED_POLICIES, PREVIEW_ROWS, Enrichment
+from tripweave.streaming.outputs import AvroOutput, CsvOutput
+from tripweave.streaming.runs import Run, stop_gracefully
+
+_TOPIC_HELP = "kafka://host:port[,host:port]/topic, or a folder that stands in for a topic"
+
+
+class Inputs:
+    """The parsed arguments of a command, and the sources that they name."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
+        self.spark = spark
+        self.args = args
+
+    def topic(self, argument: str, default_name: str) -> Topic:
+        limit, partitions = getattr(self.args, "max_per_trigger", None), getattr(self.args, "partitions", 1)
+        return open_topic(self._given(argument), default_name, limit, partitions, dict(self.args.kafka))
+
+    def stations(self) -> DataFrame:
+        return self.station_folder().current()
+
+    def station_folder(self) -> StationFolder:
+        return StationFolder(self.spark, self._given("stations"), self.args.station_header)
+
+    def registry(self) -> SchemaRegistry:
+        return SchemaRegistry.from_path(self.spark, self._given("registry"))
+
+    def updates(self, as_stream: bool) -> DataFrame:
+        path = self._given("updates")
+        return stream_table(self.spark, path, STATION_UPDATE) if as_stream else self.spark.read.parquet(path)
+
+    def run(self) -> Run:
+        return Run(self.args.run_folder, self.args.every, getattr(self.args, "replay", False))
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        if self.args.stop_after is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(self.args.stop_after):
+            stop_gracefully(query)
+
+    def _given(self, argument: str) -> str:
+        if (value := getattr(self.args, argument)) is None:
+            raise SystemExit(f"this job needs --{argument}")
+        return value
+
+
+def _publish(given: Inputs) -> None:
+    """Publish the lines of trip files to the input topic."""
+    args = given.args
+    audit = BatchTable(given.spark, args.audit) if args.audit else None
+    topic = given.topic("topic", TRIP_TOPIC)
+    publish_files(given.spark, args.files, topic, audit, args.batch_size, skip_header=not args.no_header)
+
+
+def _sample(given: Inputs) -> None:
+    """Write the first lines of the last month's files to a folder, and publish them."""
+    args = given.args
+    lines = read_lines(given.spark, args.files)
+    publish_sample(lines, args.out, given.topic("topic", TRIP_TOPIC), args.size, args.batch_size)
+
+
+def _enrich(given: Inputs) -> None:
+    """Enrich the trip stream with stations, and publish CSV lines or Avro frames."""
+    args = given.args
+    schema = given.registry().get(args.subject, args.version)
+    output = CsvOutput if args.format == "csv" else AvroOutput
+    job = Enrichment(
+        given.spark,
+        given.topic("topic", TRIP_TOPIC),
+        given.station_folder().current,
+        output(given.topic("enriched", ENRICHED_TOPIC), schema),
+        given.run(),
+        join=args.join,
+        batch_seconds=args.batch_seconds,
+        on_malformed=args.on_malformed,
+        preview_rows=args.preview,
+        show_previews=True,
+    )
+    given.wait_for(job.start())
+
+
+def _chain(given: Inputs) -> None:
+    """Publish trip files, enrich them to Avro, show what a consumer decodes, and stop."""
+    args = given.args
+    topics = given.topic("topic", TRIP_TOPIC), given.topic("enriched", ENRICHED_TOPIC)
+    schema = given.registry(), args.run_folder, args.subject, args.version
+    run_chain(given.spark, args.files, given.station_folder(), *topics, *schema).show(PREVIEW_ROWS)
+
+
+def _backfill(given: Inputs) -> None:
+    """Enrich trip files into a table by start day, replacing it whole or only some days."""
+    Backfill(given.spark, given.args.table).run(given.args.files, given.stations(), given.args.days)
+
+
+def _merge_files(given: Inputs) -> None:
+    """Merge the new files of a folder into a table of distinct trips."""
+    DistinctTrips(given.spark, given.args.table).merge_folder(given.args.files)
+
+
+def _refresh(given: Inputs) -> None:
+    """Bring a table of enriched trips up to date with a station export, and add trips to it."""
+    table, stations = EnrichedTrips(given.spark, given.args.table), given.stations()
+    table.refresh(stations)
+    if given.args.add:
+        table.load(given.spark.read.parquet(given.args.add), stations)
+
+
+# Each stream job, and how to get what it needs besides a session and a folder.
+_FOLLOWERS: dict[str, tuple[type, Callable[[Inputs], Sequence]]] = {
+    "archive": (routing.TextArchive, lambda given: []),
+    "dead-letters": (routing.DeadLetterSplit, lambda given: []),
+    "dedupe": (routing.Deduplication, lambda given: []),
+    "to-avro": (
+        routing.AvroConversion,
+        lambda given: [
+            given.topic("enriched", ENRICHED_TOPIC),
+            given.registry().get(given.args.subject, given.args.version),
+        ],
+    ),
+    "as-of": (station_feed.AsOfEnrichment, lambda given: [given.stations(), given.updates(as_stream=False)]),
+    "park": (station_feed.TripParking, lambda given: [given.stations(), given.updates(as_stream=True)]),
+    "hourly": (station_activity.HourlyDepartures, lambda given: [given.stations()]),
+    "balance": (station_activity.StationBalance, lambda given: [given.stations()]),
+    "load": (station_activity.SystemLoad, lambda given: [given.stations()]),
+    "bursts": (station_activity.StationBursts, lambda given: []),
+    "preview": (monitoring.PreviewLog, lambda given: [given.stations()]),
+    "late": (monitoring.LateTrips, lambda given: []),
+    "heavy": (monitoring.HeavyStations, lambda given: []),
+    "delivery": (
+        monitoring.DeliveryMatch,
+        lambda given: [given.topic("enriched", ENRICHED_TOPIC), given.registry().family()],
+    ),
+}
+
+
+def _follow(given: Inputs) -> None:
+    """Run one of the other stream jobs on a topic. Its tables are kept in the run's folder."""
+    job, needs = _FOLLOWERS[given.args.job]
+    run = given.run()
+    given.wait_for(job(given.spark, run.folder, *needs(given)).start(given.topic("topic", TRIP_TOPIC), run))
+
+
+def _report(given: Inputs) -> None:
+    """Run a report over a dataset, and show or store its result."""
+    result = REPORTS[given.args.name](given.spark, given.args.data)
+    if given.args.out:
+        result.write.parquet(given.args.out)
+    else:
+        result.show(truncate=False)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _add_files(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--files", required=True, help="folder of trip files")
+
+
+def _add_topic(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--topic", required=True, help=f"the input topic: {_TOPIC_HELP}")
+    command.add_argument(
+        "--kafka",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an option of the Kafka connector, such as kafka.group.id=curator",
+    )
+
+
+def _add_publishing(command: argparse.ArgumentParser) -> None:
+    _add_files(command)
+    _add_topic(command)
+    command.add_argument("--partitions", type=int, default=1, help="partitions of the Kafka topic")
+
+
+def _add_stations(command: argparse.ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--stations", required=required, help="folder of station CSV files")
+    command.add_argument("--station-header", action="store_true", help="skip each station file's first line")
+
+
+def _add_output(command: argparse.ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--enriched", required=required, help=f"the output topic: {_TOPIC_HELP}")
+    command.add_argument("--registry", required=required, help="registered schemas, as Parquet or .json")
+    command.add_argument("--subject", default=ENRICHED_SUBJECT, help="default: %(default)s")
+    command.add_argument("--version", type=int, default=1, help="version of the subject")
+    command.add_argument("--run-folder", required=True, help="folder for progress and side outputs")
+
+
+def _add_trigger(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", type=float, metavar="SEC", help="keep running; default: drain and stop")
+    command.add_argument("--stop-after", type=float, metavar="SEC", help="then finish the batch and stop")
+    command.add_argument("--max-per-trigger", type=int, help="records, or a folder's files, per micro-batch")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tripweave", description="Enrich bike-share trips with stations.")
+    parser.add_argument("--master", help="Spark master; by default spark-submit decides")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable[[Inputs], None], *groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for add_group in groups:
+            add_group(added)
+        return added
+
+    publish = command("publish", _publish, _add_publishing)
+    publish.add_argument("--no-header", action="store_true", help="the files have no header line")
+    publish.add_argument("--audit", help="table that lists every record sent")
+    sample = command("sample", _sample, _add_publishing)
+    sample.add_argument("--out", required=True, help="new folder for the sample files")
+    sample.add_argument("--size", type=int, default=SAMPLE_SIZE, help="lines per file")
+    for producer in (publish, sample):
+        producer.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="lines per batch")
+
+    enrich = command("enrich", _enrich, _add_topic, _add_stations, _add_output, _add_trigger)
+    enrich.add_argument("--join", choices=JOINS, default="key")
+    enrich.add_argument("--format", choices=("csv", "avro"), default="csv")
+    enrich.add_argument("--batch-seconds", type=int, help="cut the backlog into batches by send time")
+    enrich.add_argument("--on-malformed", choices=MALFORMED_POLICIES, default="set-aside")
+    enrich.add_argument("--preview", type=int, default=PREVIEW_ROWS, help="rows to show of each batch")
+    enrich.add_argument("--replay", action="store_true", help="start again at the earliest record")
+
+    command("chain", _chain, _add_publishing, _add_stations, _add_output)
+
+    backfill = command("backfill", _backfill, _add_files, _add_stations)
+    backfill.add_argument("--days", type=datetime.date.fromisoformat, nargs="+", metavar="YYYY-MM-DD")
+    refresh = command("refresh", _refresh, _add_stations)
+    refresh.add_argument("--add", help="Parquet table of trips, with trip_id, to enrich and store")
+    for loader in (backfill, command("merge-files", _merge_files, _add_files), refresh):
+        loader.add_argument("--table", required=True, help="folder of the stored table")
+
+    follow = command("follow", _follow, _add_topic, _add_trigger)
+    follow.add_argument("job", choices=_FOLLOWERS)
+    follow.add_argument("--updates", help="Parquet table of station changes")
+    _add_stations(follow, required=False)
+    _add_output(follow, required=False)
+
+    report = command("report", _report)
+    report.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
+    report.add_argument("--data", required=True, help="folder of the dataset")
+    report.add_argument("--out", help="new folder for the result as Parquet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command given on the command line."""
+    args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    args.action(Inputs(spark, args))

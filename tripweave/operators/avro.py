@@ -67,37 +67,43 @@ def _check_readable(writer: AvroSchema, wanted: Sequence[AvroField]) -> None:
 
 
 def _encode(rows: DataFrame, schema: AvroSchema, name: str, header: bytes) -> DataFrame:
+    """Reduce every field to one number, which is its value, its length or its bits, and write that out."""
+    exponents, numbers, pieces = {}, {}, [F.lit(header)]
+    for place, field in enumerate(schema.fields):
+        column, number = f"`{field.name}`", f"_number{place}"
+        if field.kind == "double":
+            exponents[f"_exponent{place}"] = F.expr(_exponent(column))
+            numbers[number] = F.expr(_double_bits(column, f"_exponent{place}"))
+            written = _little_endian(number)
+        else:
+            numbers[number] = F.expr(_zigzag(column if field.kind == "int" else f"octet_length({column})"))
+            written = _varint(number)
+        # Spark compiles an expression that is used twice, as `written` is, into a method of its own. That
+        # matters: all fields in one method would be too large for the JVM's just-in-time compiler.
+        pieces += [F.expr(_union_tag(field, written)), F.expr(f"coalesce({written}, X'')")]
+        if field.kind == "string":
+            pieces.append(F.expr(f"coalesce(binary({column}), X'')"))
     carried = [column for column in rows.columns if column not in schema.struct.names]
-    doubles = [field.name for field in schema.fields if field.kind == "double"]
-    exponents = {f"_exponent_{x}": F.expr(_exponent(f"`{x}`")) for x in doubles}
-    bits = {f"_bits_{x}": F.expr(_double_bits(f"`{x}`", f"_exponent_{x}")) for x in doubles}
-    pieces = [F.lit(header), *(F.expr(_field_bytes(field)) for field in schema.fields)]
-    return rows.withColumns(exponents).withColumns(bits).select(*carried, F.concat(*pieces).alias(name))
-
-
-def _field_bytes(field: AvroField) -> str:
-    column = f"`{field.name}`"
-    if field.kind == "int":
-        value = _varint(f"(shiftleft(bigint({column}), 1) ^ shiftright(bigint({column}), 63))")
-    elif field.kind == "string":
-        value = f"concat({_varint(f'shiftleft(bigint(octet_length({column})), 1)')}, binary({column}))"
-    else:
-        value = _little_endian(f"_bits_{field.name}")
+    return rows.withColumns(exponents).withColumns(numbers).select(*carried, F.concat(*pieces).alias(name))
+
+
+def _union_tag(field: AvroField, value: str) -> str:
+    """The byte that tells a null from a value; a required field has none, and must not be null."""
     if not field.nullable:
-        return value
-    null_tag, value_tag = ("X'00'", "X'02'") if field.null_branch == 0 else ("X'02'", "X'00'")
-    return f"if({column} IS NULL, {null_tag}, concat({value_tag}, {value}))"
+        return f"if({value} IS NULL, raise_error('{field.name} is required'), X'')"
+    return f"if({value} IS NULL, X'0{2 * field.null_branch}', X'0{2 - 2 * field.null_branch}')"
 
 
-def _varint(number: str) -> str:
-    """A number below 2^35 in groups of seven bits, lowest first, all but the last with the top bit set."""
+def _zigzag(integer: str) -> str:
+    """0, -1, 1, -2 and so on as 0, 1, 2, 3."""
+    return f"shiftleft(bigint({integer}), 1) ^ shiftright({integer}, 31)"
 
-    def packed(size: int) -> str:
-        groups = (f"shiftleft(shiftright({number}, {7 * i}) & 127, {8 * (size - 1 - i)})" for i in range(size))
-        return " | ".join([*groups, f"{int('80' * (size - 1) + '00', 16)}L"])
 
-    by_size = " ".join(f"WHEN {number} < {1 << 7 * size} THEN {packed(size)}" for size in range(1, 5))
-    return f"unhex(hex(CASE {by_size} ELSE {packed(5)} END))"
+def _varint(number: str) -> str:
+    """A number below 2^35 in groups of seven bits, lowest first, all but the last with the top bit set."""
+    groups = " | ".join(f"shiftleft(shiftright({number}, {7 * i}) & 127, {32 - 8 * i})" for i in range(5))
+    unused_bits = " ".join(f"WHEN {number} < {128**size} THEN {40 - 8 * size}" for size in range(1, 5))
+    return f"unhex(hex(shiftright({groups} | {0x8080808080}, CASE {unused_bits} ELSE 0 END) ^ 128))"
 
 
 def _exponent(x: str) -> str:

@@ -9,14 +9,23 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tripweave.operators.skew import SALT, spread_hot_keys
 
+BROADCAST_LIMIT = "spark.tripweave.broadcastLimit"
+
 _BYTES_PER_FIELD = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    """The largest measured size that is broadcast, in bytes; negative if the session broadcasts nothing.
+
+    It is higher than Spark's own threshold, which has to allow for estimates from compressed files.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    setting = spark.conf.get(BROADCAST_LIMIT, "64m")
+    size = re.fullmatch(r"(-?[0-9]+)([kmg]?)b?", setting.lower())
+    if size is None:
+        raise ValueError(f"{BROADCAST_LIMIT} must be a size such as 64m, not {setting!r}")
+    return int(size[1]) * 1024 ** ["", "k", "m", "g"].index(size[2])
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -33,7 +42,7 @@ def measured_bytes(rows: DataFrame) -> int:
 class Lookup:
     """A table that facts are joined to by key, measured once and usable for any number of joins.
 
-    Within the session's broadcast limit it is broadcast, and the facts are not shuffled at all. Beyond
+    Within the `broadcast_limit` it is broadcast, and the facts are not shuffled at all. Beyond
     it, both sides are shuffled and the facts' hot keys are spread over several tasks.
     """
 

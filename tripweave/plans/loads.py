@@ -11,7 +11,6 @@ from tripweave.operators.joins import CODE, KeyJoin, station_per_code, with_star
 from tripweave.operators.lines import is_well_formed, parse_lines, rejection_reason, well_formed
 from tripweave.operators.lookup import Lookup
 from tripweave.schemas import ENRICHED, STATION, TRIP, ddl
-from tripweave.sources.stations import read_station_csv
 from tripweave.sources.tables import BatchTable, DailyTable, KeyedTable, new_label
 from tripweave.sources.text_files import list_files, read_lines
 from tripweave.workspace import cached, checkpointed
@@ -28,24 +27,22 @@ class Backfill:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self.trips = DailyTable(spark, f"{folder}/trips", f"trip_day date, {ddl(ENRICHED)}", "trip_day")
-        self.set_aside = DailyTable(spark, f"{folder}/set_aside", f"trip_day date, {_REJECTED_LINE}", "trip_day")
+        rejected = f"trip_day date, {_REJECTED_LINE}"
+        self.set_aside = DailyTable(spark, f"{folder}/set_aside", rejected, "trip_day")
 
-    def run(self, trip_folder: str, station_folder: str, days: Collection[datetime.date] | None = None) -> None:
-        """Enrich the files by station code and replace the whole table, or only the given days."""
-        lines = read_lines(self._spark, trip_folder, skip_header=True)
+    def run(self, folder: str, stations: DataFrame, days: Collection[datetime.date] | None = None) -> None:
+        """Enrich a folder of trip files by station code; replace the whole table, or only some days."""
+        lines = read_lines(self._spark, folder, skip_header=True)
         if days is not None:
             lines = lines.where(F.substring("line_text", 1, 10).isin([day.isoformat() for day in days]))
-        stations = checkpointed(read_station_csv(self._spark, station_folder))
-        pairs = KeyJoin(stations, "left", trip_key="code").pair(
-            parse_lines(lines, "line_text").withColumn("code", F.when(is_well_formed(), F.col("start_station_code")))
-        )
-        unmatched = F.isnull("row_id")
+        code = F.when(is_well_formed(), F.col("start_station_code"))
+        parsed = parse_lines(lines, "line_text").withColumn("code", code)
+        pairs = KeyJoin(stations, "left", trip_key="code").pair(parsed)
+
         reason = F.coalesce(rejection_reason("line_text"), F.lit("no station has the start code"))
-        outcomes = pairs.select(
-            wall_clock("start_date").cast("date").alias("trip_day"),
-            *ENRICHED.names,
-            F.when(unmatched, F.struct("file_name", "line_no", "line_text", reason.alias("reason"))).alias("line"),
-        )
+        rejected = F.struct("file_name", "line_no", "line_text", reason.alias("reason"))
+        day = wall_clock("start_date").cast("date").alias("trip_day")
+        outcomes = pairs.select(day, *ENRICHED.names, F.when(F.isnull("row_id"), rejected).alias("line"))
         with cached(outcomes):
             self.trips.replace(outcomes.where(F.isnull("line")).drop("line"), days)
             self.set_aside.replace(outcomes.where(F.isnotnull("line")).select("trip_day", "line.*"), days)

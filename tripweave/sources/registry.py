@@ -83,10 +83,21 @@ class SchemaRegistry:
 
     @classmethod
     def from_table(cls, versions: DataFrame) -> "SchemaRegistry":
-        """Read an export of a schema registry."""
+        """Read a table of schemas."""
         rows = versions.select("schema_id", "subject", "version_no", "schema_json").collect()
         return cls(AvroSchema(*row) for row in rows)
 
+    @classmethod
+    def from_path(cls, spark: SparkSession, path: str) -> "SchemaRegistry":
+        """Read a Parquet table of schemas, or a .json file of what a schema registry says about versions.
+
+        The file holds one object, or a list of them, with `subject`, `version`, `id` and `schema`.
+        """
+        if not path.endswith(".json"):
+            return cls.from_table(spark.read.parquet(path))
+        answers = spark.read.json(path, "id bigint, subject string, version int, schema string", multiLine=True)
+        return cls.from_table(answers.toDF("schema_id", "subject", "version_no", "schema_json"))
+
     def get(self, subject: str, version_no: int) -> AvroSchema:
         """One version of a subject."""
         for schema in self.schemas:

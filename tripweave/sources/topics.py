@@ -159,16 +159,17 @@ Topic = FolderTopic | KafkaTopic
 
 def open_topic(
     address: str,
-    name: str,
+    default_name: str,
     max_per_trigger: int | None = None,
     partitions: int = 1,
     options: dict[str, str] | None = None,
 ) -> Topic:
-    """The topic `name` on the brokers `kafka://host:port[,host:port]`, or in the folder `address`."""
+    """The topic at `kafka://host:port[,host:port][/name]`, or the one in the folder `address`."""
     url = urlsplit(address)
-    if url.scheme == "kafka":
-        return KafkaTopic(url.netloc, name, max_per_trigger, partitions, options or {})
-    return FolderTopic(address, name, max_per_trigger)
+    if url.scheme != "kafka":
+        return FolderTopic(address, default_name, max_per_trigger)
+    name = url.path.strip("/") or default_name
+    return KafkaTopic(url.netloc, name, max_per_trigger, partitions, options or {})
 
 
 def trip_topic(data_dir: str) -> FolderTopic:

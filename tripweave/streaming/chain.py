@@ -16,7 +16,7 @@ from tripweave.streaming.runs import Run
 def run_chain(
     spark: SparkSession,
     trip_folder: str,
-    station_folder: str,
+    stations: StationFolder,
     trips: Topic,
     enriched: Topic,
     registry: SchemaRegistry,
@@ -30,7 +30,6 @@ def run_chain(
     """
     schema = registry.get(subject, version_no)
     publish_files(spark, trip_folder, trips)
-    stations = StationFolder(spark, station_folder)
     job = Enrichment(spark, trips, stations.current, AvroOutput(enriched, schema), Run(run_folder))
     job.start().awaitTermination()
     consumed = with_decoded_frame(enriched.read(spark), registry.family(subject), schema.fields)

@@ -1,7 +1,6 @@
 """Starting, resuming, replaying and stopping streams."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripweave.sources import filesystem
 from tripweave.sources.tables import BatchTable
 from tripweave.sources.topics import FolderTopic, Topic
-from tripweave.workspace import checkpointed, scratch_folder
+from tripweave.workspace import checkpointed, scratch_folder, session_settings
 
 BATCH_SECONDS = 10
 
@@ -65,7 +64,7 @@ class Run:
         if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
             settings[f"{_STATE_STORE}.providerClass"] = _ROCKSDB
             settings[f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"] = False
-        with _settings(spark, settings):
+        with session_settings(spark, settings):
             writer = aggregate.writeStream.outputMode("update").foreachBatch(_labelled(handle_changes))
             return self.start(spark, writer)
 
@@ -106,19 +105,3 @@ def _labelled(handle: Handler) -> Callable[[DataFrame, int], None]:
         handle(rows, f"{query_id}-{batch_id}")
 
     return handle_batch
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str | int | bool]) -> Iterator[None]:
-    """Apply settings while a stream starts. It takes its own copy, and the session gets its own back."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

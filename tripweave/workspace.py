@@ -49,8 +49,26 @@ def spilled(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several outputs are written from them. Lost blocks are recomputed."""
-    rows.persist()
+    # Compressing so short-lived a cache would cost more than parsing the rows a second time.
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str | int | bool]) -> Iterator[None]:
+    """Apply settings while a stream or a cache is set up, which keeps a copy, and then restore them."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
