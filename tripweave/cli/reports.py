@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.models import anomalies, demand, duration, membership
+from tripweave.models import anomalies, demand, destinations, duration, membership, profiles
 from tripweave.plans import (
     delivery,
     enrichment,
@@ -28,9 +28,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         delivery.reconcile_files_topic,
         delivery.topic_offset_audit,
         delivery.trip_file_report,
-        demand.cluster_station_profiles,
         demand.forecast_station_demand,
-        demand.predict_destination,
+        destinations.predict_destination,
         duration.predict_trip_duration,
         enrichment.enrich_both_ends,
         enrichment.enrich_utc_times,
@@ -61,6 +60,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         output_topic.repair_enriched_stations,
         parsing.parse_enriched_lines,
         parsing.parse_trip_lines,
+        profiles.cluster_station_profiles,
         publish.publish_trip_sample,
         routing.archive_topic_text,
         routing.convert_csv_topic_to_avro,

@@ -1 +1 @@
-"""Column expressions: strict number parsing, line formats, dates and distances."""
+"""Column expressions: strict number parsing, text and Avro encodings, dates and distances."""

@@ -21,10 +21,10 @@ def date_seconds(column: str, zone: Column | None = None) -> Column:
 
     A time that occurs twice takes the earlier instant; a skipped one takes the offset before the change.
     """
-    clock = wall_clock(column)
-    if zone is not None:
-        clock = F.convert_timezone(zone, F.lit("UTC"), clock)
-    return (clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+    as_if_utc = (wall_clock(column) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+    if zone is None:
+        return as_if_utc
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(as_if_utc), zone))
 
 
 def floor_to(seconds: Column, width: int) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructField
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 NULL_WORD = "null"
@@ -54,28 +54,17 @@ def double_text(value: Column) -> Column:
     return F.when(text.contains("E"), trimmed).otherwise(text)
 
 
-def _value_text(field: StructField) -> Column:
+def value_text(field: StructField) -> Column:
+    """A string, int or double column as it is written in a line; null for a null."""
     value = F.col(field.name)
     return double_text(value) if field.dataType == DoubleType() else value.cast("string")
 
 
-def plain_line(schema: StructType) -> Column:
-    """The schema's columns joined by commas, never quoted, with nulls written as 'null'."""
-    return F.concat_ws(",", *(F.coalesce(_value_text(field), F.lit(NULL_WORD)) for field in schema))
-
-
-def quoted_line(schema: StructType) -> Column:
-    """The schema's columns as an RFC 4180 line that keeps null (nothing) and empty text ("") apart."""
-
-    def cell(field: StructField) -> Column:
-        text = _value_text(field)
-        if field.dataType == StringType():
-            quote = F.lit('"')
-            in_quotes = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-            text = F.when((text == "") | text.rlike('[,"\r\n]'), in_quotes).otherwise(text)
-        return F.coalesce(text, F.lit(""))
-
-    return F.concat_ws(",", *map(cell, schema))
+def csv_quoted(text: Column) -> Column:
+    """Text in double quotes, with inner ones doubled, if it is empty or holds a comma, quote or line break."""
+    quote = F.lit('"')
+    in_quotes = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when((text == "") | text.rlike('[,"\r\n]'), in_quotes).otherwise(text)
 
 
 def names_where(flags: dict[str, Column]) -> Column:

@@ -7,12 +7,10 @@ from tripweave.functions.dates import date_seconds
 from tripweave.models.duration import DurationModel, train_duration_model
 from tripweave.models.features import rider
 from tripweave.operators.lookup import Lookup
-from tripweave.plans.enrichment import station_places, station_zones
+from tripweave.operators.stations import station_places, station_zones
 from tripweave.plans.trip_quality import CLOCK_TOLERANCE_SEC
-from tripweave.schemas import RECORD_ID
-from tripweave.sources.tables import read_tables
-from tripweave.sources.topics import trip_topic
-from tripweave.streaming.runs import scratch_run
+from tripweave.schemas import RECORD_ID, START
+from tripweave.sources.dataset import read_tables, trip_topic
 from tripweave.streaming.scoring import Scoring
 from tripweave.workspace import scratch_folder
 
@@ -55,7 +53,7 @@ class AnomalyModel:
 
     def score(self, trips: DataFrame) -> DataFrame:
         """The scores of each record."""
-        rides = self._zones.join(self._expected.with_prediction(trips), "left", ["start_station_code"])
+        rides = self._zones.join(self._expected.with_prediction(trips), "left", [START])
         rides = self._spreads.join(rides.withColumn("rider", rider()), "left")
         zone = F.coalesce("usable_zone", F.lit("UTC"))
         rides = rides.withColumns({end: date_seconds(f"{end}_date", zone) for end in ("start", "end")})
@@ -83,9 +81,9 @@ class AnomalyModel:
 def score_trip_anomalies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn normal trips from a dataset's history, save the model, and score its input topic."""
     trips, stations = read_tables(spark, data_dir, "trips", "stations")
-    folder, places = folder or scratch_folder(spark, "anomaly-model"), station_places(stations)
-    train_anomaly_model(trips, places, folder)
-    run = scratch_run(spark, "anomaly-scores")
-    job = Scoring(spark, run.folder, AnomalyModel(spark, folder, places, station_zones(stations)))
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    folder = folder or scratch_folder(spark, "anomalies")
+    places = station_places(stations)
+    train_anomaly_model(trips, places, f"{folder}/model")
+    job = Scoring(spark, folder, AnomalyModel(spark, f"{folder}/model", places, station_zones(stations)))
+    job.drain(trip_topic(data_dir))
     return job.scores.read()

@@ -1,115 +1,60 @@
-"""Where bikes and docks will be needed: destinations, daily departures, and kinds of station."""
+"""How many rides will start at each station in the coming days."""
 
 import datetime
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.functions.dates import hour_of, is_weekend
+from tripweave.functions.dates import is_weekend
 from tripweave.models.features import HOLDOUT_START, split_at
-from tripweave.operators.joins import CODE, known_codes, station_per_code
-from tripweave.operators.lookup import Lookup
-from tripweave.operators.rows import top_per_key
-from tripweave.plans.usage import dated_trips
-from tripweave.schemas import ROUTE
-from tripweave.sources.tables import read_tables
-from tripweave.workspace import checkpointed, spilled
+from tripweave.operators.rows import totals
+from tripweave.operators.stations import known_codes
+from tripweave.schemas import CODE, START
+from tripweave.sources.dataset import read_tables
+from tripweave.workspace import checkpointed
 
-_START, _END = ROUTE
-# How much a ride from B to A says about rides from A to B, against a ride from A to B itself.
-_RETURN_WEIGHT = 0.1
 # A station's weekend share starts from that of all stations, as if from this many trips.
 _PRIOR_TRIPS = 10
-_CLUSTER_ATTEMPTS = 10
 
 
-def likely_destinations(trips: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
-    """For each known `start_station_code`, `guesses`: its `count` likeliest end codes, best first.
-
-    A station's own rides decide, helped by those in the other direction. Where these run out, its system's
-    commonest destinations follow, and then those of all systems.
-    """
-    known = spilled(station_per_code(stations, "system_id"))
-    routes = trips.groupBy(*ROUTE).agg(F.count("*").alias("weight"))
-    routes = spilled(routes.join(known.toDF(_START, "system_id"), _START).join(known.toDF(_END, "_"), _END, "semi"))
-
-    def best(evidence: DataFrame, key: str, name: str) -> DataFrame:
-        weights = evidence.groupBy(key, _END).agg(F.sum("weight").alias("weight"))
-        ranked = top_per_key(weights, [key], [F.desc("weight"), _END], count)
-        return ranked.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", _END)))[_END].alias(name))
-
-    returns = routes.where(F.col(_START) != F.col(_END)).select(_END, _START, F.col("weight") * _RETURN_WEIGHT)
-    own = best(routes.select(*ROUTE, "weight").union(returns), _START, "own")
-    commonest = routes.groupBy(_END).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), _END).take(count)
-    overall = F.lit([row[_END] for row in commonest]).cast("array<int>")
-    starts = Lookup(best(routes, "system_id", "local"), ["system_id"]).join(known.toDF(_START, "system_id"), "left")
-    in_turn = F.flatten(F.array_compact(F.array("own", "local", overall)))
-    return starts.join(own, _START, "left").select(_START, F.slice(F.array_distinct(in_turn), 1, count).alias("guesses"))
+def daily_departures(trips: DataFrame) -> DataFrame:
+    """`n_trips` per `station_code` and `day`, for trips that have a `day`."""
+    return trips.groupBy(F.col(START).alias(CODE), "day").agg(F.count("*").alias("n_trips"))
 
 
 def daily_forecast(daily: DataFrame, first_day: datetime.date, days: int = 7, weeks: int = 4) -> DataFrame:
-    """Forecast `days` days for each station in `daily`, which has `station_code`, `day` and `n_trips`.
+    """Forecast `days` days for each station in some `daily_departures`.
 
     A station keeps its mean of the last `weeks` weeks, divided between weekdays and weekends. A quiet
     station divides it more like all stations do, as its own few trips say little.
     """
     recent = F.when(F.col("day") >= first_day - datetime.timedelta(weeks=weeks), F.col("n_trips"))
     on_weekend = F.when(is_weekend("day"), recent)
+    sums = [F.zeroifnull(F.sum(recent)).alias("n_recent"), F.zeroifnull(F.sum(on_weekend)).alias("n_weekend")]
     # Days on which nobody rode anywhere are gaps in the data, and are left out of the means.
-    trips, weekend_trips, open_days, weekend_days = daily.agg(
-        *(F.zeroifnull(F.sum(value)) for value in (recent, on_weekend)),
-        *(F.count_distinct(F.when(value > 0, F.col("day"))) for value in (recent, on_weekend)),
-    ).collect()[0]
-    stations = daily.groupBy(CODE).agg(
-        F.zeroifnull(F.sum(recent)).alias("n"), F.zeroifnull(F.sum(on_weekend)).alias("n_weekend")
+    overall = totals(
+        daily,
+        *sums,
+        F.count_distinct(F.when(recent > 0, F.col("day"))).alias("open_days"),
+        F.count_distinct(F.when(on_weekend > 0, F.col("day"))).alias("weekend_days"),
     )
-    share = (F.col("n_weekend") + _PRIOR_TRIPS * weekend_trips / max(trips, 1)) / (F.col("n") + _PRIOR_TRIPS)
+    usual_share = overall.n_weekend / max(overall.n_recent, 1)
+    weekend_share = (F.col("n_weekend") + _PRIOR_TRIPS * usual_share) / (F.col("n_recent") + _PRIOR_TRIPS)
 
-    def per_day(part: Column, n_days: int) -> Column:
-        return F.col("n") * (part / n_days if n_days else 1 / max(open_days, 1))
+    def per_day(share: Column, n_days: int) -> Column:
+        """A kind of day that the history lacks is taken to be an average day."""
+        return F.col("n_recent") * (share / n_days if n_days else 1 / max(overall.open_days, 1))
 
+    on_weekends = per_day(weekend_share, overall.weekend_days)
+    on_weekdays = per_day(1 - weekend_share, overall.open_days - overall.weekend_days)
+    forecast = F.when(is_weekend("forecast_day"), on_weekends).otherwise(on_weekdays)
     coming = [first_day + datetime.timedelta(days=ahead) for ahead in range(days)]
-    forecast = F.when(is_weekend("forecast_day"), per_day(share, weekend_days)).otherwise(
-        per_day(1 - share, open_days - weekend_days)
+    return (
+        daily.groupBy(CODE)
+        .agg(*sums)
+        .withColumn("forecast_day", F.explode(F.lit(coming)))
+        .select(CODE, "forecast_day", forecast.alias("forecast_trips"))
     )
-    dated = stations.withColumn("forecast_day", F.explode(F.lit(coming)))
-    return dated.select(CODE, "forecast_day", forecast.alias("forecast_trips"))
-
-
-def station_kinds(trips: DataFrame, stations: DataFrame, kinds: int = 4, min_trips: int = 50) -> DataFrame:
-    """Cluster the stations with at least `min_trips` departures by the shares of their 24 start hours."""
-    hourly = dated_trips(trips).groupBy(F.col(_START).alias(CODE), hour_of(F.col("start_sec")).alias("hour")).count()
-    counts = hourly.groupBy(CODE).agg(
-        F.sum("count").alias("n_trips"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("hours")
-    )
-    shares = F.transform(F.lit(list(range(24))), lambda hour: F.zeroifnull(F.col("hours")[hour]) / F.col("n_trips"))
-    profiles = checkpointed(
-        counts.where(F.col("n_trips") >= min_trips)
-        .join(known_codes(stations), CODE, "semi")
-        .select(CODE, "n_trips", array_to_vector(shares).alias("features"))
-    )
-    possible = profiles.select("features").distinct().limit(kinds).count()
-    if possible < 2:
-        return profiles.select(CODE, "n_trips", F.lit(0).alias("cluster_no"))
-    # An unlucky start can leave a cluster empty; another seed then fills it.
-    for seed in range(_CLUSTER_ATTEMPTS):
-        model = KMeans(k=possible, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_no").fit(profiles)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(profiles).drop("features")
-
-
-def predict_destination(
-    spark: SparkSession, data_dir: str, first_test_day: datetime.date = HOLDOUT_START
-) -> DataFrame:
-    """Learn destinations from a dataset's earlier trips, and guess three for each of its later trips."""
-    trips, stations = read_tables(spark, data_dir, "trips", "stations")
-    training, test = split_at(trips, first_test_day)
-    guesses = Lookup(checkpointed(likely_destinations(training, stations)), [_START])
-    between_known = guesses.join(guesses.join(test.select("trip_id", *ROUTE), "semi", [_END]))
-    return between_known.select("trip_id", _END, *(F.get("guesses", i).alias(f"guess_{i + 1}") for i in range(3)))
 
 
 def forecast_station_demand(
@@ -117,15 +62,11 @@ def forecast_station_demand(
 ) -> DataFrame:
     """Forecast a week of departures from a dataset's earlier trips, next to those that really happened."""
     trips, stations = read_tables(spark, data_dir, "trips", "stations")
-    past, later = (
-        part.groupBy(F.col(_START).alias(CODE), "day").agg(F.count("*").alias("n_trips"))
-        for part in split_at(trips, first_test_day)
+    training, test = split_at(trips, first_test_day)
+    history = checkpointed(daily_departures(training).join(known_codes(stations), CODE, "semi"))
+    actual = daily_departures(test).withColumnRenamed("day", "forecast_day")
+    return (
+        daily_forecast(history, first_test_day)
+        .join(actual, [CODE, "forecast_day"], "left")
+        .select(CODE, "forecast_day", F.zeroifnull("n_trips").alias("actual_trips"), "forecast_trips")
     )
-    forecast = daily_forecast(checkpointed(past.join(known_codes(stations), CODE, "semi")), first_test_day)
-    compared = forecast.join(later.withColumnRenamed("day", "forecast_day"), [CODE, "forecast_day"], "left")
-    return compared.select(CODE, "forecast_day", F.zeroifnull("n_trips").alias("actual_trips"), "forecast_trips")
-
-
-def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group a dataset's stations into four kinds by the hours at which their rides start."""
-    return station_kinds(*read_tables(spark, data_dir, "trips", "stations"))

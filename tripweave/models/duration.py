@@ -1,7 +1,6 @@
 """How long a ride between two stations takes."""
 
 import datetime
-import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tripweave.models.features import HOLDOUT_START, rider, split_at, with_route_features
 from tripweave.operators.lookup import Lookup
-from tripweave.plans.enrichment import station_places
-from tripweave.schemas import ROUTE
-from tripweave.sources.tables import read_tables
+from tripweave.operators.stations import station_places
+from tripweave.schemas import END, ROUTE, START
+from tripweave.sources.dataset import read_tables
 from tripweave.workspace import checkpointed, scratch_folder
 
 _PAIR = ("low_code", "high_code")
@@ -32,7 +31,7 @@ def _with_inputs(rides: DataFrame, places: Lookup) -> DataFrame:
         F.col("rider") == 1,
         F.col("rider") == 0,
     ]
-    has_both = F.isnotnull(ROUTE[0]) & F.isnotnull(ROUTE[1])
+    has_both = F.isnotnull(START) & F.isnotnull(END)
     return with_route_features(rides, places).withColumns(
         {
             "features": array_to_vector(F.array(*(value.cast("double") for value in inputs))),
@@ -55,9 +54,8 @@ def train_duration_model(trips: DataFrame, places: Lookup, folder: str) -> None:
         .agg(F.count("*").alias("weight"), F.avg(F.log(clipped)).alias("label"))
     )
     # One assumed ride of typical length gives a model even where there is no history yet.
-    assumed = trips.sparkSession.range(1).select(F.lit(-1), F.lit(1), F.lit(math.log(_TYPICAL_SEC)))
-    averages = checkpointed(averages.unionByName(assumed.toDF("rider", "weight", "label"), True))
-    examples = _with_inputs(averages, places)
+    assumed = trips.sparkSession.range(1).selectExpr("-1 AS rider", "1 AS weight", f"ln({_TYPICAL_SEC}) AS label")
+    examples = checkpointed(_with_inputs(averages.unionByName(assumed, allowMissingColumns=True), places))
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4).fit(examples)
     regression.save(f"{folder}/regression")
 
@@ -88,6 +86,7 @@ def predict_trip_duration(
     """Learn durations from a dataset's earlier trips, save the model, and predict its later trips."""
     trips, stations = read_tables(spark, data_dir, "trips", "stations")
     training, test = split_at(trips.where(F.col("duration_sec") > 0), first_test_day)
-    folder, places = folder or scratch_folder(spark, "duration-model"), station_places(stations)
+    folder = folder or scratch_folder(spark, "duration-model")
+    places = station_places(stations)
     train_duration_model(training, places, folder)
     return DurationModel(spark, folder, places).with_prediction(test).select("trip_id", "duration_sec", "predicted_sec")

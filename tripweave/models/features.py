@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.dates import day_of
 from tripweave.operators.lookup import Lookup
-from tripweave.plans.enrichment import with_both_ends
-from tripweave.plans.usage import dated_trips
-from tripweave.schemas import ROUTE
+from tripweave.operators.stations import with_both_ends
+from tripweave.operators.trips import dated_trips
+from tripweave.schemas import END, START
 
 # Unless told otherwise, a model learns from the trips before this day and is tried on the others.
 HOLDOUT_START = datetime.date(2024, 11, 4)
@@ -35,7 +35,7 @@ def rider() -> Column:
 
 def with_route_features(trips: DataFrame, places: Lookup) -> DataFrame:
     """Add `is_loop`, for a ride back to its start, and `log_distance`, null for a loop or if not known."""
-    is_loop = (F.col(ROUTE[0]) == F.col(ROUTE[1])).eqNullSafe(True)
+    is_loop = (F.col(START) == F.col(END)).eqNullSafe(True)
     metres = F.when(~is_loop & (F.col("distance_m") <= _LONGEST_RIDE_M), F.col("distance_m"))
     features = {"is_loop": is_loop, "log_distance": F.log(metres + _HANDLING_M)}
     return with_both_ends(trips, places).withColumns(features).drop("distance_m")

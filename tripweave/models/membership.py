@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from tripweave.functions.dates import date_seconds, day_of, hour_of, is_weekend
 from tripweave.models.features import with_route_features
 from tripweave.operators.lookup import Lookup
-from tripweave.plans.enrichment import station_places
-from tripweave.schemas import RECORD_ID
-from tripweave.sources.tables import read_tables, write_table
-from tripweave.sources.topics import trip_topic
-from tripweave.streaming.runs import scratch_run
+from tripweave.operators.rows import totals
+from tripweave.operators.stations import station_places
+from tripweave.schemas import RECORD_ID, START
+from tripweave.sources.dataset import read_tables, trip_topic
+from tripweave.sources.tables import write_table
 from tripweave.streaming.scoring import Scoring
 from tripweave.workspace import checkpointed, scratch_folder
 
-_START = "start_station_code"
 _INPUTS = ["hour_of_week", "pace", "station_odds"]
 # A station's share of members starts from the overall share, as if from this many trips.
 _PRIOR_TRIPS = 20
@@ -52,12 +51,14 @@ def train_membership_model(trips: DataFrame, places: Lookup, folder: str) -> Non
     size however long the history is.
     """
     known = trips.where(F.col("is_member").isin(0, 1))
-    per_station = checkpointed(known.groupBy(_START).agg(F.sum("is_member").alias("m"), F.count("*").alias("n")))
-    members, total = per_station.agg(F.zeroifnull(F.sum("m")), F.zeroifnull(F.sum("n"))).collect()[0]
+    per_station = checkpointed(
+        known.groupBy(START).agg(F.sum("is_member").alias("n_members"), F.count("*").alias("n_trips"))
+    )
+    members, total = totals(per_station, F.zeroifnull(F.sum("n_members")), F.zeroifnull(F.sum("n_trips")))
     overall = (members + 1) / (total + 2)
-    share = (F.col("m") + _PRIOR_TRIPS * overall) / (F.col("n") + _PRIOR_TRIPS)
+    share = (F.col("n_members") + _PRIOR_TRIPS * overall) / (F.col("n_trips") + _PRIOR_TRIPS)
     log_odds = F.log(share / (1 - share) * ((1 - overall) / overall)).alias("log_odds")
-    odds = Lookup(write_table(per_station.select(_START, log_odds), f"{folder}/station_odds"), [_START])
+    odds = Lookup(write_table(per_station.select(START, log_odds), f"{folder}/station_odds"), [START])
 
     cells = _with_inputs(known, places, odds).groupBy(*_INPUTS, F.col("is_member").alias("label")).count()
     # One assumed ride of each kind gives a model even where the history lacks one kind.
@@ -66,7 +67,8 @@ def train_membership_model(trips: DataFrame, places: Lookup, folder: str) -> Non
         FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=2**12),
         LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(checkpointed(cells.unionByName(assumed, True))).save(f"{folder}/classifier")
+    examples = checkpointed(cells.unionByName(assumed, allowMissingColumns=True).hint("rebalance"))
+    Pipeline(stages=stages).fit(examples).save(f"{folder}/classifier")
 
 
 class MembershipModel:
@@ -77,7 +79,7 @@ class MembershipModel:
     def __init__(self, spark: SparkSession, folder: str, places: Lookup) -> None:
         self._places = places
         self._classifier = PipelineModel.load(f"{folder}/classifier")
-        self._odds = Lookup(spark.read.parquet(f"{folder}/station_odds"), [_START])
+        self._odds = Lookup(spark.read.parquet(f"{folder}/station_odds"), [START])
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Each record's own `is_member`, and `member_score`: the chance of a member, not knowing that."""
@@ -88,9 +90,9 @@ class MembershipModel:
 def stream_score_membership(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn members' rides from a dataset's history, save the model, and score its input topic."""
     trips, stations = read_tables(spark, data_dir, "trips", "stations")
-    folder, places = folder or scratch_folder(spark, "membership-model"), station_places(stations)
-    train_membership_model(trips, places, folder)
-    run = scratch_run(spark, "membership-scores")
-    job = Scoring(spark, run.folder, MembershipModel(spark, folder, places))
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    folder = folder or scratch_folder(spark, "membership")
+    places = station_places(stations)
+    train_membership_model(trips, places, f"{folder}/model")
+    job = Scoring(spark, folder, MembershipModel(spark, f"{folder}/model", places))
+    job.drain(trip_topic(data_dir))
     return job.scores.read()

@@ -3,71 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.graphs import both_ways, contracted, final_leaders, with_group_summary
-from tripweave.workspace import spilled
+from tripweave.operators.graphs import Adjacency, both_ways, contracted, groups_after, is_loop, loops, nodes_of
+from tripweave.operators.rows import totals
+from tripweave.workspace import checkpointed, spilled
 
-_SETTLED_SHARE = 0.02
 
-
-def find_communities(nodes: DataFrame, links: DataFrame, resolution: float = 1.0, sweeps: int = 6) -> DataFrame:
+def find_communities(nodes: DataFrame, links: DataFrame, resolution: float = 1.0, sweeps: int = 4) -> DataFrame:
     """Each `node` with the `lowest` node of its community and the community's `size`.
 
     The `weight` of a link is its share of the network that it belongs to, so separate networks of any
     sizes can be divided in one run. A higher `resolution` gives smaller communities. Nodes move between
     communities for up to `sweeps` sweeps; then each community becomes one node, until none merge any more.
     """
+    links = spilled(links.select("src", "dst", (F.col("weight") / 2).alias("weight")))
+    ties = both_ways(links).unionByName(loops(nodes_of(links)).withColumn("weight", F.lit(0.0)))
     contractions = []
-    ties = both_ways(links.select("src", "dst", (F.col("weight") / 2).alias("weight")))
     while True:
-        ties = spilled(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        members, n_nodes, n_communities = _move_nodes(ties, resolution, sweeps)
+        adjacency = Adjacency(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        members = _move_nodes(adjacency, resolution, sweeps)
+        n_nodes, n_communities = totals(members, F.count("*"), F.count_distinct("leader"))
         if n_communities == n_nodes:
-            return with_group_summary(final_leaders(nodes, contractions))
+            return groups_after(nodes, contractions)
         contractions.append(members)
-        ties = contracted(ties, members)
+        ties = contracted(adjacency.links, members)
 
 
-def _move_nodes(ties: DataFrame, resolution: float, sweeps: int) -> tuple[DataFrame, int, int]:
-    degrees = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+def _move_nodes(ties: Adjacency, resolution: float, sweeps: int) -> DataFrame:
+    """Each `node` with the `leader` that names its community, starting from one community per node."""
+    degrees = ties.links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     members = degrees.withColumn("leader", F.col("node"))
+    with_volumes = members.withColumn("volume", F.col("degree"))
     for sweep in range(sweeps):
-        members = spilled(_sweep(ties, members, resolution, upwards=sweep % 2 == 1))
-        totals = members.agg(F.count("*"), F.count_distinct("leader"), F.count_if("restless"))
-        n_nodes, n_communities, n_restless = totals.collect()[0]
-        if n_restless <= _SETTLED_SHARE * n_nodes:
+        members = checkpointed(_sweep(ties, with_volumes, resolution, upwards=sweep % 2 == 1))
+        if members.where("restless").isEmpty():
             break
-    return members, n_nodes, n_communities
+        volumes = members.groupBy("leader").agg(F.sum("degree").alias("volume"))
+        with_volumes = members.drop("restless").join(volumes, "leader")
+    return members
 
 
-def _sweep(ties: DataFrame, members: DataFrame, resolution: float, upwards: bool) -> DataFrame:
+def _sweep(ties: Adjacency, members: DataFrame, resolution: float, upwards: bool) -> DataFrame:
     """Move every node to the neighbouring community that raises modularity most.
 
     All nodes move at once, so two could swap places forever. Each sweep therefore allows moves in only one
     direction of a fixed, scrambled order of the communities.
     """
-    of_neighbour = members.select(F.col("node").alias("dst"), F.col("leader").alias("option"))
-    pulls = (
-        ties.where(F.col("src") != F.col("dst"))
-        .join(of_neighbour, "dst")
-        .select(F.col("src").alias("node"), "option", "weight")
-        .union(members.select("node", "leader", F.lit(0.0)))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("pull"))
+    options = (
+        ties.follow(members.drop("degree"))
+        .groupBy(F.col("dst").alias("node"), F.col("leader").alias("option"))
+        .agg(F.sum(F.when(is_loop(), 0.0).otherwise(F.col("weight"))).alias("pull"), F.max("volume").alias("volume"))
+        .join(members.select("node", "degree", "leader"), "node")
     )
-    volumes = members.groupBy(F.col("leader").alias("option")).agg(F.sum("degree").alias("volume"))
     stays = F.col("option") == F.col("leader")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    volume_of_others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     # Rounded, so that the order in which doubles were summed cannot decide a tie.
-    gain = F.rint(1e9 * (F.col("pull") / F.col("degree") - resolution * others))
+    gain = F.rint(1e9 * (F.col("pull") / F.col("degree") - resolution * volume_of_others))
     choice = F.struct(gain, stays.alias("stays"), "option")
-    allowed = stays | ((F.xxhash64("option") > F.xxhash64("leader")) == upwards)
-    return (
-        pulls.join(volumes, "option")
-        .join(members.select("node", "degree", "leader"), "node")
-        .groupBy("node")
-        .agg(
-            F.max("degree").alias("degree"),
-            F.max(F.when(allowed, choice))["option"].alias("leader"),
-            (~F.max(choice)["stays"]).alias("restless"),
-        )
+    is_allowed = stays | ((F.xxhash64("option") > F.xxhash64("leader")) == upwards)
+    return options.groupBy("node").agg(
+        F.max("degree").alias("degree"),
+        F.max(F.when(is_allowed, choice))["option"].alias("leader"),
+        (~F.max(choice)["stays"]).alias("restless"),
     )

@@ -1,20 +1,18 @@
 """Fitting rows to a registered schema, by column position or by name.
 
 A mismatch of columns raises `SchemaError` while the plan is built. A row that does not fit is set aside
-unchanged, or fails the job in `strict` mode. The `carry` columns, such as ids, pass through unchecked.
+with a `reason`, or fails the job in `strict` mode. The `carry` columns, such as ids, pass through unchecked.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
+from tripweave.avro_schemas import AvroField, AvroSchema, SchemaError
 from tripweave.functions.text import names_where, parse_value
-from tripweave.operators.rows import Split, failing_unless
-from tripweave.sources.registry import AvroField, AvroSchema, SchemaError
+from tripweave.operators.rows import Split, any_of, failing_unless, without_helpers
 
 
 def position_mismatch(columns: StructType, schema: AvroSchema) -> str | None:
@@ -34,35 +32,23 @@ def required_nulls(columns: StructType, schema: AvroSchema) -> dict[str, Column]
     return {field.name: F.isnull(name) for name, field in pairs if not field.nullable}
 
 
-def any_fault(faults: dict[str, Column]) -> Column:
-    """Whether a row has at least one of the faults."""
-    return reduce(operator.or_, faults.values(), F.lit(False))
-
-
-def conform_by_position(
-    rows: DataFrame, schema: AvroSchema, carry: Sequence[str] = (), strict: bool = False
-) -> Split:
+def conform_by_position(rows: DataFrame, schema: AvroSchema, carry: Sequence[str] = (), strict: bool = False) -> Split:
     """Give the i-th column the name of the schema's i-th field. No value is cast or changed."""
     columns = rows.drop(*carry).schema
     if mismatch := position_mismatch(columns, schema):
         raise SchemaError(mismatch)
-    values = [F.col(name).alias(field.name) for name, field in zip(columns.names, schema.fields, strict=True)]
-    return _split(rows, [*carry, *values], required_nulls(columns, schema), schema, strict)
-
+    renamed = [F.col(old).alias(new) for old, new in zip(columns.names, schema.names, strict=True)]
+    return _split(rows, [*carry, *renamed], required_nulls(columns, schema), schema, strict)
 
-def conform_by_name(
-    rows: DataFrame, schema: AvroSchema, carry: Sequence[str] = (), strict: bool = False
-) -> Split:
-    """Arrange the columns as the schema's fields. A field without a column takes its default.
 
-    Text is converted where the schema has a number, and an int where it has text.
-    """
+def conform_by_name(rows: DataFrame, schema: AvroSchema, carry: Sequence[str] = (), strict: bool = False) -> Split:
+    """Arrange the columns as the schema's fields, each with its `field_value`."""
     columns = rows.drop(*carry).schema
-    if unknown := [name for name in columns.names if name not in schema.struct.names]:
+    if unknown := [name for name in columns.names if name not in schema.names]:
         raise SchemaError(f"{schema} has no field for {', '.join(unknown)}")
     values, faults = [], {}
     for field in schema.fields:
-        value = _value_of(field, columns, schema)
+        value = field_value(field, columns)
         values.append(value.alias(field.name))
         if not field.nullable:
             faults[field.name] = F.isnull(value)
@@ -71,10 +57,14 @@ def conform_by_name(
     return _split(rows, [*carry, *values], faults, schema, strict)
 
 
-def _value_of(field: AvroField, columns: StructType, schema: AvroSchema) -> Column:
+def field_value(field: AvroField, columns: StructType) -> Column:
+    """The column of the field's name in the field's type, or the field's default if there is none.
+
+    Text is parsed where the field is a number, and gives null if it is no such number. An int is widened.
+    """
     if field.name not in columns.names:
         if not field.has_default:
-            raise SchemaError(f"{field.name} of {schema} has neither a column nor a default")
+            raise SchemaError(f"field {field.name} has neither a column nor a default")
         return F.lit(field.default).cast(field.data_type)
     column, found = F.col(field.name), columns[field.name].dataType
     if found == field.data_type:
@@ -83,13 +73,13 @@ def _value_of(field: AvroField, columns: StructType, schema: AvroSchema) -> Colu
         return parse_value(column, field.data_type)
     if found == IntegerType():
         return column.cast(field.data_type)
-    raise SchemaError(f"{field.name} of {schema} is {field.kind}, but its column is {found.simpleString()}")
+    raise SchemaError(f"field {field.name} is {field.kind}, but its column is {found.simpleString()}")
 
 
 def _split(
     rows: DataFrame, output: list[Column | str], faults: dict[str, Column], schema: AvroSchema, strict: bool
 ) -> Split:
-    misfit = any_fault(faults)
+    misfit = any_of(faults.values())
     reason = F.concat(F.lit(f"{schema} needs a valid value in "), names_where(faults))
     kept = failing_unless(rows, ~misfit, reason) if strict else rows.where(~misfit)
-    return Split(kept.select(*output), rows.where(misfit).withColumn("reason", reason))
+    return Split(kept.select(*output), without_helpers(rows).where(misfit).withColumn("reason", reason))

@@ -1,18 +1,17 @@
 """Graph algorithms as loops of joins over a table of links, `src` to `dst`.
 
 Each loop runs until its answer is reached, and writes its state to the shared folder now and then. Only
-a few totals ever leave the executors. Where several steps share one plan, a link from each node to itself
-carries the node's own state through the join, so the plan grows by one join a step instead of doubling.
+a few totals ever leave the executors.
 """
 
-from itertools import combinations_with_replacement, count
+from itertools import count
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.lookup import Lookup
-from tripweave.workspace import spilled
+from tripweave.operators.skew import HotKeys
+from tripweave.workspace import checkpointed, spilled
 
 
 def nodes_of(links: DataFrame) -> DataFrame:
@@ -20,33 +19,55 @@ def nodes_of(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+def is_loop() -> Column:
+    """Whether a link leads from a node to itself."""
+    return F.col("src") == F.col("dst")
+
+
+def loops(nodes: DataFrame) -> DataFrame:
+    """A link from each node to itself."""
+    return nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
+
+
 def both_ways(links: DataFrame) -> DataFrame:
     """Every link and its reverse."""
     ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return links.select(F.inline(ends), *links.drop("src", "dst").columns)
 
 
+class Adjacency:
+    """Stored links that a loop follows many times. The links of a hub are spread over several tasks.
+
+    The algorithms give every node a loop, which carries its own state through the join. A plan of several
+    steps then grows by one join a step instead of doubling.
+    """
+
+    def __init__(self, links: DataFrame) -> None:
+        self.links = spilled(links)
+        self._hubs = HotKeys(self.links, ["src"])
+
+    def follow(self, states: DataFrame) -> DataFrame:
+        """The links that leave each `node` of `states`, with that node's other columns."""
+        return self._hubs.join(self.links, states.withColumnRenamed("node", "src"))
+
+
 def contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links with both ends replaced by the `leader` of their `node`."""
-    for end in ("src", "dst"):
-        renaming = leaders.select(F.col("node").alias(end), "leader")
-        links = links.join(renaming, end).drop(end).withColumnRenamed("leader", end)
-    return links
+    ends = {"src_": ["src"], "dst_": ["dst"]}
+    led = Lookup(leaders.select("node", "leader"), ["node"]).join_each(links, ends)
+    return led.drop("src", "dst").withColumnsRenamed({"src_leader": "src", "dst_leader": "dst"})
 
 
-def final_leaders(nodes: DataFrame, contractions: list[DataFrame]) -> DataFrame:
-    """Each node with the `leader` that it has after a series of contractions, composed smallest first."""
-    composed = None
+def groups_after(nodes: DataFrame, contractions: list[DataFrame]) -> DataFrame:
+    """Each `node` with the `lowest` of the nodes that a series of contractions made one, and their `size`."""
+    # Later contractions are smaller, so composing from the last keeps all but the final joins small.
+    members = None
     for step in reversed([nodes.withColumn("leader", F.col("node")), *contractions]):
-        if composed is not None:
-            step = step.join(composed.toDF("leader", "onward"), "leader", "left")
-            step = step.withColumn("leader", F.coalesce("onward", "leader"))
-        composed = step.select("node", "leader")
-    return composed
-
-
-def with_group_summary(members: DataFrame) -> DataFrame:
-    """Each `node` with the `lowest` node of those that share its `leader`, and their number as `size`."""
+        step = step.select("node", "leader")
+        if members is not None:
+            onward = members.select(F.col("node").alias("leader"), F.col("leader").alias("onward"))
+            step = step.join(onward, "leader", "left").select("node", F.coalesce("onward", "leader").alias("leader"))
+        members = step
     members = spilled(members)
     groups = members.groupBy("leader").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return Lookup(groups, ["leader"]).join(members).select("node", "lowest", "size")
@@ -62,83 +83,32 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     contractions = []
     links = both_ways(links.select("src", "dst"))
     for seed in count():
-        links = spilled(links.where(F.col("src") != F.col("dst")).distinct())
+        links = spilled(links.where(~is_loop()).distinct())
         if links.isEmpty():
-            return with_group_summary(final_leaders(nodes, contractions))
+            break
         ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("src", "dst"))
         least = F.min(F.least(*ends))["node"]
-        contractions.append(spilled(links.groupBy(F.col("src").alias("node")).agg(least.alias("leader"))))
-        links = contracted(links, contractions[-1])
+        leaders = checkpointed(links.groupBy(F.col("src").alias("node")).agg(least.alias("leader")))
+        contractions.append(leaders)
+        links = contracted(links, leaders)
+    return groups_after(nodes, contractions)
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame, hops_per_plan: int = 4) -> DataFrame:
-    """Each `node` that can be reached from the `origins`, with the least total `cost` of getting there.
+    """Each `node` that can be reached from the `origins`, with the least `total` of `cost` to get there.
 
-    Costs must not be negative. Only nodes whose cost fell in the last hop offer it to their neighbours.
+    Costs must not be negative. Only nodes whose total fell in the last hop offer it to their neighbours.
     """
-    stays = nodes_of(links).union(origins).distinct().select("node", "node", F.lit(0)).toDF("src", "dst", "cost")
-    moves = links.where(F.col("src") != F.col("dst")).select("src", "dst", "cost")
-    steps = spilled(moves.union(stays).toDF("node", "dst", "step"))
-    is_stay = F.col("node") == F.col("dst")
-    reached = origins.select("node", F.lit(0).cast("long").alias("cost"), F.lit(True).alias("fell"))
+    stays = loops(nodes_of(links).union(origins).distinct()).withColumn("cost", F.lit(0))
+    adjacency = Adjacency(links.where(~is_loop()).select("src", "dst", "cost").unionByName(stays))
+    best = F.min(F.col("total") + F.col("cost"))
+    has_fallen = ~best.eqNullSafe(F.min(F.when(is_loop(), F.col("total"))))
+
+    reached = origins.select("node", F.lit(0).cast("long").alias("total"), F.lit(True).alias("fell"))
     while True:
         for _ in range(hops_per_plan):
-            best = F.min(F.col("cost") + F.col("step"))
-            fell = ~best.eqNullSafe(F.min(F.when(is_stay, F.col("cost"))))
-            offers = reached.join(steps, "node").where(F.col("fell") | is_stay)
-            reached = offers.groupBy("dst").agg(best, fell).toDF("node", "cost", "fell")
-        reached = spilled(reached)
+            offers = adjacency.follow(reached).where(F.col("fell") | is_loop())
+            reached = offers.groupBy(F.col("dst").alias("node")).agg(best.alias("total"), has_fallen.alias("fell"))
+        reached = checkpointed(reached)
         if reached.where("fell").isEmpty():
             return reached.drop("fell")
-
-
-def pagerank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_plan: int = 8
-) -> DataFrame:
-    """Each `node` with its `score`, for links that have a positive `weight`. Scores sum to 1.
-
-    With A the damped matrix of shares, the scores are proportional to the solution of x = 1 + A x, also
-    where nodes without links spread their score evenly. No node's relative error exceeds the largest
-    entry of the residual 1 + A x - x, which is brought below `tolerance`. Instead of adding up the powers
-    of A on the residual, each plan takes their best combination (restarted GMRES, Saad and Schultz 1986),
-    which needs a fraction of the passes over the links.
-    """
-    links = spilled(links)
-    totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = links.join(totals, "src").select("src", "dst", damping * F.col("weight") / F.col("total"))
-    flows = spilled(shares.union(nodes_of(links).select("node", "node", F.lit(0.0))).toDF("node", "dst", "share"))
-    is_stay = F.col("share") == 0
-    powers = [f"power{i}" for i in range(steps_per_plan + 1)]
-
-    state = flows.where(is_stay).select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias(powers[0]))
-    while True:
-        for last, power in zip(powers, powers[1:], strict=False):
-            carried = [F.max(F.when(is_stay, F.col(column))) for column in state.columns[1:]]
-            received = F.sum(F.col("share") * F.col(last))
-            state = state.join(flows, "node").groupBy("dst").agg(*carried, received).toDF(*state.columns, power)
-        state, error, total = _best_update(spilled(state), powers)
-        if error <= tolerance:
-            return state.select("node", (F.col("x") / total).alias("score"))
-
-
-def _best_update(state: DataFrame, powers: list[str]) -> tuple[DataFrame, float, float]:
-    """The next `x` and residual, with the residual's largest entry and the sum of `x`."""
-    size = len(powers)
-    entries = list(combinations_with_replacement(range(size), 2))
-    sums = state.selectExpr(*(f"coalesce(sum({powers[i]} * {powers[j]}), 0)" for i, j in entries)).collect()[0]
-    gram = np.zeros((size, size))
-    for (i, j), product in zip(entries, sums, strict=True):
-        gram[i, j] = gram[j, i] = product
-    # Adding power i to x takes power i out of the residual and puts power i + 1 in.
-    effect = np.eye(size, size - 1) - np.eye(size, size - 1, k=-1)
-    fitted = np.linalg.lstsq(effect.T @ gram @ effect, effect.T @ gram[0], rcond=1e-14)[0]
-
-    def combined(weights: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"{float(w)!r}D * {power}" for w, power in zip(weights, powers, strict=False)))
-
-    # The plain sum always shrinks the residual's total, so taking the better of the two cannot stall.
-    updates = [(F.col("x") + combined(w), combined(np.eye(size)[0] - effect @ w)) for w in (fitted, np.ones(size - 1))]
-    measures = (F.struct(F.sum(F.abs(r)), F.max(F.abs(r)), F.sum(x)) for x, r in updates)
-    outcomes = state.agg(*measures).collect()[0]
-    (x, residual), (_, error, total) = min(zip(updates, outcomes, strict=True), key=lambda pair: pair[1][0] or 0)
-    return state.select("node", x.alias("x"), residual.alias(powers[0])), error or 0.0, total or 1.0

@@ -3,53 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from tripweave.functions.text import canonical_int
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.ordering import first_rows, with_position
-from tripweave.operators.rows import first_per_key
+from tripweave.operators.stations import with_code
+from tripweave.schemas import CODE, START
 from tripweave.workspace import checkpointed
 
-CODE = "station_code"
-
-
-def with_code(stations: DataFrame, key: str = "short_name") -> DataFrame:
-    """The station rows that a trip can match, with their key as the int `station_code`.
-
-    A text key matches only the int whose decimal text it is. Converting the stations rather than the
-    trips keeps the join on ints and the per-trip work small.
-    """
-    is_text = stations.schema[key].dataType == StringType()
-    code = canonical_int(F.col(key)) if is_text else F.col(key).try_cast("int")
-    return stations.withColumn(CODE, code).where(F.isnotnull(CODE))
-
-
-def station_per_code(stations: DataFrame, *columns: str) -> DataFrame:
-    """Each `station_code` with the given columns of its station: the row with the lowest `row_id`."""
-    return first_per_key(with_code(stations), [CODE], ["row_id"]).select(CODE, *columns)
-
-
-def known_codes(stations: DataFrame) -> DataFrame:
-    """Each `station_code` that some station row has."""
-    return with_code(stations).select(CODE).distinct()
-
-
-def with_start_station(trips: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of each trip's one start station, null without one. No trip is lost or repeated."""
-    return Lookup(station_per_code(stations, *columns), [CODE]).join(trips, "left", ["start_station_code"])
-
 
 class KeyJoin:
     """Pairs a trip with every station row that has its code; `how="left"` keeps trips without one."""
 
     def __init__(
-        self,
-        stations: DataFrame,
-        how: str = "inner",
-        trip_key: str = "start_station_code",
-        station_key: str = "short_name",
+        self, stations: DataFrame, how: str = "inner", trip_key: str = START, station_key: str = "short_name"
     ) -> None:
         self._stations = Lookup(with_code(stations, station_key), [CODE])
         self._how = how
@@ -67,8 +33,7 @@ class PositionJoin:
     """
 
     def __init__(self, stations: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> None:
-        numbered = checkpointed(with_position(stations, ["row_id"]))
-        self._stations = Lookup(numbered, ["pos"])
+        self._stations = Lookup(checkpointed(with_position(stations, ["row_id"])), ["pos"])
         self._order = order
         self._within = within
 
@@ -76,4 +41,4 @@ class PositionJoin:
         """The columns of both sides and their common `pos`, one row per pair."""
         if self._within:
             return self._stations.join(with_position(trips, self._order, within=self._within))
-        return self._stations.join(first_rows(trips, self._order, self._stations.table.count()))
+        return self._stations.join(first_rows(trips, self._order, self._stations.size.rows))

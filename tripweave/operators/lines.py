@@ -79,7 +79,9 @@ def parse_trip_records(records: DataFrame) -> DataFrame:
 
 def trips_of(parsed: DataFrame) -> DataFrame:
     """The well-formed rows of `parse_trip_records`."""
-    return well_formed(parsed).drop("msg_value")
+    # The fill values are never used. They tell Spark that no field is null, so it skips checks for nulls.
+    never_null = {field.name: "" if field.dataType == StringType() else 0 for field in TRIP}
+    return well_formed(parsed).drop("msg_value").fillna(never_null)
 
 
 def dead_letters_of(parsed: DataFrame, *columns: str) -> DataFrame:

@@ -2,18 +2,28 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tripweave.operators.skew import SALT, spread_hot_keys
+from tripweave.operators.rows import totals
+from tripweave.operators.skew import HotKeys
 
 BROADCAST_LIMIT = "spark.tripweave.broadcastLimit"
 
+_DEFAULT_LIMIT = "128m"
 _BYTES_PER_FIELD = 8
 
 
+class Size(NamedTuple):
+    """How much a table holds."""
+
+    rows: int
+    bytes: int
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size that is broadcast, in bytes; negative if the session broadcasts nothing.
 
@@ -21,51 +31,56 @@ def broadcast_limit(spark: SparkSession) -> int:
     """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    setting = spark.conf.get(BROADCAST_LIMIT, "64m")
+    setting = spark.conf.get(BROADCAST_LIMIT, _DEFAULT_LIMIT)
     size = re.fullmatch(r"(-?[0-9]+)([kmg]?)b?", setting.lower())
     if size is None:
-        raise ValueError(f"{BROADCAST_LIMIT} must be a size such as 64m, not {setting!r}")
+        raise ValueError(f"{BROADCAST_LIMIT} must be a size such as {_DEFAULT_LIMIT}, not {setting!r}")
     return int(size[1]) * 1024 ** ["", "k", "m", "g"].index(size[2])
 
 
-def measured_bytes(rows: DataFrame) -> int:
+def measure(rows: DataFrame) -> Size:
     """The size of `rows` in memory, from one pass over them rather than from compressed file sizes."""
-    size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
+    terms = [f"{_BYTES_PER_FIELD * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return rows.agg(F.sum(size)).collect()[0][0] or 0
+            terms.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return Size(*totals(rows, F.count("*"), F.zeroifnull(F.sum(F.expr(" + ".join(terms))))))
 
 
 class Lookup:
     """A table that facts are joined to by key, measured once and usable for any number of joins.
 
-    Within the `broadcast_limit` it is broadcast, and the facts are not shuffled at all. Beyond
-    it, both sides are shuffled and the facts' hot keys are spread over several tasks.
+    Within the `broadcast_limit` it is broadcast, and the facts are not shuffled at all. Beyond it, both
+    sides are shuffled and the facts' hot keys are spread over several tasks. A stream cannot be searched
+    for hot keys, so join it after aggregating it, or one micro-batch at a time.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = table
-        self.keys = list(keys)
-        limit = broadcast_limit(table.sparkSession)
-        self.is_broadcast = limit >= 0 and measured_bytes(table) <= limit
-
-    def join(
-        self, facts: DataFrame, how: str = "inner", on: Sequence[str] | None = None, prefix: str = ""
-    ) -> DataFrame:
-        """Join `facts` to the table, by their columns `on` if these are not named like the keys.
-
-        `prefix` is put before the names of the table's other columns.
-        """
+        self._table = table
+        self._keys = list(keys)
+        self.size = measure(table)
+        self.is_broadcast = self.size.bytes <= broadcast_limit(table.sparkSession)
+
+    def join(self, facts: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
+        """Join `facts` to the table, by their columns `on` if these are not named like the keys."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a lookup join is inner, left, semi or anti, not {how!r}")
-        on = list(on or self.keys)
-        names = dict(zip(self.keys, on, strict=True))
-        table = self.table.toDF(*(names.get(column, prefix + column) for column in self.table.columns))
+        return self._join(facts, how, list(on or self._keys), prefix="", sampled=facts)
+
+    def join_each(self, facts: DataFrame, on_by_prefix: dict[str, Sequence[str]]) -> DataFrame:
+        """Left-join the table once per entry, with the entry's prefix before the names of its columns."""
+        joined = facts
+        for prefix, on in on_by_prefix.items():
+            joined = self._join(joined, "left", list(on), prefix, sampled=facts)
+        return joined
+
+    def _join(self, facts: DataFrame, how: str, on: list[str], prefix: str, sampled: DataFrame) -> DataFrame:
+        key_names = dict(zip(self._keys, on, strict=True))
+        table = self._table.toDF(*(key_names.get(column, prefix + column) for column in self._table.columns))
         if self.is_broadcast:
             return facts.join(F.broadcast(table), on, how)
-        facts, table = spread_hot_keys(facts, table, on)
-        # Without the hint, Spark might go by the compressed size and broadcast the table after all.
-        return facts.join(table.hint("merge"), [*on, SALT], how).drop(SALT)
+        if facts.isStreaming:
+            return facts.join(table.hint("merge"), on, how)
+        return HotKeys(sampled, on).join(facts, table, how)

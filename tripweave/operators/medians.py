@@ -17,5 +17,5 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     total = F.sum("_count").over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     so_far = F.sum("_count").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     holds_middle = (2 * so_far >= total) & (2 * (so_far - F.col("_count")) < total)
-    ranked = histogram.select(*keys, total.alias("n_rows"), F.col(value).alias("median"), holds_middle.alias("_middle"))
-    return ranked.where("_middle").drop("_middle")
+    ranked = histogram.withColumns({"n_rows": total, "_holds_middle": holds_middle})
+    return ranked.where("_holds_middle").select(*keys, "n_rows", F.col(value).alias("median"))

@@ -1,16 +1,16 @@
 """Positions and running totals over orders that are too long for one task.
 
 A window sends each of its groups to one task, and a window without groups sends everything there. Here
-the order is cut into blocks by the high bits of its last column. Each block is scanned by itself, and what
-precedes it comes from the same scan over the blocks' totals. Blocks follow from the values alone, so
-results do not depend on how the input is stored, split or recomputed.
+the order is cut into blocks by the high bits of its last column, and each block is scanned by itself. A
+seed row at the head of each block holds the total of all earlier blocks; the seeds come from the same scan
+over the blocks' totals. Blocks follow from the values alone, so results do not depend on how the input is
+stored, split or recomputed.
 
-All functions need `within` and `order` to be free of nulls and to identify a row together, and the last
-`order` column to be integral.
+All functions need the `order` columns to be free of nulls and to identify a row within its group, and the
+last of them to be integral.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,33 +24,19 @@ ID_BLOCKS = (40, 16)
 SECOND_BLOCKS = (16,)
 MICROSECOND_BLOCKS = (32,)
 
+# Up to this many first rows are found by merging the first rows of every task.
+_FEW_ROWS = 100
 
-class _Fold(NamedTuple):
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+_Aggregate = Callable[[str], Column]
+# The columns that order the coarsest blocks, then those that order each finer level, then the rows.
+_Levels = list[list[str]]
 
 
-_SUM = _Fold(F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-_MAX = _Fold(F.max, F.greatest)
-
-
-def with_position(
-    rows: DataFrame, order: Sequence[str], name: str = "pos", within: Sequence[str] = ()
-) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str], name: str = "pos", within: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each `within` group from 0, without gaps."""
     return with_sum_before(rows, within, order, F.lit(1), name)
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], count: int, name: str = "pos") -> DataFrame:
-    """The first `count` rows with their positions. Later blocks are dropped before any row is shuffled."""
-    blocked, (*outer, inner) = _with_blocks(rows, order, ID_BLOCKS)
-    block = _flat(outer)
-    starts = _carried(blocked, [], outer, F.lit(1), _SUM).fillna({"_carry": 0})
-    needed = Lookup(checkpointed(starts.where(F.col("_carry") < count)), block).join(blocked)
-    position = F.col("_carry") + F.row_number().over(Window.partitionBy(*block).orderBy(*inner)) - 1
-    return needed.select(*rows.columns, position.alias(name)).where(F.col(name) < count)
-
-
 def with_sum_before(
     rows: DataFrame,
     within: Sequence[str],
@@ -60,8 +46,8 @@ def with_sum_before(
     blocks: Sequence[int] = ID_BLOCKS,
 ) -> DataFrame:
     """Add the sum of `value` over the earlier rows of the group, 0 for its first row."""
-    blocked, levels = _with_blocks(rows, order, blocks)
-    return _scan(blocked, list(within), levels, value, _SUM, name).select(*rows.columns, name)
+    blocked, levels = _with_blocks(rows, order, value, blocks)
+    return _scan(blocked, list(within), levels, F.sum).select(*rows.columns, F.zeroifnull("_before").alias(name))
 
 
 def with_max_before(
@@ -73,42 +59,50 @@ def with_max_before(
     blocks: Sequence[int] = ID_BLOCKS,
 ) -> DataFrame:
     """Add the greatest `value` among the earlier rows of the group, null for its first row."""
-    blocked, levels = _with_blocks(rows, order, blocks)
-    return _scan(blocked, list(within), levels, value, _MAX, name).select(*rows.columns, name)
+    blocked, levels = _with_blocks(rows, order, value, blocks)
+    return _scan(blocked, list(within), levels, F.max).select(*rows.columns, F.col("_before").alias(name))
+
+
+def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first `count` rows with their `pos`. Later blocks are dropped before any row is shuffled."""
+    if count <= _FEW_ROWS:
+        position = F.row_number().over(Window.orderBy(*order)).cast("long") - 1
+        return rows.orderBy(*order).limit(count).withColumn("pos", position)
+    blocked, (*outer, inner) = _with_blocks(rows, order, F.lit(1), ID_BLOCKS)
+    block = _columns_of(outer)
+    starts = _seeds(blocked, [], outer, F.sum).select(*block, F.zeroifnull("_value").alias("_start"))
+    needed = Lookup(checkpointed(starts.where(F.col("_start") < count)), block).join(blocked)
+    position = F.col("_start") + F.row_number().over(Window.partitionBy(*block).orderBy(*inner)) - 1
+    return needed.select(*rows.columns, position.alias("pos")).where(F.col("pos") < count)
 
 
 def _with_blocks(
-    rows: DataFrame, order: Sequence[str], blocks: Sequence[int]
-) -> tuple[DataFrame, list[list[str]]]:
-    """Add the block columns, and list the columns that order each level, from coarse to fine."""
+    rows: DataFrame, order: Sequence[str], value: Column, blocks: Sequence[int]
+) -> tuple[DataFrame, _Levels]:
     *major, minor = order
     columns = {f"_block{bits}": F.shiftright(F.col(minor).cast("long"), bits) for bits in blocks}
     coarsest, *finer = columns
-    return rows.withColumns(columns), [[*major, coarsest], *([block] for block in finer), [minor]]
+    levels = [[*major, coarsest], *([block] for block in finer), [minor]]
+    return rows.withColumns({"_value": value, **columns}), levels
 
 
-def _scan(
-    rows: DataFrame, within: list[str], levels: list[list[str]], value: Column, fold: _Fold, name: str
-) -> DataFrame:
+def _scan(rows: DataFrame, within: list[str], levels: _Levels, aggregate: _Aggregate) -> DataFrame:
+    """Add `_before`, the aggregate of `_value` over all earlier rows of the group."""
     *outer, inner = levels
-    block = within + _flat(outer)
-    earlier = Window.partitionBy(*block).orderBy(*inner).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = rows.withColumn(name, fold.aggregate(value).over(earlier))
-    if not outer:
-        return scanned
-    joined = scanned.join(_carried(rows, within, outer, value, fold), block)
-    return joined.withColumn(name, fold.combine(F.col("_carry"), F.col(name))).drop("_carry")
+    if outer:
+        # Seeds are null in the `inner` columns, which sorts them first and marks them for removal.
+        rows = rows.unionByName(_seeds(rows, within, outer, aggregate), allowMissingColumns=True)
+    in_block = Window.partitionBy(*within, *_columns_of(outer)).orderBy(*inner)
+    before = aggregate("_value").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("_before", before).where(F.isnotnull(inner[-1]))
 
 
-def _carried(
-    rows: DataFrame, within: list[str], levels: list[list[str]], value: Column, fold: _Fold
-) -> DataFrame:
-    """One row per block, with the fold of all earlier blocks as `_carry`."""
-    block = within + _flat(levels)
-    totals = rows.groupBy(*block).agg(fold.aggregate(value).alias("_total"))
-    scanned = _scan(totals, within, levels, F.col("_total"), fold, "_before")
-    return scanned.select(*block, F.col("_before").alias("_carry"))
+def _seeds(rows: DataFrame, within: list[str], levels: _Levels, aggregate: _Aggregate) -> DataFrame:
+    """One row per block, with the aggregate of all earlier blocks as its `_value`."""
+    block = within + _columns_of(levels)
+    block_totals = rows.groupBy(*block).agg(aggregate("_value").alias("_value"))
+    return _scan(block_totals, within, levels, aggregate).select(*block, F.col("_before").alias("_value"))
 
 
-def _flat(levels: Sequence[list[str]]) -> list[str]:
+def _columns_of(levels: _Levels) -> list[str]:
     return [column for level in levels for column in level]

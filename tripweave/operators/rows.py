@@ -1,11 +1,11 @@
 """Small building blocks for selecting and deriving rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +22,29 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def totals(rows: DataFrame, *aggregates: Column) -> Row:
+    """The one row of some aggregates over a whole table."""
+    return rows.agg(*aggregates).collect()[0]
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether at least one of the columns is null."""
-    return reduce(operator.or_, map(F.isnull, columns))
+    return any_of(map(F.isnull, columns))
+
+
+def other_columns(rows: DataFrame, schema: StructType) -> list[str]:
+    """The columns that are not fields of `schema`."""
+    return [column for column in rows.columns if column not in schema.names]
+
+
+def without_helpers(rows: DataFrame) -> DataFrame:
+    """Drop the working columns of operators, whose names begin with an underscore."""
+    return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
 
 def with_computed(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -14,47 +14,49 @@ _MIN_SAMPLED_ROWS = 20
 _TASKS_PER_SHARE = 4
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """The value that `hot_keys` knows a key by. Nulls have one too."""
-    return F.xxhash64(*keys)
+class HotKeys:
+    """The keys of `rows` that would each fill half of an average shuffle partition, or more.
 
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The `key_hash` of each hot key, with the number of tasks that its rows should be spread over.
-
-    A key is hot if it alone would fill half of an average shuffle partition, so there are at most twice
-    as many as there are partitions. The estimate comes from a sample; it affects speed and never results.
+    There are at most twice as many as there are partitions. They are estimated from a sample, which affects
+    speed and never results. Tables that are salted together must have the same types in the key columns.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.sample(_SAMPLE_FRACTION, seed=0).select(key_hash(keys).alias("key")).rollup("key").count()
-    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).limit(2 * partitions + 1)
-    sampled = dict(largest.collect())
-    share = sampled.pop(None, 0) / partitions
-    return {
-        key: math.ceil(_TASKS_PER_SHARE * count / share)
-        for key, count in sampled.items()
-        if count >= max(share / 2, _MIN_SAMPLED_ROWS)
-    }
-
-
-def spread_hot_keys(facts: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT` to both inputs, so that they can be shuffled by keys and salt without a hot task.
-
-    Each fact gets one salt, and the `side` rows of a hot key are repeated for all of that key's salts.
-    The key columns must have the same types on both sides.
-    """
-    hot = hot_keys(facts, keys)
-    if not hot:
-        return facts.withColumn(SALT, F.lit(0)), side.withColumn(SALT, F.lit(0))
-    widths = facts.sparkSession.createDataFrame(pa.table({"_key": list(hot), "_width": list(hot.values())}))
-    width = F.coalesce(F.col("_width").cast("int"), F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        with_width = rows.join(F.broadcast(widths), key_hash(keys) == F.col("_key"), "left")
-        return with_width.select(*rows.columns, salt.alias(SALT))
-
-    # The input partition also separates identical rows, and unlike a random number it survives a retry.
-    return (
-        salted(facts, F.spark_partition_id() % width),
-        salted(side, F.explode(F.sequence(F.lit(0), width - 1))),
-    )
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._hash = F.xxhash64(*keys)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # A hash is never null, so the null key of the rollup is the size of the whole sample.
+        counts = rows.sample(_SAMPLE_FRACTION, seed=0).select(self._hash.alias("key")).rollup("key").count()
+        sampled = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(2 * partitions + 1))
+        share = sampled.pop(None, 0) / partitions
+        self.tasks_by_hash = {
+            key: math.ceil(_TASKS_PER_SHARE * count / share)
+            for key, count in sampled.items()
+            if count >= max(share / 2, _MIN_SAMPLED_ROWS)
+        }
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the keys."""
+        return self._hash.isin(list(self.tasks_by_hash))
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Add `SALT`, which divides the rows of each hot key among its tasks and is 0 for other keys."""
+        # The input partition also separates identical rows, and unlike a random number it survives a retry.
+        return self._salted(facts, F.spark_partition_id() % F.col("_tasks"))
+
+    def repeat(self, side: DataFrame) -> DataFrame:
+        """Repeat each row for every `SALT` that `spread` can give to its key."""
+        return self._salted(side, F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
+
+    def join(self, facts: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
+        """Join by shuffling both inputs, with no task getting all the facts of a hot key."""
+        # Without the hint, Spark might go by the compressed size of `side` and broadcast it after all.
+        return self.spread(facts).join(self.repeat(side).hint("merge"), [*self._keys, SALT], how).drop(SALT)
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if not self.tasks_by_hash:
+            return rows.withColumn(SALT, F.lit(0))
+        hashes, tasks = zip(*self.tasks_by_hash.items(), strict=True)
+        hot = rows.sparkSession.createDataFrame(pa.table({"_hash": hashes, "_tasks": pa.array(tasks, pa.int32())}))
+        with_tasks = rows.join(F.broadcast(hot), self._hash == F.col("_hash"), "left").fillna({"_tasks": 1})
+        return with_tasks.select(*rows.columns, salt.alias(SALT))

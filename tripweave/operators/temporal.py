@@ -9,20 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.operators.skew import SALT, hot_keys, key_hash, spread_hot_keys
+from tripweave.operators.skew import SALT, HotKeys
 
 
-def as_of_join(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, period: int
-) -> DataFrame:
+def as_of_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, period: int) -> DataFrame:
     """Give each fact the other columns of its key's latest version at or before its time, or nulls.
 
     `versions` has one row per key and time. The sequence of a hot key is cut into stretches of `period`,
     each of which opens with the version then in force. Both inputs are read several times.
     """
     payload = [column for column in versions.columns if column not in (*keys, time)]
-    hot = hot_keys(facts.select(*keys).unionByName(versions.select(*keys)), keys)
-    is_hot = key_hash(keys).isin(list(hot))
+    is_hot = HotKeys(facts.select(*keys).unionByName(versions.select(*keys)), keys).is_hot()
     stretch = F.when(is_hot, F.floor(F.col(time) / period)).otherwise(0).alias("_stretch")
     group = [*keys, "_stretch"]
     probes = facts.select("*", stretch)
@@ -37,7 +34,8 @@ def as_of_join(
         .select(*group, F.last("_closing", ignorenulls=True).over(earlier).alias("_version"))
     )
 
-    probes, changes = spread_hot_keys(probes, changes.unionByName(openings, allowMissingColumns=True), group)
+    crowded = HotKeys(probes, group)
+    changes = crowded.repeat(changes.unionByName(openings, allowMissingColumns=True))
     # Nulls sort first: an opening has no time, and a change comes before the facts of the same instant.
     so_far = (
         Window.partitionBy(*group, SALT)
@@ -45,7 +43,8 @@ def as_of_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        probes.withColumn("_is_fact", F.lit(True))
+        crowded.spread(probes)
+        .withColumn("_is_fact", F.lit(True))
         .unionByName(changes, allowMissingColumns=True)
         .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
         .where("_is_fact")
@@ -73,7 +72,8 @@ def with_events_after(
         .withColumn("_role", F.explode(F.lit([own_slot, next_slot])))
         .withColumn("_slot", F.when(role == own_slot, slot).otherwise(slot - span))
     )
-    asking, counted = spread_hot_keys(probes.withColumns({"_role": F.lit(probe), "_slot": slot}), counted, group)
+    asking = probes.withColumns({"_role": F.lit(probe), "_slot": slot})
+    crowded = HotKeys(asking, group)
 
     backwards = Window.partitionBy(*group, SALT).orderBy(phase.desc(), role)
     later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -86,7 +86,8 @@ def with_events_after(
         F.min(F.when(role == next_slot, F.col(time))).over(whole),
     )
     return (
-        asking.unionByName(counted, allowMissingColumns=True)
+        crowded.spread(asking)
+        .unionByName(crowded.repeat(counted), allowMissingColumns=True)
         .withColumns({"n_events": n_events, "_upcoming": upcoming})
         .where(role == probe)
         .withColumn("first_event", F.when(F.col("n_events") > 0, F.col("_upcoming")))

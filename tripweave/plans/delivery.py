@@ -8,8 +8,7 @@ from tripweave.functions.text import BYTE_ORDER_MARK, first_field, utf8_text
 from tripweave.operators.lines import is_well_formed, parse_lines, without_headers
 from tripweave.operators.ordering import ID_BLOCKS, with_position
 from tripweave.schemas import TRIP
-from tripweave.sources.tables import read_table
-from tripweave.sources.topics import trip_topic
+from tripweave.sources.dataset import read_table, trip_topic
 from tripweave.workspace import checkpointed
 
 _HEADER = ",".join(TRIP.names)

@@ -1,27 +1,22 @@
 """Enriching a table of trips with stations."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave import sql_parts as sql
 from tripweave.functions.dates import date_seconds
-from tripweave.functions.geo import distance_m, is_located
-from tripweave.operators.joins import CODE, KeyJoin, PositionJoin, station_per_code
+from tripweave.operators.joins import KeyJoin, PositionJoin
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.ordering import first_rows, with_position
+from tripweave.operators.stations import station_places, station_zones, with_both_ends
 from tripweave.plans.publish import BATCH_SIZE, with_batch_no
-from tripweave.schemas import ENRICHED, RECORD_ID, ROUTE
-from tripweave.sources.tables import read_tables
-from tripweave.sources.topics import trip_topic
+from tripweave.schemas import ENRICHED, RECORD_ID, ROUTE, START
+from tripweave.sources.dataset import read_tables, trip_topic
 from tripweave.workspace import checkpointed
 
 
 def enrich_by_key(
-    trips: DataFrame,
-    stations: DataFrame,
-    how: str = "inner",
-    trip_key: str = "start_station_code",
-    station_key: str = "short_name",
+    trips: DataFrame, stations: DataFrame, how: str = "inner", trip_key: str = START, station_key: str = "short_name"
 ) -> DataFrame:
     """`trip_id`, `row_id` and the 14 enriched fields of each trip and station row whose keys match."""
     return KeyJoin(stations, how, trip_key, station_key).pair(trips).select("trip_id", "row_id", *ENRICHED.names)
@@ -32,12 +27,10 @@ def enrich_by_position(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return PositionJoin(stations, ["trip_id"]).pair(trips).select("pos", *ENRICHED.names)
 
 
-def enrich_by_position_in_batches(
-    trips: DataFrame, stations: DataFrame, batch_size: int = BATCH_SIZE
-) -> DataFrame:
+def enrich_by_position_in_batches(trips: DataFrame, stations: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Join each consecutive batch of trips to the stations by position, as a slow producer would cause."""
     batched = with_batch_no(with_position(trips, ["trip_id"]), batch_size)
-    first_stations = Lookup(checkpointed(first_rows(stations, ["row_id"], batch_size)), ["pos"])
+    first_stations = Lookup(first_rows(stations, ["row_id"], batch_size), ["pos"])
     pairs = first_stations.join(batched.withColumn("pos", F.col("pos") % batch_size))
     return pairs.select("trip_id", "batch_no", "pos", *ENRICHED.names)
 
@@ -45,28 +38,14 @@ def enrich_by_position_in_batches(
 def record_positions(records: DataFrame) -> DataFrame:
     """Each record's dense position in the whole topic, `pos`, and in its partition, `partition_pos`."""
     sizes = records.groupBy("msg_partition").count()
-    before = F.sum("count").over(Window.orderBy("msg_partition")) - F.col("count")
-    starts = Lookup(checkpointed(sizes.select("msg_partition", before.alias("start"))), ["msg_partition"])
+    # This window sees one row per partition of the topic.
+    records_before = F.sum("count").over(Window.orderBy("msg_partition")) - F.col("count")
+    starts = Lookup(checkpointed(sizes.select("msg_partition", records_before.alias("start"))), ["msg_partition"])
     numbered = with_position(records.select(*RECORD_ID), ["msg_offset"], "partition_pos", ["msg_partition"])
     position = (F.col("start") + F.col("partition_pos")).alias("pos")
     return starts.join(numbered).select(*RECORD_ID, position, "partition_pos")
 
 
-def station_places(stations: DataFrame, *columns: str) -> Lookup:
-    """Each code's station with `columns`, and with `lat` and `lon` that are null unless it is located."""
-    located = is_located(F.col("lat"), F.col("lon"))
-    places = station_per_code(stations, "lat", "lon", *columns)
-    return Lookup(places.withColumns({axis: F.when(located, F.col(axis)) for axis in ("lat", "lon")}), [CODE])
-
-
-def with_both_ends(trips: DataFrame, places: Lookup) -> DataFrame:
-    """Add the `station_places` of both ends, as `start_*` and `end_*`, and `distance_m` between them."""
-    for end in ("start", "end"):
-        trips = places.join(trips, "left", [f"{end}_station_code"], prefix=f"{end}_")
-    coordinates = ["start_lat", "start_lon", "end_lat", "end_lon"]
-    return trips.withColumn("distance_m", distance_m(*map(F.col, coordinates))).drop(*coordinates)
-
-
 def trip_distances(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each trip with the names of its two stations, the distance between them and the speed it implies."""
     speed = F.when(F.col("duration_sec") > 0, 3.6 * F.col("distance_m") / F.col("duration_sec"))
@@ -75,29 +54,16 @@ def trip_distances(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def station_zones(stations: DataFrame) -> Lookup:
-    """Each code's `timezone`, and the same as `usable_zone` if it is 'UTC' or an IANA name with a slash."""
-    zones = station_per_code(stations, "timezone")
-    return Lookup(zones.withColumn("usable_zone", _usable(F.col("timezone"))), [CODE])
-
-
-def _usable(zone: Column) -> Column:
-    # Java also knows offsets, abbreviations and the SystemV zones, none of which is an IANA region.
-    is_region = zone.rlike(r"\A(?:UTC\z|(?!SystemV/)[A-Za-z]+/)")
-    is_known = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
-    return F.when(is_region & is_known, zone)
-
-
 def utc_times(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each trip's wall-clock dates as instants, by the time zone of its start station."""
-    zoned = station_zones(stations).join(trips, "left", ["start_station_code"])
-    seconds = {end: date_seconds(f"{end}_date", F.col("usable_zone")) for end in ("start", "end")}
+    zoned = station_zones(stations).join(trips, "left", [START])
+    seconds = {f"{end}_sec": date_seconds(f"{end}_date", F.col("usable_zone")) for end in ("start", "end")}
     return zoned.withColumns(seconds).select(
         "trip_id",
         "timezone",
-        F.timestamp_seconds("start").alias("start_utc"),
-        F.timestamp_seconds("end").alias("end_utc"),
-        (F.col("end") - F.col("start")).alias("elapsed_sec"),
+        F.timestamp_seconds("start_sec").alias("start_utc"),
+        F.timestamp_seconds("end_sec").alias("end_utc"),
+        (F.col("end_sec") - F.col("start_sec")).alias("elapsed_sec"),
     )
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.dates import day_of
-from tripweave.operators.joins import CODE, station_per_code, with_start_station
 from tripweave.operators.rows import top_per_key
-from tripweave.plans.usage import dated_trips
-from tripweave.schemas import ROUTE, TRIP
-from tripweave.sources.tables import read_table, read_tables, write_table
+from tripweave.operators.stations import station_per_code, with_start_station
+from tripweave.operators.trips import dated_trips
+from tripweave.schemas import CODE, END, ROUTE, START, TRIP
+from tripweave.sources.dataset import read_table, read_tables
+from tripweave.sources.tables import write_table
 from tripweave.workspace import scratch_folder
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -22,7 +23,7 @@ def weekly_route_sketches(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Per system and week, `n_trips` and a HyperLogLog `sketch` of the routes ridden."""
     rides = with_start_station(dated_trips(trips.dropna(subset=list(ROUTE))), stations, "system_id")
     day = day_of(F.col("start_sec"))
-    route = F.shiftleft(F.col(ROUTE[0]).cast("long"), 32).bitwiseXOR(F.col(ROUTE[1]).bitwiseAND(2**32 - 1))
+    route = F.shiftleft(F.col(START).cast("long"), 32).bitwiseXOR(F.col(END).bitwiseAND(2**32 - 1))
     return rides.groupBy("system_id", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
         F.count("*").alias("n_trips"), F.hll_sketch_agg(route, _SKETCH_BITS).alias("sketch")
     )
@@ -38,11 +39,11 @@ def route_estimates(sketches: DataFrame) -> DataFrame:
 
 def duration_quantiles(trips: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of duration per start code, for members and casual riders."""
-    counts = F.isnotnull("start_station_code") & (F.col("duration_sec") > 0) & F.col("is_member").isin(0, 1)
+    is_counted = F.isnotnull(START) & (F.col("duration_sec") > 0) & F.col("is_member").isin(0, 1)
     quantiles = F.percentile_approx("duration_sec", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        trips.where(counts)
-        .groupBy("start_station_code", "is_member")
+        trips.where(is_counted)
+        .groupBy(START, "is_member")
         .agg(F.count("*").alias("n_trips"), *(quantiles[i].alias(name) for i, name in enumerate(_QUANTILES)))
     )
 
@@ -55,7 +56,7 @@ def system_sample(trips: DataFrame, stations: DataFrame, size: int = 100, seed:
     lot = F.xxhash64(F.lit(seed), "trip_id")
     drawn = top_per_key(with_start_station(trips, stations, "system_id"), ["system_id"], [lot, "trip_id"], size)
     sizes = (
-        trips.groupBy(F.col("start_station_code").alias(CODE))
+        trips.groupBy(F.col(START).alias(CODE))
         .count()
         .join(station_per_code(stations, "system_id"), CODE, "left")
         .groupBy(F.col("system_id").alias("group"))

@@ -5,28 +5,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tripweave import sql_parts as sql
-from tripweave.functions.text import lower_hex, plain_line, quoted_line
-from tripweave.operators.avro import encode_records
-from tripweave.operators.conform import (
-    any_fault,
-    conform_by_name,
-    conform_by_position,
-    position_mismatch,
-    required_nulls,
-)
+from tripweave.avro_schemas import AvroSchema
+from tripweave.functions.text import lower_hex
+from tripweave.operators.conform import conform_by_name, conform_by_position, position_mismatch, required_nulls
+from tripweave.operators.formats import AvroRecord, PlainLine, QuotedLine, RecordFormat
+from tripweave.operators.joins import KeyJoin
+from tripweave.operators.rows import Split, any_of, other_columns
 from tripweave.plans.enrichment import INNER_KEY_JOIN_SQL, LEFT_KEY_JOIN_SQL, key_join_inner, key_join_left
 from tripweave.schemas import ENRICHED, STATION, TRIP
-from tripweave.sources.registry import ENRICHED_SUBJECT, SchemaRegistry, read_registry
+from tripweave.sources.dataset import read_registry, read_tables
+from tripweave.sources.registry import ENRICHED_SUBJECT, SchemaRegistry
 from tripweave.workspace import scratch_folder
 
 _PAIR_ID = ("trip_id", "row_id")
 
 
-def write_quoted_csv(enriched: DataFrame, folder: str) -> DataFrame:
-    """Write enriched trips to a new folder of headerless CSV files, and return them with their `csv_line`."""
-    lines = enriched.withColumn("csv_line", quoted_line(ENRICHED))
-    lines.select("csv_line").write.text(folder)
-    return lines
+def enriched_lines(trips: DataFrame, stations: DataFrame, line: RecordFormat) -> DataFrame:
+    """`trip_id`, `row_id` and the `csv_line` of each trip with each of its start stations, or with none."""
+    pairs = KeyJoin(line.prewrite(stations), "left").pair(trips)
+    return line.write(pairs, "csv_line").select(*_PAIR_ID, "csv_line")
+
+
+def enriched_records(trips: DataFrame, stations: DataFrame, schema: AvroSchema) -> Split:
+    """`trip_id`, `row_id` and the Avro `body` of each enriched trip, and the rows that the schema refuses."""
+    record = AvroRecord(schema)
+    pairs = KeyJoin(record.prewrite(stations), "left").pair(trips)
+    kept, refused = conform_by_name(pairs, schema, other_columns(pairs, ENRICHED))
+    return Split(record.write(kept, "body").select(*_PAIR_ID, "body"), refused)
 
 
 def schema_fit(rows: DataFrame, registry: SchemaRegistry) -> DataFrame:
@@ -37,7 +42,7 @@ def schema_fit(rows: DataFrame, registry: SchemaRegistry) -> DataFrame:
     verdicts = []
     for schema in registry.schemas:
         fits = position_mismatch(rows.schema, schema) is None
-        refused = F.count_if(any_fault(required_nulls(rows.schema, schema))) if fits else F.lit(None)
+        refused = F.count_if(any_of(required_nulls(rows.schema, schema).values())) if fits else F.lit(None)
         verdicts.append(
             F.struct(
                 F.lit(schema.subject).alias("subject"),
@@ -54,13 +59,14 @@ def schema_fit(rows: DataFrame, registry: SchemaRegistry) -> DataFrame:
 
 def format_csv_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render a dataset's enriched trips as the unquoted lines that the CSV stream publishes."""
-    return key_join_left(spark, data_dir).select(*_PAIR_ID, plain_line(ENRICHED).alias("csv_line"))
+    return enriched_lines(*read_tables(spark, data_dir, "trips", "stations"), PlainLine())
 
 
 def export_quoted_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export a dataset's enriched trips as CSV that reads back without loss."""
-    lines = write_quoted_csv(key_join_left(spark, data_dir), folder or scratch_folder(spark, "quoted-csv"))
-    return lines.select(*_PAIR_ID, "csv_line")
+    """Export a dataset's enriched trips to a new `folder` of headerless CSV files that read back without loss."""
+    lines = enriched_lines(*read_tables(spark, data_dir, "trips", "stations"), QuotedLine())
+    lines.select("csv_line").write.text(folder or scratch_folder(spark, "quoted-csv"))
+    return lines
 
 
 def conform_to_schema(
@@ -73,23 +79,19 @@ def conform_to_schema(
 ) -> DataFrame:
     """Conform a dataset's enriched trips to a schema by position. Rows it refuses go to `folder`."""
     schema = read_registry(spark, data_dir).get(subject, version_no)
-    conformed = conform_by_position(key_join_inner(spark, data_dir), schema, _PAIR_ID, strict)
-    conformed.set_aside.write.parquet(folder or scratch_folder(spark, "refused-trips"))
-    return conformed.kept.drop(*_PAIR_ID)
+    kept, refused = conform_by_position(key_join_inner(spark, data_dir), schema, _PAIR_ID, strict)
+    refused.write.parquet(folder or scratch_folder(spark, "refused-trips"))
+    return kept.drop(*_PAIR_ID)
 
 
 def avro_encode_by_name(
-    spark: SparkSession,
-    data_dir: str,
-    subject: str = ENRICHED_SUBJECT,
-    version_no: int = 2,
-    folder: str | None = None,
+    spark: SparkSession, data_dir: str, subject: str = ENRICHED_SUBJECT, version_no: int = 2, folder: str | None = None
 ) -> DataFrame:
     """Encode a dataset's enriched trips as Avro records by field name. Refused rows go to `folder`."""
     schema = read_registry(spark, data_dir).get(subject, version_no)
-    conformed = conform_by_name(key_join_left(spark, data_dir), schema, _PAIR_ID)
-    conformed.set_aside.write.parquet(folder or scratch_folder(spark, "refused-trips"))
-    return encode_records(conformed.kept, schema).select(*_PAIR_ID, lower_hex("body").alias("body_hex"))
+    records, refused = enriched_records(*read_tables(spark, data_dir, "trips", "stations"), schema)
+    refused.write.parquet(folder or scratch_folder(spark, "refused-trips"))
+    return records.select(*_PAIR_ID, lower_hex("body").alias("body_hex"))
 
 
 def schema_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:

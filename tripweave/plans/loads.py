@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.dates import wall_clock
-from tripweave.operators.joins import CODE, KeyJoin, station_per_code, with_start_station
+from tripweave.operators.joins import KeyJoin
 from tripweave.operators.lines import is_well_formed, parse_lines, rejection_reason, well_formed
 from tripweave.operators.lookup import Lookup
-from tripweave.schemas import ENRICHED, STATION, TRIP, ddl
+from tripweave.operators.stations import station_per_code, with_start_station
+from tripweave.schemas import CODE, ENRICHED, FILE_LINE, START, STATION, TRIP, ddl
 from tripweave.sources.tables import BatchTable, DailyTable, KeyedTable, new_label
 from tripweave.sources.text_files import list_files, read_lines
 from tripweave.workspace import cached, checkpointed
 
-_REJECTED_LINE = "file_name string, line_no bigint, line_text string, reason string"
+_REJECTED_LINE = f"{FILE_LINE}, reason string"
 
 
 class Backfill:
@@ -35,7 +36,7 @@ class Backfill:
         lines = read_lines(self._spark, folder, skip_header=True)
         if days is not None:
             lines = lines.where(F.substring("line_text", 1, 10).isin([day.isoformat() for day in days]))
-        code = F.when(is_well_formed(), F.col("start_station_code"))
+        code = F.when(is_well_formed(), F.col(START))
         parsed = parse_lines(lines, "line_text").withColumn("code", code)
         pairs = KeyJoin(stations, "left", trip_key="code").pair(parsed)
 
@@ -127,7 +128,7 @@ class EnrichedTrips:
     def refresh(self, stations: DataFrame) -> None:
         """Rewrite the trips whose station differs in a new list, and no others."""
         stored = self.read()
-        in_use = stored.select(F.col("start_station_code").alias(CODE), *STATION.names).distinct()
+        in_use = stored.select(F.col(START).alias(CODE), *STATION.names).distinct()
         changed = checkpointed(
             in_use.select(CODE, F.struct(*STATION.names).alias("old"))
             .join(station_per_code(stations, *STATION.names), CODE, "left")
@@ -137,7 +138,7 @@ class EnrichedTrips:
         )
         if not changed.isEmpty():
             trips = stored.select("trip_id", *TRIP.names, F.struct(*STATION.names).alias("old"))
-            renewed = Lookup(changed, [CODE]).join(trips, on=["start_station_code"])
+            renewed = Lookup(changed, [CODE]).join(trips, on=[START])
             self._store(renewed.where(F.col("old") != F.struct(*STATION.names)), refreshed=True)
 
     def _store(self, trips: DataFrame, refreshed: bool) -> None:

@@ -1,54 +1,52 @@
-"""The network that trips weave between stations."""
+"""The network that trips weave between stations. Trips are read once, to reduce them to routes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.operators.communities import find_communities
-from tripweave.operators.graphs import both_ways, connected_components, nodes_of, pagerank, shortest_paths
-from tripweave.operators.joins import CODE, known_codes, station_per_code
+from tripweave.operators.graphs import both_ways, connected_components, is_loop, nodes_of, shortest_paths
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.medians import lower_median
+from tripweave.operators.pagerank import pagerank
 from tripweave.operators.rows import first_per_key
-from tripweave.plans.usage import timed_rides
-from tripweave.schemas import ROUTE
-from tripweave.sources.tables import read_tables
-from tripweave.workspace import spilled
+from tripweave.operators.stations import known_codes, station_per_code
+from tripweave.operators.trips import timed_rides
+from tripweave.schemas import CODE, END, ROUTE, START
+from tripweave.sources.dataset import read_tables
+from tripweave.workspace import checkpointed, spilled
 
-
-def _route_counts(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(*ROUTE).count().toDF("src", "dst", "weight")
-
-
-def _between(links: DataFrame, codes: DataFrame) -> DataFrame:
-    """The links between two different codes that are both among `codes`."""
-    distinct_ends = links.where(F.col("src") != F.col("dst"))
-    return distinct_ends.join(codes.toDF("src"), "src", "semi").join(codes.toDF("dst"), "dst", "semi")
+_AS_LINK = {START: "src", END: "dst"}
+_LINK_ENDS = {"src_": ["src"], "dst_": ["dst"]}
 
 
 def station_ranks(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's PageRank `score`: how likely a bike that follows the trips is to be found there."""
-    return pagerank(_between(_route_counts(trips), known_codes(stations))).toDF(CODE, "score")
+    links = _between(_route_counts(trips), known_codes(stations, "node"))
+    return pagerank(links).withColumnRenamed("node", CODE)
 
 
 def bike_pools(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each used station's `component`: the lowest code among the stations that trips connect it to."""
     routes = spilled(_route_counts(trips).drop("weight"))
-    nodes = spilled(nodes_of(routes).join(known_codes(stations).toDF("node"), "node", "semi"))
-    return connected_components(nodes, _between(routes, nodes)).toDF(CODE, "component", "component_size")
+    nodes = spilled(nodes_of(routes).join(known_codes(stations, "node"), "node", "semi"))
+    components = connected_components(nodes, _between(routes, nodes))
+    return components.withColumnsRenamed({"node": CODE, "lowest": "component", "size": "component_size"})
 
 
 def times_from_hubs(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """The shortest riding time to each station from any system's busiest one, by median route times."""
-    routes = lower_median(timed_rides(trips), ROUTE, "duration_sec").toDF("src", "dst", "n_trips", "cost")
-    links = spilled(_between(routes, known_codes(stations)))
+    medians = lower_median(timed_rides(trips), ROUTE, "duration_sec")
+    routes = medians.withColumnsRenamed({**_AS_LINK, "n_rows": "n_trips", "median": "cost"})
+    links = spilled(_between(routes, known_codes(stations, "node")))
     departures = links.select("src", "n_trips").union(links.select("dst", F.lit(0)))
     nodes = departures.groupBy(F.col("src").alias(CODE)).agg(F.sum("n_trips").alias("n_departures"))
+
     in_systems = nodes.join(station_per_code(stations, "system_id"), CODE).where(F.isnotnull("system_id"))
     hubs = first_per_key(in_systems, ["system_id"], [F.desc("n_departures"), CODE])
-    times = shortest_paths(links, spilled(hubs.select(F.col(CODE).alias("node")))).toDF(CODE, "ride_sec")
+    times = shortest_paths(links, checkpointed(hubs.select(F.col(CODE).alias("node"))))
+    timed = nodes.join(times.withColumnsRenamed({"node": CODE, "total": "ride_sec"}), CODE, "left")
     # Every link takes time, so only a hub is reached at once.
-    is_hub = F.col("ride_sec").eqNullSafe(0).alias("is_hub")
-    return nodes.join(times, CODE, "left").select(CODE, is_hub, "ride_sec")
+    return timed.select(CODE, F.col("ride_sec").eqNullSafe(0).alias("is_hub"), "ride_sec")
 
 
 def service_zones(trips: DataFrame, stations: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -57,26 +55,44 @@ def service_zones(trips: DataFrame, stations: DataFrame, resolution: float = 1.0
     One row per station of a system. A `zone` is named after its lowest code. `n_trips` counts the trips to
     and from other stations of the system, and `zone_share` is the part of them that stays in the zone.
     """
-    members = spilled(station_per_code(stations, "system_id").where(F.isnotnull("system_id")))
+    members = checkpointed(station_per_code(stations, "system_id").where(F.isnotnull("system_id")))
     links = spilled(
         _route_counts(trips)
-        .where(F.col("src") != F.col("dst"))
-        .join(members.toDF("src", "system_id"), "src")
-        .join(members.toDF("dst", "system_id"), ["dst", "system_id"])
+        .where(~is_loop())
+        .join(members.withColumnRenamed(CODE, "src"), "src")
+        .join(members.withColumnRenamed(CODE, "dst"), ["dst", "system_id"])
+    )
+    system_trips = Lookup(links.groupBy("system_id").agg(F.sum("weight").alias("system_trips")), ["system_id"])
+    shares = system_trips.join(links).withColumn("weight", F.col("weight") / F.col("system_trips"))
+    communities = find_communities(members.select(F.col(CODE).alias("node")), shares, resolution)
+    zones = spilled(communities.withColumnsRenamed({"node": CODE, "lowest": "zone", "size": "zone_size"}))
+    return (
+        members.join(zones, CODE)
+        .join(_zone_traffic(links, zones), CODE, "left")
+        .select("system_id", CODE, "zone", "zone_size", F.zeroifnull("n_trips").alias("n_trips"), "zone_share")
     )
-    totals = Lookup(links.groupBy("system_id").agg(F.sum("weight").alias("total")), ["system_id"])
-    shares = totals.join(links).withColumn("weight", F.col("weight") / F.col("total"))
-    zones = find_communities(members.select(F.col(CODE).alias("node")), shares, resolution)
-    zones = spilled(zones.toDF(CODE, "zone", "zone_size"))
-    inside = F.when(F.col("zone") == F.col("other_zone"), F.col("weight")).otherwise(0)
-    traffic = (
-        both_ways(links)
-        .join(zones.select(CODE, "zone").toDF("dst", "other_zone"), "dst")
-        .join(zones.withColumnRenamed(CODE, "src"), "src", "right")
-        .groupBy(F.col("src").alias(CODE), "zone", "zone_size")
-        .agg(F.zeroifnull(F.sum("weight")).alias("n_trips"), (F.sum(inside) / F.sum("weight")).alias("zone_share"))
+
+
+def _route_counts(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(*ROUTE).agg(F.count("*").alias("weight")).withColumnsRenamed(_AS_LINK)
+
+
+def _between(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links between two different codes that are both among `nodes`."""
+    links = links.where(~is_loop())
+    for end in ("src", "dst"):
+        links = links.join(nodes.withColumnRenamed("node", end), end, "semi")
+    return links
+
+
+def _zone_traffic(links: DataFrame, zones: DataFrame) -> DataFrame:
+    zoned = Lookup(zones.select(CODE, "zone"), [CODE]).join_each(links, _LINK_ENDS)
+    inside = F.when(F.col("src_zone") == F.col("dst_zone"), F.col("weight")).otherwise(0)
+    return (
+        both_ways(zoned)
+        .groupBy(F.col("src").alias(CODE))
+        .agg(F.sum("weight").alias("n_trips"), (F.sum(inside) / F.sum("weight")).alias("zone_share"))
     )
-    return traffic.join(members, CODE).select("system_id", *traffic.columns)
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

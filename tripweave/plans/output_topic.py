@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.avro_schemas import AvroField, AvroSchema
 from tripweave.functions.dates import utc_day
 from tripweave.functions.text import utf8_text
-from tripweave.operators.avro import is_framed, with_decoded_frame
-from tripweave.operators.joins import with_start_station
+from tripweave.operators.frames import is_framed, with_decoded_frame
 from tripweave.operators.lines import is_well_formed, parse_lines
 from tripweave.operators.rows import Split
+from tripweave.operators.stations import with_start_station
 from tripweave.schemas import ENRICHED, RECORD_ID, STATION, TRIP
-from tripweave.sources.registry import ENRICHED_SUBJECT, AvroField, AvroSchema, read_registry
-from tripweave.sources.tables import read_table, write_split, write_table
-from tripweave.sources.topics import enriched_topic
+from tripweave.sources.dataset import enriched_topic, read_registry, read_table
+from tripweave.sources.registry import ENRICHED_SUBJECT
+from tripweave.sources.tables import write_split, write_table
 from tripweave.workspace import cached, scratch_folder
 
 
@@ -22,9 +23,7 @@ def _fields(names: Sequence[str]) -> list[AvroField]:
     return [AvroField(name, ENRICHED[name].dataType.simpleString(), null_branch=0) for name in names]
 
 
-def decode_messages(
-    records: DataFrame, writers: Sequence[AvroSchema], reader: AvroSchema, folder: str
-) -> Split:
+def decode_messages(records: DataFrame, writers: Sequence[AvroSchema], reader: AvroSchema, folder: str) -> Split:
     """Decode the frames of a topic into the fields of `reader`, whichever of the `writers` wrote them.
 
     Both results are stored in `folder`: the decoded messages, and the undecodable frames with their bytes.
@@ -53,9 +52,7 @@ def carried_trips(records: DataFrame, writers: Sequence[AvroSchema]) -> DataFram
     )
 
 
-def repair_stations(
-    records: DataFrame, writers: Sequence[AvroSchema], stations: DataFrame, folder: str
-) -> Split:
+def repair_stations(records: DataFrame, writers: Sequence[AvroSchema], stations: DataFrame, folder: str) -> Split:
     """Recover the distinct trips of an output topic and give each its true start station.
 
     Both results are stored in `folder`: the repaired trips, and the records that carry no trip.

@@ -6,11 +6,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tripweave import sql_parts as sql
 from tripweave.functions.text import utf8_text
-from tripweave.operators.avro import is_framed
+from tripweave.operators.frames import is_framed
 from tripweave.operators.lines import all_well_formed, is_well_formed, parse_lines, rejection_reason
 from tripweave.schemas import ENRICHED, RECORD_ID, TRIP
-from tripweave.sources.tables import read_table
-from tripweave.sources.topics import enriched_topic
+from tripweave.sources.dataset import enriched_topic, read_table
 
 ENRICHED_WITH_INT_CODE = StructType(
     [StructField(field.name, IntegerType()) if field.name == "short_name" else field for field in ENRICHED]

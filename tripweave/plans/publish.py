@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.text import first_field, utf8_text
 from tripweave.operators.ordering import with_position
-from tripweave.operators.rows import top_per_key
-from tripweave.sources.tables import BatchTable, read_table
+from tripweave.operators.rows import top_per_key, totals
+from tripweave.sources.dataset import read_table
+from tripweave.sources.tables import BatchTable
 from tripweave.sources.text_files import read_lines, write_lines
 from tripweave.sources.topics import TRIP_TOPIC, FolderTopic, Topic, header, header_map
 from tripweave.workspace import checkpointed, scratch_folder
@@ -45,7 +46,7 @@ def head_sample(lines: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     File names begin with their month, yyyy-MM.
     """
     month = F.substring("file_name", 1, 7)
-    last_month = lines.agg(F.max(month)).collect()[0][0] or ""
+    (last_month,) = totals(lines, F.coalesce(F.max(month), F.lit("")))
     # Only the prefix test reaches the Parquet scan.
     latest = lines.where(F.col("file_name").startswith(last_month) & (month == last_month))
     heads = top_per_key(latest, ["file_name"], ["line_no"], size + 1).where(F.col("rank") > 1)

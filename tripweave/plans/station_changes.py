@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tripweave import sql_parts as sql
 from tripweave.operators.ordering import MICROSECOND_BLOCKS, with_max_before, with_sum_before
-from tripweave.operators.rows import first_per_key
-from tripweave.schemas import STATION, ddl
-from tripweave.sources.tables import BatchTable, KeyedTable, read_tables, write_table
+from tripweave.operators.rows import first_per_key, totals
+from tripweave.operators.stations import station_per_short_name
+from tripweave.schemas import STATION, STATION_UPDATE
+from tripweave.sources.dataset import read_tables
+from tripweave.sources.tables import BatchTable, KeyedTable, write_table
 from tripweave.workspace import checkpointed, scratch_folder
 
-STATION_UPDATE = f"update_id bigint, changed_at timestamp, change_type string, {ddl(STATION)}"
-
 # The time of a loaded station, in microseconds: before every change.
 _ALWAYS = -(2**63)
 
@@ -23,11 +23,6 @@ def is_change() -> Column:
     return F.isnotnull("short_name") & F.col("change_type").isin("upsert", "delete").eqNullSafe(True)
 
 
-def loaded_stations(stations: DataFrame) -> DataFrame:
-    """One station per non-null `short_name`: the row with the lowest `row_id`."""
-    return first_per_key(stations.where(F.isnotnull("short_name")), ["short_name"], ["row_id"])
-
-
 class StationTable:
     """The current stations, one per `short_name`.
 
@@ -50,7 +45,7 @@ class StationTable:
 
     def load(self, stations: DataFrame) -> None:
         """Add the stations of a list that the table has never heard of."""
-        new = loaded_stations(stations).join(self._table.read(), "short_name", "anti")
+        new = station_per_short_name(stations).join(self._table.read(), "short_name", "anti")
         self._table.upsert(new.select(F.lit("upsert").alias("change_type"), *STATION.names))
 
     def merge(self, updates: DataFrame) -> None:
@@ -62,11 +57,21 @@ class StationTable:
         newer = latest.join(stored, "short_name", "left").where(F.isnull("stored") | (recency > F.col("stored")))
         self._table.upsert(newer.drop("stored"))
 
+    def catch_up(self, updates: DataFrame, loads: int) -> None:
+        """Merge a backlog of the feed in the order of `update_id`, in `loads` loads of about equal size."""
+        update_id = F.col("update_id")
+        (last_ids,) = totals(updates, F.percentile_approx(update_id, [load / loads for load in range(1, loads + 1)]))
+        for after, last in pairwise([None, *(last_ids or [])]):
+            load = updates.where(update_id <= last)
+            self.merge(load if after is None else load.where(update_id > after))
+
 
 def station_timeline(stations: DataFrame, updates: DataFrame) -> DataFrame:
     """What each `short_name` became at each `time_us`: `station`, null for a delete, and `update_id`."""
     station = F.struct(*STATION.names)
-    loaded = loaded_stations(stations).select("short_name", F.lit(_ALWAYS).alias("time_us"), station.alias("station"))
+    loaded = station_per_short_name(stations).select(
+        "short_name", F.lit(_ALWAYS).alias("time_us"), station.alias("station")
+    )
     deciding = first_per_key(updates.where(is_change()), ["short_name", "changed_at"], [F.desc("update_id")])
     changes = deciding.select(
         "short_name",
@@ -80,25 +85,26 @@ def station_timeline(stations: DataFrame, updates: DataFrame) -> DataFrame:
 def station_versions(stations: DataFrame, updates: DataFrame) -> DataFrame:
     """Each station's versions, with `version_no` and the period from `valid_from` to `valid_to`.
 
-    A change that changes nothing opens no version. A null bound is open.
+    A change that changes nothing opens no version. A null bound is open. A station's changes are scanned in
+    blocks of time, so one that floods the feed is still spread over many tasks.
     """
     key, blocks = ["short_name"], MICROSECOND_BLOCKS
     timeline = checkpointed(station_timeline(stations, updates).drop("update_id"))
     compared = with_max_before(timeline, key, ["time_us"], F.struct("time_us", "station"), "previous", blocks)
     turns = checkpointed(compared.where(~F.col("station").eqNullSafe(F.col("previous.station"))).drop("previous"))
 
-    opens = F.isnotnull("station")
-    numbered = with_sum_before(turns, key, ["time_us"], opens.cast("int"), "n_before", blocks)
-    backwards = turns.select(*key, "time_us", F.bitwise_not("time_us").alias("time_left"))
-    closings = with_max_before(backwards, key, ["time_left"], F.col("time_left"), "next_left", blocks)
+    # Inverting the bits reverses the order of times, so the greatest one before a turn is the next turn.
+    backwards = turns.withColumn("inverted", F.bitwise_not("time_us"))
+    closed = checkpointed(with_max_before(backwards, key, ["inverted"], F.col("inverted"), "next_inverted", blocks))
+    opens_version = F.isnotnull("station")
     return (
-        numbered.where(opens)
-        .join(closings, [*key, "time_us"])
+        with_sum_before(closed, key, ["time_us"], opens_version.cast("int"), "n_before", blocks)
+        .where(opens_version)
         .select(
             "station.*",
             (F.col("n_before") + 1).cast("int").alias("version_no"),
             F.timestamp_micros(F.nullif("time_us", F.lit(_ALWAYS))).alias("valid_from"),
-            F.timestamp_micros(F.bitwise_not("next_left")).alias("valid_to"),
+            F.timestamp_micros(F.bitwise_not("next_inverted")).alias("valid_to"),
         )
     )
 
@@ -108,11 +114,7 @@ def station_upsert(spark: SparkSession, data_dir: str, loads: int = 3, folder: s
     stations, updates = read_tables(spark, data_dir, "stations", "station_updates")
     table = StationTable(spark, folder or scratch_folder(spark, "station-table"))
     table.load(stations)
-    shares = [load / loads for load in range(1, loads + 1)]
-    last_ids = updates.agg(F.percentile_approx("update_id", shares)).collect()[0][0] or []
-    for after, last in pairwise([None, *last_ids]):
-        load = updates.where(F.col("update_id") <= last)
-        table.merge(load if after is None else load.where(F.col("update_id") > after))
+    table.catch_up(updates, loads)
     return table.read()
 
 

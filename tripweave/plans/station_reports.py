@@ -7,21 +7,24 @@ from pyspark.sql.types import StringType
 from tripweave import sql_parts as sql
 from tripweave.functions.geo import is_located
 from tripweave.functions.text import canonical_int, names_where
-from tripweave.operators.joins import CODE, PositionJoin, known_codes, with_code
+from tripweave.operators.joins import PositionJoin
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.neighbours import nearest_neighbours
 from tripweave.operators.rows import any_null
-from tripweave.plans.station_changes import loaded_stations
-from tripweave.schemas import ROUTE, STATION
+from tripweave.operators.stations import known_codes, station_per_short_name, with_code
+from tripweave.schemas import CODE, ROUTE, START, STATION
+from tripweave.sources.dataset import read_table, read_tables
 from tripweave.sources.stations import parse_station_lines
-from tripweave.sources.tables import read_table, read_tables
+
+_JOIN_RULES = ["short_name", "station_id", "position"]
+_COVERAGE_COUNTS = ["n_trips", "n_matched", "n_multiplied", "n_pairs", "n_own_station"]
 
 
 def export_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The stations that were added, removed or changed between two lists, with the fields that differ."""
 
     def side(stations: DataFrame, name: str) -> DataFrame:
-        listed = loaded_stations(stations.where(F.col("short_name") != "short_name"))
+        listed = station_per_short_name(stations.where(F.col("short_name") != "short_name"))
         return listed.select("short_name", F.struct(*STATION.names).alias(name))
 
     differing = names_where({name: ~F.equal_null(f"old.{name}", f"new.{name}") for name in STATION.names})
@@ -74,48 +77,55 @@ def unknown_codes(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def join_coverage(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """How many trips each `join_rule` matches, multiplies, and pairs with their own start station.
+    """How many trips each `join_rule` matches, multiplies, and pairs with their own start station."""
+    every_rule = trips.sparkSession.range(1).select(F.explode(F.lit(_JOIN_RULES)).alias("join_rule"))
+    return (
+        _coverage_by_key(trips, stations)
+        .unionByName(_coverage_by_position(trips, stations), allowMissingColumns=True)
+        .unionByName(every_rule, allowMissingColumns=True)
+        .groupBy("join_rule")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COVERAGE_COUNTS))
+    )
 
-    The key rules are worked out from counts per code, without building their pairs.
-    """
-    own_code = canonical_int(F.col("short_name"))
+
+def _coverage_by_key(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Counts per rule and code, worked out without building the pairs. They hold every rule's `n_trips`."""
 
     def matches(key: str) -> DataFrame:
+        is_own = canonical_int(F.col("short_name")) == F.col(CODE)
         per_code = with_code(stations, key).groupBy(F.lit(key).alias("join_rule"), CODE)
-        return per_code.agg(F.count("*").alias("rows"), F.count_if(own_code == F.col(CODE)).alias("own"))
+        return per_code.agg(F.count("*").alias("n_rows"), F.count_if(is_own).alias("n_own_rows"))
 
-    per_code = trips.groupBy(F.col("start_station_code").alias(CODE)).agg(F.count("*").alias("trips"))
-    rules = F.explode(F.lit(["short_name", "station_id", "position"])).alias("join_rule")
-    by_key = (
-        per_code.select("*", rules)
+    n_trips, n_rows = F.col("n_trips"), F.col("n_rows")
+    return (
+        trips.groupBy(F.col(START).alias(CODE))
+        .agg(F.count("*").alias("n_trips"))
+        .withColumn("join_rule", F.explode(F.lit(_JOIN_RULES)))
         .join(matches("short_name").union(matches("station_id")), ["join_rule", CODE], "left")
         .select(
             "join_rule",
-            F.col("trips").alias("n_trips"),
-            F.when(F.col("rows") > 0, F.col("trips")).alias("n_matched"),
-            F.when(F.col("rows") > 1, F.col("trips")).alias("n_multiplied"),
-            (F.col("trips") * F.col("rows")).alias("n_pairs"),
-            (F.col("trips") * F.col("own")).alias("n_own_station"),
+            n_trips,
+            F.when(n_rows > 0, n_trips).alias("n_matched"),
+            F.when(n_rows > 1, n_trips).alias("n_multiplied"),
+            (n_trips * n_rows).alias("n_pairs"),
+            (n_trips * F.col("n_own_rows")).alias("n_own_station"),
         )
     )
-    by_position = (
-        PositionJoin(stations.select("row_id", "short_name"), ["trip_id"])
-        .pair(trips.select("trip_id", "start_station_code"))
-        .select(
-            F.lit("position").alias("join_rule"),
-            F.lit(1).alias("n_matched"),
-            F.lit(1).alias("n_pairs"),
-            (own_code == F.col("start_station_code")).cast("int").alias("n_own_station"),
-        )
+
+
+def _coverage_by_position(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    pairs = PositionJoin(stations.select("row_id", "short_name"), ["trip_id"]).pair(trips.select("trip_id", START))
+    return pairs.select(
+        F.lit("position").alias("join_rule"),
+        F.lit(1).alias("n_matched"),
+        F.lit(1).alias("n_pairs"),
+        (canonical_int(F.col("short_name")) == F.col(START)).cast("int").alias("n_own_station"),
     )
-    every_rule = trips.sparkSession.range(1).select(rules)
-    counts = by_key.unionByName(by_position, True).unionByName(every_rule, True)
-    return counts.groupBy("join_rule").agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in by_key.columns[1:]))
 
 
 def station_neighbours(stations: DataFrame, count: int = 3, radius_m: int = 1000) -> DataFrame:
     """Each located station's nearest others, where riders can go when it is full or empty."""
-    located = loaded_stations(stations).where(is_located(F.col("lat"), F.col("lon")))
+    located = station_per_short_name(stations).where(is_located(F.col("lat"), F.col("lon")))
     return nearest_neighbours(located.select("row_id", "short_name", "lat", "lon"), "short_name", count, radius_m)
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tripweave import sql_parts as sql
 from tripweave.functions.dates import date_seconds
 from tripweave.functions.text import names_where
-from tripweave.operators.joins import CODE, known_codes
 from tripweave.operators.lookup import Lookup
-from tripweave.operators.rows import Split, any_null
-from tripweave.schemas import TRIP
-from tripweave.sources.tables import read_table, read_tables, write_split
+from tripweave.operators.rows import Split, any_null, any_of
+from tripweave.operators.stations import BOTH_ENDS, known_codes
+from tripweave.schemas import CODE, TRIP
+from tripweave.sources.dataset import read_table, read_tables
+from tripweave.sources.tables import write_split
 from tripweave.workspace import scratch_folder
 
 CLOCK_TOLERANCE_SEC = 60
@@ -19,20 +20,17 @@ CLOCK_TOLERANCE_SEC = 60
 def with_problems(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Add `problems`: the rules that a trip breaks, joined by commas, and empty for a clean trip."""
     known = Lookup(known_codes(stations).withColumn("known", F.lit(True)), [CODE])
-    checked, bad_date, unknown = trips, F.lit(False), F.lit(False)
-    for end in ("start", "end"):
-        checked = known.join(checked, "left", [f"{end}_station_code"], prefix=f"{end}_")
-        checked = checked.withColumn(f"{end}_sec", date_seconds(f"{end}_date"))
-        bad_date |= F.isnotnull(f"{end}_date") & F.isnull(f"{end}_sec")
-        unknown |= F.isnotnull(f"{end}_station_code") & F.isnull(f"{end}_known")
+    ends = ("start", "end")
+    seconds = {f"{end}_sec": date_seconds(f"{end}_date") for end in ends}
+    checked = known.join_each(trips, BOTH_ENDS).withColumns(seconds)
     clock_error = F.abs(F.col("end_sec") - F.col("start_sec") - F.col("duration_sec"))
     rules = {
         "null_field": any_null(TRIP.names),
-        "bad_date": bad_date,
+        "bad_date": any_of(F.isnotnull(f"{end}_date") & F.isnull(f"{end}_sec") for end in ends),
         "bad_duration": F.col("duration_sec") <= 0,
         "clock_mismatch": clock_error > CLOCK_TOLERANCE_SEC,
         "bad_member": ~F.col("is_member").isin(0, 1),
-        "unknown_station": unknown,
+        "unknown_station": any_of(F.isnotnull(f"{end}_station_code") & F.isnull(f"{end}_known") for end in ends),
     }
     return checked.select(*trips.columns, names_where(rules).alias("problems"))
 

@@ -9,61 +9,57 @@ from pyspark.sql import functions as F
 
 from tripweave import sql_parts as sql
 from tripweave.functions.dates import DAY_SEC, date_seconds, day_of
-from tripweave.operators.joins import CODE, station_per_code, with_start_station
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.medians import lower_median
 from tripweave.operators.ordering import SECOND_BLOCKS, with_sum_before
-from tripweave.operators.rows import top_per_key, with_computed
-from tripweave.schemas import ROUTE
-from tripweave.sources.tables import read_table, read_tables
+from tripweave.operators.rows import top_per_key
+from tripweave.operators.stations import station_per_code, with_start_station
+from tripweave.operators.trips import dated_trips, timed_rides
+from tripweave.schemas import CODE, END, ROUTE, START
+from tripweave.sources.dataset import read_table, read_tables
 from tripweave.workspace import checkpointed
 
 
-def dated_trips(trips: DataFrame) -> DataFrame:
-    """The trips with a readable start date, which is added as `start_sec`, taken as UTC."""
-    return with_computed(trips, {"start_sec": date_seconds("start_date")}).where(F.isnotnull("start_sec"))
-
-
 def usage_totals(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips, riders and durations at three values of `grain`: per start station, per system and overall."""
     duration = F.when(F.col("duration_sec") > 0, F.col("duration_sec"))
-    per_code = trips.groupBy(F.col("start_station_code").alias(CODE)).agg(
-        F.count("*").alias("n_trips"),
-        F.count_if(F.col("is_member") == 1).alias("n_member_trips"),
-        F.count_if(F.col("is_member") == 0).alias("n_casual_trips"),
-        F.sum(duration).alias("total_duration_sec"),
-        F.count(duration).alias("n_timed"),
-    )
+    sums = {
+        "n_trips": F.count("*"),
+        "n_member_trips": F.count_if(F.col("is_member") == 1),
+        "n_casual_trips": F.count_if(F.col("is_member") == 0),
+        "total_duration_sec": F.sum(duration),
+        "n_timed": F.count(duration),
+    }
+    per_code = trips.groupBy(START).agg(*(total.alias(name) for name, total in sums.items()))
+    systems = station_per_code(stations, "system_id").withColumnRenamed(CODE, START)
     # A rollup of no rows has no grand total, so one row that counts nothing is added.
     nothing = trips.sparkSession.range(1).select(F.lit(0).alias("n_trips"))
+    grain = F.when(F.grouping("system_id") == 1, "all").when(F.grouping(START) == 1, "system").otherwise("station")
     return (
-        per_code.join(station_per_code(stations, "system_id"), CODE, "left")
+        per_code.join(systems, START, "left")
         .unionByName(nothing, allowMissingColumns=True)
-        .rollup("system_id", CODE)
-        .agg(
-            F.get(F.lit(["station", "system", None, "all"]), F.grouping_id().cast("int")).alias("grain"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in per_code.columns[1:]),
-        )
+        .rollup("system_id", START)
+        .agg(grain.alias("grain"), *(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
         .where((F.col("n_trips") > 0) | (F.col("grain") == "all"))
-        .select(
-            "grain",
-            "system_id",
-            F.col(CODE).alias("start_station_code"),
-            *per_code.columns[1:-1],
-            F.try_divide("total_duration_sec", "n_timed").alias("mean_duration_sec"),
-        )
+        .select("grain", "system_id", START, *sums)
+        .withColumn("mean_duration_sec", F.try_divide("total_duration_sec", "n_timed"))
+        .drop("n_timed")
     )
 
 
 def busiest_routes(trips: DataFrame, stations: DataFrame, count: int = 10) -> DataFrame:
     """The `count` most ridden routes of each system, with the names of both stations."""
-    start, end = ROUTE
     named = station_per_code(stations, "system_id", "name")
-    starts = named.toDF(start, "system_id", "start_name").where(F.isnotnull("system_id"))
+    starts = named.where(F.isnotnull("system_id")).withColumnsRenamed({CODE: START, "name": "start_name"})
+    ends = named.drop("system_id").withColumnsRenamed({CODE: END, "name": "end_name"})
     routes = trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("n_trips"))
-    best = top_per_key(routes.join(starts, start), ["system_id"], [F.desc("n_trips"), *ROUTE], count, "route_rank")
-    return best.join(named.drop("system_id").toDF(end, "end_name"), end, "left").select(
-        "system_id", "route_rank", *ROUTE, "start_name", "end_name", "n_trips"
+    order = [F.desc("n_trips"), *ROUTE]
+    # Only a station's best routes can be among its system's, which leaves no station hot in the join.
+    contenders = top_per_key(routes, [START], order, count).join(starts, START)
+    return (
+        top_per_key(contenders, ["system_id"], order, count, "route_rank")
+        .join(ends, END, "left")
+        .select("system_id", "route_rank", *ROUTE, "start_name", "end_name", "n_trips")
     )
 
 
@@ -159,15 +155,11 @@ def idle_gaps(trips: DataFrame, stations: DataFrame, longer_than_sec: int = DAY_
     )
 
 
-def timed_rides(trips: DataFrame) -> DataFrame:
-    """The trips between two different codes that have a positive duration."""
-    return trips.where((F.col(ROUTE[0]) != F.col(ROUTE[1])) & (F.col("duration_sec") > 0))
-
-
 def slow_trips(trips: DataFrame, min_trips: int = 20, factor: int = 3) -> DataFrame:
     """The trips that took over `factor` times the median of a route with at least `min_trips` trips."""
     rides = timed_rides(trips).select("trip_id", *ROUTE, "duration_sec")
-    routes = lower_median(rides, ROUTE, "duration_sec").toDF(*ROUTE, "route_trips", "median_sec")
+    medians = lower_median(rides, ROUTE, "duration_sec")
+    routes = medians.withColumnsRenamed({"n_rows": "route_trips", "median": "median_sec"})
     usual = Lookup(checkpointed(routes.where(F.col("route_trips") >= min_trips)), ROUTE)
     slow = usual.join(rides).where(F.col("duration_sec") > F.col("median_sec").cast("long") * factor)
     return slow.select(*rides.columns, "route_trips", "median_sec")

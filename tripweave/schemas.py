@@ -2,6 +2,12 @@
 
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+
+def ddl(schema: StructType) -> str:
+    """The schema as a column list, for use in a longer declaration."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 # Dates are kept as the text that the sender wrote: a town's wall clock, or junk.
 TRIP = StructType(
     [
@@ -30,13 +36,23 @@ STATION = StructType(
 
 ENRICHED = StructType(TRIP.fields + STATION.fields)
 
+START = "start_station_code"
+END = "end_station_code"
+ROUTE = (START, END)
+# A station's `short_name` as the int that trips carry.
+CODE = "station_code"
+
 # The columns that identify a record of a topic, in the order that records are numbered by.
 RECORD_ID = ("msg_partition", "msg_offset")
 RECORD_ID_DDL = "msg_partition int, msg_offset bigint"
 
-ROUTE = ("start_station_code", "end_station_code")
-
-
-def ddl(schema: StructType) -> str:
-    """The schema as a column list, for use in a longer declaration."""
-    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+# Table layouts. `trip_id`, `row_id` and `line_no` give the order of loading, and may have gaps.
+TRIP_ROW = f"trip_id bigint, {ddl(TRIP)}"
+STATION_ROW = f"row_id bigint, {ddl(STATION)}"
+STATION_UPDATE = f"update_id bigint, changed_at timestamp, change_type string, {ddl(STATION)}"
+FILE_LINE = "file_name string, line_no bigint, line_text string"
+SCHEMA_VERSION = "schema_id bigint, subject string, version_no int, schema_json string"
+TOPIC_RECORD = (
+    f"topic string, {RECORD_ID_DDL}, msg_key binary, msg_value binary, "
+    "msg_time timestamp, time_type int, headers map<string, string>"
+)

@@ -13,14 +13,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _open(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # A long-running stream leaves thousands of entries, so they cross over from the JVM as one string.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
-def fingerprint(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+def fingerprint(spark: SparkSession, folder: str) -> set[tuple[str, int, int]]:
     """The name, size and modification time of each entry of a folder, to notice that it changed."""
     system, path = _open(spark, folder)
-    statuses = system.listStatus(path)
-    return sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in statuses)
+    entries = system.listStatus(path)
+    return {(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries}
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    system, path = _open(spark, folder)
+    return system.getContentSummary(path).getLength()
 
 
 def folder_depth(spark: SparkSession, location: str) -> int:
@@ -37,7 +46,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder its final name."""
-    system, path = _open(spark, source)
-    if not system.rename(path, _open(spark, target)[1]):
+    """Give a folder its final name, which must be free."""
+    system, old = _open(spark, source)
+    _, new = _open(spark, target)
+    if system.exists(new) or not system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")

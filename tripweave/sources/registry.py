@@ -1,79 +1,16 @@
-"""Versioned Avro schemas, looked up in a table of `schema_id`, `subject`, `version_no` and `schema_json`."""
+"""Versioned Avro schemas, looked up by subject and version."""
 
-import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql import SparkSession
 
-from tripweave.sources.tables import read_table
+from tripweave.avro_schemas import AvroSchema, SchemaError
+from tripweave.schemas import SCHEMA_VERSION
 
 ENRICHED_SUBJECT = "enriched_trip-value"
 ENRICHED_SUBJECT_PREFIX = "enriched_trip"
 
-_SPARK_TYPES = {"string": StringType(), "int": IntegerType(), "double": DoubleType()}
-
-
-class SchemaError(ValueError):
-    """A schema is unknown, unsupported, or does not fit the data."""
-
-
-@dataclass(frozen=True)
-class AvroField:
-    """A field of a flat record. `null_branch` is the place of "null" in its union, if it has one."""
-
-    name: str
-    kind: str
-    null_branch: int | None = None
-    has_default: bool = False
-    default: str | int | float | None = None
-
-    @classmethod
-    def parse(cls, declaration: dict) -> "AvroField":
-        """Read one entry of a record's `fields`."""
-        name, kind, null_branch = declaration["name"], declaration["type"], None
-        if isinstance(kind, list) and len(kind) == 2 and "null" in kind:
-            null_branch = kind.index("null")
-            kind = kind[1 - null_branch]
-        if isinstance(kind, dict) and "logicalType" not in kind:
-            kind = kind.get("type")
-        if not isinstance(kind, str) or kind not in _SPARK_TYPES:
-            raise SchemaError(f"field {name} must be a string, int or double, or a union of one with null")
-        return cls(name, kind, null_branch, "default" in declaration, declaration.get("default"))
-
-    @property
-    def nullable(self) -> bool:
-        return self.null_branch is not None
-
-    @property
-    def data_type(self) -> DataType:
-        return _SPARK_TYPES[self.kind]
-
-
-@dataclass(frozen=True)
-class AvroSchema:
-    """One registered version of a subject."""
-
-    schema_id: int
-    subject: str
-    version_no: int
-    schema_json: str
-
-    def __str__(self) -> str:
-        return f"{self.subject} version {self.version_no}"
-
-    @property
-    def fields(self) -> list[AvroField]:
-        record = json.loads(self.schema_json)
-        if not isinstance(record, dict) or record.get("type") != "record":
-            raise SchemaError(f"{self} is not a record")
-        return [AvroField.parse(declaration) for declaration in record["fields"]]
-
-    @property
-    def struct(self) -> StructType:
-        return StructType([StructField(field.name, field.data_type, field.nullable) for field in self.fields])
-
 
 class SchemaRegistry:
     """The registered schemas. They are few and do not grow with the data, so a job reads them at start."""
@@ -82,21 +19,17 @@ class SchemaRegistry:
         self.schemas = sorted(schemas, key=lambda schema: schema.schema_id)
 
     @classmethod
-    def from_table(cls, versions: DataFrame) -> "SchemaRegistry":
-        """Read a table of schemas."""
-        rows = versions.select("schema_id", "subject", "version_no", "schema_json").collect()
-        return cls(AvroSchema(*row) for row in rows)
-
-    @classmethod
-    def from_path(cls, spark: SparkSession, path: str) -> "SchemaRegistry":
-        """Read a Parquet table of schemas, or a .json file of what a schema registry says about versions.
+    def read(cls, spark: SparkSession, path: str) -> Self:
+        """Read a Parquet table of `SCHEMA_VERSION` rows, or a .json file exported from a schema registry.
 
-        The file holds one object, or a list of them, with `subject`, `version`, `id` and `schema`.
+        The file holds one object, or a list of them, with `id`, `subject`, `version` and `schema`.
         """
-        if not path.endswith(".json"):
-            return cls.from_table(spark.read.parquet(path))
-        answers = spark.read.json(path, "id bigint, subject string, version int, schema string", multiLine=True)
-        return cls.from_table(answers.toDF("schema_id", "subject", "version_no", "schema_json"))
+        if path.endswith(".json"):
+            layout = "id bigint, subject string, version int, schema string"
+            versions = spark.read.json(path, layout, multiLine=True, mode="FAILFAST")
+        else:
+            versions = spark.read.schema(SCHEMA_VERSION).parquet(path)
+        return cls(AvroSchema(*version) for version in versions.collect())
 
     def get(self, subject: str, version_no: int) -> AvroSchema:
         """One version of a subject."""
@@ -108,8 +41,3 @@ class SchemaRegistry:
     def family(self, prefix: str = ENRICHED_SUBJECT_PREFIX) -> list[AvroSchema]:
         """All versions of the subjects that begin with `prefix`."""
         return [schema for schema in self.schemas if schema.subject.startswith(prefix)]
-
-
-def read_registry(spark: SparkSession, data_dir: str) -> SchemaRegistry:
-    """The schemas of a dataset."""
-    return SchemaRegistry.from_table(read_table(spark, data_dir, "schema_versions"))

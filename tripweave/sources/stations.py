@@ -1,15 +1,16 @@
 """Station lists: CSV exports, and lists that are replaced while a stream is running."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.text import parse_value
 from tripweave.operators.rows import with_computed
-from tripweave.schemas import STATION, ddl
+from tripweave.schemas import STATION, STATION_ROW
 from tripweave.sources import filesystem
 from tripweave.sources.tables import BatchTable
 from tripweave.sources.text_files import read_lines
-from tripweave.workspace import checkpointed
 
 _CSV_OPTIONS = {
     "quote": '"',
@@ -40,6 +41,23 @@ def read_station_csv(spark: SparkSession, folder: str, header: bool = False) ->
     return parse_station_lines(lines.select(F.col("pos").alias("row_id"), "line_text"))
 
 
+class StationList(Protocol):
+    """Where a stream gets its stations from. It asks before every micro-batch."""
+
+    def current(self) -> DataFrame:
+        """The list in force; the same object for as long as it has not been replaced."""
+
+
+class FixedStations:
+    """A list that never changes."""
+
+    def __init__(self, stations: DataFrame) -> None:
+        self._stations = stations
+
+    def current(self) -> DataFrame:
+        return self._stations
+
+
 class StationFolder:
     """A station CSV folder that is read again whenever its files have changed."""
 
@@ -51,23 +69,22 @@ class StationFolder:
         self._stations = None
 
     def current(self) -> DataFrame:
-        """A snapshot of the stations; the same object for as long as the folder is unchanged."""
         state = filesystem.fingerprint(self._spark, self._folder)
         if state != self._read_at:
-            self._stations = checkpointed(read_station_csv(self._spark, self._folder, self._header))
+            self._stations = read_station_csv(self._spark, self._folder, self._header)
             self._read_at = state
         return self._stations
 
 
 class StationReleases:
-    """Numbered station lists, of which the latest is in force.
+    """Station lists with a `list_no`, from 1, of which the latest is in force.
 
     Unlike files that are copied into a folder, a release appears all at once, so no batch of a running
     stream can see half of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._lists = BatchTable(spark, folder, f"row_id bigint, {ddl(STATION)}")
+        self._lists = BatchTable(spark, folder, STATION_ROW)
         self._read_at = None
         self._stations = None
 
@@ -76,7 +93,6 @@ class StationReleases:
         self._lists.append(stations.select("row_id", *STATION.names))
 
     def current(self) -> DataFrame:
-        """The latest list with its `list_no`; the same object until another is published."""
         lists = self._lists.batches()
         if not lists:
             raise LookupError(f"no station list has been published to {self._lists.path}")

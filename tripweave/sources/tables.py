@@ -1,7 +1,8 @@
-"""Parquet tables that can be added to, updated and rerun safely.
+"""Parquet sinks that a job can add to, update and retry safely.
 
-A write goes to a hidden folder and is then renamed, so readers see all of it or none. Nothing is ever
-overwritten or removed. A table has one writer at a time, and needs a file system with atomic renames.
+Spark writes each batch to a hidden folder, which is then renamed, so readers see all of a batch or none.
+Nothing is ever overwritten or removed. A table has one writer at a time, and needs a file system with
+atomic renames, such as HDFS.
 """
 
 import datetime
@@ -21,32 +22,15 @@ from tripweave.operators.rows import Split, first_per_key, no_rows
 from tripweave.sources import filesystem
 
 _BATCH_FOLDER = re.compile(r"batch=([0-9]+)_(.+)")
-_COMPLETE = "complete-"
+# A batch labelled with this prefix and a number replaces the earlier batches from that number on.
+_REPLACES = "replaces-from-"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a dataset: a folder that holds one `<name>.parquet` for each of its tables."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of a dataset."""
-    return [read_table(spark, data_dir, name) for name in names]
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a dataset keeps one of its tables."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def stream_table(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
     """The rows of a growing Parquet table as a stream, from its oldest file."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     # By default a stream overlooks files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -86,13 +70,23 @@ class BatchTable:
 
     def batches(self) -> list[Batch]:
         """All batches, oldest first."""
-        matches = map(_BATCH_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
-        return sorted(Batch(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
+        matches = filter(None, map(_BATCH_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path)))
+        return sorted(Batch(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches)
 
     def batches_before(self, label: str) -> list[Batch]:
         """What the writer of `label` first found, so that a retry starts from the same state."""
         return list(takewhile(lambda batch: batch.label != label, self.batches()))
 
+    def live_batches(self) -> list[Batch]:
+        """The batches that no later one has replaced. The files of the others are never read again."""
+        live = []
+        for batch in self.batches():
+            if batch.label.startswith(_REPLACES):
+                first_replaced = int(batch.label.removeprefix(_REPLACES))
+                live = [earlier for earlier in live if earlier.number < first_replaced]
+            live.append(batch)
+        return live
+
     def has(self, label: str) -> bool:
         """Whether a batch has been written."""
         return any(batch.label == label for batch in self.batches())
@@ -129,43 +123,47 @@ class BatchTable:
         return self.read([batch for batch in self.batches() if batch.label == label])
 
 
-def _current(table: BatchTable) -> list[Batch]:
-    """The batches that still matter: the latest that holds the complete table, and those after it."""
-    batches = table.batches()
-    start = max((i for i, batch in enumerate(batches) if batch.label.startswith(_COMPLETE)), default=0)
-    return batches[start:]
-
-
 class KeyedTable:
     """A table with one row per key. An upsert writes only its own rows, and the latest row of a key wins.
 
-    After `max_upserts` upserts the table is written out complete again, which keeps reading it cheap.
+    Beyond `max_batches`, the recent upserts are merged into one batch, which keeps reading cheap. A batch
+    joins a merge only once the later ones match it in size, so small upserts never rewrite a large table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_upserts: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_batches: int = 16) -> None:
         self.log = BatchTable(spark, path, schema)
         self._keys = list(keys)
-        self._max_upserts = max_upserts
+        self._max_batches = max_batches
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Add or replace `rows`, which hold each key once. A label that was applied is skipped."""
         self.log.append(rows, label)
-        if len(_current(self.log)) > self._max_upserts:
-            self.log.append(self.read(), _COMPLETE + new_label())
+        if len(batches := self.log.live_batches()) > self._max_batches:
+            self._merge_recent(batches)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        batches = _current(self.log)
-        base = self.log.read(batches[:1])
-        if len(batches) <= 1:
+        return self._latest_rows(self.log.live_batches())
+
+    def _merge_recent(self, batches: list[Batch]) -> None:
+        sizes = [filesystem.folder_bytes(self.log.spark, batch.path) for batch in batches]
+        first = 0
+        while first < len(batches) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        with self.log.new_batch(f"{_REPLACES}{batches[first].number}") as folder:
+            self._latest_rows(batches[first:]).write.parquet(folder)
+
+    def _latest_rows(self, batches: list[Batch]) -> DataFrame:
+        """The oldest batch is usually the largest, so it is only filtered, by the keys of the later ones."""
+        base, upserts = self.log.read(batches[:1]), batches[1:]
+        if not upserts:
             return base
-        upserts = (self.log.read([batch]).withColumn("_batch", F.lit(batch.number)) for batch in batches[1:])
-        changed = first_per_key(reduce(DataFrame.union, upserts), self._keys, [F.desc("_batch")])
-        changed_keys = self.log.read(batches[1:]).select(*self._keys)
-        unchanged = base.join(changed_keys, [base[k].eqNullSafe(changed_keys[k]) for k in self._keys], "anti")
-        return unchanged.unionByName(changed.drop("_batch"))
+        changed = self.log.read(upserts)
+        unchanged = base.join(changed, [base[key].eqNullSafe(changed[key]) for key in self._keys], "anti")
+        if len(upserts) > 1:
+            numbered = (self.log.read([batch]).withColumn("_batch", F.lit(batch.number)) for batch in upserts)
+            changed = first_per_key(reduce(DataFrame.union, numbered), self._keys, [F.desc("_batch")]).drop("_batch")
+        return unchanged.unionByName(changed)
 
 
 class DailyTable:
@@ -179,7 +177,7 @@ class DailyTable:
         """Replace the whole table, or only the given days; a day without rows becomes empty."""
         if days is not None:
             rows = rows.where(F.col(self._day_column).isin(list(days)))
-        with self.log.new_batch((_COMPLETE if days is None else "") + new_label()) as folder:
+        with self.log.new_batch(f"{_REPLACES}1" if days is None else new_label()) as folder:
             # Rebalancing gives a small day one file and splits a large day over several tasks.
             rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column).parquet(folder)
             for day in days or ():
@@ -187,8 +185,9 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """Each day as the latest write that covered it left it."""
-        spark, table, seen = self.log.spark, self.log.read([]), set()
-        for batch in reversed(_current(self.log)):
+        spark = self.log.spark
+        table, seen = self.log.read([]), set()
+        for batch in reversed(self.log.live_batches()):
             days = {name for name in filesystem.list_names(spark, batch.path) if "=" in name} - seen
             if days:
                 reader = spark.read.schema(self.log.schema).option("basePath", batch.path)

@@ -86,11 +86,15 @@ def _pin_split_size(spark: SparkSession) -> None:
 
 
 def _numbered_splits(lines: DataFrame, depth: int, skip_header: bool) -> DataFrame:
-    """One row per split, with what to add to the `read_no` of its lines to get `line_no` and `pos`."""
+    """One row per split, with what to add to the `read_no` of its lines to get `line_no` and `pos`.
+
+    One task adds these rows up. They are no more than the list of splits that Spark plans the scan with.
+    """
     splits = (
         lines.groupBy("path", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("read_no").alias("last_read_no"))
         .withColumn("file_name", _file_name(F.col("path"), depth))
+        .coalesce(1)
     )
     in_file = Window.partitionBy("file_name").orderBy("path", "split_start")
     in_folder = Window.orderBy("file_name", "path", "split_start")

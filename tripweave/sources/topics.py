@@ -2,6 +2,9 @@
 
 Both kinds are read as `TOPIC_RECORD` rows. They take messages with the columns `msg_value` and, if wanted,
 `msg_key` and `headers`; text is sent as UTF-8.
+
+A stream takes at most the topic's `max_per_trigger` in one micro-batch. Without that, a `paced` stream
+takes what the cluster's cores can hold, so that a long backlog is worked off in steps that are each saved.
 """
 
 from dataclasses import dataclass, field
@@ -10,16 +13,15 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.sources.tables import BatchTable, stream_table, table_path
+from tripweave.operators.rows import totals
+from tripweave.schemas import TOPIC_RECORD
+from tripweave.sources.tables import BatchTable, stream_table
 
 TRIP_TOPIC = "trip"
 ENRICHED_TOPIC = "enriched_trip"
 
-TOPIC_RECORD = (
-    "topic string, msg_partition int, msg_offset bigint, msg_key binary, msg_value binary, "
-    "msg_time timestamp, time_type int, headers map<string, string>"
-)
-
+_PACED_BYTES_PER_CORE = 256 * 2**20
+_PACED_RECORDS_PER_CORE = 5_000_000
 _SENDER_TIME = 0
 # `monotonically_increasing_id` keeps a row's number within its task in the low 33 bits.
 _ROW_IN_TASK = 2**33 - 1
@@ -42,7 +44,7 @@ def _optional(messages: DataFrame, name: str, data_type: str) -> Column:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet. A stream takes at most `max_per_trigger` files in one micro-batch."""
+    """A topic kept as Parquet. `max_per_trigger` counts files."""
 
     path: str
     name: str
@@ -52,17 +54,23 @@ class FolderTopic:
         """All records."""
         return spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(self.path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, paced: bool = False) -> DataFrame:
         """The records as a stream, from the earliest."""
-        return stream_table(spark, self.path, TOPIC_RECORD, self.max_per_trigger)
+        limit = {}
+        if self.max_per_trigger:
+            limit["maxFilesPerTrigger"] = self.max_per_trigger
+        elif paced:
+            limit["maxBytesPerTrigger"] = _PACED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return stream_table(spark, self.path, TOPIC_RECORD, **limit)
 
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         """Add messages in no particular order, once per label. Each writing task is a partition."""
-        self._append(messages, F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK), label)
+        place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        self._append(messages, F.spark_partition_id(), place, label)
 
-    def append_in_order(self, messages: DataFrame, label: str | None = None) -> None:
-        """Add messages to partition 0 in the order of their dense `pos`, after its last offset."""
-        self._append(messages, F.lit(0), F.col("pos"), label)
+    def append_in_order(self, messages: DataFrame) -> None:
+        """Add messages to partition 0 in the order of their dense `pos`, after the last offset."""
+        self._append(messages, F.lit(0), F.col("pos"), label=None)
 
     def _append(self, messages: DataFrame, partition: Column, place: Column, label: str | None) -> None:
         table = BatchTable(messages.sparkSession, self.path, TOPIC_RECORD)
@@ -81,7 +89,7 @@ class FolderTopic:
 
 def _next_offset(table: BatchTable) -> int:
     for batch in reversed(table.batches()):
-        last = table.read([batch]).agg(F.max("msg_offset")).collect()[0][0]
+        (last,) = totals(table.read([batch]), F.max("msg_offset"))
         if last is not None:
             return last + 1
     return 0
@@ -91,7 +99,8 @@ def _next_offset(table: BatchTable) -> int:
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, and a retried write may repeat its messages.
 
-    `options` go to the connector unchanged, such as `kafka.group.id` or security settings.
+    `max_per_trigger` counts records. `options` go to the connector unchanged, such as `kafka.group.id` or
+    security settings.
     """
 
     servers: str
@@ -102,47 +111,35 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records."""
-        return self._records(spark.read)
+        return _from_kafka(spark.read.format("kafka").options(**self._subscription()).load())
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The records as a stream, from the earliest, at most `max_per_trigger` in one micro-batch."""
-        reader = spark.readStream
+    def read_stream(self, spark: SparkSession, paced: bool = False) -> DataFrame:
+        """The records as a stream, from the earliest."""
+        options = self._subscription()
         if self.max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", self.max_per_trigger)
-        return self._records(reader)
+            options["maxOffsetsPerTrigger"] = self.max_per_trigger
+        elif paced:
+            options["maxOffsetsPerTrigger"] = _PACED_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        return _from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         """Add messages in no particular order. Kafka cannot tell whether a label was sent before."""
-        self._send(messages, F.lit(None).cast("int"))
+        self._send(messages, partition=F.lit(None).cast("int"))
+
+    def append_in_order(self, messages: DataFrame) -> None:
+        """Add messages in the order of `pos`: each of the topic's partitions gets one consecutive slice.
 
-    def append_in_order(self, messages: DataFrame, label: str | None = None) -> None:
-        """Add messages in the order of `pos`: each of the topic's partitions gets one consecutive slice."""
+        Kafka keeps the order of one sender to one partition only, so the topic's partitions set how many
+        tasks can send.
+        """
         slices = messages.repartitionByRange(self.partitions, "pos").sortWithinPartitions("pos")
-        self._send(slices, F.spark_partition_id())
+        self._send(slices, partition=F.spark_partition_id())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _records(self, reader) -> DataFrame:
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
-        # Kafka allows a header twice and a map does not; the first one counts.
-        names = F.array_distinct("headers.key")
-        values = F.transform(names, lambda name: F.filter("headers", lambda h: h.key == name)[0].value)
-        return (
-            reader.format("kafka")
-            .options(**{**subscription, **self._connection()})
-            .load()
-            .select(
-                "topic",
-                F.col("partition").alias("msg_partition"),
-                F.col("offset").alias("msg_offset"),
-                F.col("key").alias("msg_key"),
-                F.col("value").alias("msg_value"),
-                F.col("timestamp").alias("msg_time"),
-                F.col("timestampType").alias("time_type"),
-                F.map_from_arrays(names, values.cast("array<string>")).alias("headers"),
-            )
-        )
+    def _subscription(self) -> dict[str, str | int]:
+        return {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true", **self._connection()}
 
     def _send(self, messages: DataFrame, partition: Column) -> None:
         records = messages.select(
@@ -154,6 +151,22 @@ class KafkaTopic:
         records.write.format("kafka").options(**self._connection(), topic=self.name).mode("append").save()
 
 
+def _from_kafka(records: DataFrame) -> DataFrame:
+    # Kafka allows a header twice and a map does not; the first one counts.
+    names = F.array_distinct("headers.key")
+    values = F.transform(names, lambda name: F.filter("headers", lambda entry: entry.key == name)[0].value)
+    return records.select(
+        "topic",
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("msg_time"),
+        F.col("timestampType").alias("time_type"),
+        F.map_from_arrays(names, values.cast("array<string>")).alias("headers"),
+    )
+
+
 Topic = FolderTopic | KafkaTopic
 
 
@@ -170,13 +183,3 @@ def open_topic(
         return FolderTopic(address, default_name, max_per_trigger)
     name = url.path.strip("/") or default_name
     return KafkaTopic(url.netloc, name, max_per_trigger, partitions, options or {})
-
-
-def trip_topic(data_dir: str) -> FolderTopic:
-    """The input topic of a dataset."""
-    return FolderTopic(table_path(data_dir, "trip_topic"), TRIP_TOPIC)
-
-
-def enriched_topic(data_dir: str) -> FolderTopic:
-    """The output topic of a dataset."""
-    return FolderTopic(table_path(data_dir, "enriched_topic"), ENRICHED_TOPIC)

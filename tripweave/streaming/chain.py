@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators.avro import with_decoded_frame
+from tripweave.operators.frames import with_decoded_frame
 from tripweave.plans.publish import publish_files
 from tripweave.sources.registry import ENRICHED_SUBJECT, SchemaRegistry
-from tripweave.sources.stations import StationFolder
+from tripweave.sources.stations import StationList
 from tripweave.sources.topics import Topic
 from tripweave.streaming.enrichment import Enrichment
 from tripweave.streaming.outputs import AvroOutput
-from tripweave.streaming.runs import Run
 
 
 def run_chain(
     spark: SparkSession,
+    folder: str,
+    *,
     trip_folder: str,
-    stations: StationFolder,
+    stations: StationList,
     trips: Topic,
     enriched: Topic,
     registry: SchemaRegistry,
-    run_folder: str,
     subject: str = ENRICHED_SUBJECT,
     version_no: int = 1,
 ) -> DataFrame:
     """Publish the files to `trips`, enrich that stream by station code, and publish Avro to `enriched`.
 
-    Returns what a consumer decodes from `enriched`, going by the schema id in each frame.
+    The enrichment keeps its progress and side tables in `folder`. Returns what a consumer decodes from
+    `enriched`, going by the schema id in each frame.
     """
     schema = registry.get(subject, version_no)
     publish_files(spark, trip_folder, trips)
-    job = Enrichment(spark, trips, stations.current, AvroOutput(enriched, schema), Run(run_folder))
-    job.start().awaitTermination()
+    Enrichment(spark, folder, stations, AvroOutput(enriched, schema)).drain(trips)
     consumed = with_decoded_frame(enriched.read(spark), registry.family(subject), schema.fields)
     return consumed.where(F.isnotnull("frame")).select("frame.*").drop("schema_id")

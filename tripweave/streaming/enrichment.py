@@ -1,7 +1,9 @@
 """The enrichment stream: trip lines from a topic, joined to stations and published."""
 
-from collections.abc import Callable
+import logging
 from contextlib import nullcontext
+from dataclasses import dataclass, replace
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,135 +11,158 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripweave.functions.dates import interval_start
 from tripweave.operators.joins import KeyJoin, PositionJoin
-from tripweave.operators.lines import (
-    DEAD_LETTER,
-    dead_letters_of,
-    is_well_formed,
-    parse_trip_records,
-    trips_of,
-)
+from tripweave.operators.lines import DEAD_LETTER, dead_letters_of, is_well_formed, parse_trip_records, trips_of
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import first_per_key, top_per_key
-from tripweave.schemas import ENRICHED, RECORD_ID
+from tripweave.schemas import RECORD_ID
+from tripweave.sources import filesystem
+from tripweave.sources.stations import StationList
 from tripweave.sources.tables import BatchTable
 from tripweave.sources.topics import Topic
+from tripweave.streaming.jobs import MicroBatchJob
 from tripweave.streaming.outputs import Output
-from tripweave.streaming.runs import Run, whole_backlog
-from tripweave.workspace import cached
+from tripweave.workspace import cached, checkpointed
 
-JOINS = ("key", "key-left", "position")
-MALFORMED_POLICIES = ("set-aside", "fail-batch", "stop")
 PREVIEW_ROWS = 5
 
 _BATCH_REPORT = f"batch_start timestamp, n_records bigint, n_malformed bigint, offender struct<{DEAD_LETTER}>"
 
+logger = logging.getLogger(__name__)
 
-class MalformedRecordError(ValueError):
-    """A stream that must stop at a malformed record has met one."""
+
+class Join(StrEnum):
+    """Which stations a trip gets."""
+
+    KEY = "key"  # those with its start code
+    KEY_LEFT = "key-left"  # the same, and a trip without one is kept
+    POSITION = "position"  # the i-th trip of a batch gets the i-th station
 
 
-class Enrichment:
-    """Parses the trips of `source`, pairs them with stations and sends the pairs to `output`.
+class OnMalformed(StrEnum):
+    """What becomes of a record that is no trip line."""
 
-    `stations` is asked for the list in force before every micro-batch; see `StationFolder.current`.
+    SET_ASIDE = "set-aside"  # the rest of its batch goes on without it
+    FAIL_BATCH = "fail-batch"  # nothing of its batch is published, and later batches go on
+    STOP = "stop"  # the stream ends before its micro-batch
 
-    `join` is "key" to give a trip the stations with its start code, "key-left" to also keep trips without
-    one, or "position" to give the i-th trip of a batch the i-th station.
+
+@dataclass(frozen=True, kw_only=True)
+class Rules:
+    """How trips are enriched.
 
     A batch is whatever one micro-batch delivers. With `batch_seconds`, it is instead all pending records
     that were sent in one interval of that length, however they are delivered.
+    """
+
+    join: Join = Join.KEY
+    on_malformed: OnMalformed = OnMalformed.SET_ASIDE
+    batch_seconds: int | None = None
+    preview_rows: int = 0
+    show_previews: bool = False
+
 
-    `on_malformed` is "set-aside" to go on without a malformed record, "fail-batch" to publish nothing of
-    its batch, or "stop" to end the stream before its micro-batch.
+class MalformedRecordError(ValueError):
+    """A stream that must stop at a malformed record has met one."""
+
+
+class Enrichment(MicroBatchJob):
+    """Parses the trips of a topic, pairs them with the stations in force, and sends the pairs to `output`.
 
-    The run's folder gets the side outputs `malformed`, `misfits` (pairs that the output refused),
-    `previews` (the first `preview_rows` of each batch) and, with "fail-batch", `batch_reports`.
+    Its side tables are `malformed`, `misfits` (pairs that the output refused), `previews` (the first rows
+    of each batch) and, where a malformed record fails its batch, `batch_reports`.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        source: Topic,
-        stations: Callable[[], DataFrame],
-        output: Output,
-        run: Run,
-        *,
-        join: str = "key",
-        batch_seconds: int | None = None,
-        on_malformed: str = "set-aside",
-        preview_rows: int = 0,
-        show_previews: bool = False,
+        self, spark: SparkSession, folder: str, stations: StationList, output: Output, rules: Rules = Rules()
     ) -> None:
-        if join not in JOINS:
-            raise ValueError(f"join must be one of {JOINS}, not {join!r}")
-        if on_malformed not in MALFORMED_POLICIES:
-            raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}, not {on_malformed!r}")
-        self._spark, self._source, self._stations, self._output, self._run = spark, source, stations, output, run
-        self._join, self._batch_seconds, self._on_malformed = join, batch_seconds, on_malformed
-        self._preview_rows, self._show_previews = preview_rows, show_previews
-        self._list_in_force = self._joiner = None
-        self.malformed = BatchTable(spark, f"{run.folder}/malformed", DEAD_LETTER)
-        self.misfits = BatchTable(spark, f"{run.folder}/misfits")
-        self.previews = BatchTable(spark, f"{run.folder}/previews")
-        self.batch_reports = BatchTable(spark, f"{run.folder}/batch_reports", _BATCH_REPORT)
-
-    def start(self) -> StreamingQuery:
-        """Start the stream."""
-        if self._batch_seconds:
-            parsed = parse_trip_records(whole_backlog(self._spark, self._source, self._run))
-            batch_start = interval_start("msg_time", self._batch_seconds)
-        else:
-            parsed = parse_trip_records(self._source.read_stream(self._spark))
-            batch_start = F.current_timestamp()
-        return self._run.each_batch(parsed.withColumn("batch_start", batch_start), self._enrich)
-
-    def _enrich(self, parsed: DataFrame, label: str) -> None:
-        with cached(parsed):
-            pairs = self._current_joiner().pair(self._admitted_trips(parsed, label))
+        super().__init__(spark, folder)
+        self.paced = rules.join != Join.POSITION and rules.batch_seconds is None
+        self.malformed = BatchTable(spark, f"{folder}/malformed", DEAD_LETTER)
+        self.misfits = BatchTable(spark, f"{folder}/misfits")
+        self.previews = BatchTable(spark, f"{folder}/previews")
+        self.batch_reports = BatchTable(spark, f"{folder}/batch_reports", _BATCH_REPORT)
+        self._stations = stations
+        self._output = output
+        self._rules = replace(rules, join=Join(rules.join), on_malformed=OnMalformed(rules.on_malformed))
+        self._list_in_force: DataFrame | None = None
+        self._join: KeyJoin | PositionJoin | None = None
+
+    def start(self, source: Topic, every_sec: float | None = None) -> StreamingQuery:
+        if self._rules.batch_seconds:
+            # Senders' clocks can fall while offsets rise, so any pending record may belong to any interval.
+            if every_sec is not None:
+                raise ValueError("batches by send time need a run that finishes the pending work and stops")
+            source = replace(source, max_per_trigger=None)
+        return super().start(source, every_sec)
+
+    def rewind(self) -> None:
+        """Let the next run start again at the earliest record, and so append everything once more."""
+        filesystem.make_folder(self.spark, f"{self.folder}/progress/{self._pass_no() + 1}")
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        seconds = self._rules.batch_seconds
+        batch_start = interval_start("msg_time", seconds) if seconds else F.current_timestamp()
+        return parse_trip_records(records).withColumn("batch_start", batch_start)
+
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        with cached(rows):
+            pairs = self._current_join().pair(self._admitted_trips(rows, label))
             # Pairing by key again is cheaper than caching its result; numbering the trips again is not.
-            with cached(pairs) if self._join == "position" else nullcontext():
-                prepared, misfits = self._output.prepare(pairs)
-                self._output.write(prepared, label)
+            with cached(pairs) if self._rules.join == Join.POSITION else nullcontext():
+                admitted, misfits = self._output.admit(pairs)
+                self._output.write(admitted, label)
                 self.misfits.append_any(misfits, label)
-                if self._preview_rows:
-                    self._preview(prepared, label)
+                if self._rules.preview_rows:
+                    self._preview(admitted, label)
+        logger.info("published micro-batch %s", label)
+
+    def _pass_no(self) -> int:
+        passes = filesystem.list_names(self.spark, f"{self.folder}/progress")
+        return max((int(name) for name in passes if name.isdigit()), default=1)
+
+    def _progress_folder(self) -> str:
+        return f"{self.folder}/progress/{self._pass_no()}"
 
-    def _current_joiner(self) -> KeyJoin | PositionJoin:
-        stations = self._stations()
+    def _current_join(self) -> KeyJoin | PositionJoin:
+        """Both joins hold a snapshot, so a batch sees one list even if that is replaced meanwhile."""
+        stations = self._stations.current()
         if stations is not self._list_in_force:
-            if self._join == "position":
-                self._joiner = PositionJoin(stations, RECORD_ID, ["batch_start"] if self._batch_seconds else [])
+            logger.info("taking up a new station list")
+            prepared = self._output.prepare_stations(stations)
+            if self._rules.join == Join.POSITION:
+                self._join = PositionJoin(prepared, RECORD_ID, ["batch_start"] if self._rules.batch_seconds else [])
             else:
-                self._joiner = KeyJoin(stations, "left" if self._join == "key-left" else "inner")
+                self._join = KeyJoin(checkpointed(prepared), "left" if self._rules.join == Join.KEY_LEFT else "inner")
             self._list_in_force = stations
-        return self._joiner
+        return self._join
 
     def _admitted_trips(self, parsed: DataFrame, label: str) -> DataFrame:
-        malformed = dead_letters_of(parsed)
-        if self._on_malformed == "stop":
-            for record in malformed.take(1):
+        trips, malformed = trips_of(parsed), dead_letters_of(parsed)
+        if self._rules.on_malformed == OnMalformed.STOP:
+            if record := malformed.first():
                 place = f"partition {record.msg_partition}, offset {record.msg_offset}"
                 raise MalformedRecordError(f"{place}: {record.reason}")
-            return trips_of(parsed)
+            return trips
         self.malformed.append_any(malformed, label)
-        if self._on_malformed == "set-aside":
-            return trips_of(parsed)
+        if self._rules.on_malformed == OnMalformed.SET_ASIDE:
+            return trips
         self.batch_reports.append(_batch_report(parsed), label)
         failed = self.batch_reports.read_batch(label).where(F.col("n_malformed") > 0).select("batch_start")
-        return Lookup(failed, ["batch_start"]).join(trips_of(parsed), "anti")
+        return Lookup(failed, ["batch_start"]).join(trips, "anti")
 
-    def _preview(self, prepared: DataFrame, label: str) -> None:
-        if self._batch_seconds:
-            first = top_per_key(prepared, ["batch_start"], RECORD_ID, self._preview_rows)
+    def _preview(self, admitted: DataFrame, label: str) -> None:
+        count = self._rules.preview_rows
+        if self._rules.batch_seconds:
+            first = top_per_key(admitted, ["batch_start"], RECORD_ID, count)
         else:
-            first = prepared.limit(self._preview_rows)
-        shown = ["msg_value"] if "msg_value" in first.columns else ENRICHED.names
-        self.previews.append(first.select("batch_start", *shown), label)
-        if self._show_previews:
-            self.previews.read_batch(label).show(self._preview_rows, truncate=False)
+            first = admitted.limit(count)
+        self.previews.append(self._output.as_written(first, "batch_start"), label)
+        if self._rules.show_previews:
+            self.previews.read_batch(label).show(count, truncate=False)
 
 
 def _batch_report(parsed: DataFrame) -> DataFrame:
+    """Each batch's counts, with its first malformed record as `offender`."""
     counts = parsed.groupBy("batch_start").agg(
         F.count("*").alias("n_records"), F.count_if(~is_well_formed()).alias("n_malformed")
     )

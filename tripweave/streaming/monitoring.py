@@ -4,39 +4,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripweave import sql_parts as sql
+from tripweave.avro_schemas import AvroSchema
 from tripweave.functions.dates import DAY_SEC, HOUR_SEC, MICROS, interval_start
-from tripweave.functions.text import plain_line
+from tripweave.operators.formats import PlainLine
 from tripweave.operators.joins import KeyJoin
 from tripweave.operators.lines import trip_records
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.ordering import with_max_before
-from tripweave.operators.rows import failing_unless, top_per_key
+from tripweave.operators.rows import failing_unless, top_per_key, totals
 from tripweave.operators.temporal import with_events_after
+from tripweave.operators.trips import dated_trips
 from tripweave.plans.output_topic import carried_trips
-from tripweave.plans.usage import dated_trips
-from tripweave.schemas import ENRICHED, RECORD_ID, RECORD_ID_DDL, TRIP, ddl
-from tripweave.sources.registry import AvroSchema, read_registry
-from tripweave.sources.tables import BatchTable, KeyedTable, read_table
-from tripweave.sources.topics import Topic, enriched_topic, trip_topic
+from tripweave.schemas import RECORD_ID, RECORD_ID_DDL, START, TRIP, ddl
+from tripweave.sources.dataset import enriched_topic, read_registry, read_table, trip_topic
+from tripweave.sources.tables import BatchTable, KeyedTable
+from tripweave.sources.topics import Topic
 from tripweave.streaming.enrichment import PREVIEW_ROWS
-from tripweave.streaming.runs import BATCH_SECONDS, Run, scratch_run
-from tripweave.workspace import cached, checkpointed
+from tripweave.streaming.jobs import BATCH_SECONDS, MicroBatchJob
+from tripweave.workspace import cached, checkpointed, scratch_folder
 
-_START = "start_station_code"
+_PAIR_ORDER = (*RECORD_ID, "row_id")
+_PREVIEW = f"batch_start timestamp, {RECORD_ID_DDL}, row_id bigint, n_lines bigint, msg_value string"
+_LATE_TRIP = f"{RECORD_ID_DDL}, {START} int, started_at timestamp, high_mark timestamp, behind_sec bigint"
+_DELIVERY = f"{RECORD_ID_DDL}, n_outputs bigint, delay_ms bigint"
 
 
-class PreviewLog:
+class PreviewLog(MicroBatchJob):
     """For each interval of send time, how many lines the join by key gives, and the first few of them.
 
     A micro-batch logs its own count and first lines per interval. Reading merges these, so an interval may
     be spread over any number of micro-batches.
     """
 
-    _ORDER = (*RECORD_ID, "row_id")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -45,93 +46,89 @@ class PreviewLog:
         batch_seconds: int = BATCH_SECONDS,
         lines: int = PREVIEW_ROWS,
     ) -> None:
-        self._spark, self._stations, self._batch_seconds, self._lines = spark, stations, batch_seconds, lines
-        layout = f"batch_start timestamp, {RECORD_ID_DDL}, row_id bigint, n_lines bigint, msg_value string"
-        self._log = BatchTable(spark, f"{folder}/previews", layout)
-
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Follow `source`."""
-        join = KeyJoin(self._stations)
-
-        def log(trips: DataFrame, label: str) -> None:
-            with cached(trips):
-                pairs = join.pair(trips).withColumn("batch_start", interval_start("msg_time", self._batch_seconds))
-                first = top_per_key(pairs, ["batch_start"], self._ORDER, self._lines)
-                entries = first.join(pairs.groupBy("batch_start").count(), "batch_start").select(
-                    "batch_start",
-                    *self._ORDER,
-                    F.when(F.col("rank") == 1, F.col("count")).alias("n_lines"),
-                    plain_line(ENRICHED).alias("msg_value"),
-                )
-                self._log.append(entries, label)
-
-        return run.each_batch(trip_records(source.read_stream(self._spark)), log)
+        super().__init__(spark, folder)
+        self._join = KeyJoin(stations)
+        self._batch_seconds = batch_seconds
+        self._lines = lines
+        self._log = BatchTable(spark, f"{folder}/previews", _PREVIEW)
 
     def read(self) -> DataFrame:
         """The first lines of each interval, numbered as `preview_no`, with the interval's `n_lines`."""
-        total = F.sum("n_lines").over(Window.partitionBy("batch_start"))
-        entries = self._log.read().withColumn("n_lines", total)
-        first = top_per_key(entries, ["batch_start"], self._ORDER, self._lines, "preview_no")
+        entries = self._log.read().withColumn("n_lines", F.sum("n_lines").over(Window.partitionBy("batch_start")))
+        first = top_per_key(entries, ["batch_start"], _PAIR_ORDER, self._lines, "preview_no")
         return first.select("batch_start", "preview_no", "n_lines", "msg_value")
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        return trip_records(records).withColumn("batch_start", interval_start("msg_time", self._batch_seconds))
+
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        with cached(rows):
+            pairs = self._join.pair(rows)
+            first = PlainLine().write(top_per_key(pairs, ["batch_start"], _PAIR_ORDER, self._lines), "msg_value")
+            # Only an interval's first entry holds the count, so that the counts of micro-batches add up.
+            n_lines = F.when(F.col("rank") == 1, F.col("count")).alias("n_lines")
+            entries = first.join(pairs.groupBy("batch_start").count(), "batch_start")
+            self._log.append(entries.select("batch_start", *_PAIR_ORDER, n_lines, "msg_value"), label)
+
 
-class LateTrips:
+class LateTrips(MicroBatchJob):
     """Appends to `late` the trips that began over `limit_sec` before an earlier record's of their partition.
 
     Trips that claim to begin over `limit_sec` after they were sent have a wrong clock and are ignored. One
-    high mark per partition is carried from micro-batch to micro-batch. These must follow the offsets, as a
-    topic's do; the stream fails rather than misjudge a record that comes after a higher offset.
+    mark per partition, its highest offset and start so far, stands in for the earlier micro-batches. These
+    must follow the offsets, as a topic's do; the stream fails rather than misjudge a record that does not.
     """
 
+    paced = False
+
     def __init__(self, spark: SparkSession, folder: str, limit_sec: int = DAY_SEC) -> None:
-        self._spark, self._limit_sec = spark, limit_sec
-        self._marks = BatchTable(spark, f"{folder}/marks", "msg_partition int, last_offset bigint, mark bigint")
-        layout = f"{RECORD_ID_DDL}, {_START} int, started_at timestamp, high_mark timestamp, behind_sec bigint"
-        self.late = BatchTable(spark, f"{folder}/late", layout)
-
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Follow `source`."""
-        trips = dated_trips(trip_records(source.read_stream(self._spark)))
-        credible = trips.where(F.col("start_sec") <= F.unix_seconds("msg_time") + self._limit_sec)
-        return run.each_batch(credible.select(*RECORD_ID, _START, "start_sec"), self._judge)
-
-    def _judge(self, trips: DataFrame, label: str) -> None:
+        super().__init__(spark, folder)
+        self.late = BatchTable(spark, f"{folder}/late", _LATE_TRIP)
+        self._marks = BatchTable(spark, f"{folder}/marks", f"{RECORD_ID_DDL}, start_sec bigint")
+        self._limit_sec = limit_sec
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        is_credible = F.col("start_sec") <= F.unix_seconds("msg_time") + self._limit_sec
+        return dated_trips(trip_records(records)).where(is_credible).select(*RECORD_ID, START, "start_sec")
+
+    def write_batch(self, rows: DataFrame, label: str) -> None:
         marks = self._marks.read(self._marks.batches_before(label)[-1:])
-        with cached(trips):
-            scanned = with_max_before(trips, ["msg_partition"], ["msg_offset"], F.col("start_sec"), "in_batch")
-            judged = failing_unless(
-                Lookup(marks, ["msg_partition"]).join(scanned, "left"),
-                F.isnull("last_offset") | (F.col("msg_offset") > F.col("last_offset")),
-                F.format_string("partition %d was delivered out of offset order", "msg_partition"),
-            )
-            high_mark = F.greatest("mark", "in_batch")
-            late = judged.select(
+        with cached(rows):
+            marks_and_trips = marks.unionByName(rows, allowMissingColumns=True)
+            self._marks.append(self._raised_marks(marks_and_trips), label)
+            scanned = with_max_before(marks_and_trips, ["msg_partition"], ["msg_offset"], F.col("start_sec"), "mark")
+            judged = scanned.select(
                 *RECORD_ID,
-                _START,
+                START,
                 F.timestamp_seconds("start_sec").alias("started_at"),
-                F.timestamp_seconds(high_mark).alias("high_mark"),
-                (high_mark - F.col("start_sec")).alias("behind_sec"),
+                F.timestamp_seconds("mark").alias("high_mark"),
+                (F.col("mark") - F.col("start_sec")).alias("behind_sec"),
             )
-            self.late.append(late.where(F.col("behind_sec") > self._limit_sec), label)
-            raised = marks.union(trips.select(*RECORD_ID, "start_sec")).groupBy("msg_partition")
-            self._marks.append(raised.max("last_offset", "mark").toDF(*marks.columns), label)
+            self.late.append(judged.where(F.col("behind_sec") > self._limit_sec), label)
+
+    @staticmethod
+    def _raised_marks(marks_and_trips: DataFrame) -> DataFrame:
+        offset, is_mark = F.col("msg_offset"), F.isnull(START)
+        raised = marks_and_trips.groupBy("msg_partition").agg(
+            F.max(offset).alias("msg_offset"),
+            F.max("start_sec").alias("start_sec"),
+            (F.min(F.when(~is_mark, offset)) <= F.max(F.when(is_mark, offset))).alias("goes_back"),
+        )
+        complaint = F.format_string("partition %d was delivered out of offset order", "msg_partition")
+        return failing_unless(raised, ~F.col("goes_back").eqNullSafe(True), complaint).drop("goes_back")
 
 
-class HeavyStations:
+class HeavyStations(MicroBatchJob):
     """The start stations that dominate a stream, from a Misra-Gries summary of at most `counters` rows.
 
     Of N trips, a count is never too high and at most N / (counters + 1) too low, for any order of arrival
-    (Agarwal et al., "Mergeable summaries", 2012). A row without a code holds what was taken off the
-    counts, so that the summary always adds up to N.
+    (Agarwal et al., "Mergeable summaries", 2012). One more row, without a code, holds N itself.
     """
 
     def __init__(self, spark: SparkSession, folder: str, counters: int = 2000) -> None:
-        self._spark, self._counters = spark, counters
-        self._summaries = BatchTable(spark, f"{folder}/summaries", f"{_START} int, approx_trips bigint")
-
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Follow `source`."""
-        return run.each_batch(trip_records(source.read_stream(self._spark)).select(_START), self._merge)
+        super().__init__(spark, folder)
+        self._counters = counters
+        self._summaries = BatchTable(spark, f"{folder}/summaries", f"{START} int, approx_trips bigint")
 
     def summary(self) -> DataFrame:
         """The counts as they stand."""
@@ -140,98 +137,108 @@ class HeavyStations:
     def read(self, one_in: int = 1000) -> DataFrame:
         """The codes that are certain to have at least one in `one_in` trips, with `total_trips`."""
         summary = self.summary()
-        total = summary.agg(F.sum("approx_trips")).collect()[0][0]
-        heavy = summary.where(F.isnotnull(_START) & (F.col("approx_trips") * one_in >= total))
+        (total,) = totals(summary.where(F.isnull(START)), F.sum("approx_trips"))
+        heavy = summary.where(F.isnotnull(START) & (F.col("approx_trips") * one_in >= total))
         return heavy.withColumn("total_trips", F.lit(total).cast("long"))
 
-    def _merge(self, trips: DataFrame, label: str) -> None:
+    def transform(self, records: DataFrame) -> DataFrame:
+        return trip_records(records).select(START)
+
+    def write_batch(self, rows: DataFrame, label: str) -> None:
         count = F.col("approx_trips")
         previous = self._summaries.read(self._summaries.batches_before(label)[-1:])
-        merged = previous.union(trips.select(_START, F.lit(1))).groupBy(_START).agg(F.sum(count))
-        merged = checkpointed(merged.toDF(*previous.columns))
-        largest = checkpointed(merged.where(F.isnotnull(_START)).orderBy(count.desc()).limit(self._counters + 1))
-        size, least = largest.agg(F.count("*"), F.min(count)).collect()[0]
-        cut = least if size > self._counters else 0
-        kept = largest.where(count > cut).withColumn("approx_trips", count - cut)
-        taken_off = merged.select(count).union(kept.select(-count)).agg(F.lit(None), F.sum(count))
-        self._summaries.append(kept.union(taken_off), label)
+        added = rows.select(F.explode(F.array(START, F.lit(None))).alias(START), F.lit(1).alias("approx_trips"))
+        merged = previous.unionByName(added).groupBy(START).agg(F.sum(count).alias("approx_trips"))
 
+        # The total, the counts that stay, and the next largest, which is taken off each of them.
+        wanted = self._counters + 2
+        largest = checkpointed(merged.orderBy(count.desc(), F.asc_nulls_first(START)).limit(wanted))
+        found, least = totals(largest, F.count("*"), F.min(count))
+        cut = F.when(F.isnotnull(START), least if found == wanted else 0).otherwise(0)
+        self._summaries.append(largest.withColumn("approx_trips", count - cut).where(count > 0), label)
 
-class DeliveryMatch:
-    """For each trip record of the input topic, how often and how soon the output topic got the same trip.
+
+class DeliveryMatch(MicroBatchJob):
+    """For each trip record of the input topic, how often and how soon the `output` topic got the same trip.
 
     An output counts if it was sent 0 to `within_sec` after the input. Both topics are logged, and every
     micro-batch matches anew the inputs that its records can affect, so no record is ever too late.
     """
 
+    paced = False
+
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        output: Topic,
-        writers: Sequence[AvroSchema],
-        within_sec: int = HOUR_SEC,
+        self, spark: SparkSession, folder: str, output: Topic, writers: Sequence[AvroSchema], within_sec: int = HOUR_SEC
     ) -> None:
-        self._spark, self._output, self._writers, self._span = spark, output, writers, within_sec * MICROS
+        super().__init__(spark, folder)
+        self._output = output
+        self._writers = writers
+        self._span_us = within_sec * MICROS
         self._events = BatchTable(spark, f"{folder}/events", f"{ddl(TRIP)}, time_us bigint, {RECORD_ID_DDL}")
-        layout = f"{RECORD_ID_DDL}, n_outputs bigint, delay_ms bigint"
-        self._matches = KeyedTable(spark, f"{folder}/matches", layout, RECORD_ID)
-
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Follow `source` and the output topic as one stream, in which only inputs have a record id."""
-        event = [*TRIP.names, F.unix_micros("msg_time").alias("time_us")]
-        inputs = trip_records(source.read_stream(self._spark)).select(*event, *RECORD_ID)
-        outputs = carried_trips(self._output.read_stream(self._spark), self._writers).where("has_trip")
-        return run.each_batch(inputs.unionByName(outputs.select(*event), allowMissingColumns=True), self._match)
+        self._matches = KeyedTable(spark, f"{folder}/matches", _DELIVERY, RECORD_ID)
 
     def read(self) -> DataFrame:
         """One row per input record, with `n_outputs` and the `delay_ms` to the first of them."""
         return self._matches.read()
 
-    def _match(self, arrived: DataFrame, label: str) -> None:
-        self._events.append(arrived, label)
-        events, time, is_input = self._events.read_batch(label), F.col("time_us"), F.isnotnull("msg_offset")
-        if earlier := self._events.batches_before(label):
-            first, last = events.agg(F.min(time), F.max(time)).collect()[0]
-            if first is None:
-                return
-            in_reach = time.between(first - self._span, last + self._span) & (~is_input | (time <= last))
-            touched = Lookup(events.select(*TRIP.names).distinct(), TRIP.names)
-            events = events.unionByName(touched.join(self._events.read(earlier).where(in_reach), "semi"))
-        matched = with_events_after(events.where(is_input), events.where(~is_input), TRIP.names, "time_us", self._span)
+    def transform(self, records: DataFrame) -> DataFrame:
+        """Both topics as one stream of events, in which only the inputs have a record id."""
+        event = [*TRIP.names, F.unix_micros("msg_time").alias("time_us")]
+        inputs = trip_records(records).select(*event, *RECORD_ID)
+        outputs = carried_trips(self._output.read_stream(self.spark), self._writers).where("has_trip")
+        return inputs.unionByName(outputs.select(*event), allowMissingColumns=True)
+
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        self._events.append(rows, label)
+        events, is_input = self._events_in_play(label), F.isnotnull("msg_offset")
+        inputs, outputs = events.where(is_input), events.where(~is_input)
+        matched = with_events_after(inputs, outputs, TRIP.names, "time_us", self._span_us)
         delay = F.expr("(first_event - time_us) div 1000").alias("delay_ms")
         self._matches.upsert(matched.select(*RECORD_ID, F.col("n_events").alias("n_outputs"), delay), label)
 
+    def _events_in_play(self, label: str) -> DataFrame:
+        """A micro-batch's events, the earlier inputs that it can affect, and all outputs of those inputs."""
+        added = self._events.read_batch(label)
+        earlier = self._events.batches_before(label)
+        if not earlier:
+            return added
+        time = F.col("time_us")
+        first, last = totals(added, F.min(time), F.max(time))
+        if first is None:
+            return added
+        in_reach = self._events.read(earlier).where(
+            time.between(first - self._span_us, last + self._span_us) & (F.isnull("msg_offset") | (time <= last))
+        )
+        touched = Lookup(added.select(*TRIP.names).distinct(), TRIP.names)
+        return added.unionByName(touched.join(in_reach, "semi"))
+
 
 def stream_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the size and first five lines of each 10-second batch that a dataset's input topic gives."""
-    run = scratch_run(spark, "batch-previews")
-    job = PreviewLog(spark, run.folder, read_table(spark, data_dir, "stations"))
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    job = PreviewLog(spark, scratch_folder(spark, "batch-previews"), read_table(spark, data_dir, "stations"))
+    job.drain(trip_topic(data_dir))
     return job.read()
 
 
 def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips of a dataset's input topic that a lateness limit of one day would lose."""
-    run = scratch_run(spark, "late-trips")
-    job = LateTrips(spark, run.folder)
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    job = LateTrips(spark, scratch_folder(spark, "late-trips"))
+    job.drain(trip_topic(data_dir))
     return job.late.read()
 
 
 def stream_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the start stations that dominate a dataset's input topic."""
-    run = scratch_run(spark, "heavy-stations")
-    job = HeavyStations(spark, run.folder)
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    job = HeavyStations(spark, scratch_folder(spark, "heavy-stations"))
+    job.drain(trip_topic(data_dir))
     return job.read()
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which trips of a dataset's input topic reached its output topic within an hour."""
-    run = scratch_run(spark, "delivery-match")
-    job = DeliveryMatch(spark, run.folder, enriched_topic(data_dir), read_registry(spark, data_dir).family())
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    writers = read_registry(spark, data_dir).family()
+    job = DeliveryMatch(spark, scratch_folder(spark, "delivery-match"), enriched_topic(data_dir), writers)
+    job.drain(trip_topic(data_dir))
     return job.read()
 
 

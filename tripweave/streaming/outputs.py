@@ -1,73 +1,90 @@
-"""Where an enrichment stream sends its pairs of trip and station.
+"""Where an enrichment stream sends its pairs of trip and station."""
 
-An output `prepare`s the pairs, setting aside those it cannot take, and then `write`s the prepared rows.
-"""
-
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
 
-from tripweave.functions.text import plain_line
-from tripweave.operators.avro import encode_frames
+from tripweave.avro_schemas import AvroSchema
 from tripweave.operators.conform import conform_by_name, conform_by_position
-from tripweave.operators.rows import Split
+from tripweave.operators.formats import AvroFrame, PlainLine, RecordFormat
+from tripweave.operators.rows import Split, other_columns
 from tripweave.schemas import ENRICHED
-from tripweave.sources.registry import AvroSchema
 from tripweave.sources.tables import BatchTable
 from tripweave.sources.topics import Topic, header_map
 
 
-def _other_columns(pairs: DataFrame) -> list[str]:
-    return [column for column in pairs.columns if column not in ENRICHED.names]
+class Output(ABC):
+    """A sink that first `admit`s the pairs it can take, and then `write`s them."""
+
+    def prepare_stations(self, stations: DataFrame) -> DataFrame:
+        """Add whatever can be worked out once per station list instead of once per trip."""
+        return stations
+
+    def admit(self, pairs: DataFrame) -> Split:
+        """The pairs that can be written, and those that cannot."""
+        return Split(pairs, pairs.limit(0))
+
+    def as_written(self, admitted: DataFrame, *columns: str) -> DataFrame:
+        """What a consumer gets for the admitted pairs, after the given columns."""
+        return admitted.select(*columns, *ENRICHED.names)
+
+    @abstractmethod
+    def write(self, admitted: DataFrame, label: str) -> None:
+        """Append the admitted pairs of the micro-batch `label`."""
 
 
-@dataclass(frozen=True)
-class _TopicOutput:
-    topic: Topic
-    headers: dict[str, Column] = field(default_factory=dict, kw_only=True)
+class _TopicOutput(Output):
+    def __init__(self, topic: Topic, value_format: RecordFormat, headers: dict[str, Column] | None) -> None:
+        self._topic = topic
+        self._format = value_format
+        self._headers = [header_map(headers).alias("headers")] if headers else []
 
-    def write(self, messages: DataFrame, label: str) -> None:
-        headers = [header_map(self.headers).alias("headers")] if self.headers else []
-        self.topic.append(messages.select("msg_value", *headers), label)
+    def prepare_stations(self, stations: DataFrame) -> DataFrame:
+        return self._format.prewrite(stations)
+
+    def as_written(self, admitted: DataFrame, *columns: str) -> DataFrame:
+        return self._format.write(admitted, "msg_value").select(*columns, "msg_value", *self._headers)
+
+    def write(self, admitted: DataFrame, label: str) -> None:
+        self._topic.append(self.as_written(admitted), label)
 
 
-@dataclass(frozen=True)
 class CsvOutput(_TopicOutput):
-    """Unkeyed plain lines. With a `schema`, the pairs are first conformed to it by position."""
+    """Unkeyed plain lines. With a `schema`, only the pairs that conform to it by position are written."""
 
-    schema: AvroSchema | None = None
+    def __init__(
+        self, topic: Topic, schema: AvroSchema | None = None, headers: dict[str, Column] | None = None
+    ) -> None:
+        super().__init__(topic, PlainLine(), headers)
+        self._schema = schema
 
-    def prepare(self, pairs: DataFrame) -> Split:
-        if self.schema is None:
-            return Split(pairs.withColumn("msg_value", plain_line(ENRICHED)), pairs.limit(0))
-        others = _other_columns(pairs)
-        kept, misfits = conform_by_position(pairs.select(*others, *ENRICHED.names), self.schema, others)
-        return Split(kept.withColumn("msg_value", plain_line(self.schema.struct)), misfits)
+    def admit(self, pairs: DataFrame) -> Split:
+        if self._schema is None:
+            return super().admit(pairs)
+        carried = other_columns(pairs, ENRICHED)
+        columns = [*carried, *ENRICHED.names]
+        kept, misfits = conform_by_position(pairs.select(*columns), self._schema, carried)
+        # A line holds no names, so the ones that the schema gave are not needed.
+        return Split(kept.toDF(*columns), misfits)
 
 
-@dataclass(frozen=True)
 class AvroOutput(_TopicOutput):
     """Unkeyed frames of `schema`, whose fields are matched by name."""
 
-    schema: AvroSchema
+    def __init__(self, topic: Topic, schema: AvroSchema, headers: dict[str, Column] | None = None) -> None:
+        super().__init__(topic, AvroFrame(schema), headers)
+        self._schema = schema
 
-    def prepare(self, pairs: DataFrame) -> Split:
-        kept, misfits = conform_by_name(pairs, self.schema, _other_columns(pairs))
-        return Split(encode_frames(kept, self.schema), misfits)
+    def admit(self, pairs: DataFrame) -> Split:
+        return conform_by_name(pairs, self._schema, other_columns(pairs, ENRICHED))
 
 
-@dataclass(frozen=True)
-class TableOutput:
+class TableOutput(Output):
     """Typed rows in a table, with the id of their record and station row, and with any `extra` columns."""
 
-    table: BatchTable
-    extra: dict[str, Column] = field(default_factory=dict)
-
-    def prepare(self, pairs: DataFrame) -> Split:
-        return Split(pairs.withColumns(self.extra), pairs.limit(0))
-
-    def write(self, rows: DataFrame, label: str) -> None:
-        self.table.append(rows, label)
-
+    def __init__(self, table: BatchTable, extra: dict[str, Column] | None = None) -> None:
+        self._table = table
+        self._extra = extra or {}
 
-Output = CsvOutput | AvroOutput | TableOutput
+    def write(self, admitted: DataFrame, label: str) -> None:
+        self._table.append(admitted.withColumns(self._extra), label)

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tripweave import sql_parts as sql
+from tripweave.avro_schemas import AvroSchema
 from tripweave.functions.dates import utc_day
 from tripweave.functions.text import lower_hex, utf8_text
-from tripweave.operators.avro import encode_frames, is_framed
 from tripweave.operators.conform import conform_by_name
+from tripweave.operators.formats import AvroFrame
+from tripweave.operators.frames import is_framed
 from tripweave.operators.lines import (
     DEAD_LETTER,
     dead_letters_of,
@@ -20,25 +22,21 @@ from tripweave.operators.lines import (
     trips_of,
 )
 from tripweave.schemas import ENRICHED, RECORD_ID, RECORD_ID_DDL, STATION, TRIP, ddl
-from tripweave.sources.registry import ENRICHED_SUBJECT, AvroSchema, read_registry
+from tripweave.sources.dataset import enriched_topic, read_registry, trip_topic
+from tripweave.sources.registry import ENRICHED_SUBJECT
 from tripweave.sources.tables import BatchTable
-from tripweave.sources.topics import FolderTopic, Topic, enriched_topic, header, header_map, trip_topic
-from tripweave.streaming.runs import Run, scratch_run
-from tripweave.workspace import cached
+from tripweave.sources.topics import FolderTopic, Topic, header, header_map
+from tripweave.streaming.jobs import AggregateJob, MicroBatchJob, StreamJob
+from tripweave.workspace import cached, scratch_folder
 
+_TEXT_RECORD = f"{RECORD_ID_DDL}, topic string, msg_time timestamp, msg_day date, key_text string, value_text string"
 
-class TextArchive:
+
+class TextArchive(StreamJob):
     """A table of a topic's records as text, partitioned by `msg_day`, that outlives the topic's retention."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = f"{folder}/records"
-
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Add each record of `source` exactly once."""
-        if run.replay:
-            raise ValueError("an archive holds each record once; replay into a new folder instead")
-        texts = source.read_stream(self._spark).select(
+    def transform(self, records: DataFrame) -> DataFrame:
+        return records.select(
             *RECORD_ID,
             "topic",
             "msg_time",
@@ -46,123 +44,125 @@ class TextArchive:
             utf8_text("msg_key").alias("key_text"),
             utf8_text("msg_value").alias("value_text"),
         )
-        writer = texts.writeStream.format("parquet").partitionBy("msg_day").option("path", self._folder)
-        return run.start(self._spark, writer)
 
     def read(self) -> DataFrame:
-        """All archived records."""
-        columns = {
-            "msg_partition": "int",
-            "msg_offset": "bigint",
-            "topic": "string",
-            "msg_time": "timestamp",
-            "msg_day": "date",
-            "key_text": "string",
-            "value_text": "string",
-        }
-        layout = ", ".join(map(" ".join, columns.items()))
-        return self._spark.read.schema(layout).parquet(self._folder).select(*columns)
-
-
-class DeadLetterSplit:
+        """All archived records, each exactly once."""
+        stored = self.spark.read.schema(_TEXT_RECORD).parquet(f"{self.folder}/records")
+        return stored.select(*RECORD_ID, "topic", "msg_time", "msg_day", "key_text", "value_text")
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").partitionBy("msg_day").option("path", f"{self.folder}/records")
+
+
+class DeadLetterSplit(MicroBatchJob):
     """Each record of a trip topic in exactly one of two tables: `trips`, or `dead_letters` with its bytes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
+        super().__init__(spark, folder)
         self.trips = BatchTable(spark, f"{folder}/trips", f"{RECORD_ID_DDL}, msg_time timestamp, {ddl(TRIP)}")
         self.dead_letters = BatchTable(spark, f"{folder}/dead_letters", DEAD_LETTER)
 
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Split `source`, reading and parsing each record once."""
-        return run.each_batch(parse_trip_records(source.read_stream(self._spark)), self._split)
+    def transform(self, records: DataFrame) -> DataFrame:
+        return parse_trip_records(records)
 
-    def _split(self, parsed: DataFrame, label: str) -> None:
-        with cached(parsed):
-            self.trips.append(trips_of(parsed), label)
-            self.dead_letters.append(dead_letters_of(parsed), label)
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        with cached(rows):
+            self.trips.append(trips_of(rows), label)
+            self.dead_letters.append(dead_letters_of(rows), label)
 
 
-class AvroConversion:
+class AvroConversion(MicroBatchJob):
     """Republishes a topic of plain lines and frames as frames only. Headers name each message's source.
 
-    Frames are passed on unchecked. Values that cannot be converted go to `set_aside` with their bytes.
+    Frames are passed on unchecked. In a station field of a line, the word 'null' stands for a null. Values
+    that cannot be converted go to `set_aside` with their bytes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, target: Topic, schema: AvroSchema) -> None:
-        self._spark, self._target, self._schema = spark, target, schema
-        layout = f"{RECORD_ID_DDL}, msg_value binary, reason string"
-        self.set_aside = BatchTable(spark, f"{folder}/set_aside", layout)
+        super().__init__(spark, folder)
+        self.set_aside = BatchTable(spark, f"{folder}/set_aside", f"{RECORD_ID_DDL}, msg_value binary, reason string")
+        self._target = target
+        self._schema = schema
 
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Convert `source`. In a station field of a line, the word 'null' stands for a null."""
-        records = source.read_stream(self._spark).select(*RECORD_ID, F.col("msg_value").alias("original"))
+    def transform(self, records: DataFrame) -> DataFrame:
+        originals = records.select(*RECORD_ID, F.col("msg_value").alias("original"))
         line = F.when(~is_framed("original"), utf8_text("original"))
-        parsed = parse_lines(records, line, ENRICHED, nullable=STATION.names, extra_fields=False)
-        return run.each_batch(parsed, self._convert)
+        return parse_lines(originals, line, ENRICHED, nullable=STATION.names, extra_fields=False)
 
-    def _convert(self, parsed: DataFrame, label: str) -> None:
+    def write_batch(self, rows: DataFrame, label: str) -> None:
         record = [*RECORD_ID, "original"]
-        with cached(parsed):
-            lines = parsed.where(is_well_formed()).select(*record, *ENRICHED.names)
+        with cached(rows):
+            lines = rows.where(is_well_formed()).select(*record, *ENRICHED.names)
             fitting, misfits = conform_by_name(lines, self._schema, record)
-            converted = encode_frames(fitting, self._schema).select(*RECORD_ID, "msg_value", F.lit(True))
-            passed_on = parsed.where(is_framed("original")).select(*record, F.lit(False))
-            messages = converted.union(passed_on).toDF(*RECORD_ID, "msg_value", "converted")
-            headers = header_map({name: F.col(name) for name in (*RECORD_ID, "converted")})
-            self._target.append(messages.withColumn("headers", headers), label)
-
-            unreadable = parsed.where(~is_well_formed() & ~is_framed("original").eqNullSafe(True))
-            rejects = misfits.select(*record, "reason").union(
-                unreadable.select(*record, rejection_reason("original", ENRICHED))
+            converted = AvroFrame(self._schema).write(fitting.drop("original"), "msg_value")
+            passed_on = rows.where(is_framed("original")).select(*RECORD_ID, F.col("original").alias("msg_value"))
+            self._target.append(_with_source(converted, True).unionByName(_with_source(passed_on, False)), label)
+
+            unreadable = rows.where(~is_well_formed() & ~is_framed("original").eqNullSafe(True))
+            rejects = misfits.select(*record, "reason").unionByName(
+                unreadable.select(*record, rejection_reason("original", ENRICHED).alias("reason"))
             )
             self.set_aside.append_any(rejects.withColumnRenamed("original", "msg_value"), label)
 
 
-class Deduplication:
-    """Appends each distinct trip of a topic to `trips` once, however far apart its copies arrive.
+def _with_source(messages: DataFrame, converted: bool) -> DataFrame:
+    source = {name: F.col(name) for name in RECORD_ID}
+    return messages.withColumn("headers", header_map({**source, "converted": F.lit(converted)}))
+
+
+class Deduplication(AggregateJob):
+    """Appends each distinct trip of a topic to `trips` once, with the id of one record that holds it.
 
     No watermark is set, as a replay may come any time later, so the state holds every trip ever seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
+        super().__init__(spark, folder)
         self.trips = BatchTable(spark, f"{folder}/trips", f"{ddl(TRIP)}, {RECORD_ID_DDL}")
 
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Pass on the new trips of `source`, each with the id of one record that holds it."""
+    def transform(self, records: DataFrame) -> DataFrame:
         # Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of one trip
         # cannot overload a task. A trip is new as long as all its copies came in the same micro-batch.
-        sightings = trip_records(source.read_stream(self._spark)).withColumn("seen_at", F.current_timestamp())
-        trips = sightings.groupBy(*TRIP.names).agg(
-            *(F.first(name).alias(name) for name in RECORD_ID),
-            (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
+        return (
+            trip_records(records)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*TRIP.names)
+            .agg(
+                *(F.first(name).alias(name) for name in RECORD_ID),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+            .where("is_new")
+            .drop("is_new")
         )
-        return run.each_update(trips.where("is_new").drop("is_new"), self.trips.append)
+
+    def _is_stored(self, label: str) -> bool:
+        return self.trips.has(label)
+
+    def _store(self, changed: DataFrame, label: str) -> None:
+        self.trips.append(changed, label)
 
 
 def archive_topic_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain a dataset's input topic into a table of text records, stored by day."""
-    run = scratch_run(spark, "topic-archive")
-    archive = TextArchive(spark, run.folder)
-    archive.start(trip_topic(data_dir), run).awaitTermination()
-    return archive.read()
+    job = TextArchive(spark, scratch_folder(spark, "topic-archive"))
+    job.drain(trip_topic(data_dir))
+    return job.read()
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split a dataset's input topic into trips and dead letters, and return the dead letters."""
-    run = scratch_run(spark, "dead-letters")
-    split = DeadLetterSplit(spark, run.folder)
-    split.start(trip_topic(data_dir), run).awaitTermination()
+    job = DeadLetterSplit(spark, scratch_folder(spark, "dead-letters"))
+    job.drain(trip_topic(data_dir))
     value = lower_hex("msg_value").alias("value_hex")
-    return split.dead_letters.read().select(*RECORD_ID, "msg_time", value, "bad_field", "reason")
+    return job.dead_letters.read().select(*RECORD_ID, "msg_time", value, "bad_field", "reason")
 
 
 def convert_csv_topic_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish a dataset's output topic as Avro only, and read the new topic back."""
-    run = scratch_run(spark, "avro-conversion")
-    target = FolderTopic(f"{run.folder}/topic", "enriched_trip_avro")
-    conversion = AvroConversion(spark, run.folder, target, read_registry(spark, data_dir).get(ENRICHED_SUBJECT, 1))
-    conversion.start(enriched_topic(data_dir), run).awaitTermination()
+    folder = scratch_folder(spark, "avro-conversion")
+    target = FolderTopic(f"{folder}/topic", "enriched_trip_avro")
+    schema = read_registry(spark, data_dir).get(ENRICHED_SUBJECT, 1)
+    AvroConversion(spark, folder, target, schema).drain(enriched_topic(data_dir))
     return target.read(spark).select(
         header("msg_partition", "int"),
         header("msg_offset", "bigint"),
@@ -173,9 +173,8 @@ def convert_csv_topic_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct trip of a dataset's input topic on once."""
-    run = scratch_run(spark, "distinct-trips")
-    job = Deduplication(spark, run.folder)
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    job = Deduplication(spark, scratch_folder(spark, "distinct-trips"))
+    job.drain(trip_topic(data_dir))
     return job.trips.read()
 
 

@@ -3,13 +3,11 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tripweave.operators.lines import trip_records
 from tripweave.schemas import RECORD_ID_DDL
 from tripweave.sources.tables import BatchTable
-from tripweave.sources.topics import Topic
-from tripweave.streaming.runs import Run
+from tripweave.streaming.jobs import MicroBatchJob
 
 
 class Scorer(Protocol):
@@ -20,14 +18,16 @@ class Scorer(Protocol):
     def score(self, trips: DataFrame) -> DataFrame: ...
 
 
-class Scoring:
+class Scoring(MicroBatchJob):
     """Appends one row to `scores` for each well-formed trip of a topic."""
 
     def __init__(self, spark: SparkSession, folder: str, model: Scorer) -> None:
-        self._spark, self._model = spark, model
+        super().__init__(spark, folder)
         self.scores = BatchTable(spark, f"{folder}/scores", f"{RECORD_ID_DDL}, {model.score_columns}")
+        self._model = model
 
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Score `source`."""
-        trips = trip_records(source.read_stream(self._spark))
-        return run.each_batch(trips, lambda rows, label: self.scores.append(self._model.score(rows), label))
+    def transform(self, records: DataFrame) -> DataFrame:
+        return trip_records(records)
+
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        self.scores.append(self._model.score(rows), label)

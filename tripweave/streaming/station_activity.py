@@ -6,75 +6,83 @@ watermark would drop the former as soon as it had seen one of the latter.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripweave import sql_parts as sql
 from tripweave.functions.dates import HOUR_SEC, floor_to
-from tripweave.operators.joins import CODE, station_per_code
 from tripweave.operators.lines import trip_records
 from tripweave.operators.lookup import Lookup
-from tripweave.plans.usage import dated_trips
-from tripweave.sources.tables import BatchTable, KeyedTable, read_table
-from tripweave.sources.topics import Topic, trip_topic
-from tripweave.streaming.runs import Run, scratch_run
-from tripweave.workspace import checkpointed
+from tripweave.operators.rows import totals
+from tripweave.operators.stations import station_lookup
+from tripweave.operators.trips import dated_trips
+from tripweave.schemas import CODE, END, START
+from tripweave.sources.dataset import read_table, trip_topic
+from tripweave.sources.tables import BatchTable, KeyedTable
+from tripweave.streaming.jobs import AggregateJob, MicroBatchJob
+from tripweave.workspace import checkpointed, scratch_folder
+
+_RIDERS = "n_trips bigint, n_member_trips bigint"
+_HOUR = f"{START} int, hour_start timestamp, name string, {_RIDERS}, total_duration_sec bigint"
+_BALANCE = (
+    f"{CODE} int, n_departures bigint, n_arrivals bigint, net_bikes bigint, last_msg_time timestamp, capacity int"
+)
+_STEP_COUNT = f"system_id string, {START} int, step bigint, n_trips bigint"
+_LOAD_WINDOW = "system_id string, window_start timestamp, n_trips bigint, n_stations bigint"
+_BURST = f"{START} int, first_sec bigint, last_sec bigint, {_RIDERS}"
+
+
+class _LiveAggregate(AggregateJob):
+    """An aggregate whose changed rows are upserted into a stored table after each micro-batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str]) -> None:
+        super().__init__(spark, folder)
+        self._table = KeyedTable(spark, f"{folder}/table", schema, keys)
 
-_START = "start_station_code"
+    def read(self) -> DataFrame:
+        """The table as the last micro-batch left it."""
+        return self._table.read()
 
+    def _is_stored(self, label: str) -> bool:
+        return self._table.log.has(label)
 
-def _station_lookup(stations: DataFrame, column: str) -> Lookup:
-    return Lookup(checkpointed(station_per_code(stations, column)), [CODE])
+    def _store(self, changed: DataFrame, label: str) -> None:
+        self._table.upsert(changed, label)
 
 
-class HourlyDepartures:
+class HourlyDepartures(_LiveAggregate):
     """Departures per start station and hour, by when the trips began, corrected as late trips arrive."""
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame) -> None:
-        self._spark, self._stations = spark, stations
-        layout = (
-            f"{_START} int, hour_start timestamp, name string, "
-            "n_trips bigint, n_member_trips bigint, total_duration_sec bigint"
-        )
-        self._hours = KeyedTable(spark, f"{folder}/hours", layout, [_START, "hour_start"])
+        super().__init__(spark, folder, _HOUR, [START, "hour_start"])
+        self._stations = stations
 
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Count the trips of `source`, and store the hours that each micro-batch changed."""
+    def transform(self, records: DataFrame) -> DataFrame:
+        hour_start = F.timestamp_seconds(floor_to(F.col("start_sec"), HOUR_SEC)).alias("hour_start")
         hours = (
-            dated_trips(trip_records(source.read_stream(self._spark)))
-            .groupBy(_START, F.timestamp_seconds(floor_to(F.col("start_sec"), HOUR_SEC)).alias("hour_start"))
+            dated_trips(trip_records(records))
+            .groupBy(START, hour_start)
             .agg(
                 F.count("*").alias("n_trips"),
                 F.count_if(F.col("is_member") == 1).alias("n_member_trips"),
                 F.sum(F.greatest("duration_sec", F.lit(0))).alias("total_duration_sec"),
             )
         )
-        names = _station_lookup(self._stations, "name")
-        return run.each_update(hours, lambda rows, label: self._hours.upsert(names.join(rows, "left", [_START]), label))
-
-    def read(self) -> DataFrame:
-        """One row per start code and hour that has trips."""
-        return self._hours.read()
+        return station_lookup(self._stations, "name").join(hours, "left", [START])
 
 
-class StationBalance:
-    """Each station's departures, arrivals and net gain of bikes."""
+class StationBalance(_LiveAggregate):
+    """The departures, arrivals and net gain of bikes of each code that occurs, known or not."""
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame) -> None:
-        self._spark, self._stations = spark, stations
-        layout = (
-            f"{CODE} int, n_departures bigint, n_arrivals bigint, net_bikes bigint, "
-            "last_msg_time timestamp, capacity int"
-        )
-        self._balances = KeyedTable(spark, f"{folder}/balances", layout, [CODE])
+        super().__init__(spark, folder, _BALANCE, [CODE])
+        self._stations = stations
 
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Count the trips of `source`, and store the stations that each micro-batch changed."""
+    def transform(self, records: DataFrame) -> DataFrame:
         moves = F.array(
-            F.struct(F.col(_START).alias(CODE), F.lit(-1).alias("change")),
-            F.struct(F.col("end_station_code").alias(CODE), F.lit(1).alias("change")),
+            F.struct(F.col(START).alias(CODE), F.lit(-1).alias("change")),
+            F.struct(F.col(END).alias(CODE), F.lit(1).alias("change")),
         )
         balances = (
-            trip_records(source.read_stream(self._spark))
+            trip_records(records)
             .select("msg_time", F.inline(moves))
             .groupBy(CODE)
             .agg(
@@ -84,101 +92,95 @@ class StationBalance:
                 F.max("msg_time").alias("last_msg_time"),
             )
         )
-        docks = _station_lookup(self._stations, "capacity")
-        return run.each_update(balances, lambda rows, label: self._balances.upsert(docks.join(rows, "left"), label))
+        return station_lookup(self._stations, "capacity").join(balances, "left")
 
-    def read(self) -> DataFrame:
-        """One row per code that occurs, known or not."""
-        return self._balances.read()
 
-
-class SystemLoad:
-    """The trips received and stations heard from per system, in windows that slide over the send time.
+class SystemLoad(MicroBatchJob):
+    """The trips received and stations heard from per system, in windows of `steps` steps of send time.
 
     A micro-batch adds its counts per station and step to a log, and the windows it touches are worked out
     again from the log. That counts distinct stations exactly without holding a system's stations as a set.
     """
 
+    paced = False
+
     def __init__(
         self, spark: SparkSession, folder: str, stations: DataFrame, step_sec: int = 900, steps: int = 4
     ) -> None:
-        self._spark, self._stations, self._step_sec, self._steps = spark, stations, step_sec, steps
-        self._counts = BatchTable(spark, f"{folder}/counts", f"system_id string, {_START} int, step bigint, n bigint")
-        layout = "system_id string, window_start timestamp, n_trips bigint, n_stations bigint"
-        self._windows = KeyedTable(spark, f"{folder}/windows", layout, ["system_id", "window_start"])
-
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Follow `source`."""
-        systems = _station_lookup(self._stations, "system_id")
-
-        def count(trips: DataFrame, label: str) -> None:
-            step = floor_to(F.unix_seconds("msg_time"), self._step_sec).alias("step")
-            counts = trips.groupBy(_START, step).agg(F.count("*").alias("n"))
-            self._counts.append(systems.join(counts, "left", [_START]), label)
-            self._update_windows(label)
-
-        return run.each_batch(trip_records(source.read_stream(self._spark)).select(_START, "msg_time"), count)
+        super().__init__(spark, folder)
+        self._systems = station_lookup(stations, "system_id")
+        self._step_sec = step_sec
+        self._steps = steps
+        self._counts = BatchTable(spark, f"{folder}/counts", _STEP_COUNT)
+        self._windows = KeyedTable(spark, f"{folder}/windows", _LOAD_WINDOW, ["system_id", "window_start"])
 
     def read(self) -> DataFrame:
         """One row per system and window that has trips."""
         return self._windows.read()
 
-    def _update_windows(self, label: str) -> None:
-        added = self._counts.read_batch(label)
-        counts = self._in_windows(added)
-        if earlier := self._counts.batches_before(label):
-            first, last = added.agg(F.min("step"), F.max("step")).collect()[0]
-            if first is None:
-                return
-            reach = self._step_sec * (self._steps - 1)
-            nearby = self._counts.read(earlier).where(F.col("step").between(first - reach, last + reach))
-            touched = Lookup(counts.select("window_start").distinct(), ["window_start"])
-            counts = counts.unionByName(touched.join(self._in_windows(nearby), "semi"))
-        windows = counts.groupBy("system_id", "window_start").agg(
-            F.sum("n").alias("n_trips"), F.count_distinct(_START).alias("n_stations")
+    def transform(self, records: DataFrame) -> DataFrame:
+        step = floor_to(F.unix_seconds("msg_time"), self._step_sec)
+        return trip_records(records).select(START, step.alias("step"))
+
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        counts = rows.groupBy(START, "step").agg(F.count("*").alias("n_trips"))
+        self._counts.append(self._systems.join(counts, "left", [START]), label)
+        windows = (
+            self._counts_of_touched_windows(label)
+            .groupBy("system_id", "window_start")
+            .agg(F.sum("n_trips").alias("n_trips"), F.count_distinct(START).alias("n_stations"))
         )
         self._windows.upsert(windows, label)
 
+    def _counts_of_touched_windows(self, label: str) -> DataFrame:
+        added = self._in_windows(self._counts.read_batch(label))
+        earlier = self._counts.batches_before(label)
+        if not earlier:
+            return added
+        first, last = totals(added, F.min("step"), F.max("step"))
+        if first is None:
+            return added
+        reach = self._step_sec * (self._steps - 1)
+        nearby = self._counts.read(earlier).where(F.col("step").between(first - reach, last + reach))
+        touched = Lookup(added.select("window_start").distinct(), ["window_start"])
+        return added.unionByName(touched.join(self._in_windows(nearby), "semi"))
+
     def _in_windows(self, counts: DataFrame) -> DataFrame:
         starts = (F.timestamp_seconds(F.col("step") - back * self._step_sec) for back in range(self._steps))
         return counts.withColumn("window_start", F.explode(F.array(*starts)))
 
 
-class StationBursts:
+class StationBursts(MicroBatchJob):
     """Each station's departures, grouped into bursts that quiet spells of over `gap_sec` separate.
 
     A micro-batch is merged with the stored bursts near it, so a late trip can join two bursts into one.
+    Spark's session windows would need a watermark for that, or else rewrite all bursts every time.
     """
 
-    _MEASURES = ("n_trips", "n_member_trips")
+    paced = False
 
     def __init__(self, spark: SparkSession, folder: str, gap_sec: int = 600) -> None:
-        self._spark, self._gap_sec = spark, gap_sec
-        layout = f"{_START} int, first_sec bigint, last_sec bigint, n_trips bigint, n_member_trips bigint"
-        self._bursts = KeyedTable(spark, f"{folder}/bursts", layout, [_START, "first_sec"])
-
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Follow `source`."""
-        trips = dated_trips(trip_records(source.read_stream(self._spark)))
-        return run.each_batch(trips.select(_START, "start_sec", "is_member"), self._merge)
+        super().__init__(spark, folder)
+        self._gap_sec = gap_sec
+        self._bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, [START, "first_sec"])
 
     def read(self) -> DataFrame:
         """One row per burst."""
         return self._stored().select(
-            _START,
+            START,
             F.timestamp_seconds("first_sec").alias("burst_start"),
             F.timestamp_seconds("last_sec").alias("burst_end"),
-            *self._MEASURES,
+            "n_trips",
+            "n_member_trips",
         )
 
-    def _stored(self) -> DataFrame:
-        # A burst that was merged into an earlier one stays as a key without values.
-        return self._bursts.read().where(F.isnotnull("n_trips"))
+    def transform(self, records: DataFrame) -> DataFrame:
+        return dated_trips(trip_records(records)).select(START, "start_sec", "is_member")
 
-    def _merge(self, trips: DataFrame, label: str) -> None:
-        # The trips of one slot are too close to be apart, so a station has one row per slot at most.
-        slots = (
-            trips.groupBy(_START, F.floor(F.col("start_sec") / self._gap_sec).alias("slot"))
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        # The trips of one slot are too close to be apart, so even the busiest station has one row per slot.
+        spells = (
+            rows.groupBy(START, F.floor(F.col("start_sec") / self._gap_sec).alias("slot"))
             .agg(
                 F.min("start_sec").alias("first_sec"),
                 F.max("start_sec").alias("last_sec"),
@@ -188,50 +190,58 @@ class StationBursts:
             .drop("slot")
         )
         if not self._bursts.log.batches():
-            self._bursts.upsert(self._joined(slots), label)
+            self._bursts.upsert(self._as_bursts(spells), label)
             return
-        slots = checkpointed(slots)
-        spans = slots.groupBy(_START).agg(F.min("first_sec").alias("since"), F.max("last_sec").alias("until"))
-        is_near = (F.col("last_sec") >= F.col("since") - self._gap_sec) & (
-            F.col("first_sec") <= F.col("until") + self._gap_sec
+        spells = checkpointed(spells)
+        near = checkpointed(self._stored_near(spells))
+        merged = self._as_bursts(spells.unionByName(near))
+        # A stored burst that now begins earlier is overwritten by its bare key, which marks it as gone.
+        self._bursts.upsert(merged.join(near.select(START, "first_sec"), [START, "first_sec"], "full"), label)
+
+    def _stored(self) -> DataFrame:
+        return self._bursts.read().where(F.isnotnull("n_trips"))
+
+    def _stored_near(self, spells: DataFrame) -> DataFrame:
+        reaches = spells.groupBy(START).agg(
+            (F.min("first_sec") - self._gap_sec).alias("since"), (F.max("last_sec") + self._gap_sec).alias("until")
         )
-        near = checkpointed(Lookup(spans, [_START]).join(self._stored()).where(is_near).select(*slots.columns))
-        merged = self._joined(slots.union(near))
-        self._bursts.upsert(merged.join(near.select(_START, "first_sec"), [_START, "first_sec"], "full"), label)
+        overlaps = (F.col("last_sec") >= F.col("since")) & (F.col("first_sec") <= F.col("until"))
+        return Lookup(reaches, [START]).join(self._stored()).where(overlaps).drop("since", "until")
 
-    def _joined(self, spells: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy(_START).orderBy("first_sec", "last_sec")
+    def _as_bursts(self, spells: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy(START).orderBy("first_sec", "last_sec")
         reached = F.max("last_sec").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opening = F.when(reached.isNull() | (F.col("first_sec") > reached + self._gap_sec), F.col("first_sec"))
+        opens_burst = reached.isNull() | (F.col("first_sec") > reached + self._gap_sec)
         return (
-            spells.withColumn("opening", opening)
+            spells.withColumn("opening", F.when(opens_burst, F.col("first_sec")))
             .withColumn("first_sec", F.max("opening").over(in_time))
-            .groupBy(_START, "first_sec")
-            .agg(F.max("last_sec").alias("last_sec"), *(F.sum(name).alias(name) for name in self._MEASURES))
+            .groupBy(START, "first_sec")
+            .agg(
+                F.max("last_sec").alias("last_sec"),
+                F.sum("n_trips").alias("n_trips"),
+                F.sum("n_member_trips").alias("n_member_trips"),
+            )
         )
 
 
 def stream_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the departures in a dataset's input topic per station and hour."""
-    run = scratch_run(spark, "hourly-departures")
-    job = HourlyDepartures(spark, run.folder, read_table(spark, data_dir, "stations"))
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    job = HourlyDepartures(spark, scratch_folder(spark, "hourly-departures"), read_table(spark, data_dir, "stations"))
+    job.drain(trip_topic(data_dir))
     return job.read()
 
 
 def stream_sliding_system_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each system's trips and stations in a dataset's input topic, per hour and every 15 minutes."""
-    run = scratch_run(spark, "system-load")
-    job = SystemLoad(spark, run.folder, read_table(spark, data_dir, "stations"))
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    job = SystemLoad(spark, scratch_folder(spark, "system-load"), read_table(spark, data_dir, "stations"))
+    job.drain(trip_topic(data_dir))
     return job.read()
 
 
 def stream_station_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the departures in a dataset's input topic into bursts, separated by over ten quiet minutes."""
-    run = scratch_run(spark, "station-bursts")
-    job = StationBursts(spark, run.folder)
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    job = StationBursts(spark, scratch_folder(spark, "station-bursts"))
+    job.drain(trip_topic(data_dir))
     return job.read()
 
 

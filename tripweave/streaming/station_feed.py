@@ -2,107 +2,110 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tripweave import sql_parts as sql
 from tripweave.functions.dates import HOUR_SEC, MICROS
-from tripweave.operators.joins import CODE, known_codes, with_code
 from tripweave.operators.lines import trip_records
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import first_per_key
+from tripweave.operators.stations import station_lookup, with_code
 from tripweave.operators.temporal import as_of_join
-from tripweave.plans.station_changes import STATION_UPDATE, station_timeline
-from tripweave.schemas import ENRICHED, RECORD_ID, RECORD_ID_DDL, STATION, TRIP, ddl
-from tripweave.sources.tables import BatchTable, read_table, read_tables, stream_table, table_path
-from tripweave.sources.topics import Topic, trip_topic
-from tripweave.streaming.runs import Run, scratch_run
-from tripweave.workspace import cached, checkpointed
-
-_START = "start_station_code"
+from tripweave.plans.station_changes import station_timeline
+from tripweave.schemas import CODE, ENRICHED, RECORD_ID, RECORD_ID_DDL, START, STATION, STATION_UPDATE, TRIP, ddl
+from tripweave.sources.dataset import read_table, read_tables, table_path, trip_topic
+from tripweave.sources.tables import BatchTable, stream_table
+from tripweave.streaming.jobs import MicroBatchJob
+from tripweave.workspace import cached, checkpointed, scratch_folder
+
 _ENRICHED_RECORD = f"{RECORD_ID_DDL}, {ddl(ENRICHED)}, update_id bigint"
 
 
-class AsOfEnrichment:
-    """Appends to `trips` each streamed trip with its start station as it stood when the record was sent."""
+class AsOfEnrichment(MicroBatchJob):
+    """Appends to `trips` each streamed trip with its start station as it stood when the record was sent.
+
+    It goes by the changes that are known when the job is made. `update_id` names the one that applied.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame, updates: DataFrame) -> None:
-        self._spark, self._stations, self._updates = spark, stations, updates
+        super().__init__(spark, folder)
         self.trips = BatchTable(spark, f"{folder}/trips", _ENRICHED_RECORD)
+        timeline = with_code(station_timeline(stations, updates))
+        self._versions = checkpointed(timeline.select(F.col(CODE).alias(START), "time_us", "station", "update_id"))
 
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Enrich `source` from the changes known now. `update_id` names the change that applied, if any."""
-        timeline = with_code(station_timeline(self._stations, self._updates))
-        versions = checkpointed(timeline.select(F.col(CODE).alias(_START), "time_us", "station", "update_id"))
+    def transform(self, records: DataFrame) -> DataFrame:
+        return trip_records(records).withColumn("time_us", F.unix_micros("msg_time")).drop("msg_time")
 
-        def enrich(trips: DataFrame, label: str) -> None:
-            with cached(trips):
-                enriched = as_of_join(trips, versions, [_START], "time_us", period=HOUR_SEC * MICROS)
-                self.trips.append(enriched.select(*RECORD_ID, *TRIP.names, "station.*", "update_id"), label)
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        with cached(rows):
+            enriched = as_of_join(rows, self._versions, [START], "time_us", period=HOUR_SEC * MICROS)
+            self.trips.append(enriched.select(*RECORD_ID, *TRIP.names, "station.*", "update_id"), label)
 
-        trips = trip_records(source.read_stream(self._spark))
-        return run.each_batch(trips.withColumn("time_us", F.unix_micros("msg_time")).drop("msg_time"), enrich)
 
-
-class TripParking:
+class TripParking(MicroBatchJob):
     """Holds back trips from stations that are not listed, until their station's first upsert arrives.
 
     Each such trip is appended to `released` once, with that upsert, whichever of the two came first.
+    `updates` is the feed as a stream, which delivers its micro-batches in the order of `update_id`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame, updates: DataFrame) -> None:
-        self._spark, self._stations, self._updates = spark, stations, updates
-        self._parked = BatchTable(spark, f"{folder}/parked", f"{RECORD_ID_DDL}, {ddl(TRIP)}")
-        self._arrived = BatchTable(spark, f"{folder}/arrived", f"{_START} int, {ddl(STATION)}, update_id bigint")
+        super().__init__(spark, folder)
         self.released = BatchTable(spark, f"{folder}/released", _ENRICHED_RECORD)
-
-    def start(self, source: Topic, run: Run) -> StreamingQuery:
-        """Follow `source` and the stream of updates, which must deliver them in order of `update_id`."""
-        upserts = with_code(self._updates.where(F.col("change_type") == "upsert"))
-        both = trip_records(source.read_stream(self._spark)).unionByName(
-            upserts.select(F.col(CODE).alias(_START), *STATION.names, "update_id"), allowMissingColumns=True
-        )
-        listed = Lookup(checkpointed(known_codes(self._stations)), [CODE])
-        return run.each_batch(both, lambda rows, label: self._sort_out(listed.join(rows, "anti", [_START]), label))
+        self._parked = BatchTable(spark, f"{folder}/parked", f"{RECORD_ID_DDL}, {ddl(TRIP)}")
+        self._arrived = BatchTable(spark, f"{folder}/arrived", f"{START} int, {ddl(STATION)}, update_id bigint")
+        self._listed = station_lookup(stations)
+        self._updates = updates
 
     def waiting(self) -> DataFrame:
         """The trips whose station has not arrived yet."""
-        return Lookup(self._arrived.read().select(_START), [_START]).join(self._parked.read(), "anti")
+        return Lookup(self._arrived.read().select(START), [START]).join(self._parked.read(), "anti")
 
     def read(self) -> DataFrame:
         """Every trip that was ever held back, with null station fields if it still waits."""
         return self.released.read().unionByName(self.waiting(), allowMissingColumns=True)
 
-    def _sort_out(self, unlisted: DataFrame, label: str) -> None:
-        with cached(unlisted):
-            upserts = unlisted.where(F.isnotnull("update_id")).select(_START, *STATION.names, "update_id")
-            earlier = self._arrived.read(self._arrived.batches_before(label))
-            self._arrived.append(first_per_key(upserts, [_START], ["update_id"]).join(earlier, _START, "anti"), label)
+    def transform(self, records: DataFrame) -> DataFrame:
+        """Trips and upserts as one stream, in which only the upserts have an `update_id`."""
+        upserts = with_code(self._updates.where(F.col("change_type") == "upsert"))
+        return trip_records(records).unionByName(
+            upserts.select(F.col(CODE).alias(START), *STATION.names, "update_id"), allowMissingColumns=True
+        )
 
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        with cached(self._listed.join(rows, "anti", [START])) as unlisted:
+            self._note_arrivals(unlisted.where(F.isnotnull("update_id")), label)
             trips = unlisted.where(F.isnull("update_id")).select(*RECORD_ID, *TRIP.names)
-            arrived = Lookup(self._arrived.read(), [_START])
+            arrived = Lookup(self._arrived.read(), [START])
             self._parked.append(arrived.join(trips, "anti"), label)
+            self.released.append(arrived.join(trips).unionByName(self._freed_by(label)), label)
+
+    def _note_arrivals(self, upserts: DataFrame, label: str) -> None:
+        first = first_per_key(upserts.select(START, *STATION.names, "update_id"), [START], ["update_id"])
+        known = self._arrived.read(self._arrived.batches_before(label))
+        self._arrived.append(first.join(known, START, "anti"), label)
 
-            released = arrived.join(trips)
-            parked_before, newly_arrived = self._parked.batches_before(label), self._arrived.read_batch(label)
-            if parked_before and not newly_arrived.isEmpty():
-                released = released.unionByName(Lookup(newly_arrived, [_START]).join(self._parked.read(parked_before)))
-            self.released.append(released, label)
+    def _freed_by(self, label: str) -> DataFrame:
+        """The trips of earlier micro-batches whose station arrived in this one."""
+        parked_before, newly_arrived = self._parked.batches_before(label), self._arrived.read_batch(label)
+        if not parked_before or newly_arrived.isEmpty():
+            return self.released.read([])
+        return Lookup(newly_arrived, [START]).join(self._parked.read(parked_before))
 
 
 def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich a dataset's input topic with each start station as it stood when the record was sent."""
-    run = scratch_run(spark, "as-of-enrichment")
-    job = AsOfEnrichment(spark, run.folder, *read_tables(spark, data_dir, "stations", "station_updates"))
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    stations, updates = read_tables(spark, data_dir, "stations", "station_updates")
+    job = AsOfEnrichment(spark, scratch_folder(spark, "as-of-enrichment"), stations, updates)
+    job.drain(trip_topic(data_dir))
     return job.trips.read()
 
 
 def stream_park_unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back the streamed trips of a dataset whose station is not listed, and release those that can be."""
-    run = scratch_run(spark, "parked-trips")
+    stations = read_table(spark, data_dir, "stations")
     updates = stream_table(spark, table_path(data_dir, "station_updates"), STATION_UPDATE)
-    job = TripParking(spark, run.folder, read_table(spark, data_dir, "stations"), updates)
-    job.start(trip_topic(data_dir), run).awaitTermination()
+    job = TripParking(spark, scratch_folder(spark, "parked-trips"), stations, updates)
+    job.drain(trip_topic(data_dir))
     return job.read()
 
 

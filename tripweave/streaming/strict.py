@@ -4,35 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave import sql_parts as sql
-from tripweave.sources.tables import read_table
-from tripweave.sources.topics import ENRICHED_TOPIC, FolderTopic, header, trip_topic
-from tripweave.streaming.enrichment import Enrichment
+from tripweave.sources.dataset import read_table, trip_topic
+from tripweave.sources.stations import FixedStations
+from tripweave.sources.topics import ENRICHED_TOPIC, FolderTopic, header
+from tripweave.streaming.enrichment import Enrichment, OnMalformed, Rules
+from tripweave.streaming.jobs import BATCH_SECONDS
 from tripweave.streaming.outputs import CsvOutput
-from tripweave.streaming.runs import BATCH_SECONDS, scratch_run
+from tripweave.workspace import scratch_folder
 
 
 def enrich_fail_bad_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich a dataset's input topic strictly, and tell for each batch what reached the output topic."""
-    stations, run = read_table(spark, data_dir, "stations"), scratch_run(spark, "strict-enrichment")
-    target = FolderTopic(f"{run.folder}/topic", ENRICHED_TOPIC)
+    folder = scratch_folder(spark, "strict-enrichment")
+    target = FolderTopic(f"{folder}/topic", ENRICHED_TOPIC)
     job = Enrichment(
         spark,
-        trip_topic(data_dir),
-        lambda: stations,
+        folder,
+        FixedStations(read_table(spark, data_dir, "stations")),
         CsvOutput(target, headers={"batch_start": F.unix_seconds("batch_start")}),
-        run,
-        batch_seconds=BATCH_SECONDS,
-        on_malformed="fail-batch",
+        Rules(on_malformed=OnMalformed.FAIL_BATCH, batch_seconds=BATCH_SECONDS),
     )
-    job.start().awaitTermination()
+    job.drain(trip_topic(data_dir))
+
     batch_start = F.timestamp_seconds(header("batch_start", "bigint")).alias("batch_start")
     published = target.read(spark).groupBy(batch_start).count()
-    return job.batch_reports.read().join(published, "batch_start", "left").select(
-        "batch_start",
-        "n_records",
-        "n_malformed",
-        (F.col("n_malformed") > 0).alias("failed"),
-        F.zeroifnull("count").alias("n_published"),
+    return (
+        job.batch_reports.read()
+        .join(published, "batch_start", "left")
+        .select(
+            "batch_start",
+            "n_records",
+            "n_malformed",
+            (F.col("n_malformed") > 0).alias("failed"),
+            F.zeroifnull("count").alias("n_published"),
+        )
     )
 
 

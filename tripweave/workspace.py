@@ -5,17 +5,23 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of a session's tasks run in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that setting out."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tripweave-"))
     return context.getCheckpointDir()
@@ -28,9 +34,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for results that are read several times."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -60,7 +66,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str | int | bool]) -> Iterator[None]:
-    """Apply settings while a stream or a cache is set up, which keeps a copy, and then restore them."""
+    """Apply settings for the length of a block, and then restore them."""
     previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
