@@ -3,10 +3,12 @@
 import datetime
 import io
 import json
+import math
 import re
 import struct
 from collections import namedtuple
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from tests.comparison import rows_of
@@ -126,3 +128,37 @@ def published_trips(data_dir: str) -> list[tuple]:
         elif (trip := trip_in_line(record.msg_value)) and record.msg_value[0] != 0:
             carried.append((record, trip))
     return carried
+
+
+def pagerank(weights: dict[tuple, int], damping: float = 0.85) -> dict:
+    """The exact scores of a graph, from solving its linear system."""
+    nodes = sorted({node for link in weights for node in link})
+    flow = np.zeros((len(nodes), len(nodes)))
+    for (source, target), weight in weights.items():
+        flow[nodes.index(target), nodes.index(source)] = weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    system = np.eye(len(nodes)) - damping * flow / flow.sum(axis=0)
+    scores = np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))
+    return dict(zip(nodes, scores.tolist(), strict=True))
+
+
+def least_costs(costs: dict[tuple, int], origins: set) -> dict:
+    """The least total cost from any origin to each node that can be reached."""
+    best, changed = dict.fromkeys(origins, 0), True
+    while changed:
+        changed = False
+        for (source, target), cost in costs.items():
+            if source in best and best[source] + cost < best.get(target, math.inf):
+                best[target], changed = best[source] + cost, True
+    return best
+
+
+def components(nodes: set, links: set[tuple]) -> list[tuple]:
+    """Each node with the lowest node and the size of its component."""
+    either_way = dict.fromkeys(links | {(b, a) for a, b in links}, 0)
+    found, left = [], set(nodes)
+    while left:
+        group = set(least_costs(either_way, {min(left)}))
+        found += [(node, min(group), len(group)) for node in group]
+        left -= group
+    return found

@@ -1,13 +1,17 @@
 """Comparing a job's result with expected rows, or with the result of its SQL statement."""
 
+import contextlib
 import datetime
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -16,6 +20,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The part of all rows that the busiest task of the last stage produces."""
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a dataset."""
     with duckdb.connect() as database:

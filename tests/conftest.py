@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.made_up import write_odd_dataset
 from tripweave.session import build_session
+from tripweave.workspace import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -28,9 +30,7 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """A small made-up dataset, dense with the values that break jobs."""
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_dataset(folder)
-    return str(folder)
+    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -41,21 +41,11 @@ def data_dir(request):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    previous = {}
-
-    def change(name, value):
-        previous.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def no_broadcast(configure):
-    """Make every table count as too large to broadcast."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(configure):
+    """Treat small tables like large ones: broadcast none, and keep all shuffle partitions."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": False})

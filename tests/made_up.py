@@ -12,8 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.brute_force import avro_frame
-from tripweave.schemas import ENRICHED, STATION, TRIP, ddl
-from tripweave.sources.registry import AvroSchema, SchemaRegistry
+from tripweave.avro_schemas import AvroSchema
+from tripweave.schemas import ENRICHED, SCHEMA_VERSION, STATION, TRIP
+from tripweave.sources.dataset import TABLES
+from tripweave.sources.registry import SchemaRegistry
 from tripweave.sources.topics import FolderTopic
 
 BOM = "\N{BYTE ORDER MARK}"
@@ -29,21 +31,11 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_LINES = "file_name string, line_no bigint, line_text string"
 _RECORDS = (
     "msg_partition int, msg_offset bigint, msg_value binary, msg_time timestamp, "
     "msg_key binary, topic string, time_type int"
 )
-LAYOUTS = {
-    "trips": f"trip_id bigint, {ddl(TRIP)}",
-    "stations": f"row_id bigint, {ddl(STATION)}",
-    "station_updates": f"update_id bigint, changed_at timestamp, change_type string, {ddl(STATION)}",
-    "trip_lines": _LINES,
-    "station_lines": _LINES,
-    "trip_topic": _RECORDS,
-    "enriched_topic": _RECORDS,
-    "schema_versions": "schema_id bigint, subject string, version_no int, schema_json string",
-}
+LAYOUTS = {**TABLES, "trip_topic": _RECORDS, "enriched_topic": _RECORDS, "schema_versions": SCHEMA_VERSION}
 
 
 def arrow_table(layout: str, rows: Sequence[tuple]) -> pa.Table:
@@ -103,6 +95,14 @@ def deliver(folder: Path, *deliveries: Sequence[tuple], layout: str = "trip_topi
     return FolderTopic(str(folder), "trip", max_per_trigger=1)
 
 
+def write_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
+    """Add text files with the given lines to a folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
+    return str(folder)
+
+
 def avro_schema(fields: dict[str, object], defaults: dict[str, object] | None = None) -> str:
     declared = [{"name": name, "type": kind} for name, kind in fields.items()]
     for field in declared:
@@ -253,7 +253,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     rides = [odd.trip(nulls=False) for _ in range(400)]
     rides += odd.random.choices(rides[:40], k=200)
     texts = [odd.damaged(line(fields)) for fields in rides]
-    sent = [NOON + (choose([0, 4, 22, 25]) * 86400 + choose([0, 0, 9.999, 10, *range(20, 400, 20)])) * second for _ in rides]
+    times_of_day = [0, 0, 9.999, 10, *range(20, 400, 20)]
+    sent = [NOON + (choose([0, 4, 22, 25]) * 86400 + choose(times_of_day)) * second for _ in rides]
     delays = [-0.001, 0, 0.0015, 1800, 3600, 3600.001]
     outputs = [(odd.garbled(odd.published(r)), at + choose(delays) * second) for r, at in zip(rides, sent, strict=True)]
 
