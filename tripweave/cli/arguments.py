@@ -52,7 +52,7 @@ def build_parser() -> ArgumentParser:
 
     command(commands.chain, _add_publishing, _add_stations, _add_output)
 
-    follow = command(commands.follow, _add_topic, _add_trigger)
+    follow = command(commands.follow, _add_topic, _add_trigger, _add_result)
     follow.add_argument("job", choices=commands.STREAMS, metavar="job", help="one of the jobs below")
     follow.add_argument("--updates", help="Parquet table of station changes")
     follow.add_argument("--model", help="folder of a saved model")
@@ -72,15 +72,17 @@ def build_parser() -> ArgumentParser:
     merge_stations.add_argument("--updates", required=True, help="Parquet table of station changes")
     _add_stations(merge_stations, required=False)
 
+    export = command(commands.export, _add_table, _add_result)
+    export.add_argument("kept_by", choices=commands.STORED_TABLES, help="the command that keeps the table")
+
     train = command(commands.train, _add_stations)
     train.add_argument("kind", choices=commands.TRAINERS)
     train.add_argument("--trips", required=True, help="Parquet table of trips to learn from")
     train.add_argument("--model", required=True, help="new folder for the model")
 
-    report = command(commands.report)
+    report = command(commands.report, _add_result)
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of the reports below")
     report.add_argument("--data", required=True, help="folder of the dataset")
-    report.add_argument("--out", help="new folder for the result as Parquet")
     report.epilog = _summaries(REPORTS)
     return parser
 
@@ -108,6 +110,10 @@ def _add_table(command: ArgumentParser) -> None:
     command.add_argument("--table", required=True, help="folder of the stored table")
 
 
+def _add_result(command: ArgumentParser) -> None:
+    command.add_argument("--out", help="new folder for the result as Parquet")
+
+
 def _add_topic(command: ArgumentParser) -> None:
     command.add_argument("--topic", required=True, help=f"the input topic: {_TOPIC_HELP}")
     _add_settings(command, "--kafka", "an option of the Kafka connector, such as kafka.group.id=enrichment")

@@ -81,6 +81,13 @@ class Inputs:
         elif not query.awaitTermination(self.args.stop_after):
             stop_gracefully(query)
 
+    def deliver(self, result: DataFrame) -> None:
+        """Store a result where `--out` says, or else show its first rows."""
+        if self.args.out:
+            result.write.parquet(self.args.out)
+        else:
+            result.show(truncate=False)
+
     def _topic(self, argument: str, default_name: str) -> Topic:
         address, options = self.required(argument), dict(self.args.kafka)
         return open_topic(address, default_name, self.args.max_per_trigger, self.args.partitions, options)
@@ -90,6 +97,13 @@ OUTPUTS = {"csv": CsvOutput, "avro": AvroOutput}
 
 TRAINERS = {"duration": train_duration_model, "membership": train_membership_model, "anomalies": train_anomaly_model}
 
+STORED_TABLES = {
+    "backfill": Backfill,
+    "merge-files": DistinctTrips,
+    "merge-stations": StationTable,
+    "refresh": EnrichedTrips,
+}
+
 # Each stream job, and how to get what it needs besides a session and a folder.
 STREAMS: dict[str, tuple[type[StreamJob], Callable[[Inputs], list]]] = {
     "archive": (routing.TextArchive, lambda given: []),
@@ -158,9 +172,11 @@ def chain(given: Inputs) -> None:
 
 
 def follow(given: Inputs) -> None:
-    """Run one of the other stream jobs on a topic. Its tables are kept in the job's folder."""
-    job, arguments_of = STREAMS[given.args.job]
-    given.run(job(given.spark, given.args.job_folder, *arguments_of(given)))
+    """Run one of the other stream jobs on a topic, and show or store its result when it stops."""
+    kind, arguments_of = STREAMS[given.args.job]
+    job = kind(given.spark, given.args.job_folder, *arguments_of(given))
+    given.run(job)
+    given.deliver(job.read())
 
 
 def backfill(given: Inputs) -> None:
@@ -189,6 +205,11 @@ def merge_stations(given: Inputs) -> None:
     table.merge(given.table("updates", STATION_UPDATE))
 
 
+def export(given: Inputs) -> None:
+    """Show or store the current rows of a table that a backfill, merge or refresh keeps."""
+    given.deliver(STORED_TABLES[given.args.kept_by](given.spark, given.args.table).read())
+
+
 def train(given: Inputs) -> None:
     """Train a model on a table of trips, and save it."""
     TRAINERS[given.args.kind](given.table("trips", TRIP_ROW), station_places(given.stations()), given.args.model)
@@ -196,8 +217,4 @@ def train(given: Inputs) -> None:
 
 def report(given: Inputs) -> None:
     """Run a report over a dataset, and show or store its result."""
-    result = REPORTS[given.args.name](given.spark, given.args.data)
-    if given.args.out:
-        result.write.parquet(given.args.out)
-    else:
-        result.show(truncate=False)
+    given.deliver(REPORTS[given.args.name](given.spark, given.args.data))

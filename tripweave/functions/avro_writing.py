@@ -1,6 +1,8 @@
 """Expressions that write values in Avro's binary encoding.
 
 They use built-in functions only, so the cluster needs no Avro package and no row passes through Python.
+Nulls pass through them without a branch where possible: Spark shares no subexpressions inside a branch, and
+the JVM does not compile generated methods of over 8,000 bytes.
 """
 
 from pyspark.sql import Column
@@ -14,20 +16,15 @@ _CONTINUATION_BITS = 0x8080808080
 
 def field_bytes(column: str, field: AvroField) -> Column:
     """A column of the field's type as that field's bytes; null if a required field is null."""
-    value = f"`{column}`"
-    encoded = {"int": _int, "string": _string, "double": _double}[field.kind](value)
+    encoded = {"int": _int, "string": _string, "double": _double}[field.kind](f"`{column}`")
     if field.nullable:
-        encoded = f"concat({_branch(1 - field.null_branch)}, {encoded})"
-    return F.expr(f"if({value} IS NULL, {_null(field)}, {encoded})")
+        encoded = f"coalesce(concat({_branch(1 - field.null_branch)}, {encoded}), {_branch(field.null_branch)})"
+    return F.expr(encoded)
 
 
 def null_bytes(field: AvroField) -> Column:
     """What `field_bytes` gives for a null."""
-    return F.expr(_null(field))
-
-
-def _null(field: AvroField) -> str:
-    return _branch(field.null_branch) if field.nullable else "NULL"
+    return F.expr(_branch(field.null_branch) if field.nullable else "NULL")
 
 
 def _branch(index: int) -> str:
@@ -47,7 +44,7 @@ def _string(value: str) -> str:
 def _double(value: str) -> str:
     bits = f"bigint(java_method('java.lang.Double', 'doubleToRawLongBits', {value}))"
     little_endian = f"bigint(java_method('java.lang.Long', 'reverseBytes', {bits}))"
-    return f"unhex(lpad(hex({little_endian}), 16, '0'))"
+    return f"if({value} IS NULL, NULL, unhex(lpad(hex({little_endian}), 16, '0')))"
 
 
 def _varint(number: str) -> str:

@@ -86,4 +86,4 @@ def score_trip_anomalies(spark: SparkSession, data_dir: str, folder: str | None
     train_anomaly_model(trips, places, f"{folder}/model")
     job = Scoring(spark, folder, AnomalyModel(spark, f"{folder}/model", places, station_zones(stations)))
     job.drain(trip_topic(data_dir))
-    return job.scores.read()
+    return job.read()

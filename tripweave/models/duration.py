@@ -3,11 +3,12 @@
 import datetime
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.models.features import HOLDOUT_START, rider, split_at, with_route_features
+from tripweave.models.weights import Weights, load_weights, save_weights
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.stations import station_places
 from tripweave.schemas import END, ROUTE, START
@@ -23,7 +24,14 @@ _TYPICAL_SEC = 600
 _PRIOR_WITH_DISTANCE, _PRIOR_WITHOUT_DISTANCE = 10.0, 0.5
 
 
-def _with_inputs(rides: DataFrame, places: Lookup) -> DataFrame:
+def _with_route(rides: DataFrame, places: Lookup) -> DataFrame:
+    """Add the route's features, and its two codes as a pair that is the same in both directions."""
+    has_both = F.isnotnull(START) & F.isnotnull(END)
+    pair = {"low_code": F.when(has_both, F.least(*ROUTE)), "high_code": F.greatest(*ROUTE)}
+    return with_route_features(rides, places).withColumns(pair)
+
+
+def _inputs() -> list[Column]:
     inputs = [
         F.isnotnull("log_distance"),
         F.zeroifnull("log_distance"),
@@ -31,14 +39,12 @@ def _with_inputs(rides: DataFrame, places: Lookup) -> DataFrame:
         F.col("rider") == 1,
         F.col("rider") == 0,
     ]
-    has_both = F.isnotnull(START) & F.isnotnull(END)
-    return with_route_features(rides, places).withColumns(
-        {
-            "features": array_to_vector(F.array(*(value.cast("double") for value in inputs))),
-            "low_code": F.when(has_both, F.least(*ROUTE)),
-            "high_code": F.greatest(*ROUTE),
-        }
-    )
+    return [value.cast("double") for value in inputs]
+
+
+def _log_duration(weights: Weights) -> Column:
+    terms = (value * weight for value, weight in zip(_inputs(), weights.coefficients, strict=True))
+    return sum(terms, F.lit(weights.intercept))
 
 
 def train_duration_model(trips: DataFrame, places: Lookup, folder: str) -> None:
@@ -55,14 +61,16 @@ def train_duration_model(trips: DataFrame, places: Lookup, folder: str) -> None:
     )
     # One assumed ride of typical length gives a model even where there is no history yet.
     assumed = trips.sparkSession.range(1).selectExpr("-1 AS rider", "1 AS weight", f"ln({_TYPICAL_SEC}) AS label")
-    examples = checkpointed(_with_inputs(averages.unionByName(assumed, allowMissingColumns=True), places))
-    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4).fit(examples)
-    regression.save(f"{folder}/regression")
+    examples = checkpointed(_with_route(averages.unionByName(assumed, allowMissingColumns=True), places))
+    features = examples.withColumn("features", array_to_vector(F.array(*_inputs())))
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4).fit(features)
+    save_weights(trips.sparkSession, regression, f"{folder}/regression")
 
+    residual = F.col("label") - _log_duration(Weights(regression.intercept, regression.coefficients.toArray().tolist()))
     prior = F.when(F.count("log_distance") > 0, _PRIOR_WITH_DISTANCE).otherwise(_PRIOR_WITHOUT_DISTANCE)
-    offset = F.sum(F.col("weight") * (F.col("label") - F.col("prediction"))) / (F.sum("weight") + prior)
-    residuals = regression.transform(examples).where(F.isnotnull("low_code"))
-    residuals.groupBy(*_PAIR).agg(offset.alias("offset")).write.parquet(f"{folder}/pair_offsets")
+    offset = F.sum(F.col("weight") * residual) / (F.sum("weight") + prior)
+    offsets = examples.where(F.isnotnull("low_code")).groupBy(*_PAIR).agg(offset.alias("offset"))
+    offsets.write.parquet(f"{folder}/pair_offsets")
 
 
 class DurationModel:
@@ -70,14 +78,14 @@ class DurationModel:
 
     def __init__(self, spark: SparkSession, folder: str, places: Lookup) -> None:
         self._places = places
-        self._regression = LinearRegressionModel.load(f"{folder}/regression")
+        self._weights = load_weights(spark, f"{folder}/regression")
         self._offsets = Lookup(spark.read.parquet(f"{folder}/pair_offsets"), _PAIR)
 
     def with_prediction(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_sec`, from nothing but a trip's two codes and `is_member`."""
-        inputs = _with_inputs(trips.withColumn("rider", rider()), self._places)
-        scored = self._regression.transform(self._offsets.join(inputs, "left"))
-        return scored.select(*trips.columns, F.exp(F.col("prediction") + F.zeroifnull("offset")).alias("predicted_sec"))
+        rides = self._offsets.join(_with_route(trips.withColumn("rider", rider()), self._places), "left")
+        predicted = F.exp(_log_duration(self._weights) + F.zeroifnull("offset"))
+        return rides.select(*trips.columns, predicted.alias("predicted_sec"))
 
 
 def predict_trip_duration(

@@ -1,14 +1,15 @@
 """How much a ride looks like a member's."""
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.dates import date_seconds, day_of, hour_of, is_weekend
 from tripweave.models.features import with_route_features
+from tripweave.models.weights import load_weights, save_weights
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import totals
 from tripweave.operators.stations import station_places
@@ -18,28 +19,38 @@ from tripweave.sources.tables import write_table
 from tripweave.streaming.scoring import Scoring
 from tripweave.workspace import checkpointed, scratch_folder
 
-_INPUTS = ["hour_of_week", "pace", "station_odds"]
+_INPUTS = ["station_odds", "hour_of_week", "pace"]
 # A station's share of members starts from the overall share, as if from this many trips.
 _PRIOR_TRIPS = 20
+# The hours of a weekday, those of a weekend day, and one class for an unreadable date.
+_HOUR_CLASSES = 2 * 24 + 1
+# The steps on either side of the middle pace. There is a class for each step, and one for no duration.
+_PACE_STEPS = 18
+_PACE_CLASSES = 2 * _PACE_STEPS + 2
+# Loops, rides of unknown length and other rides each have their own classes of pace.
+_RIDE_KINDS = 3
 
 
-def _stepped(value: Column, steps_per_unit: int, limit: int) -> Column:
-    clipped = F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
-    return F.rint(clipped * steps_per_unit).cast("int")
+def _step(value: Column, steps_per_unit: int, last_step: int) -> Column:
+    steps = value * steps_per_unit
+    return F.rint(F.when(steps > last_step, last_step).when(steps < -last_step, -last_step).otherwise(steps))
 
 
 def _with_inputs(trips: DataFrame, places: Lookup, odds: Lookup) -> DataFrame:
-    """Add the model's inputs, each of which takes only a few dozen values."""
-    rides = odds.join(with_route_features(trips, places), "left").withColumn("second", date_seconds("start_date"))
-    second = F.col("second")
+    """Add the model's inputs: a number in a few dozen steps, and two classes that count from 0."""
     # Seconds per metre where the distance is known, and else the duration in units of ten minutes.
-    pace = F.log("duration_sec") - F.coalesce("log_distance", F.log(F.lit(600)))
-    kind = F.when(F.col("is_loop"), "loop").when(F.isnull("log_distance"), "unplaced").otherwise("placed")
+    log_pace = F.log("duration_sec") - F.coalesce("log_distance", F.log(F.lit(600)))
+    rides = odds.join(with_route_features(trips, places), "left")
+    rides = rides.withColumns({"second": date_seconds("start_date"), "log_pace": log_pace})
+
+    hour = hour_of(F.col("second")) + 24 * is_weekend(day_of(F.col("second"))).cast("int")
+    kind = F.when(F.col("is_loop"), 0).when(F.isnull("log_distance"), 1).otherwise(2)
+    pace = F.coalesce(_step(F.col("log_pace"), 6, _PACE_STEPS).cast("int") + _PACE_STEPS, F.lit(_PACE_CLASSES - 1))
     return rides.withColumns(
         {
-            "hour_of_week": F.concat_ws(" ", is_weekend(day_of(second)), hour_of(second)),
-            "pace": F.concat_ws(" ", kind, _stepped(pace, 6, limit=3)),
-            "station_odds": _stepped(F.zeroifnull("log_odds"), 4, limit=4) / 4,
+            "station_odds": _step(F.zeroifnull("log_odds"), 4, last_step=16) / 4,
+            "hour_of_week": F.coalesce(hour, F.lit(_HOUR_CLASSES - 1)),
+            "pace": kind * _PACE_CLASSES + pace,
         }
     )
 
@@ -61,14 +72,17 @@ def train_membership_model(trips: DataFrame, places: Lookup, folder: str) -> Non
     odds = Lookup(write_table(per_station.select(START, log_odds), f"{folder}/station_odds"), [START])
 
     cells = _with_inputs(known, places, odds).groupBy(*_INPUTS, F.col("is_member").alias("label")).count()
-    # One assumed ride of each kind gives a model even where the history lacks one kind.
-    assumed = trips.sparkSession.range(2).select(F.col("id").alias("label"), F.lit(1).alias("count"))
+    # Two assumed rides show the model both kinds of rider and the last classes, which the history may lack.
+    assumed = trips.sparkSession.range(2).select(
+        F.lit(0.0), F.lit(_HOUR_CLASSES - 1), F.lit(_RIDE_KINDS * _PACE_CLASSES - 1), "id", F.lit(1)
+    )
     stages = [
-        FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=2**12),
+        OneHotEncoder(inputCols=["hour_of_week", "pace"], outputCols=["hours", "paces"], dropLast=False),
+        VectorAssembler(inputCols=["station_odds", "hours", "paces"], outputCol="features"),
         LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4),
     ]
-    examples = checkpointed(cells.unionByName(assumed, allowMissingColumns=True).hint("rebalance"))
-    Pipeline(stages=stages).fit(examples).save(f"{folder}/classifier")
+    fitted = Pipeline(stages=stages).fit(checkpointed(cells.union(assumed).hint("rebalance")))
+    save_weights(trips.sparkSession, fitted.stages[-1], f"{folder}/classifier")
 
 
 class MembershipModel:
@@ -78,13 +92,21 @@ class MembershipModel:
 
     def __init__(self, spark: SparkSession, folder: str, places: Lookup) -> None:
         self._places = places
-        self._classifier = PipelineModel.load(f"{folder}/classifier")
+        self._weights = load_weights(spark, f"{folder}/classifier")
         self._odds = Lookup(spark.read.parquet(f"{folder}/station_odds"), [START])
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Each record's own `is_member`, and `member_score`: the chance of a member, not knowing that."""
-        scored = self._classifier.transform(_with_inputs(trips, self._places, self._odds))
-        return scored.select(*RECORD_ID, "is_member", vector_to_array("probability")[1].alias("member_score"))
+        of_odds, *of_classes = self._weights.coefficients
+        of_class = F.lit(np.array(of_classes))
+        log_odds = (
+            self._weights.intercept
+            + of_odds * F.col("station_odds")
+            + of_class[F.col("hour_of_week")]
+            + of_class[F.col("pace") + _HOUR_CLASSES]
+        )
+        chance = (1 / (1 + F.exp(-log_odds))).alias("member_score")
+        return _with_inputs(trips, self._places, self._odds).select(*RECORD_ID, "is_member", chance)
 
 
 def stream_score_membership(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -95,4 +117,4 @@ def stream_score_membership(spark: SparkSession, data_dir: str, folder: str | No
     train_membership_model(trips, places, f"{folder}/model")
     job = Scoring(spark, folder, MembershipModel(spark, f"{folder}/model", places))
     job.drain(trip_topic(data_dir))
-    return job.scores.read()
+    return job.read()

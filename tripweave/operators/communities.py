@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.graphs import Adjacency, both_ways, contracted, groups_after, is_loop, loops, nodes_of
 from tripweave.operators.rows import totals
-from tripweave.workspace import checkpointed, spilled
+from tripweave.operators.skew import HotKeys
+from tripweave.workspace import checkpointed, fixed_partitions, spilled
 
 
 def find_communities(nodes: DataFrame, links: DataFrame, resolution: float = 1.0, sweeps: int = 4) -> DataFrame:
@@ -19,13 +20,15 @@ def find_communities(nodes: DataFrame, links: DataFrame, resolution: float = 1.0
     ties = both_ways(links).unionByName(loops(nodes_of(links)).withColumn("weight", F.lit(0.0)))
     contractions = []
     while True:
-        adjacency = Adjacency(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        members = _move_nodes(adjacency, resolution, sweeps)
-        n_nodes, n_communities = totals(members, F.count("*"), F.count_distinct("leader"))
+        ties = ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        with fixed_partitions(links), Adjacency(ties) as adjacency:
+            members = _move_nodes(adjacency, resolution, sweeps)
+            n_nodes, n_communities = totals(members, F.count("*"), F.count_distinct("leader"))
         if n_communities == n_nodes:
             return groups_after(nodes, contractions)
         contractions.append(members)
-        ties = contracted(adjacency.links, members)
+        links = adjacency.links
+        ties = contracted(links, members)
 
 
 def _move_nodes(ties: Adjacency, resolution: float, sweeps: int) -> DataFrame:
@@ -38,7 +41,7 @@ def _move_nodes(ties: Adjacency, resolution: float, sweeps: int) -> DataFrame:
         if members.where("restless").isEmpty():
             break
         volumes = members.groupBy("leader").agg(F.sum("degree").alias("volume"))
-        with_volumes = members.drop("restless").join(volumes, "leader")
+        with_volumes = HotKeys(members, ["leader"]).join(members.drop("restless"), volumes)
     return members
 
 
@@ -52,7 +55,7 @@ def _sweep(ties: Adjacency, members: DataFrame, resolution: float, upwards: bool
         ties.follow(members.drop("degree"))
         .groupBy(F.col("dst").alias("node"), F.col("leader").alias("option"))
         .agg(F.sum(F.when(is_loop(), 0.0).otherwise(F.col("weight"))).alias("pull"), F.max("volume").alias("volume"))
-        .join(members.select("node", "degree", "leader"), "node")
+        .join(members.select("node", "degree", "leader").hint("merge"), "node")
     )
     stays = F.col("option") == F.col("leader")
     volume_of_others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)

@@ -5,13 +5,14 @@ a few totals ever leave the executors.
 """
 
 from itertools import count
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.skew import HotKeys
-from tripweave.workspace import checkpointed, spilled
+from tripweave.workspace import checkpointed, fixed_partitions, spilled
 
 
 def nodes_of(links: DataFrame) -> DataFrame:
@@ -38,17 +39,27 @@ def both_ways(links: DataFrame) -> DataFrame:
 class Adjacency:
     """Stored links that a loop follows many times. The links of a hub are spread over several tasks.
 
-    The algorithms give every node a loop, which carries its own state through the join. A plan of several
-    steps then grows by one join a step instead of doubling.
+    In a `with` block the links are cached, partitioned and sorted for the join, so only the states move. The
+    algorithms give every node a loop, which carries its own state through the join. A plan of several steps
+    then grows by one join a step instead of doubling.
     """
 
     def __init__(self, links: DataFrame) -> None:
         self.links = spilled(links)
         self._hubs = HotKeys(self.links, ["src"])
+        keys = self._hubs.shuffle_keys
+        self._sorted = self._hubs.spread(self.links).repartition(*keys).sortWithinPartitions(*keys)
+
+    def __enter__(self) -> Self:
+        self._sorted.persist()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._sorted.unpersist()
 
     def follow(self, states: DataFrame) -> DataFrame:
         """The links that leave each `node` of `states`, with that node's other columns."""
-        return self._hubs.join(self.links, states.withColumnRenamed("node", "src"))
+        return self._hubs.join_spread(self._sorted, states.withColumnRenamed("node", "src"))
 
 
 def contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -81,17 +92,20 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Brand and Todor, "In-database connected component analysis", 2020).
     """
     contractions = []
-    links = both_ways(links.select("src", "dst"))
+    links = spilled(_without_loops(both_ways(links.select("src", "dst"))))
     for seed in count():
-        links = spilled(links.where(~is_loop()).distinct())
         if links.isEmpty():
-            break
+            return groups_after(nodes, contractions)
         ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("src", "dst"))
         least = F.min(F.least(*ends))["node"]
-        leaders = checkpointed(links.groupBy(F.col("src").alias("node")).agg(least.alias("leader")))
+        with fixed_partitions(links):
+            leaders = checkpointed(links.groupBy(F.col("src").alias("node")).agg(least.alias("leader")))
+            links = spilled(_without_loops(contracted(links, leaders)))
         contractions.append(leaders)
-        links = contracted(links, leaders)
-    return groups_after(nodes, contractions)
+
+
+def _without_loops(links: DataFrame) -> DataFrame:
+    return links.where(~is_loop()).distinct()
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame, hops_per_plan: int = 4) -> DataFrame:
@@ -99,16 +113,17 @@ def shortest_paths(links: DataFrame, origins: DataFrame, hops_per_plan: int = 4)
 
     Costs must not be negative. Only nodes whose total fell in the last hop offer it to their neighbours.
     """
+    moves = links.where(~is_loop()).select("src", "dst", "cost")
     stays = loops(nodes_of(links).union(origins).distinct()).withColumn("cost", F.lit(0))
-    adjacency = Adjacency(links.where(~is_loop()).select("src", "dst", "cost").unionByName(stays))
     best = F.min(F.col("total") + F.col("cost"))
     has_fallen = ~best.eqNullSafe(F.min(F.when(is_loop(), F.col("total"))))
+    is_offered = F.col("fell") | is_loop()
 
     reached = origins.select("node", F.lit(0).cast("long").alias("total"), F.lit(True).alias("fell"))
-    while True:
-        for _ in range(hops_per_plan):
-            offers = adjacency.follow(reached).where(F.col("fell") | is_loop())
-            reached = offers.groupBy(F.col("dst").alias("node")).agg(best.alias("total"), has_fallen.alias("fell"))
-        reached = checkpointed(reached)
-        if reached.where("fell").isEmpty():
-            return reached.drop("fell")
+    with fixed_partitions(links), Adjacency(moves.unionByName(stays)) as adjacency:
+        while not reached.where("fell").isEmpty():
+            for _ in range(hops_per_plan):
+                offers = adjacency.follow(reached).where(is_offered).groupBy(F.col("dst").alias("node"))
+                reached = offers.agg(best.alias("total"), has_fallen.alias("fell"))
+            reached = checkpointed(reached)
+    return reached.drop("fell")

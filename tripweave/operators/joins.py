@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.ordering import first_rows, with_position
+from tripweave.operators.rows import totals
 from tripweave.operators.stations import with_code
 from tripweave.schemas import CODE, START
 from tripweave.workspace import checkpointed
@@ -20,6 +22,7 @@ class KeyJoin:
         self._stations = Lookup(with_code(stations, station_key), [CODE])
         self._how = how
         self._trip_key = trip_key
+        self.shuffles_trips = not self._stations.is_broadcast
 
     def pair(self, trips: DataFrame) -> DataFrame:
         """The columns of both sides, one row per pair."""
@@ -32,8 +35,10 @@ class PositionJoin:
     Trips are counted anew in each `within` group, and those beyond the last station are dropped.
     """
 
+    shuffles_trips = True
+
     def __init__(self, stations: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> None:
-        self._stations = Lookup(checkpointed(with_position(stations, ["row_id"])), ["pos"])
+        self._stations = Lookup(_numbered(stations), ["pos"])
         self._order = order
         self._within = within
 
@@ -42,3 +47,11 @@ class PositionJoin:
         if self._within:
             return self._stations.join(with_position(trips, self._order, within=self._within))
         return self._stations.join(first_rows(trips, self._order, self._stations.size.rows))
+
+
+def _numbered(stations: DataFrame) -> DataFrame:
+    """Add `pos`. A list that was read from files already has it as its `row_id`, and needs no shuffle."""
+    first, last, count = totals(stations, F.min("row_id"), F.max("row_id"), F.count("*"))
+    if (first, last) == (0, count - 1):
+        return stations.withColumn("pos", F.col("row_id"))
+    return checkpointed(with_position(stations, ["row_id"]))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripweave.operators.graphs import Adjacency, loops, nodes_of
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import totals
-from tripweave.workspace import checkpointed, spilled
+from tripweave.workspace import checkpointed, fixed_partitions, spilled
 
 
 class _Estimate(NamedTuple):
@@ -39,8 +39,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, s
     outgoing = Lookup(links.groupBy("src").agg(F.sum("weight").alias("outgoing")), ["src"])
     shares = outgoing.join(links).select("src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
     # The loops have no share; they only carry each node's own columns along.
-    matrix = Adjacency(shares.unionByName(loops(nodes_of(links)), allowMissingColumns=True))
+    entries = shares.unionByName(loops(nodes_of(links)), allowMissingColumns=True)
+    with fixed_partitions(links), Adjacency(entries) as matrix:
+        solution = _solve(matrix, tolerance, steps_per_plan)
+    return solution.nodes.select("node", (F.col("x") / solution.x_sum).alias("score"))
 
+
+def _solve(matrix: Adjacency, tolerance: float, steps_per_plan: int) -> _Estimate:
     powers = [f"power{exponent}" for exponent in range(steps_per_plan + 1)]
     nodes = matrix.links.where(F.isnull("share")).selectExpr("src AS node", "0D AS x", "1D AS residual")
     while True:
@@ -49,7 +54,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, s
         candidates = _estimates(with_powers, powers, [_best_weights(with_powers, powers), np.ones(steps_per_plan)])
         best = min(candidates, key=lambda estimate: estimate.residual_sum)
         if best.residual_max <= tolerance:
-            return best.nodes.select("node", (F.col("x") / best.x_sum).alias("score"))
+            return best
         nodes = best.nodes
 
 

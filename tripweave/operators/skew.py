@@ -1,9 +1,9 @@
 """Finding the keys that would overload one task, and spreading their rows over several."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,41 +22,52 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = list(keys)
-        self._hash = F.xxhash64(*keys)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # A hash is never null, so the null key of the rollup is the size of the whole sample.
-        counts = rows.sample(_SAMPLE_FRACTION, seed=0).select(self._hash.alias("key")).rollup("key").count()
-        sampled = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(2 * partitions + 1))
-        share = sampled.pop(None, 0) / partitions
-        self.tasks_by_hash = {
-            key: math.ceil(_TASKS_PER_SHARE * count / share)
-            for key, count in sampled.items()
-            if count >= max(share / 2, _MIN_SAMPLED_ROWS)
-        }
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        cases = [
+            f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {tasks}"
+            for tasks, hashes in _hashes_by_tasks(rows.selectExpr(f"{key_hash} AS key")).items()
+        ]
+        self._tasks = F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+        self.shuffle_keys = [*keys, SALT] if cases else list(keys)
 
     def is_hot(self) -> Column:
         """Whether a row has one of the keys."""
-        return self._hash.isin(list(self.tasks_by_hash))
+        return F.lit(False) if self._tasks is None else self._tasks > 1
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Add `SALT`, which divides the rows of each hot key among its tasks and is 0 for other keys."""
+        """Complete the `shuffle_keys`, so that they divide the rows of each hot key among its tasks."""
+        if self._tasks is None:
+            return facts
         # The input partition also separates identical rows, and unlike a random number it survives a retry.
-        return self._salted(facts, F.spark_partition_id() % F.col("_tasks"))
+        return facts.withColumn(SALT, F.spark_partition_id() % self._tasks)
 
     def repeat(self, side: DataFrame) -> DataFrame:
-        """Repeat each row for every `SALT` that `spread` can give to its key."""
-        return self._salted(side, F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
+        """Repeat each row for all the `shuffle_keys` that `spread` can give to its key."""
+        if self._tasks is None:
+            return side
+        return side.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._tasks - 1)))
 
     def join(self, facts: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
         """Join by shuffling both inputs, with no task getting all the facts of a hot key."""
+        return self.join_spread(self.spread(facts), side, how)
+
+    def join_spread(self, spread_facts: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
+        """Like `join`, for facts that were `spread` beforehand."""
         # Without the hint, Spark might go by the compressed size of `side` and broadcast it after all.
-        return self.spread(facts).join(self.repeat(side).hint("merge"), [*self._keys, SALT], how).drop(SALT)
-
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        if not self.tasks_by_hash:
-            return rows.withColumn(SALT, F.lit(0))
-        hashes, tasks = zip(*self.tasks_by_hash.items(), strict=True)
-        hot = rows.sparkSession.createDataFrame(pa.table({"_hash": hashes, "_tasks": pa.array(tasks, pa.int32())}))
-        with_tasks = rows.join(F.broadcast(hot), self._hash == F.col("_hash"), "left").fillna({"_tasks": 1})
-        return with_tasks.select(*rows.columns, salt.alias(SALT))
+        return spread_facts.join(self.repeat(side).hint("merge"), self.shuffle_keys, how).drop(SALT)
+
+
+def _hashes_by_tasks(hashed: DataFrame) -> dict[int, list[int]]:
+    """The hot values of `key`, by the number of tasks that each needs, rounded up to a power of two."""
+    partitions = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions == 1:
+        return {}
+    # A hash is never null, so the null key of the rollup is the size of the whole sample.
+    counts = hashed.sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
+    sampled = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(2 * partitions + 1))
+    share = sampled.pop(None, 0) / partitions
+    hot = defaultdict(list)
+    for key, count in sampled.items():
+        if count >= max(share / 2, _MIN_SAMPLED_ROWS):
+            hot[2 ** math.ceil(math.log2(_TASKS_PER_SHARE * count / share))].append(key)
+    return hot

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.operators.skew import SALT, HotKeys
+from tripweave.operators.skew import HotKeys
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, period: int) -> DataFrame:
@@ -38,7 +38,7 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     changes = crowded.repeat(changes.unionByName(openings, allowMissingColumns=True))
     # Nulls sort first: an opening has no time, and a change comes before the facts of the same instant.
     so_far = (
-        Window.partitionBy(*group, SALT)
+        Window.partitionBy(*crowded.shuffle_keys)
         .orderBy(time, "_is_fact")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -75,7 +75,7 @@ def with_events_after(
     asking = probes.withColumns({"_role": F.lit(probe), "_slot": slot})
     crowded = HotKeys(asking, group)
 
-    backwards = Window.partitionBy(*group, SALT).orderBy(phase.desc(), role)
+    backwards = Window.partitionBy(*crowded.shuffle_keys).orderBy(phase.desc(), role)
     later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own_events = F.when(role == own_slot, F.col("_events")).otherwise(0)

@@ -31,6 +31,10 @@ class Backfill:
         rejected = f"trip_day date, {_REJECTED_LINE}"
         self.set_aside = DailyTable(spark, f"{folder}/set_aside", rejected, "trip_day")
 
+    def read(self) -> DataFrame:
+        """One row per trip and station row."""
+        return self.trips.read()
+
     def run(self, folder: str, stations: DataFrame, days: Collection[datetime.date] | None = None) -> None:
         """Enrich a folder of trip files by station code; replace the whole table, or only some days."""
         lines = read_lines(self._spark, folder, skip_header=True)

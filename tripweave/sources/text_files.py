@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.text import BYTE_ORDER_MARK
 from tripweave.operators.lookup import Lookup
+from tripweave.operators.rows import failing_unless
 from tripweave.sources import filesystem
 from tripweave.workspace import checkpointed
 
@@ -27,7 +28,8 @@ def read_lines(
     `skip_header` leaves out each file's first line, and `names` limits which files are opened.
 
     Files are read in parallel splits. A first pass counts the lines of each split, which is all that is
-    needed to number the lines where they are, without sorting or shuffling them.
+    needed to number the lines where they are, without sorting or shuffling them. If the files are cut
+    differently by the time the result is read, the job fails rather than give wrong numbers.
     """
     _pin_split_size(spark)
     depth = filesystem.folder_depth(spark, folder)
@@ -43,7 +45,9 @@ def read_lines(
         F.col("value").alias("line_text"),
     )
     splits = Lookup(checkpointed(_numbered_splits(lines, depth, skip_header)), ["path", "split_start"])
-    numbered = splits.join(lines).select(
+    was_counted = F.col("read_no").between(F.col("first_read_no"), F.col("last_read_no"))
+    complaint = F.concat(F.lit("the splits of a file changed while it was read: "), "path")
+    numbered = failing_unless(splits.join(lines, "left"), was_counted, complaint).select(
         "file_name",
         (F.col("read_no") + F.col("to_line_no")).alias("line_no"),
         (F.col("read_no") + F.col("to_pos")).alias("pos"),
@@ -93,6 +97,7 @@ def _numbered_splits(lines: DataFrame, depth: int, skip_header: bool) -> DataFra
     splits = (
         lines.groupBy("path", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("read_no").alias("last_read_no"))
+        .withColumn("first_read_no", F.col("last_read_no") - F.col("n_lines") + 1)
         .withColumn("file_name", _file_name(F.col("path"), depth))
         .coalesce(1)
     )
@@ -103,6 +108,8 @@ def _numbered_splits(lines: DataFrame, depth: int, skip_header: bool) -> DataFra
         "path",
         "split_start",
         "file_name",
+        "first_read_no",
+        "last_read_no",
         (F.sum("n_lines").over(in_folder) - headers - 1 - F.col("last_read_no")).alias("to_pos"),
         (F.sum("n_lines").over(in_file) - F.col("last_read_no")).alias("to_line_no"),
     )

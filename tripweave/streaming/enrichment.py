@@ -105,10 +105,11 @@ class Enrichment(MicroBatchJob):
         return parse_trip_records(records).withColumn("batch_start", batch_start)
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
+        join = self._current_join()
         with cached(rows):
-            pairs = self._current_join().pair(self._admitted_trips(rows, label))
-            # Pairing by key again is cheaper than caching its result; numbering the trips again is not.
-            with cached(pairs) if self._rules.join == Join.POSITION else nullcontext():
+            pairs = join.pair(self._admitted_trips(rows, label))
+            # Looking stations up again in a broadcast is cheaper than caching the pairs; a shuffle is not.
+            with cached(pairs) if join.shuffles_trips else nullcontext():
                 admitted, misfits = self._output.admit(pairs)
                 self._output.write(admitted, label)
                 self.misfits.append_any(misfits, label)
@@ -124,15 +125,15 @@ class Enrichment(MicroBatchJob):
         return f"{self.folder}/progress/{self._pass_no()}"
 
     def _current_join(self) -> KeyJoin | PositionJoin:
-        """Both joins hold a snapshot, so a batch sees one list even if that is replaced meanwhile."""
+        """The join holds a snapshot, so a batch sees one list even if that is replaced meanwhile."""
         stations = self._stations.current()
         if stations is not self._list_in_force:
             logger.info("taking up a new station list")
-            prepared = self._output.prepare_stations(stations)
+            prepared = checkpointed(self._output.prepare_stations(stations))
             if self._rules.join == Join.POSITION:
                 self._join = PositionJoin(prepared, RECORD_ID, ["batch_start"] if self._rules.batch_seconds else [])
             else:
-                self._join = KeyJoin(checkpointed(prepared), "left" if self._rules.join == Join.KEY_LEFT else "inner")
+                self._join = KeyJoin(prepared, "left" if self._rules.join == Join.KEY_LEFT else "inner")
             self._list_in_force = stations
         return self._join
 

@@ -87,6 +87,10 @@ class LateTrips(MicroBatchJob):
         self._marks = BatchTable(spark, f"{folder}/marks", f"{RECORD_ID_DDL}, start_sec bigint")
         self._limit_sec = limit_sec
 
+    def read(self) -> DataFrame:
+        """The late trips so far."""
+        return self.late.read()
+
     def transform(self, records: DataFrame) -> DataFrame:
         is_credible = F.col("start_sec") <= F.unix_seconds("msg_time") + self._limit_sec
         return dated_trips(trip_records(records)).where(is_credible).select(*RECORD_ID, START, "start_sec")
@@ -224,7 +228,7 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips of a dataset's input topic that a lateness limit of one day would lose."""
     job = LateTrips(spark, scratch_folder(spark, "late-trips"))
     job.drain(trip_topic(data_dir))
-    return job.late.read()
+    return job.read()
 
 
 def stream_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,11 @@ class DeadLetterSplit(MicroBatchJob):
         self.trips = BatchTable(spark, f"{folder}/trips", f"{RECORD_ID_DDL}, msg_time timestamp, {ddl(TRIP)}")
         self.dead_letters = BatchTable(spark, f"{folder}/dead_letters", DEAD_LETTER)
 
+    def read(self) -> DataFrame:
+        """The dead letters, with their bytes as hexadecimal text."""
+        value = lower_hex("msg_value").alias("value_hex")
+        return self.dead_letters.read().select(*RECORD_ID, "msg_time", value, "bad_field", "reason")
+
     def transform(self, records: DataFrame) -> DataFrame:
         return parse_trip_records(records)
 
@@ -84,6 +89,15 @@ class AvroConversion(MicroBatchJob):
         self._target = target
         self._schema = schema
 
+    def read(self) -> DataFrame:
+        """Each republished message as hexadecimal text, with its source and whether it was `converted`."""
+        return self._target.read(self.spark).select(
+            header("msg_partition", "int"),
+            header("msg_offset", "bigint"),
+            header("converted", "boolean"),
+            lower_hex("msg_value").alias("value_hex"),
+        )
+
     def transform(self, records: DataFrame) -> DataFrame:
         originals = records.select(*RECORD_ID, F.col("msg_value").alias("original"))
         line = F.when(~is_framed("original"), utf8_text("original"))
@@ -120,6 +134,10 @@ class Deduplication(AggregateJob):
         super().__init__(spark, folder)
         self.trips = BatchTable(spark, f"{folder}/trips", f"{ddl(TRIP)}, {RECORD_ID_DDL}")
 
+    def read(self) -> DataFrame:
+        """The distinct trips so far."""
+        return self.trips.read()
+
     def transform(self, records: DataFrame) -> DataFrame:
         # Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of one trip
         # cannot overload a task. A trip is new as long as all its copies came in the same micro-batch.
@@ -153,8 +171,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split a dataset's input topic into trips and dead letters, and return the dead letters."""
     job = DeadLetterSplit(spark, scratch_folder(spark, "dead-letters"))
     job.drain(trip_topic(data_dir))
-    value = lower_hex("msg_value").alias("value_hex")
-    return job.dead_letters.read().select(*RECORD_ID, "msg_time", value, "bad_field", "reason")
+    return job.read()
 
 
 def convert_csv_topic_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,20 +179,16 @@ def convert_csv_topic_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "avro-conversion")
     target = FolderTopic(f"{folder}/topic", "enriched_trip_avro")
     schema = read_registry(spark, data_dir).get(ENRICHED_SUBJECT, 1)
-    AvroConversion(spark, folder, target, schema).drain(enriched_topic(data_dir))
-    return target.read(spark).select(
-        header("msg_partition", "int"),
-        header("msg_offset", "bigint"),
-        header("converted", "boolean"),
-        lower_hex("msg_value").alias("value_hex"),
-    )
+    job = AvroConversion(spark, folder, target, schema)
+    job.drain(enriched_topic(data_dir))
+    return job.read()
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct trip of a dataset's input topic on once."""
     job = Deduplication(spark, scratch_folder(spark, "distinct-trips"))
     job.drain(trip_topic(data_dir))
-    return job.trips.read()
+    return job.read()
 
 
 TEXT_ARCHIVE_SQL = f"""

@@ -26,6 +26,10 @@ class Scoring(MicroBatchJob):
         self.scores = BatchTable(spark, f"{folder}/scores", f"{RECORD_ID_DDL}, {model.score_columns}")
         self._model = model
 
+    def read(self) -> DataFrame:
+        """The scores so far."""
+        return self.scores.read()
+
     def transform(self, records: DataFrame) -> DataFrame:
         return trip_records(records)
 

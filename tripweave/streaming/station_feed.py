@@ -32,6 +32,10 @@ class AsOfEnrichment(MicroBatchJob):
         timeline = with_code(station_timeline(stations, updates))
         self._versions = checkpointed(timeline.select(F.col(CODE).alias(START), "time_us", "station", "update_id"))
 
+    def read(self) -> DataFrame:
+        """The enriched trips so far."""
+        return self.trips.read()
+
     def transform(self, records: DataFrame) -> DataFrame:
         return trip_records(records).withColumn("time_us", F.unix_micros("msg_time")).drop("msg_time")
 
@@ -97,7 +101,7 @@ def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     stations, updates = read_tables(spark, data_dir, "stations", "station_updates")
     job = AsOfEnrichment(spark, scratch_folder(spark, "as-of-enrichment"), stations, updates)
     job.drain(trip_topic(data_dir))
-    return job.trips.read()
+    return job.read()
 
 
 def stream_park_unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -9,6 +10,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FEWEST_ROWS_PER_TASK = 50_000
+_MOST_ROWS_PER_TASK = 2_000_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of a session's tasks run in one process."""
@@ -64,6 +68,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def fixed_partitions(rows: DataFrame) -> Iterator[None]:
+    """Give every shuffle of a loop the same number of partitions, chosen by counting its largest table.
+
+    Adaptive planning is off meanwhile, as it would plan anew after each shuffle and forget how a checkpoint
+    is partitioned. So is the inference of filters, which is slow on long chains of joins and finds nothing.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_ROWS_PER_TASK))
+    partitions = max(1, busy_cores, math.ceil(count / _MOST_ROWS_PER_TASK))
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.constraintPropagation.enabled": False,
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str | int | bool]) -> Iterator[None]:
     """Apply settings for the length of a block, and then restore them."""
