@@ -114,6 +114,14 @@ def decoded_frame(value: bytes | None, schemas: dict[int, str]) -> dict | None:
     return None if magic or stream.read() else {"schema_id": schema_id, **fields}
 
 
+def enriched_fields(value: bytes | None, schemas: dict[int, str]) -> dict | None:
+    """A `decoded_frame` with its `short_name` as text, whichever type its schema gave that."""
+    fields = decoded_frame(value, schemas)
+    if fields and isinstance(fields["short_name"], int):
+        fields["short_name"] = str(fields["short_name"])
+    return fields
+
+
 def enriched_schemas(data_dir: str) -> dict[int, str]:
     versions = table(data_dir, "schema_versions")
     return {row.schema_id: row.schema_json for row in versions if row.subject.startswith("enriched_trip")}

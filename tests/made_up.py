@@ -58,10 +58,14 @@ def write_dataset(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def moment(seconds: float) -> datetime.datetime:
+    """The time so many seconds after `NOON`."""
+    return NOON + datetime.timedelta(seconds=seconds)
+
+
 def trip(start: int | None = 1, end: int | None = 2, at: int = 0, duration: int = 300, member: int = 1) -> tuple:
     """The six fields of a trip that starts `at` seconds after `NOON`."""
-    began = NOON + datetime.timedelta(seconds=at)
-    return str(began), start, str(began + datetime.timedelta(seconds=duration)), end, duration, member
+    return str(moment(at)), start, str(moment(at + duration)), end, duration, member
 
 
 def station(code: object, name: str | None = None, lat: float = 45.5, lon: float = -73.5, system: str = "demo"):
@@ -69,6 +73,11 @@ def station(code: object, name: str | None = None, lat: float = 45.5, lon: float
     return system, "America/Toronto", 1, name or f"Dock {code}", str(code), lat, lon, 20
 
 
+def change(update_id: int, fields: tuple, at: int = 0, kind: str = "upsert") -> tuple:
+    """A row of the station feed that took effect `at` seconds after `NOON`."""
+    return update_id, moment(at), kind, *fields
+
+
 def numbered(rows: Sequence[tuple]) -> list[tuple]:
     """The rows with an id in front."""
     return [(number, *row) for number, row in enumerate(rows)]
@@ -82,7 +91,7 @@ def record(offset: int, value: tuple | bytes | None, sent: float = 0, partition:
     """A record of the input topic that was sent `sent` seconds after `NOON`."""
     value = line(value).encode() if isinstance(value, tuple) else value
     key = None if value is None else value.split(b",")[0]
-    return partition, offset, value, NOON + datetime.timedelta(seconds=sent), key, "trip", 0
+    return partition, offset, value, moment(sent), key, "trip", 0
 
 
 def deliver(folder: Path, *deliveries: Sequence[tuple], layout: str = "trip_topic") -> FolderTopic:
@@ -90,11 +99,20 @@ def deliver(folder: Path, *deliveries: Sequence[tuple], layout: str = "trip_topi
     folder.mkdir(parents=True, exist_ok=True)
     for number, rows in enumerate(deliveries, start=len(list(folder.iterdir()))):
         path = folder / f"delivery-{number}.parquet"
-        pq.write_table(arrow_table(layout, rows), path)
-        os.utime(path, (1_700_000_000 + number,) * 2)
+        # A running stream overlooks hidden files, so it never sees one that is half written.
+        hidden = path.with_name(f".{path.name}")
+        pq.write_table(arrow_table(layout, rows), hidden)
+        os.utime(hidden, (1_700_000_000 + number,) * 2)
+        hidden.rename(path)
     return FolderTopic(str(folder), "trip", max_per_trigger=1)
 
 
+def in_thirds(rows: Sequence[tuple], by_column: int = 1) -> list[list[tuple]]:
+    """The rows as three consecutive deliveries, by default in the order of their offsets."""
+    ordered = sorted(rows, key=lambda row: row[by_column])
+    return [ordered[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for third in range(3)]
+
+
 def write_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
     """Add text files with the given lines to a folder."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, plan_of
 from tripweave.plans import (
+    code_suggestions,
     delivery,
     enrichment,
     exports,
@@ -14,9 +15,11 @@ from tripweave.plans import (
     trip_quality,
     usage,
 )
-from tripweave.streaming import monitoring, routing, station_activity, station_feed, strict
+from tripweave.streaming import conversion, monitoring, routing, station_activity, station_feed, strict
 
 STATEMENTS = {
+    code_suggestions.suggest_station_codes: code_suggestions.CODE_SUGGESTIONS_SQL,
+    conversion.convert_csv_topic_to_avro: conversion.CONVERTED_TOPIC_SQL,
     delivery.reconcile_files_topic: delivery.LINE_DIFFERENCES_SQL,
     delivery.topic_offset_audit: delivery.PARTITION_HEALTH_SQL,
     delivery.trip_file_report: delivery.FILE_CHECKS_SQL,
@@ -38,10 +41,10 @@ STATEMENTS = {
     parsing.parse_trip_lines: parsing.PARSED_TRIP_LINES_SQL,
     publish.publish_trip_sample: publish.TRIP_SAMPLE_SQL,
     routing.archive_topic_text: routing.TEXT_ARCHIVE_SQL,
-    routing.convert_csv_topic_to_avro: routing.CONVERTED_TOPIC_SQL,
     routing.stream_dead_letters: routing.DEAD_LETTERS_SQL,
     station_activity.stream_hourly_departures: station_activity.HOURLY_DEPARTURES_SQL,
     station_activity.stream_sliding_system_load: station_activity.SYSTEM_LOAD_SQL,
+    station_activity.stream_station_balance: station_activity.STATION_BALANCE_SQL,
     station_activity.stream_station_bursts: station_activity.STATION_BURSTS_SQL,
     station_changes.station_history: station_changes.STATION_VERSIONS_SQL,
     station_changes.station_upsert: station_changes.CURRENT_STATIONS_SQL,

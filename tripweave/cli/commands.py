@@ -20,7 +20,7 @@ from tripweave.sources.stations import StationFolder
 from tripweave.sources.tables import BatchTable, stream_table
 from tripweave.sources.text_files import read_lines
 from tripweave.sources.topics import ENRICHED_TOPIC, TRIP_TOPIC, Topic, open_topic
-from tripweave.streaming import monitoring, routing, station_activity, station_feed
+from tripweave.streaming import conversion, mending, monitoring, routing, station_activity, station_feed
 from tripweave.streaming.chain import run_chain
 from tripweave.streaming.enrichment import PREVIEW_ROWS, Enrichment, Rules
 from tripweave.streaming.jobs import StreamJob, stop_gracefully
@@ -66,6 +66,9 @@ class Inputs:
     def schema(self) -> AvroSchema:
         return self.registry().get(self.args.subject, self.args.version)
 
+    def writers(self) -> list[AvroSchema]:
+        return self.registry().family()
+
     def membership_model(self) -> MembershipModel:
         return MembershipModel(self.spark, self.required("model"), station_places(self.stations()))
 
@@ -109,7 +112,9 @@ STREAMS: dict[str, tuple[type[StreamJob], Callable[[Inputs], list]]] = {
     "archive": (routing.TextArchive, lambda given: []),
     "dead-letters": (routing.DeadLetterSplit, lambda given: []),
     "dedupe": (routing.Deduplication, lambda given: []),
-    "to-avro": (routing.AvroConversion, lambda given: [given.output_topic(), given.schema()]),
+    "mend": (mending.Mending, lambda given: [given.input_topic()]),
+    "to-avro": (conversion.AvroConversion, lambda given: [given.output_topic(), given.schema()]),
+    "upgrade": (conversion.SchemaUpgrade, lambda given: [given.output_topic(), given.schema(), given.writers()]),
     "as-of": (station_feed.AsOfEnrichment, lambda given: [given.stations(), given.table("updates", STATION_UPDATE)]),
     "park": (station_feed.TripParking, lambda given: [given.stations(), given.update_stream()]),
     "hourly": (station_activity.HourlyDepartures, lambda given: [given.stations()]),
@@ -119,7 +124,7 @@ STREAMS: dict[str, tuple[type[StreamJob], Callable[[Inputs], list]]] = {
     "preview": (monitoring.PreviewLog, lambda given: [given.stations()]),
     "late": (monitoring.LateTrips, lambda given: []),
     "heavy": (monitoring.HeavyStations, lambda given: []),
-    "delivery": (monitoring.DeliveryMatch, lambda given: [given.output_topic(), given.registry().family()]),
+    "delivery": (monitoring.DeliveryMatch, lambda given: [given.output_topic(), given.writers()]),
     "membership": (Scoring, lambda given: [given.membership_model()]),
     "anomalies": (Scoring, lambda given: [given.anomaly_model()]),
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.models import anomalies, demand, destinations, duration, membership, profiles
 from tripweave.plans import (
+    code_suggestions,
     delivery,
     enrichment,
     estimates,
@@ -19,12 +20,15 @@ from tripweave.plans import (
     trip_quality,
     usage,
 )
-from tripweave.streaming import monitoring, routing, station_activity, station_feed, strict
+from tripweave.streaming import conversion, mending, monitoring, routing, station_activity, station_feed, strict
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
     for report in (
         anomalies.score_trip_anomalies,
+        code_suggestions.suggest_station_codes,
+        conversion.convert_csv_topic_to_avro,
+        conversion.upgrade_avro_topic,
         delivery.reconcile_files_topic,
         delivery.topic_offset_audit,
         delivery.trip_file_report,
@@ -47,6 +51,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         exports.format_csv_plain,
         exports.schema_fit_report,
         membership.stream_score_membership,
+        mending.mend_dead_letters,
         monitoring.stream_batch_preview,
         monitoring.stream_delivery_match,
         monitoring.stream_heavy_stations,
@@ -63,11 +68,11 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         profiles.cluster_station_profiles,
         publish.publish_trip_sample,
         routing.archive_topic_text,
-        routing.convert_csv_topic_to_avro,
         routing.stream_dead_letters,
         routing.stream_dedupe_trips,
         station_activity.stream_hourly_departures,
         station_activity.stream_sliding_system_load,
+        station_activity.stream_station_balance,
         station_activity.stream_station_bursts,
         station_changes.station_history,
         station_changes.station_upsert,

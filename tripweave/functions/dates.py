@@ -27,6 +27,11 @@ def date_seconds(column: str, zone: Column | None = None) -> Column:
     return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(as_if_utc), zone))
 
 
+def clock_seconds(seconds: Column, zone: Column) -> Column:
+    """What the clocks of `zone` show at a time, as the `date_seconds` of that date taken as UTC."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+
+
 def floor_to(seconds: Column, width: int) -> Column:
     """The start of the interval of `width` that holds a time, counted from the epoch."""
     return seconds - F.pmod(seconds, F.lit(width))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.functions.dates import date_seconds
+from tripweave.functions.dates import clock_seconds, date_seconds
 from tripweave.models.duration import DurationModel, train_duration_model
 from tripweave.models.features import rider
 from tripweave.operators.lookup import Lookup
@@ -55,11 +55,14 @@ class AnomalyModel:
         """The scores of each record."""
         rides = self._zones.join(self._expected.with_prediction(trips), "left", [START])
         rides = self._spreads.join(rides.withColumn("rider", rider()), "left")
-        zone = F.coalesce("usable_zone", F.lit("UTC"))
-        rides = rides.withColumns({end: date_seconds(f"{end}_date", zone) for end in ("start", "end")})
-
-        mismatch = F.abs(F.col("end") - F.col("start") - F.col("duration_sec"))
-        ahead = F.when(F.isnotnull("usable_zone"), F.col("end") - F.unix_seconds("msg_time"))
+        zone = F.col("usable_zone")
+        clocks = {end: date_seconds(f"{end}_date") for end in ("start", "end")}
+        rides = rides.withColumns({**clocks, "ended_at": date_seconds("start_date", zone) + F.col("duration_sec")})
+
+        # A ride over a clock change agrees with its zone's clocks, and any other with the plain difference.
+        by_difference, by_zone = F.col("start") + F.col("duration_sec"), clock_seconds(F.col("ended_at"), zone)
+        mismatch = F.least(F.abs(F.col("end") - by_difference), F.abs(F.col("end") - by_zone))
+        ahead = F.col("ended_at") - F.unix_seconds("msg_time")
         contradiction = F.log2(1 + F.greatest(mismatch, ahead) / CLOCK_TOLERANCE_SEC)
         spread = F.greatest(F.coalesce("spread", F.lit(1.0)), F.lit(_LEAST_SPREAD))
         scores = rides.select(

@@ -16,3 +16,8 @@ def dated_trips(trips: DataFrame) -> DataFrame:
 def timed_rides(trips: DataFrame) -> DataFrame:
     """The trips between two different codes that have a positive duration."""
     return trips.where((F.col(START) != F.col(END)) & (F.col("duration_sec") > 0))
+
+
+def route_links(trips: DataFrame) -> DataFrame:
+    """Each route as a link from `src` to `dst`, with its number of trips as `weight`."""
+    return trips.groupBy(F.col(START).alias("src"), F.col(END).alias("dst")).agg(F.count("*").alias("weight"))

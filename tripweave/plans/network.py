@@ -10,24 +10,23 @@ from tripweave.operators.medians import lower_median
 from tripweave.operators.pagerank import pagerank
 from tripweave.operators.rows import first_per_key
 from tripweave.operators.stations import known_codes, station_per_code
-from tripweave.operators.trips import timed_rides
+from tripweave.operators.trips import route_links, timed_rides
 from tripweave.schemas import CODE, END, ROUTE, START
 from tripweave.sources.dataset import read_tables
 from tripweave.workspace import checkpointed, spilled
 
-_AS_LINK = {START: "src", END: "dst"}
 _LINK_ENDS = {"src_": ["src"], "dst_": ["dst"]}
 
 
 def station_ranks(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's PageRank `score`: how likely a bike that follows the trips is to be found there."""
-    links = _between(_route_counts(trips), known_codes(stations, "node"))
+    links = _between(route_links(trips), known_codes(stations, "node"))
     return pagerank(links).withColumnRenamed("node", CODE)
 
 
 def bike_pools(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each used station's `component`: the lowest code among the stations that trips connect it to."""
-    routes = spilled(_route_counts(trips).drop("weight"))
+    routes = spilled(route_links(trips).drop("weight"))
     nodes = spilled(nodes_of(routes).join(known_codes(stations, "node"), "node", "semi"))
     components = connected_components(nodes, _between(routes, nodes))
     return components.withColumnsRenamed({"node": CODE, "lowest": "component", "size": "component_size"})
@@ -36,7 +35,7 @@ def bike_pools(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def times_from_hubs(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """The shortest riding time to each station from any system's busiest one, by median route times."""
     medians = lower_median(timed_rides(trips), ROUTE, "duration_sec")
-    routes = medians.withColumnsRenamed({**_AS_LINK, "n_rows": "n_trips", "median": "cost"})
+    routes = medians.withColumnsRenamed({START: "src", END: "dst", "n_rows": "n_trips", "median": "cost"})
     links = spilled(_between(routes, known_codes(stations, "node")))
     departures = links.select("src", "n_trips").union(links.select("dst", F.lit(0)))
     nodes = departures.groupBy(F.col("src").alias(CODE)).agg(F.sum("n_trips").alias("n_departures"))
@@ -57,7 +56,7 @@ def service_zones(trips: DataFrame, stations: DataFrame, resolution: float = 1.0
     """
     members = checkpointed(station_per_code(stations, "system_id").where(F.isnotnull("system_id")))
     links = spilled(
-        _route_counts(trips)
+        route_links(trips)
         .where(~is_loop())
         .join(members.withColumnRenamed(CODE, "src"), "src")
         .join(members.withColumnRenamed(CODE, "dst"), ["dst", "system_id"])
@@ -73,10 +72,6 @@ def service_zones(trips: DataFrame, stations: DataFrame, resolution: float = 1.0
     )
 
 
-def _route_counts(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(*ROUTE).agg(F.count("*").alias("weight")).withColumnsRenamed(_AS_LINK)
-
-
 def _between(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links between two different codes that are both among `nodes`."""
     links = links.where(~is_loop())

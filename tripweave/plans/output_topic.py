@@ -93,11 +93,16 @@ def census(records: DataFrame, writers: Sequence[AvroSchema]) -> DataFrame:
 def decode_avro_messages(
     spark: SparkSession, data_dir: str, version_no: int = 2, folder: str | None = None
 ) -> DataFrame:
-    """Decode the frames of a dataset's output topic into one version of the enriched schema."""
+    """Decode the frames of a dataset's output topic into one version of the enriched schema.
+
+    The 14 enriched fields keep their usual order, and the version's further fields follow them.
+    """
     registry = read_registry(spark, data_dir)
     reader = registry.get(ENRICHED_SUBJECT, version_no)
     folder = folder or scratch_folder(spark, "decoded-messages")
-    return decode_messages(enriched_topic(data_dir).read(spark), registry.family(), reader, folder).kept
+    decoded = decode_messages(enriched_topic(data_dir).read(spark), registry.family(), reader, folder).kept
+    usual = [name for name in ENRICHED.names if name in reader.names]
+    return decoded.select(*RECORD_ID, "schema_id", *usual, *(name for name in reader.names if name not in usual))
 
 
 def repair_enriched_stations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.functions.text import first_field, utf8_text
+from tripweave.functions.text import first_field
 from tripweave.operators.ordering import with_position
 from tripweave.operators.rows import top_per_key, totals
 from tripweave.sources.dataset import read_table
 from tripweave.sources.tables import BatchTable
 from tripweave.sources.text_files import read_lines, write_lines
-from tripweave.sources.topics import TRIP_TOPIC, FolderTopic, Topic, header, header_map
+from tripweave.sources.topics import TRIP_TOPIC, FolderTopic, Topic, as_text, header, header_map
 from tripweave.workspace import checkpointed, scratch_folder
 
 SAMPLE_SIZE = 100
@@ -72,11 +72,6 @@ def _publish(lines: DataFrame, topic: Topic, audit: BatchTable | None = None) ->
         audit.append(lines.select(key, value, F.lit(topic.name).alias("topic"), requested))
 
 
-def as_text(records: DataFrame) -> DataFrame:
-    """Topic records with their key and value read as UTF-8."""
-    return records.withColumns({name: utf8_text(name) for name in ("msg_key", "msg_value")})
-
-
 def publish_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a trial sample of a dataset's trip files to a new topic, and read the topic back."""
     folder = scratch_folder(spark, "trip-sample")

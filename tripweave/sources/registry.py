@@ -22,7 +22,8 @@ class SchemaRegistry:
     def read(cls, spark: SparkSession, path: str) -> Self:
         """Read a Parquet table of `SCHEMA_VERSION` rows, or a .json file exported from a schema registry.
 
-        The file holds one object, or a list of them, with `id`, `subject`, `version` and `schema`.
+        The file holds one object, or a list of them, with `id`, `subject`, `version` and `schema`, which is
+        either JSON text or the schema itself.
         """
         if path.endswith(".json"):
             layout = "id bigint, subject string, version int, schema string"

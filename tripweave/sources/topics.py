@@ -13,8 +13,9 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.functions.text import utf8_text
 from tripweave.operators.rows import totals
-from tripweave.schemas import TOPIC_RECORD
+from tripweave.schemas import RECORD_ID, TOPIC_RECORD
 from tripweave.sources.tables import BatchTable, stream_table
 
 TRIP_TOPIC = "trip"
@@ -38,6 +39,21 @@ def header(name: str, data_type: str = "string") -> Column:
     return F.col("headers")[name].cast(data_type).alias(name)
 
 
+def source_headers(*columns: str) -> Column:
+    """The `headers` of a republished record: the id that it had, and some more of its columns."""
+    return header_map({name: F.col(name) for name in (*RECORD_ID, *columns)}).alias("headers")
+
+
+def source_id() -> list[Column]:
+    """The id in a record's `source_headers`."""
+    return [header("msg_partition", "int"), header("msg_offset", "bigint")]
+
+
+def as_text(records: DataFrame) -> DataFrame:
+    """Topic records with their key and value read as UTF-8."""
+    return records.withColumns({name: utf8_text(name) for name in ("msg_key", "msg_value")})
+
+
 def _optional(messages: DataFrame, name: str, data_type: str) -> Column:
     return (F.col(name) if name in messages.columns else F.lit(None)).cast(data_type)
 

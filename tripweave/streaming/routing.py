@@ -1,31 +1,16 @@
-"""Streams that pass records on: to an archive, to a dead-letter output, as Avro, or without repeats."""
+"""Streams that pass records on: to an archive, to a dead-letter output, or without repeats."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripweave import sql_parts as sql
-from tripweave.avro_schemas import AvroSchema
 from tripweave.functions.dates import utc_day
 from tripweave.functions.text import lower_hex, utf8_text
-from tripweave.operators.conform import conform_by_name
-from tripweave.operators.formats import AvroFrame
-from tripweave.operators.frames import is_framed
-from tripweave.operators.lines import (
-    DEAD_LETTER,
-    dead_letters_of,
-    is_well_formed,
-    parse_lines,
-    parse_trip_records,
-    rejection_reason,
-    trip_records,
-    trips_of,
-)
-from tripweave.schemas import ENRICHED, RECORD_ID, RECORD_ID_DDL, STATION, TRIP, ddl
-from tripweave.sources.dataset import enriched_topic, read_registry, trip_topic
-from tripweave.sources.registry import ENRICHED_SUBJECT
+from tripweave.operators.lines import DEAD_LETTER, dead_letters_of, parse_trip_records, trip_records, trips_of
+from tripweave.schemas import RECORD_ID, RECORD_ID_DDL, TRIP, ddl
+from tripweave.sources.dataset import trip_topic
 from tripweave.sources.tables import BatchTable
-from tripweave.sources.topics import FolderTopic, Topic, header, header_map
 from tripweave.streaming.jobs import AggregateJob, MicroBatchJob, StreamJob
 from tripweave.workspace import cached, scratch_folder
 
@@ -76,54 +61,6 @@ class DeadLetterSplit(MicroBatchJob):
             self.dead_letters.append(dead_letters_of(rows), label)
 
 
-class AvroConversion(MicroBatchJob):
-    """Republishes a topic of plain lines and frames as frames only. Headers name each message's source.
-
-    Frames are passed on unchecked. In a station field of a line, the word 'null' stands for a null. Values
-    that cannot be converted go to `set_aside` with their bytes.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, target: Topic, schema: AvroSchema) -> None:
-        super().__init__(spark, folder)
-        self.set_aside = BatchTable(spark, f"{folder}/set_aside", f"{RECORD_ID_DDL}, msg_value binary, reason string")
-        self._target = target
-        self._schema = schema
-
-    def read(self) -> DataFrame:
-        """Each republished message as hexadecimal text, with its source and whether it was `converted`."""
-        return self._target.read(self.spark).select(
-            header("msg_partition", "int"),
-            header("msg_offset", "bigint"),
-            header("converted", "boolean"),
-            lower_hex("msg_value").alias("value_hex"),
-        )
-
-    def transform(self, records: DataFrame) -> DataFrame:
-        originals = records.select(*RECORD_ID, F.col("msg_value").alias("original"))
-        line = F.when(~is_framed("original"), utf8_text("original"))
-        return parse_lines(originals, line, ENRICHED, nullable=STATION.names, extra_fields=False)
-
-    def write_batch(self, rows: DataFrame, label: str) -> None:
-        record = [*RECORD_ID, "original"]
-        with cached(rows):
-            lines = rows.where(is_well_formed()).select(*record, *ENRICHED.names)
-            fitting, misfits = conform_by_name(lines, self._schema, record)
-            converted = AvroFrame(self._schema).write(fitting.drop("original"), "msg_value")
-            passed_on = rows.where(is_framed("original")).select(*RECORD_ID, F.col("original").alias("msg_value"))
-            self._target.append(_with_source(converted, True).unionByName(_with_source(passed_on, False)), label)
-
-            unreadable = rows.where(~is_well_formed() & ~is_framed("original").eqNullSafe(True))
-            rejects = misfits.select(*record, "reason").unionByName(
-                unreadable.select(*record, rejection_reason("original", ENRICHED).alias("reason"))
-            )
-            self.set_aside.append_any(rejects.withColumnRenamed("original", "msg_value"), label)
-
-
-def _with_source(messages: DataFrame, converted: bool) -> DataFrame:
-    source = {name: F.col(name) for name in RECORD_ID}
-    return messages.withColumn("headers", header_map({**source, "converted": F.lit(converted)}))
-
-
 class Deduplication(AggregateJob):
     """Appends each distinct trip of a topic to `trips` once, with the id of one record that holds it.
 
@@ -174,16 +111,6 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def convert_csv_topic_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish a dataset's output topic as Avro only, and read the new topic back."""
-    folder = scratch_folder(spark, "avro-conversion")
-    target = FolderTopic(f"{folder}/topic", "enriched_trip_avro")
-    schema = read_registry(spark, data_dir).get(ENRICHED_SUBJECT, 1)
-    job = AvroConversion(spark, folder, target, schema)
-    job.drain(enriched_topic(data_dir))
-    return job.read()
-
-
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct trip of a dataset's input topic on once."""
     job = Deduplication(spark, scratch_folder(spark, "distinct-trips"))
@@ -206,18 +133,3 @@ SELECT msg_partition, msg_offset, msg_time, lower(hex(msg_value)) AS value_hex,
        coalesce({TRIP.names}[bad_field] || ' is missing or no int', 'the record has no value') AS reason
 FROM trip_records WHERE NOT {sql.WELL_FORMED}
 """
-
-CONVERTED_TOPIC_SQL = f"""
-SELECT msg_partition, msg_offset, false AS converted, lower(hex(msg_value)) AS value_hex
-FROM enriched_topic WHERE hex(msg_value) LIKE '00%'
-UNION ALL
-SELECT msg_partition, msg_offset, true, {sql.ENRICHED_FRAME_HEX}
-FROM (SELECT *, {sql.typed_cells(ENRICHED.fields)}
-      FROM (SELECT *, list_transform(string_split(line, ','),
-                                     lambda cell, i: if(i > 6 AND cell = 'null', NULL, cell)) AS cells
-            FROM (SELECT *, {sql.text_of("msg_value")} AS line
-                  FROM enriched_topic WHERE hex(msg_value) NOT LIKE '00%')))
-WHERE len(cells) = 14 AND {sql.WELL_FORMED}
-  AND (cells[9] IS NULL) = (station_id IS NULL) AND (cells[12] IS NULL) = (lat IS NULL)
-  AND (cells[13] IS NULL) = (lon IS NULL) AND (cells[14] IS NULL) = (capacity IS NULL)
-"""

@@ -231,6 +231,13 @@ def stream_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_station_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each station's departures and arrivals in a dataset's input topic."""
+    job = StationBalance(spark, scratch_folder(spark, "station-balance"), read_table(spark, data_dir, "stations"))
+    job.drain(trip_topic(data_dir))
+    return job.read()
+
+
 def stream_sliding_system_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each system's trips and stations in a dataset's input topic, per hour and every 15 minutes."""
     job = SystemLoad(spark, scratch_folder(spark, "system-load"), read_table(spark, data_dir, "stations"))
@@ -256,6 +263,15 @@ SELECT start_station_code, date_trunc('hour', started) AS hour_start, name, coun
 FROM dated_trips LEFT JOIN station_of_code {sql.ON_START_CODE} GROUP BY ALL
 """
 
+STATION_BALANCE_SQL = f"""
+WITH {sql.STREAMED_TRIPS}, {sql.STATION_OF_CODE}
+SELECT station_code, count(*) FILTER (change < 0) AS n_departures, count(*) FILTER (change > 0) AS n_arrivals,
+       sum(change)::BIGINT AS net_bikes, max(msg_time) AS last_msg_time, capacity
+FROM (SELECT msg_time, unnest([start_station_code, end_station_code]) AS station_code,
+             unnest([-1, 1]) AS change FROM streamed_trips)
+LEFT JOIN station_of_code ON short_name = station_code::VARCHAR GROUP BY ALL
+"""
+
 SYSTEM_LOAD_SQL = f"""
 WITH {sql.STREAMED_TRIPS}, {sql.STATION_OF_CODE}
 SELECT system_id, time_bucket(INTERVAL 15 MINUTE, msg_time) - to_minutes(15 * back) AS window_start,
