@@ -58,7 +58,7 @@ def test_destinations_keep_up_with_each_stations_commonest(spark, data_dir, has_
 def test_demand_beats_repeating_last_week(spark, data_dir, has_patterns):
     known = brute_force.station_of_code(data_dir)
     training, test = training_and_test(data_dir, lambda trip: trip.start_station_code in known)
-    counts = Counter((trip.start_station_code, brute_force.readable(trip.start_date).date()) for trip in training + test)
+    counts = Counter((row.start_station_code, brute_force.readable(row.start_date).date()) for row in training + test)
     week = [HOLDOUT_START + datetime.timedelta(days=ahead) for ahead in range(7)]
     codes = {trip.start_station_code for trip in training}
     found = rows_of(forecast_station_demand(spark, data_dir))

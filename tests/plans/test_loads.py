@@ -22,7 +22,7 @@ def test_a_backfill_of_some_days_leaves_the_others_alone(spark, tmp_path):
 
     backfill.run(folder, frame(spark, "stations", numbered([station(1, "old")])))
     assert_same_rows(
-        backfill.set_aside.read().select("line_no", "reason"),
+        backfill.set_aside().select("line_no", "reason"),
         [(3, "no station has the start code"), (6, "end_station_code is missing or no int")],
     )
 
@@ -31,7 +31,7 @@ def test_a_backfill_of_some_days_leaves_the_others_alone(spark, tmp_path):
         backfill.read().select("trip_day", "name"),
         [(FIRST_DAY, "new"), (FIRST_DAY, "added"), (SECOND_DAY, "old"), (None, "old")],
     )
-    assert_same_rows(backfill.set_aside.read().select("line_text"), [("cut,1",)])
+    assert_same_rows(backfill.set_aside().select("line_text"), [("cut,1",)])
 
 
 def test_a_file_name_is_loaded_once_and_a_copy_counts_as_another_file(spark, tmp_path):

@@ -38,3 +38,9 @@ def test_only_real_changes_open_a_version(spark):
             (3, "renamed", moment(200_000), None),
         ],
     )
+
+
+def test_catching_up_loses_no_change_whose_id_a_double_cannot_hold(spark, tmp_path):
+    table, last_id = StationTable(spark, str(tmp_path)), 2**60 + 1
+    table.catch_up(frame(spark, "station_updates", [change(1, station(1)), change(last_id, station(2))]), loads=2)
+    assert_same_rows(table.read(), [(*station(1), 1), (*station(2), last_id)])

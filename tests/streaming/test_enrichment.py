@@ -79,7 +79,8 @@ def test_pairs_that_a_strict_schema_refuses_are_set_aside(spark, folder, station
     typed = [{**fields, "short_name": int(fields["short_name"])} for fields in fitting]
     frames = [(avro_frame(schema.schema_id, schema.schema_json, fields),) for fields in typed]
     assert_same_rows(target.read(spark).select("msg_value"), frames)
-    assert rows_of(job.misfits.read().select("name", "reason")) == [("Beta", f"{schema} needs a valid value in capacity")]
+    misfits = job.misfits.read().select("name", "reason")
+    assert rows_of(misfits) == [("Beta", f"{schema} needs a valid value in capacity")]
 
 
 def test_a_restart_repeats_nothing_and_a_replay_everything(spark, csv_job, inbox, target, drain_with_retry):

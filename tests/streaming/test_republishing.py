@@ -53,8 +53,8 @@ def test_a_topic_can_be_mended_in_place(spark, folder, inbox):
 
 
 def test_every_decodable_frame_is_written_again_under_the_later_schema(spark, data_dir):
-    writers, later = brute_force.enriched_schemas(data_dir), read_registry(spark, data_dir).get("enriched_trip-value", 2)
-    expected = []
+    later = read_registry(spark, data_dir).get("enriched_trip-value", 2)
+    writers, expected = brute_force.enriched_schemas(data_dir), []
     for record in brute_force.table(data_dir, "enriched_topic"):
         if fields := brute_force.enriched_fields(record.msg_value, writers):
             upgraded = brute_force.avro_frame(later.schema_id, later.schema_json, fields)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.lookup import Lookup
-from tripweave.operators.ordering import first_rows, with_position
+from tripweave.operators.ordering import blocks_for, first_rows, with_position
 from tripweave.operators.rows import totals
 from tripweave.operators.stations import with_code
 from tripweave.schemas import CODE, START
@@ -44,9 +44,10 @@ class PositionJoin:
 
     def pair(self, trips: DataFrame) -> DataFrame:
         """The columns of both sides and their common `pos`, one row per pair."""
-        if self._within:
-            return self._stations.join(with_position(trips, self._order, within=self._within))
-        return self._stations.join(first_rows(trips, self._order, self._stations.size.rows))
+        blocks = blocks_for(*totals(trips.groupBy(*self._within).count(), F.zeroifnull(F.max("count"))))
+        if blocks and not self._within:
+            return self._stations.join(first_rows(trips, self._order, self._stations.size.rows))
+        return self._stations.join(with_position(trips, self._order, within=self._within, blocks=blocks))
 
 
 def _numbered(stations: DataFrame) -> DataFrame:
@@ -54,4 +55,4 @@ def _numbered(stations: DataFrame) -> DataFrame:
     first, last, count = totals(stations, F.min("row_id"), F.max("row_id"), F.count("*"))
     if (first, last) == (0, count - 1):
         return stations.withColumn("pos", F.col("row_id"))
-    return checkpointed(with_position(stations, ["row_id"]))
+    return checkpointed(with_position(stations, ["row_id"], blocks=blocks_for(count)))

@@ -32,9 +32,20 @@ _Aggregate = Callable[[str], Column]
 _Levels = list[list[str]]
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str = "pos", within: Sequence[str] = ()) -> DataFrame:
+def blocks_for(largest_group: int) -> tuple[int, ...]:
+    """The blocks for groups of a known number of rows: none if they are no larger than one block."""
+    return () if largest_group <= 2 ** min(ID_BLOCKS) else ID_BLOCKS
+
+
+def with_position(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str = "pos",
+    within: Sequence[str] = (),
+    blocks: Sequence[int] = ID_BLOCKS,
+) -> DataFrame:
     """Number the rows of each `within` group from 0, without gaps."""
-    return with_sum_before(rows, within, order, F.lit(1), name)
+    return with_sum_before(rows, within, order, F.lit(1), name, blocks)
 
 
 def with_sum_before(
@@ -81,8 +92,8 @@ def _with_blocks(
 ) -> tuple[DataFrame, _Levels]:
     *major, minor = order
     columns = {f"_block{bits}": F.shiftright(F.col(minor).cast("long"), bits) for bits in blocks}
-    coarsest, *finer = columns
-    levels = [[*major, coarsest], *([block] for block in finer), [minor]]
+    coarsest, *finer = [*columns, minor]
+    levels = [[*major, coarsest], *([column] for column in finer)]
     return rows.withColumns({"_value": value, **columns}), levels
 
 

@@ -14,7 +14,7 @@ from tripweave.operators.stations import station_per_code, with_start_station
 from tripweave.schemas import CODE, ENRICHED, FILE_LINE, START, STATION, TRIP, ddl
 from tripweave.sources.tables import BatchTable, DailyTable, KeyedTable, new_label
 from tripweave.sources.text_files import list_files, read_lines
-from tripweave.workspace import cached, checkpointed
+from tripweave.workspace import checkpointed
 
 _REJECTED_LINE = f"{FILE_LINE}, reason string"
 
@@ -22,18 +22,21 @@ _REJECTED_LINE = f"{FILE_LINE}, reason string"
 class Backfill:
     """Enriched trips from the trip files, stored by start day. Trips with unreadable dates have a null day.
 
-    `set_aside` holds the malformed lines and the trips without a station.
+    The lines that are set aside are a partition of each day, so that one pass and one commit write both.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.trips = DailyTable(spark, f"{folder}/trips", f"trip_day date, {ddl(ENRICHED)}", "trip_day")
-        rejected = f"trip_day date, {_REJECTED_LINE}"
-        self.set_aside = DailyTable(spark, f"{folder}/set_aside", rejected, "trip_day")
+        layout = f"trip_day date, outcome string, {ddl(ENRICHED)}, line struct<{_REJECTED_LINE}>"
+        self._table = DailyTable(spark, folder, layout, "trip_day", also_by=["outcome"])
 
     def read(self) -> DataFrame:
         """One row per trip and station row."""
-        return self.trips.read()
+        return self._table.read().where(F.col("outcome") == "enriched").select("trip_day", *ENRICHED.names)
+
+    def set_aside(self) -> DataFrame:
+        """The malformed lines and the trips without a station, with a reason."""
+        return self._table.read().where(F.col("outcome") == "set_aside").select("trip_day", "line.*")
 
     def run(self, folder: str, stations: DataFrame, days: Collection[datetime.date] | None = None) -> None:
         """Enrich a folder of trip files by station code; replace the whole table, or only some days."""
@@ -47,10 +50,9 @@ class Backfill:
         reason = F.coalesce(rejection_reason("line_text"), F.lit("no station has the start code"))
         rejected = F.struct("file_name", "line_no", "line_text", reason.alias("reason"))
         day = wall_clock("start_date").cast("date").alias("trip_day")
-        outcomes = pairs.select(day, *ENRICHED.names, F.when(F.isnull("row_id"), rejected).alias("line"))
-        with cached(outcomes):
-            self.trips.replace(outcomes.where(F.isnull("line")).drop("line"), days)
-            self.set_aside.replace(outcomes.where(F.isnotnull("line")).select("trip_day", "line.*"), days)
+        outcome = F.when(F.isnull("row_id"), "set_aside").otherwise("enriched").alias("outcome")
+        line = F.when(F.isnull("row_id"), rejected).alias("line")
+        self._table.replace(pairs.select(day, outcome, *ENRICHED.names, line), days)
 
 
 class DistinctTrips:

@@ -1,7 +1,5 @@
 """Following a feed of station changes: the current table, and each station's history."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +57,12 @@ class StationTable:
 
     def catch_up(self, updates: DataFrame, loads: int) -> None:
         """Merge a backlog of the feed in the order of `update_id`, in `loads` loads of about equal size."""
-        update_id = F.col("update_id")
-        (last_ids,) = totals(updates, F.percentile_approx(update_id, [load / loads for load in range(1, loads + 1)]))
-        for after, last in pairwise([None, *(last_ids or [])]):
-            load = updates.where(update_id <= last)
-            self.merge(load if after is None else load.where(update_id > after))
+        shares = [load / loads for load in range(1, loads + 1)]
+        (last_ids,) = totals(updates, F.percentile_approx("update_id", shares))
+        # The estimates pass through doubles and may fall short, so the last load has no upper bound.
+        load_no = sum(((F.col("update_id") > last).cast("int") for last in (last_ids or [])[:-1]), F.lit(0))
+        for load in range(loads):
+            self.merge(updates.where(load_no == load))
 
 
 def station_timeline(stations: DataFrame, updates: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the 100 that Spark keeps, and each stream would keep its own.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Only hexadecimal digits ever change case here, and setting up the ICU tables takes seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

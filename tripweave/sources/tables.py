@@ -167,11 +167,14 @@ class KeyedTable:
 
 
 class DailyTable:
-    """A table partitioned by a date column, in which a write replaces whole days."""
+    """A table partitioned by a date column and then `also_by` others, in which a write replaces whole days."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, day_column: str, also_by: Sequence[str] = ()
+    ) -> None:
         self.log = BatchTable(spark, path, schema)
         self._day_column = day_column
+        self._partitioning = [day_column, *also_by]
 
     def replace(self, rows: DataFrame, days: Collection[datetime.date] | None = None) -> None:
         """Replace the whole table, or only the given days; a day without rows becomes empty."""
@@ -179,7 +182,7 @@ class DailyTable:
             rows = rows.where(F.col(self._day_column).isin(list(days)))
         with self.log.new_batch(f"{_REPLACES}1" if days is None else new_label()) as folder:
             # Rebalancing gives a small day one file and splits a large day over several tasks.
-            rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column).parquet(folder)
+            rows.hint("rebalance", *self._partitioning).write.partitionBy(*self._partitioning).parquet(folder)
             for day in days or ():
                 filesystem.make_folder(self.log.spark, f"{folder}/{self._day_column}={day}")
 

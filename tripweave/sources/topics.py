@@ -8,6 +8,7 @@ takes what the cluster's cores can hold, so that a long backlog is worked off in
 """
 
 from dataclasses import dataclass, field
+from typing import Self
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.text import utf8_text
 from tripweave.operators.rows import totals
 from tripweave.schemas import RECORD_ID, TOPIC_RECORD
+from tripweave.sources import filesystem
 from tripweave.sources.tables import BatchTable, stream_table
 
 TRIP_TOPIC = "trip"
@@ -66,6 +68,12 @@ class FolderTopic:
     name: str
     max_per_trigger: int | None = None
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, name: str) -> Self:
+        """Make the topic's folder unless it exists, so that it can be read before anything is sent."""
+        filesystem.make_folder(spark, path)
+        return cls(path, name)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All records."""
         return spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(self.path)

@@ -99,7 +99,7 @@ def convert_csv_topic_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish a dataset's output topic as Avro only, and read the new topic back."""
     folder = scratch_folder(spark, "avro-conversion")
     schema = read_registry(spark, data_dir).get(ENRICHED_SUBJECT, 1)
-    job = AvroConversion(spark, folder, FolderTopic(f"{folder}/topic", AVRO_TOPIC), schema)
+    job = AvroConversion(spark, folder, FolderTopic.create(spark, f"{folder}/topic", AVRO_TOPIC), schema)
     job.drain(enriched_topic(data_dir))
     return job.read()
 
@@ -107,7 +107,7 @@ def convert_csv_topic_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 def upgrade_avro_topic(spark: SparkSession, data_dir: str, version_no: int = 2) -> DataFrame:
     """Republish the frames of a dataset's output topic under one schema version, and read them back."""
     folder, registry = scratch_folder(spark, "schema-upgrade"), read_registry(spark, data_dir)
-    target = FolderTopic(f"{folder}/topic", AVRO_TOPIC)
+    target = FolderTopic.create(spark, f"{folder}/topic", AVRO_TOPIC)
     job = SchemaUpgrade(spark, folder, target, registry.get(ENRICHED_SUBJECT, version_no), registry.family())
     job.drain(enriched_topic(data_dir))
     return job.read()

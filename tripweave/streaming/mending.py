@@ -63,6 +63,6 @@ class Mending(MicroBatchJob):
 def mend_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the malformed records of a dataset's input topic where that is safe, and publish them again."""
     folder = scratch_folder(spark, "mending")
-    job = Mending(spark, folder, FolderTopic(f"{folder}/topic", TRIP_TOPIC))
+    job = Mending(spark, folder, FolderTopic.create(spark, f"{folder}/topic", TRIP_TOPIC))
     job.drain(trip_topic(data_dir))
     return job.read()

@@ -16,7 +16,7 @@ from tripweave.workspace import scratch_folder
 def enrich_fail_bad_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich a dataset's input topic strictly, and tell for each batch what reached the output topic."""
     folder = scratch_folder(spark, "strict-enrichment")
-    target = FolderTopic(f"{folder}/topic", ENRICHED_TOPIC)
+    target = FolderTopic.create(spark, f"{folder}/topic", ENRICHED_TOPIC)
     job = Enrichment(
         spark,
         folder,

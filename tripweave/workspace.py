@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 _FEWEST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 2_000_000
+_LOOP_SETTINGS = {
+    # Adaptive execution would plan anew after each shuffle, and forget how a checkpoint is partitioned.
+    "spark.sql.adaptive.enabled": False,
+    # Inferring filters is slow on long chains of joins, and finds none there.
+    "spark.sql.constraintPropagation.enabled": False,
+    # This lets the equal steps of one plan share their compiled code.
+    "spark.sql.codegen.useIdInClassName": False,
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -70,20 +78,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def fixed_partitions(rows: DataFrame) -> Iterator[None]:
-    """Give every shuffle of a loop the same number of partitions, chosen by counting its largest table.
-
-    Adaptive planning is off meanwhile, as it would plan anew after each shuffle and forget how a checkpoint
-    is partitioned. So is the inference of filters, which is slow on long chains of joins and finds nothing.
-    """
+    """Plan the passes of a loop once, with a number of partitions that suits its largest table, `rows`."""
     spark, count = rows.sparkSession, rows.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_ROWS_PER_TASK))
     partitions = max(1, busy_cores, math.ceil(count / _MOST_ROWS_PER_TASK))
-    settings = {
-        "spark.sql.shuffle.partitions": partitions,
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.constraintPropagation.enabled": False,
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions, **_LOOP_SETTINGS}):
         yield
 
 
