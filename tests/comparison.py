@@ -20,10 +20,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

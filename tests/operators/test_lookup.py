@@ -44,6 +44,16 @@ def test_no_task_gets_all_rows_of_a_hot_key(facts, names, as_if_large):
     assert largest_task_share(Lookup(names, ["code"]).join(facts, "left")) < 0.3
 
 
+def test_a_few_facts_meet_only_their_part_of_a_large_table(spark, configure):
+    configure({BROADCAST_LIMIT: "1k"})
+    large = Lookup(spark.range(1000).selectExpr("int(id) AS code", "id * id AS square"), ["code"])
+    few = frame(spark, "wanted int", [(3,), (3,), (None,), (5000,)])
+    narrowed = large.narrowed_to(few, ["wanted"])
+    assert (large.is_broadcast, narrowed.is_broadcast) == (False, True)
+    assert_same_rows(narrowed.join(few, "left", ["wanted"]), [(3, 9), (3, 9), (None, None), (5000, None)])
+    assert large.narrowed_to(large.table) is large
+
+
 def test_only_keys_that_would_fill_a_task_are_hot(facts):
     assert_same_rows(facts.where(HotKeys(facts, ["code"]).is_hot()).select("code").distinct(), [(7,), (None,)])
 

@@ -1,6 +1,8 @@
 import math
 import random
 
+import pytest
+
 from tests.comparison import assert_same_rows
 from tests.made_up import frame
 from tripweave.operators.neighbours import nearest_neighbours
@@ -12,21 +14,31 @@ def metres(a, b):
     return math.floor(2 * 6_371_000 * math.asin(math.sqrt(haversine)) + 0.5)
 
 
-def test_neighbours_equal_those_from_comparing_all_pairs(spark):
-    draw = random.Random(0)
+def around(draw, lat, lon, spread, count):
+    scattered = ((lat + spread * draw.uniform(-1, 1), lon + spread * draw.uniform(-1, 1)) for _ in range(count))
+    return [(north, (east + 180) % 360 - 180) for north, east in scattered]
 
-    def around(lat, lon, spread, count):
-        scattered = ((lat + spread * draw.uniform(-1, 1), lon + spread * draw.uniform(-1, 1)) for _ in range(count))
-        return [(north, (east + 180) % 360 - 180) for north, east in scattered]
 
-    dense_town = around(45.5, -73.5, 0.0001, 200) + around(45.5, -73.5, 0.02, 100)
-    one_spot = [(45.5, -73.5)] * 30 + around(45.6, -73.5, 1e-7, 30)
-    countryside = around(-33.9, 151.2, 0.05, 60)
-    date_line = around(10, 180, 0.01, 30)
+def all_over_the_globe(draw):
+    dense_town = around(draw, 45.5, -73.5, 0.0001, 200) + around(draw, 45.5, -73.5, 0.02, 100)
+    one_spot = [(45.5, -73.5)] * 30 + around(draw, 45.6, -73.5, 1e-7, 30)
+    countryside = around(draw, -33.9, 151.2, 0.05, 60)
+    date_line = around(draw, 10, 180, 0.01, 30)
     pole = [(90 - draw.uniform(0, 0.01), draw.uniform(-180, 180)) for _ in range(20)]
     spots = dense_town + one_spot + countryside + date_line + pole
     draw.shuffle(spots)
+    return spots
+
+
+def in_crowds(draw):
+    """Two crowds of about two metres, with ids in no order in one and from south to north in the other."""
+    onlookers = around(draw, 45.5, -73.5, 5e-5, 20)
+    return onlookers + around(draw, 45.5, -73.5, 1e-5, 300) + sorted(around(draw, -33.9, 151.2, 1e-5, 300))
+
 
+@pytest.mark.parametrize("scatter", [all_over_the_globe, in_crowds])
+def test_neighbours_equal_those_from_comparing_all_pairs(spark, scatter):
+    spots = scatter(random.Random(0))
     expected = []
     for number, spot in enumerate(spots):
         others = sorted((metres(spot, other), row_id) for row_id, other in enumerate(spots) if row_id != number)

@@ -1,5 +1,8 @@
 import gzip
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.made_up import BOM, frame, write_files
 from tripweave.sources.text_files import list_files, read_lines, write_lines
@@ -21,6 +24,13 @@ def test_lines_are_numbered_in_order_across_many_splits_without_a_shuffle(spark,
     assert_same_rows(read_lines(spark, folder, skip_header=True), numbered_lines(files, skipped=1))
 
 
+def test_lines_are_never_numbered_by_the_counts_of_other_splits(spark, configure, tmp_path):
+    lines = read_lines(spark, write_files(tmp_path, {"a.csv": ["line"] * 600}))
+    configure({"spark.sql.files.maxPartitionBytes": 700})
+    with pytest.raises(SparkRuntimeException, match="splits of a file changed"):
+        lines.count()
+
+
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"one\r\n  \r\ntwo"))
     assert_same_rows(read_lines(spark, str(tmp_path), skip_blank=True), numbered_lines({"a.csv.gz": ["one", "two"]}))

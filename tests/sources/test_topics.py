@@ -73,6 +73,7 @@ def test_kafka_is_read_from_the_earliest_record(spark, connector):
         "startingOffsets": "earliest",
         "includeHeaders": "true",
         "maxOffsetsPerTrigger": 10,
+        "maxRecordsPerPartition": 1_000_000,
     }
     assert records.dtypes == spark.createDataFrame([], TOPIC_RECORD).dtypes
     assert rows_of(records.select("msg_partition", "msg_offset", "msg_value", header("n"))) == [(3, 9, b"v", "1")]

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.brute_force import avro_frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import REGISTRY, deliver, frame, line, moment, numbered, record, station, trip, write_files
+from tripweave.operators.lookup import BROADCAST_LIMIT
 from tripweave.schemas import ENRICHED
 from tripweave.sources.stations import FixedStations, StationFolder
 from tripweave.sources.tables import BatchTable
@@ -55,6 +56,13 @@ def test_each_join_publishes_its_pairs_as_unkeyed_lines(spark, csv_job, inbox, t
     assert_published(spark, target, pairs)
 
 
+@pytest.mark.parametrize(("join", "second"), [(Join.KEY, GAMMA), (Join.POSITION, BETA)])
+def test_a_list_too_large_to_broadcast_gives_the_same_pairs(spark, configure, csv_job, inbox, target, join, second):
+    configure({BROADCAST_LIMIT: "500"})
+    csv_job(join=join).drain(deliver(inbox, RECORDS[:2]))
+    assert_published(spark, target, [(0, ALPHA), (1, second)])
+
+
 def test_batches_by_send_time_do_not_depend_on_delivery(spark, csv_job, inbox, target):
     early = [record(0, TRIPS[0], sent=9.9, partition=1), record(1, TRIPS[1], sent=10, partition=1)]
     job = csv_job(join=Join.POSITION, batch_seconds=10, preview_rows=1)

@@ -47,6 +47,13 @@ def test_files_are_published_enriched_and_replayed(run, values_in, capsys):
     assert_same_rows(values_in("enriched"), lines * 2)
 
 
+def test_republishing_sends_only_what_is_missing(run, values_in):
+    run("sample --files {0}/files --topic {0}/trip --out {0}/sample --size 1")
+    for _ in range(2):
+        run("republish --files {0}/files --topic {0}/trip")
+    assert_same_rows(values_in("trip"), [(line(fields),) for fields in TRIPS])
+
+
 def test_the_chain_shows_what_a_consumer_decodes(run, capsys):
     run("chain --files {0}/files --topic {0}/trip --stations {0}/stations --version 2 " + OUTPUT)
     shown = capsys.readouterr().out

@@ -40,6 +40,7 @@ STATEMENTS = {
     parsing.parse_enriched_lines: parsing.PARSED_ENRICHED_LINES_SQL,
     parsing.parse_trip_lines: parsing.PARSED_TRIP_LINES_SQL,
     publish.publish_trip_sample: publish.TRIP_SAMPLE_SQL,
+    publish.republish_lost_lines: publish.LOST_LINES_SQL,
     routing.archive_topic_text: routing.TEXT_ARCHIVE_SQL,
     routing.stream_dead_letters: routing.DEAD_LETTERS_SQL,
     station_activity.stream_hourly_departures: station_activity.HOURLY_DEPARTURES_SQL,

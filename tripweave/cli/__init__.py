@@ -15,5 +15,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tripweave").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    settings = {"spark.log.level": args.log_level, **dict(args.conf)}
+    spark = SparkSession.getActiveSession() or build_session(args.master, settings)
     args.action(Inputs(spark, args))

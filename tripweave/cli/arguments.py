@@ -18,6 +18,7 @@ def build_parser() -> ArgumentParser:
     """A parser whose result has the chosen command's function as `action`."""
     parser = ArgumentParser(prog="tripweave", description="Enrich bike-share trips with their stations.")
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
+    parser.add_argument("--log-level", default="WARN", help="of Spark's own log (default: %(default)s)")
     _add_settings(parser, "--conf", "a Spark setting")
     parser.set_defaults(max_per_trigger=None, partitions=1)
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -38,6 +39,8 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("--no-header", action="store_true", help="the files have no header line")
     publish.add_argument("--audit", help="table that lists every record sent")
 
+    command(commands.republish, _add_files, _add_topic)
+
     sample = command(commands.sample, _add_publishing, _add_batch_size)
     sample.add_argument("--out", required=True, help="new folder for the sample files")
     sample.add_argument("--size", type=int, default=SAMPLE_SIZE, help="lines per file (default: %(default)s)")

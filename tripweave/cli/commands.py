@@ -12,7 +12,7 @@ from tripweave.models.duration import train_duration_model
 from tripweave.models.membership import MembershipModel, train_membership_model
 from tripweave.operators.stations import station_places, station_zones
 from tripweave.plans.loads import Backfill, DistinctTrips, EnrichedTrips
-from tripweave.plans.publish import publish_files, publish_sample
+from tripweave.plans.publish import publish_files, publish_lost_lines, publish_sample
 from tripweave.plans.station_changes import StationTable
 from tripweave.schemas import STATION_UPDATE, TRIP_ROW
 from tripweave.sources.registry import SchemaRegistry
@@ -137,6 +137,12 @@ def publish(given: Inputs) -> None:
     publish_files(given.spark, args.files, given.input_topic(), audit, args.batch_size, skip_header=not args.no_header)
 
 
+def republish(given: Inputs) -> None:
+    """Publish only those lines of trip files that the input topic lacks, such as after a failed publish."""
+    topic = given.input_topic()
+    publish_lost_lines(read_lines(given.spark, given.args.files), topic.read(given.spark), topic)
+
+
 def sample(given: Inputs) -> None:
     """Write the first lines of the last month's files to a folder, and publish them."""
     args = given.args

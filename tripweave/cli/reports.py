@@ -67,6 +67,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         parsing.parse_trip_lines,
         profiles.cluster_station_profiles,
         publish.publish_trip_sample,
+        publish.republish_lost_lines,
         routing.archive_topic_text,
         routing.stream_dead_letters,
         routing.stream_dedupe_trips,

@@ -15,15 +15,12 @@ from tripweave.workspace import checkpointed
 
 GUESSES = 3
 
-# How much a ride from B to A says about rides from A to B, against a ride from A to B itself.
-_RETURN_WEIGHT = 0.1
-
 
 def likely_destinations(trips: DataFrame, stations: DataFrame, count: int = GUESSES) -> DataFrame:
     """For each known `start_station_code`, `guesses`: its `count` likeliest end codes, best first.
 
-    A station's own rides decide, helped by those in the other direction. Where these run out, its system's
-    commonest destinations follow, and then those of all systems.
+    A station's own rides decide. Where these run out, its system's commonest destinations follow, and then
+    those of all systems.
     """
     starts = checkpointed(station_per_code(stations, "system_id").withColumnRenamed(CODE, START))
     routes = checkpointed(
@@ -32,10 +29,7 @@ def likely_destinations(trips: DataFrame, stations: DataFrame, count: int = GUES
         .join(starts, START)
         .join(starts.select(F.col(START).alias(END)), END, "semi")
     )
-    returns = routes.where(F.col(START) != F.col(END)).select(
-        F.col(END).alias(START), F.col(START).alias(END), (F.col("weight") * _RETURN_WEIGHT).alias("weight")
-    )
-    of_station = _commonest(routes.drop("system_id").unionByName(returns), START, count, "of_station")
+    of_station = _commonest(routes, START, count, "of_station")
     of_system = Lookup(checkpointed(_commonest(routes, "system_id", count, "of_system")), ["system_id"])
     arrivals = routes.groupBy(END).agg(F.sum("weight").alias("weight"))
     of_all = F.lit([row[END] for row in arrivals.orderBy(F.desc("weight"), END).take(count)]).cast("array<int>")

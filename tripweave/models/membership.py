@@ -13,7 +13,7 @@ from tripweave.models.weights import load_weights, save_weights
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import totals
 from tripweave.operators.stations import station_places
-from tripweave.schemas import RECORD_ID, START
+from tripweave.schemas import CODE, RECORD_ID, START
 from tripweave.sources.dataset import read_tables, trip_topic
 from tripweave.sources.tables import write_table
 from tripweave.streaming.scoring import Scoring
@@ -36,11 +36,16 @@ def _step(value: Column, steps_per_unit: int, last_step: int) -> Column:
     return F.rint(F.when(steps > last_step, last_step).when(steps < -last_step, -last_step).otherwise(steps))
 
 
-def _with_inputs(trips: DataFrame, places: Lookup, odds: Lookup) -> DataFrame:
+def _with_odds(places: Lookup, odds: DataFrame) -> Lookup:
+    """Each code's place and `log_odds` in one table, which saves the trips a join."""
+    return Lookup(checkpointed(places.table.join(odds, CODE, "full")), [CODE])
+
+
+def _with_inputs(trips: DataFrame, stations: Lookup) -> DataFrame:
     """Add the model's inputs: a number in a few dozen steps, and two classes that count from 0."""
     # Seconds per metre where the distance is known, and else the duration in units of ten minutes.
     log_pace = F.log("duration_sec") - F.coalesce("log_distance", F.log(F.lit(600)))
-    rides = odds.join(with_route_features(trips, places), "left")
+    rides = with_route_features(trips, stations)
     rides = rides.withColumns({"second": date_seconds("start_date"), "log_pace": log_pace})
 
     hour = hour_of(F.col("second")) + 24 * is_weekend(day_of(F.col("second"))).cast("int")
@@ -48,7 +53,7 @@ def _with_inputs(trips: DataFrame, places: Lookup, odds: Lookup) -> DataFrame:
     pace = F.coalesce(_step(F.col("log_pace"), 6, _PACE_STEPS).cast("int") + _PACE_STEPS, F.lit(_PACE_CLASSES - 1))
     return rides.withColumns(
         {
-            "station_odds": _step(F.zeroifnull("log_odds"), 4, last_step=16) / 4,
+            "station_odds": _step(F.zeroifnull("start_log_odds"), 4, last_step=16) / 4,
             "hour_of_week": F.coalesce(hour, F.lit(_HOUR_CLASSES - 1)),
             "pace": kind * _PACE_CLASSES + pace,
         }
@@ -69,9 +74,9 @@ def train_membership_model(trips: DataFrame, places: Lookup, folder: str) -> Non
     overall = (members + 1) / (total + 2)
     share = (F.col("n_members") + _PRIOR_TRIPS * overall) / (F.col("n_trips") + _PRIOR_TRIPS)
     log_odds = F.log(share / (1 - share) * ((1 - overall) / overall)).alias("log_odds")
-    odds = Lookup(write_table(per_station.select(START, log_odds), f"{folder}/station_odds"), [START])
+    odds = write_table(per_station.select(F.col(START).alias(CODE), log_odds), f"{folder}/station_odds")
 
-    cells = _with_inputs(known, places, odds).groupBy(*_INPUTS, F.col("is_member").alias("label")).count()
+    cells = _with_inputs(known, _with_odds(places, odds)).groupBy(*_INPUTS, F.col("is_member").alias("label")).count()
     # Two assumed rides show the model both kinds of rider and the last classes, which the history may lack.
     assumed = trips.sparkSession.range(2).select(
         F.lit(0.0), F.lit(_HOUR_CLASSES - 1), F.lit(_RIDE_KINDS * _PACE_CLASSES - 1), "id", F.lit(1)
@@ -91,9 +96,8 @@ class MembershipModel:
     score_columns = "is_member int, member_score double"
 
     def __init__(self, spark: SparkSession, folder: str, places: Lookup) -> None:
-        self._places = places
         self._weights = load_weights(spark, f"{folder}/classifier")
-        self._odds = Lookup(spark.read.parquet(f"{folder}/station_odds"), [START])
+        self._stations = _with_odds(places, spark.read.parquet(f"{folder}/station_odds"))
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Each record's own `is_member`, and `member_score`: the chance of a member, not knowing that."""
@@ -106,7 +110,7 @@ class MembershipModel:
             + of_class[F.col("pace") + _HOUR_CLASSES]
         )
         chance = (1 / (1 + F.exp(-log_odds))).alias("member_score")
-        return _with_inputs(trips, self._places, self._odds).select(*RECORD_ID, "is_member", chance)
+        return _with_inputs(trips, self._stations).select(*RECORD_ID, "is_member", chance)
 
 
 def stream_score_membership(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

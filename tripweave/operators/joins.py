@@ -21,12 +21,19 @@ class KeyJoin:
     ) -> None:
         self._stations = Lookup(with_code(stations, station_key), [CODE])
         self._how = how
-        self._trip_key = trip_key
-        self.shuffles_trips = not self._stations.is_broadcast
+        self._on = [trip_key]
+        self.is_cheap_to_repeat = self._stations.is_broadcast
 
     def pair(self, trips: DataFrame) -> DataFrame:
         """The columns of both sides, one row per pair."""
-        return self._stations.join(trips, self._how, [self._trip_key])
+        return self._stations.join(trips, self._how, self._on)
+
+
+class MicroBatchKeyJoin(KeyJoin):
+    """A `KeyJoin` for one cached micro-batch after another, each of which meets only its own stations."""
+
+    def pair(self, trips: DataFrame) -> DataFrame:
+        return self._stations.narrowed_to(trips, self._on).join(trips, self._how, self._on)
 
 
 class PositionJoin:
@@ -35,7 +42,7 @@ class PositionJoin:
     Trips are counted anew in each `within` group, and those beyond the last station are dropped.
     """
 
-    shuffles_trips = True
+    is_cheap_to_repeat = False
 
     def __init__(self, stations: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> None:
         self._stations = Lookup(_numbered(stations), ["pos"])
@@ -44,10 +51,13 @@ class PositionJoin:
 
     def pair(self, trips: DataFrame) -> DataFrame:
         """The columns of both sides and their common `pos`, one row per pair."""
-        blocks = blocks_for(*totals(trips.groupBy(*self._within).count(), F.zeroifnull(F.max("count"))))
+        (most_trips,) = totals(trips.groupBy(*self._within).count(), F.zeroifnull(F.max("count")))
+        stations, blocks = self._stations, blocks_for(most_trips)
+        if not stations.is_broadcast and most_trips < stations.size.rows:
+            stations = Lookup(stations.table.where(F.col("pos") < most_trips), ["pos"])
         if blocks and not self._within:
-            return self._stations.join(first_rows(trips, self._order, self._stations.size.rows))
-        return self._stations.join(with_position(trips, self._order, within=self._within, blocks=blocks))
+            return stations.join(first_rows(trips, self._order, stations.size.rows))
+        return stations.join(with_position(trips, self._order, within=self._within, blocks=blocks))
 
 
 def _numbered(stations: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tripweave.operators.rows import totals
 from tripweave.operators.skew import HotKeys
+from tripweave.workspace import checkpointed
 
 BROADCAST_LIMIT = "spark.tripweave.broadcastLimit"
 
@@ -58,11 +59,22 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self._table = table
+        self.table = table
         self._keys = list(keys)
         self.size = measure(table)
         self.is_broadcast = self.size.bytes <= broadcast_limit(table.sparkSession)
 
+    def narrowed_to(self, facts: DataFrame, on: Sequence[str] | None = None) -> Self:
+        """A lookup that joins `facts` just as this one does, but is smaller if they have few keys.
+
+        A micro-batch needs little of a large table. Picking that out with a broadcast of its keys spares it
+        a shuffle of the whole table.
+        """
+        if self.is_broadcast:
+            return self
+        needed = Lookup(checkpointed(facts.select(*(on or self._keys)).toDF(*self._keys).distinct()), self._keys)
+        return type(self)(checkpointed(needed.join(self.table, "semi")), self._keys) if needed.is_broadcast else self
+
     def join(self, facts: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """Join `facts` to the table, by their columns `on` if these are not named like the keys."""
         if how not in ("inner", "left", "semi", "anti"):
@@ -78,7 +90,7 @@ class Lookup:
 
     def _join(self, facts: DataFrame, how: str, on: list[str], prefix: str, sampled: DataFrame) -> DataFrame:
         key_names = dict(zip(self._keys, on, strict=True))
-        table = self._table.toDF(*(key_names.get(column, prefix + column) for column in self._table.columns))
+        table = self.table.toDF(*(key_names.get(column, prefix + column) for column in self.table.columns))
         if self.is_broadcast:
             return facts.join(F.broadcast(table), on, how)
         if facts.isStreaming:

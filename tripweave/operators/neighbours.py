@@ -1,7 +1,10 @@
-"""Exact nearest neighbours on the globe, at a cost that does not grow with how densely places lie.
+"""Exact nearest neighbours on the globe, without comparing all the places of a dense town.
 
-A fixed grid compares all pairs in a cell, which is quadratic in a dense town. Here every site first learns
-from a pyramid of grids how far it must look at most, and then searches the grid of that cell size.
+A fixed grid compares all pairs in a cell, which is quadratic where places are dense. Here every site first
+learns from a pyramid of grids how far it must look at most, and then searches the grid of that cell size.
+
+Distances are whole metres, so finer grids stop helping where places crowd into less than half a metre. There
+the lowest ids win, and a site is compared only with the places whose ids are as low as its own cell's best.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +13,13 @@ from pyspark.sql import functions as F
 from tripweave.functions.geo import EARTH_RADIUS_M, distance_m, earth_centred
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import top_per_key
+from tripweave.operators.skew import HotKeys
 from tripweave.workspace import checkpointed, spilled
 
 _AXES = ("x", "y", "z")
 _CELL = ["level", "cell_x", "cell_y", "cell_z"]
-_FINEST_CELL_M = 0.5
+# The places of one such cell are all 0 m apart, and a place 0 m away lies within two cells.
+_FINEST_CELL_M = 0.26
 # Half a metre for the rounding of distances, and a millimetre for floating-point error.
 _SLACK_M = 0.501
 
@@ -28,16 +33,12 @@ def nearest_neighbours(places: DataFrame, label: str, count: int, radius_m: int)
     # Places with equal coordinates form a site and search once, for one more than needed, as each of them
     # finds itself. Beyond that many, no place of a site can be anyone's neighbour.
     wanted = count + 1
-    candidates = spilled(
-        top_per_key(places, ["lat", "lon"], ["row_id"], wanted).withColumns(
-            earth_centred(F.col("lat"), F.col("lon"))
-        )
-    )
-    top_level = int((radius_m + _SLACK_M) / _FINEST_CELL_M).bit_length()
-    gridded = candidates.withColumn("level", F.explode(F.lit(list(range(top_level + 1))))).withColumns(
-        {f"cell_{axis}": _cell(F.col(axis)) for axis in _AXES}
-    )
-    pairs = _pairs_in_reach(_with_reach(gridded, wanted, radius_m), gridded, label)
+    gridded = _on_all_grids(top_per_key(places, ["lat", "lon"], ["row_id"], wanted), radius_m)
+    pairs = _pairs_in_reach(_uncrowded_sites(gridded, wanted, radius_m), gridded, label)
+    finest = gridded.where(F.col("level") == 0)
+    if not (crowds := _crowds(finest, wanted)).isEmpty():
+        pairs = pairs.unionByName(_pairs_in_crowds(crowds, finest, label), allowMissingColumns=True)
+
     found = (
         top_per_key(pairs, ["lat", "lon"], ["distance_m", "row_id"], wanted)
         .groupBy("lat", "lon")
@@ -61,18 +62,28 @@ def _cell(metres: Column) -> Column:
     return F.floor(metres / (_FINEST_CELL_M * F.pow(2.0, "level")))
 
 
-def _with_reach(gridded: DataFrame, wanted: int, radius_m: int) -> DataFrame:
-    """Each site with `reach_m`: the far corner of the tightest box around it that holds enough places."""
+def _on_all_grids(candidates: DataFrame, radius_m: int) -> DataFrame:
+    """Each place in its cell of every grid, up to the first whose cells are as wide as the radius."""
+    stored = spilled(candidates.withColumns(earth_centred(F.col("lat"), F.col("lon"))))
+    top_level = int((radius_m + _SLACK_M) / _FINEST_CELL_M).bit_length()
+    levels = stored.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level))))
+    return levels.withColumns({f"cell_{axis}": _cell(F.col(axis)) for axis in _AXES})
+
+
+def _uncrowded_sites(gridded: DataFrame, wanted: int, radius_m: int) -> DataFrame:
+    """Sites with their `reach_m`: the far corner of the tightest box around each that holds enough places."""
     corners = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)]
     boxes = gridded.groupBy(*_CELL).agg(F.count("*").alias("n"), *corners).where(F.col("n") >= wanted)
     spans = (F.greatest(F.col(a) - F.col(f"min_{a}"), F.col(f"max_{a}") - F.col(a)) for a in _AXES)
     chord = F.sqrt(sum(span * span for span in spans))
     arc = 2 * EARTH_RADIUS_M * F.asin(F.min(chord) / (2 * EARTH_RADIUS_M))
+    is_crowded = F.bool_or((F.col("level") == 0) & F.isnotnull("n"))
     return (
-        gridded.where(F.col("rank") == 1)
-        .join(boxes, _CELL, "left")
+        Lookup(checkpointed(boxes), _CELL)
+        .join(gridded.where(F.col("rank") == 1), "left")
         .groupBy("lat", "lon", *_AXES)
-        .agg(F.floor(F.least(arc + _SLACK_M, F.lit(radius_m))).alias("reach_m"))
+        .agg(F.floor(F.least(arc + _SLACK_M, F.lit(radius_m))).alias("reach_m"), is_crowded.alias("is_crowded"))
+        .where(~F.col("is_crowded"))
     )
 
 
@@ -83,12 +94,31 @@ def _pairs_in_reach(sites: DataFrame, gridded: DataFrame, label: str) -> DataFra
     for axis in _AXES:
         cells = F.sequence(_cell(F.col(axis) - reach), _cell(F.col(axis) + reach))
         probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
-    places = gridded.select(*_CELL, "row_id", label, F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"))
-    metres = F.floor(distance_m(*map(F.col, ["lat", "lon", "to_lat", "to_lon"])) + 0.5).cast("int")
-    # Spark estimates exploded rows at their size before exploding, and would broadcast them.
-    return (
-        probes.join(places.hint("merge"), _CELL)
-        .withColumn("distance_m", metres)
-        .where(F.col("distance_m") <= F.col("reach_m"))
-        .select("lat", "lon", "distance_m", "row_id", label)
-    )
+    pairs = HotKeys(gridded, _CELL).join(_as_neighbours(gridded, label), probes)
+    return _with_distance(pairs).where(F.col("distance_m") <= F.col("reach_m"))
+
+
+def _crowds(finest: DataFrame, wanted: int) -> DataFrame:
+    """The finest cells that hold enough places, each with `last_id`: no neighbour of theirs has a higher one."""
+    best = top_per_key(finest.select(*_CELL, "row_id"), _CELL, ["row_id"], wanted)
+    return checkpointed(best.where(F.col("rank") == wanted).select(*_CELL, F.col("row_id").alias("last_id")))
+
+
+def _pairs_in_crowds(crowds: DataFrame, finest: DataFrame, label: str) -> DataFrame:
+    """Each site of a crowd with the places around it whose ids are low enough."""
+    around = crowds
+    for cell in (f"cell_{axis}" for axis in _AXES):
+        around = around.withColumn(cell, F.explode(F.sequence(F.col(cell) - 2, F.col(cell) + 2)))
+    nearby = Lookup(around, _CELL).join(_as_neighbours(finest, label))
+    contenders = checkpointed(nearby.where(F.col("row_id") <= F.col("last_id")).drop(*_CELL))
+    sites = Lookup(crowds, _CELL).join(finest.where(F.col("rank") == 1)).select("last_id", "lat", "lon")
+    return _with_distance(Lookup(contenders, ["last_id"]).join(sites)).where(F.col("distance_m") == 0)
+
+
+def _as_neighbours(gridded: DataFrame, label: str) -> DataFrame:
+    return gridded.select(*_CELL, "row_id", label, F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"))
+
+
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    metres = distance_m(*map(F.col, ["lat", "lon", "to_lat", "to_lon"]))
+    return pairs.withColumn("distance_m", F.floor(metres + 0.5).cast("int"))

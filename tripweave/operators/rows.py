@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_COPIES_PER_ROW = 10_000
+
 
 class Split(NamedTuple):
     """The rows that passed a check, and those that did not."""
@@ -62,6 +64,16 @@ def failing_unless(rows: DataFrame, holds: Column, message: Column) -> DataFrame
     return rows.where(F.when(holds, True).otherwise(F.raise_error(message)))
 
 
+def repeated(rows: DataFrame, count: Column) -> DataFrame:
+    """Each row `count` times. The copies of a much repeated row are made in portions, by many tasks."""
+    remaining = F.sequence(count, F.lit(1), F.lit(-_COPIES_PER_ROW))
+    portions = rows.where(count > 0).withColumn("_remaining", F.explode(remaining))
+    # Adaptive execution sees only how small the portions are, so the number of tasks is given.
+    spread = portions.repartition(rows.sparkSession.sparkContext.defaultParallelism, *portions.columns)
+    copies = F.sequence(F.lit(1), F.least("_remaining", F.lit(_COPIES_PER_ROW)))
+    return spread.withColumn("_copy", F.explode(copies)).select(*rows.columns)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Enriched trips in the forms that consumers take: a registered schema, CSV or Avro."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -11,8 +11,8 @@ from tripweave.operators.conform import conform_by_name, conform_by_position, po
 from tripweave.operators.formats import AvroRecord, PlainLine, QuotedLine, RecordFormat
 from tripweave.operators.joins import KeyJoin
 from tripweave.operators.rows import Split, any_of, other_columns
-from tripweave.plans.enrichment import INNER_KEY_JOIN_SQL, LEFT_KEY_JOIN_SQL, key_join_inner, key_join_left
-from tripweave.schemas import ENRICHED, STATION, TRIP
+from tripweave.plans.enrichment import INNER_KEY_JOIN_SQL, LEFT_KEY_JOIN_SQL, key_join_inner
+from tripweave.schemas import ENRICHED, START, STATION, TRIP
 from tripweave.sources.dataset import read_registry, read_tables
 from tripweave.sources.registry import ENRICHED_SUBJECT, SchemaRegistry
 from tripweave.workspace import scratch_folder
@@ -34,15 +34,21 @@ def enriched_records(trips: DataFrame, stations: DataFrame, schema: AvroSchema)
     return Split(record.write(kept, "body").select(*_PAIR_ID, "body"), refused)
 
 
-def schema_fit(rows: DataFrame, registry: SchemaRegistry) -> DataFrame:
-    """For each registered schema, whether the rows fit it by position and how many it would refuse.
+def schema_fit(trips: DataFrame, stations: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    """For each registered schema, whether the enriched trips fit it by position and how many it would refuse.
 
-    All schemas are checked in one pass over the rows.
+    Only a trip's start code and its nulls matter, so trips are counted by those before they meet the stations.
     """
+    blanked = {f.name: F.when(F.isnotnull(f.name), F.lit(0).cast(f.dataType)) for f in TRIP if f.name != START}
+    pairs = KeyJoin(stations, "left").pair(trips.withColumns(blanked).groupBy(*TRIP.names).count())
+
+    def n_rows(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
     verdicts = []
     for schema in registry.schemas:
-        fits = position_mismatch(rows.schema, schema) is None
-        refused = F.count_if(any_of(required_nulls(rows.schema, schema).values())) if fits else F.lit(None)
+        fits = position_mismatch(ENRICHED, schema) is None
+        refused = n_rows(any_of(required_nulls(ENRICHED, schema).values())) if fits else F.lit(None)
         verdicts.append(
             F.struct(
                 F.lit(schema.subject).alias("subject"),
@@ -50,11 +56,11 @@ def schema_fit(rows: DataFrame, registry: SchemaRegistry) -> DataFrame:
                 F.lit(schema.schema_id).cast("long").alias("schema_id"),
                 F.lit(len(schema.fields)).alias("n_fields"),
                 F.lit(fits).alias("fits"),
-                F.count("*").alias("n_rows"),
+                n_rows(F.lit(True)).alias("n_rows"),
                 refused.cast("long").alias("n_refused"),
             )
         )
-    return rows.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    return pairs.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def format_csv_plain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,7 @@ def avro_encode_by_name(
 
 def schema_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which registered schemas a dataset's enriched trips could switch to."""
-    return schema_fit(key_join_left(spark, data_dir).drop(*_PAIR_ID), read_registry(spark, data_dir))
+    return schema_fit(*read_tables(spark, data_dir, "trips", "stations"), read_registry(spark, data_dir))
 
 
 PLAIN_LINES_SQL = f"SELECT trip_id, row_id, {sql.PLAIN_LINE} AS csv_line FROM ({LEFT_KEY_JOIN_SQL})"

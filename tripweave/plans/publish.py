@@ -1,12 +1,14 @@
 """Publishing trip files to the input topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave import sql_parts as sql
 from tripweave.functions.text import first_field
 from tripweave.operators.ordering import with_position
-from tripweave.operators.rows import top_per_key, totals
-from tripweave.sources.dataset import read_table
+from tripweave.operators.rows import repeated, top_per_key, totals
+from tripweave.plans.delivery import line_differences
+from tripweave.sources.dataset import read_table, trip_topic
 from tripweave.sources.tables import BatchTable
 from tripweave.sources.text_files import read_lines, write_lines
 from tripweave.sources.topics import TRIP_TOPIC, FolderTopic, Topic, as_text, header, header_map
@@ -63,8 +65,22 @@ def publish_sample(
     _publish(with_position(sample.withColumn("headers", origin).drop("pos"), ["file_name", "line_no"]), topic)
 
 
+def publish_lost_lines(lines: DataFrame, records: DataFrame, topic: Topic) -> None:
+    """Send each data line of the files as many more times as it is missing from a topic's `records`.
+
+    This completes a publish that broke off, in no particular order. Sent to the topic that the records came
+    from, it is safe to repeat.
+    """
+    lost = repeated(line_differences(lines, records), F.col("n_in_files") - F.col("n_in_topic"))
+    topic.append(lost.select(*_key_and_value()))
+
+
+def _key_and_value() -> tuple[Column, Column]:
+    return first_field("line_text").alias("msg_key"), F.col("line_text").alias("msg_value")
+
+
 def _publish(lines: DataFrame, topic: Topic, audit: BatchTable | None = None) -> None:
-    key, value = first_field("line_text").alias("msg_key"), F.col("line_text").alias("msg_value")
+    key, value = _key_and_value()
     topic.append_in_order(lines.select("pos", key, value, "headers"))
     if audit is not None:
         # The job requests no partition; where a record goes is up to the topic.
@@ -82,6 +98,19 @@ def publish_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def republish_lost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lines of a dataset's trip files that never reached its input topic, and read them back."""
+    topic = FolderTopic(scratch_folder(spark, "lost-lines"), TRIP_TOPIC)
+    publish_lost_lines(read_table(spark, data_dir, "trip_lines"), trip_topic(data_dir).read(spark), topic)
+    return as_text(topic.read(spark)).select("topic", "msg_key", "msg_value")
+
+
+LOST_LINES_SQL = f"""
+WITH {sql.DATA_LINES}
+SELECT 'trip' AS topic, split_part(line_text, ',', 1) AS msg_key, line_text AS msg_value
+FROM (SELECT line_text FROM data_lines EXCEPT ALL SELECT {sql.text_of("msg_value")} FROM trip_topic)
+"""
+
 TRIP_SAMPLE_SQL = """
 SELECT file_name, pos, pos // 10 AS batch_no, split_part(line_text, ',', 1) AS msg_key, line_text AS msg_value
 FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 2 AS pos

@@ -102,13 +102,13 @@ def daily_flow(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def fleet_peaks(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Per system and day: the trips started, the most bikes on the road at once, and when that was."""
-    rides = with_start_station(trips.where(F.col("duration_sec") > 0), stations, "system_id")
+    rides = with_start_station(dated_trips(trips.where(F.col("duration_sec") > 0)), stations, "system_id")
     events = F.array(
         F.struct(F.col("start_sec").alias("second"), F.lit(True).alias("starts")),
         F.struct((F.col("start_sec") + F.col("duration_sec")).alias("second"), F.lit(False).alias("starts")),
     )
     seconds = (
-        dated_trips(rides.where(F.isnotnull("system_id")))
+        rides.where(F.isnotnull("system_id"))
         .select("system_id", F.inline(events))
         .groupBy("system_id", "second")
         .agg(F.count_if("starts").alias("started"), F.count_if(~F.col("starts")).alias("ended"))

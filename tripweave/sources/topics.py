@@ -25,6 +25,8 @@ ENRICHED_TOPIC = "enriched_trip"
 
 _PACED_BYTES_PER_CORE = 256 * 2**20
 _PACED_RECORDS_PER_CORE = 5_000_000
+# Without this limit, one task would read all that a Kafka partition holds.
+_RECORDS_PER_TASK = 1_000_000
 _SENDER_TIME = 0
 # `monotonically_increasing_id` keeps a row's number within its task in the low 33 bits.
 _ROW_IN_TASK = 2**33 - 1
@@ -163,7 +165,13 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _subscription(self) -> dict[str, str | int]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true", **self._connection()}
+        return {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            "maxRecordsPerPartition": _RECORDS_PER_TASK,
+            **self._connection(),
+        }
 
     def _send(self, messages: DataFrame, partition: Column) -> None:
         records = messages.select(

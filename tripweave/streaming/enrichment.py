@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripweave.functions.dates import interval_start
-from tripweave.operators.joins import KeyJoin, PositionJoin
+from tripweave.operators.joins import MicroBatchKeyJoin, PositionJoin
 from tripweave.operators.lines import DEAD_LETTER, dead_letters_of, is_well_formed, parse_trip_records, trips_of
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import first_per_key, top_per_key
@@ -85,7 +85,7 @@ class Enrichment(MicroBatchJob):
         self._output = output
         self._rules = replace(rules, join=Join(rules.join), on_malformed=OnMalformed(rules.on_malformed))
         self._list_in_force: DataFrame | None = None
-        self._join: KeyJoin | PositionJoin | None = None
+        self._join: MicroBatchKeyJoin | PositionJoin | None = None
 
     def start(self, source: Topic, every_sec: float | None = None) -> StreamingQuery:
         if self._rules.batch_seconds:
@@ -109,7 +109,7 @@ class Enrichment(MicroBatchJob):
         with cached(rows):
             pairs = join.pair(self._admitted_trips(rows, label))
             # Looking stations up again in a broadcast is cheaper than caching the pairs; a shuffle is not.
-            with cached(pairs) if join.shuffles_trips else nullcontext():
+            with nullcontext() if join.is_cheap_to_repeat else cached(pairs):
                 admitted, misfits = self._output.admit(pairs)
                 self._output.write(admitted, label)
                 self.misfits.append_any(misfits, label)
@@ -124,7 +124,7 @@ class Enrichment(MicroBatchJob):
     def _progress_folder(self) -> str:
         return f"{self.folder}/progress/{self._pass_no()}"
 
-    def _current_join(self) -> KeyJoin | PositionJoin:
+    def _current_join(self) -> MicroBatchKeyJoin | PositionJoin:
         """The join holds a snapshot, so a batch sees one list even if that is replaced meanwhile."""
         stations = self._stations.current()
         if stations is not self._list_in_force:
@@ -133,7 +133,7 @@ class Enrichment(MicroBatchJob):
             if self._rules.join == Join.POSITION:
                 self._join = PositionJoin(prepared, RECORD_ID, ["batch_start"] if self._rules.batch_seconds else [])
             else:
-                self._join = KeyJoin(prepared, "left" if self._rules.join == Join.KEY_LEFT else "inner")
+                self._join = MicroBatchKeyJoin(prepared, "left" if self._rules.join == Join.KEY_LEFT else "inner")
             self._list_in_force = stations
         return self._join
 

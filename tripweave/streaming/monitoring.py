@@ -9,7 +9,7 @@ from tripweave import sql_parts as sql
 from tripweave.avro_schemas import AvroSchema
 from tripweave.functions.dates import DAY_SEC, HOUR_SEC, MICROS, interval_start
 from tripweave.operators.formats import PlainLine
-from tripweave.operators.joins import KeyJoin
+from tripweave.operators.joins import MicroBatchKeyJoin
 from tripweave.operators.lines import trip_records
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.ordering import with_max_before
@@ -47,7 +47,7 @@ class PreviewLog(MicroBatchJob):
         lines: int = PREVIEW_ROWS,
     ) -> None:
         super().__init__(spark, folder)
-        self._join = KeyJoin(stations)
+        self._join = MicroBatchKeyJoin(stations)
         self._batch_seconds = batch_seconds
         self._lines = lines
         self._log = BatchTable(spark, f"{folder}/previews", _PREVIEW)

@@ -18,7 +18,7 @@ from tripweave.schemas import CODE, END, START
 from tripweave.sources.dataset import read_table, trip_topic
 from tripweave.sources.tables import BatchTable, KeyedTable
 from tripweave.streaming.jobs import AggregateJob, MicroBatchJob
-from tripweave.workspace import checkpointed, scratch_folder
+from tripweave.workspace import cached, checkpointed, scratch_folder
 
 _RIDERS = "n_trips bigint, n_member_trips bigint"
 _HOUR = f"{START} int, hour_start timestamp, name string, {_RIDERS}, total_duration_sec bigint"
@@ -30,12 +30,17 @@ _LOAD_WINDOW = "system_id string, window_start timestamp, n_trips bigint, n_stat
 _BURST = f"{START} int, first_sec bigint, last_sec bigint, {_RIDERS}"
 
 
-class _LiveAggregate(AggregateJob):
-    """An aggregate whose changed rows are upserted into a stored table after each micro-batch."""
+class _StationAggregate(AggregateJob):
+    """An aggregate whose changed rows are upserted into a stored table after each micro-batch.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str]) -> None:
+    The first of its `keys` is a code, and the rows are stored with that code's columns of `stations`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str], stations: Lookup) -> None:
         super().__init__(spark, folder)
         self._table = KeyedTable(spark, f"{folder}/table", schema, keys)
+        self._stations = stations
+        self._code = keys[:1]
 
     def read(self) -> DataFrame:
         """The table as the last micro-batch left it."""
@@ -45,19 +50,20 @@ class _LiveAggregate(AggregateJob):
         return self._table.log.has(label)
 
     def _store(self, changed: DataFrame, label: str) -> None:
-        self._table.upsert(changed, label)
+        with cached(changed):
+            stations = self._stations.narrowed_to(changed, self._code)
+            self._table.upsert(stations.join(changed, "left", self._code), label)
 
 
-class HourlyDepartures(_LiveAggregate):
+class HourlyDepartures(_StationAggregate):
     """Departures per start station and hour, by when the trips began, corrected as late trips arrive."""
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame) -> None:
-        super().__init__(spark, folder, _HOUR, [START, "hour_start"])
-        self._stations = stations
+        super().__init__(spark, folder, _HOUR, [START, "hour_start"], station_lookup(stations, "name"))
 
     def transform(self, records: DataFrame) -> DataFrame:
         hour_start = F.timestamp_seconds(floor_to(F.col("start_sec"), HOUR_SEC)).alias("hour_start")
-        hours = (
+        return (
             dated_trips(trip_records(records))
             .groupBy(START, hour_start)
             .agg(
@@ -66,22 +72,20 @@ class HourlyDepartures(_LiveAggregate):
                 F.sum(F.greatest("duration_sec", F.lit(0))).alias("total_duration_sec"),
             )
         )
-        return station_lookup(self._stations, "name").join(hours, "left", [START])
 
 
-class StationBalance(_LiveAggregate):
+class StationBalance(_StationAggregate):
     """The departures, arrivals and net gain of bikes of each code that occurs, known or not."""
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame) -> None:
-        super().__init__(spark, folder, _BALANCE, [CODE])
-        self._stations = stations
+        super().__init__(spark, folder, _BALANCE, [CODE], station_lookup(stations, "capacity"))
 
     def transform(self, records: DataFrame) -> DataFrame:
         moves = F.array(
             F.struct(F.col(START).alias(CODE), F.lit(-1).alias("change")),
             F.struct(F.col(END).alias(CODE), F.lit(1).alias("change")),
         )
-        balances = (
+        return (
             trip_records(records)
             .select("msg_time", F.inline(moves))
             .groupBy(CODE)
@@ -92,7 +96,6 @@ class StationBalance(_LiveAggregate):
                 F.max("msg_time").alias("last_msg_time"),
             )
         )
-        return station_lookup(self._stations, "capacity").join(balances, "left")
 
 
 class SystemLoad(MicroBatchJob):
@@ -124,7 +127,8 @@ class SystemLoad(MicroBatchJob):
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         counts = rows.groupBy(START, "step").agg(F.count("*").alias("n_trips"))
-        self._counts.append(self._systems.join(counts, "left", [START]), label)
+        systems = self._systems.narrowed_to(rows, [START])
+        self._counts.append(systems.join(counts, "left", [START]), label)
         windows = (
             self._counts_of_touched_windows(label)
             .groupBy("system_id", "window_start")

@@ -30,7 +30,8 @@ class AsOfEnrichment(MicroBatchJob):
         super().__init__(spark, folder)
         self.trips = BatchTable(spark, f"{folder}/trips", _ENRICHED_RECORD)
         timeline = with_code(station_timeline(stations, updates))
-        self._versions = checkpointed(timeline.select(F.col(CODE).alias(START), "time_us", "station", "update_id"))
+        versions = timeline.select(F.col(CODE).alias(START), "time_us", "station", "update_id")
+        self._versions = Lookup(checkpointed(versions), [START])
 
     def read(self) -> DataFrame:
         """The enriched trips so far."""
@@ -41,7 +42,8 @@ class AsOfEnrichment(MicroBatchJob):
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         with cached(rows):
-            enriched = as_of_join(rows, self._versions, [START], "time_us", period=HOUR_SEC * MICROS)
+            versions = self._versions.narrowed_to(rows).table
+            enriched = as_of_join(rows, versions, [START], "time_us", period=HOUR_SEC * MICROS)
             self.trips.append(enriched.select(*RECORD_ID, *TRIP.names, "station.*", "update_id"), label)
 
 
@@ -76,7 +78,8 @@ class TripParking(MicroBatchJob):
         )
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        with cached(self._listed.join(rows, "anti", [START])) as unlisted:
+        listed = self._listed.narrowed_to(rows, [START])
+        with cached(listed.join(rows, "anti", [START])) as unlisted:
             self._note_arrivals(unlisted.where(F.isnotnull("update_id")), label)
             trips = unlisted.where(F.isnull("update_id")).select(*RECORD_ID, *TRIP.names)
             arrived = Lookup(self._arrived.read(), [START])
