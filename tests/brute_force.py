@@ -6,7 +6,7 @@ import json
 import math
 import re
 import struct
-from collections import namedtuple
+from collections import Counter, defaultdict, namedtuple
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -170,3 +170,37 @@ def components(nodes: set, links: set[tuple]) -> list[tuple]:
         found += [(node, min(group), len(group)) for node in group]
         left -= group
     return found
+
+
+def modularity(weights: dict[tuple, int], community: dict) -> float:
+    """The share of the weight that stays in a community, less what random links would give."""
+    total, volumes = sum(weights.values()), Counter()
+    for link, weight in weights.items():
+        for node in link:
+            volumes[community[node]] += weight / (2 * total)
+    inside = sum(weight for (a, b), weight in weights.items() if community[a] == community[b])
+    return inside / total - sum(volume**2 for volume in volumes.values())
+
+
+def louvain(weights: dict[tuple, int]) -> dict:
+    """Each node's community, from moving one node at a time."""
+    total, ties = 2 * sum(weights.values()), defaultdict(Counter)
+    for (a, b), weight in weights.items():
+        ties[a][b] += weight
+        ties[b][a] += weight
+    community, volumes = {node: node for node in ties}, {node: ties[node].total() for node in ties}
+    for node in list(ties) * 10:
+        degree, pulls = ties[node].total(), Counter({community[node]: 0})
+        for other in ties[node].keys() - {node}:
+            pulls[community[other]] += ties[node][other]
+        volumes[community[node]] -= degree
+        community[node] = max(pulls, key=lambda option: pulls[option] * total - volumes[option] * degree)
+        volumes[community[node]] += degree
+    if len(set(community.values())) == len(ties):
+        return community
+
+    contracted = Counter()
+    for (a, b), weight in weights.items():
+        contracted[community[a], community[b]] += weight
+    onward = louvain(contracted)
+    return {node: onward[community[node]] for node in ties}

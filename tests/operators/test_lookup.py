@@ -39,6 +39,11 @@ def test_a_salted_join_equals_a_plain_one(facts, names, as_if_large, how):
     assert_same_rows(Lookup(names, ["code"]).join(facts, how), rows_of(facts.join(names, "code", how)))
 
 
+def test_a_salted_join_matches_keys_of_another_width(facts, names, as_if_large):
+    wide = facts.withColumn("code", facts.code.cast("long"))
+    assert_same_rows(Lookup(names, ["code"]).join(wide), rows_of(facts.join(names, "code")))
+
+
 def test_no_task_gets_all_rows_of_a_hot_key(facts, names, as_if_large):
     assert largest_task_share(facts.join(names, "code", "left")) > 0.6
     assert largest_task_share(Lookup(names, ["code"]).join(facts, "left")) < 0.3
@@ -48,9 +53,10 @@ def test_a_few_facts_meet_only_their_part_of_a_large_table(spark, configure):
     configure({BROADCAST_LIMIT: "1k"})
     large = Lookup(spark.range(1000).selectExpr("int(id) AS code", "id * id AS square"), ["code"])
     few = frame(spark, "wanted int", [(3,), (3,), (None,), (5000,)])
-    narrowed = large.narrowed_to(few, ["wanted"])
-    assert (large.is_broadcast, narrowed.is_broadcast) == (False, True)
-    assert_same_rows(narrowed.join(few, "left", ["wanted"]), [(3, 9), (3, 9), (None, None), (5000, None)])
+    joined = large.join(few, "left", ["wanted"])
+    assert not large.is_broadcast
+    assert "hashpartitioning" not in plan_of(joined)
+    assert_same_rows(joined, [(3, 9), (3, 9), (None, None), (5000, None)])
     assert large.narrowed_to(large.table) is large
 
 

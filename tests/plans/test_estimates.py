@@ -62,8 +62,9 @@ def test_a_sample_draws_evenly_from_the_whole_of_each_system(spark, data_dir):
     assert statistics.mean(drawn) == pytest.approx(0.5, abs=1.5 / len(drawn) ** 0.5)
 
 
-def test_the_seed_alone_decides_a_sample(spark, odd_dir):
+def test_the_seed_alone_decides_a_sample(spark, odd_dir, request):
     trips, stations = read_tables(spark, odd_dir, "trips", "stations")
     sample = rows_of(estimates.system_sample(trips, stations, size=5))
+    request.getfixturevalue("as_if_large")
     assert_same_rows(estimates.system_sample(trips.repartition(7), stations, size=5), sample)
     assert set(rows_of(estimates.system_sample(trips, stations, size=5, seed=1))) != set(sample)

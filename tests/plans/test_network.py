@@ -5,7 +5,7 @@ from itertools import permutations
 import pytest
 
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import numbered, station, trip, write_dataset
 from tripweave.plans import network
 
@@ -55,6 +55,20 @@ def test_ride_times_follow_median_routes_from_each_systems_busiest_station(spark
     assert_same_rows(network.ride_time_from_hub(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("data_dir", ["sample_dir"], indirect=True)
+def test_zones_are_nearly_as_good_as_those_from_moving_one_station_at_a_time(spark, data_dir, stations, links):
+    networks = defaultdict(dict)
+    for (start, end), durations in links.items():
+        if (system := stations[start].system_id) is not None and system == stations[end].system_id:
+            networks[system][start, end] = len(durations)
+    zones = dict(rows_of(network.station_communities(spark, data_dir).select("station_code", "zone")))
+
+    def quality(divide):
+        return sum(sum(net.values()) * brute_force.modularity(net, divide(net)) for net in networks.values())
+
+    assert quality(lambda _: zones) >= 0.9 * quality(brute_force.louvain)
+
+
 def test_zones_follow_the_trips_but_never_cross_systems(spark, tmp_path):
     stations = [station(code) for code in range(1, 8)] + [station(code, system="other") for code in (8, 9)]
     within = [route for zone in ((1, 2, 3), (4, 5, 6), (8, 9)) for route in permutations(zone, 2)]

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.graphs import Adjacency, both_ways, contracted, groups_after, is_loop, loops, nodes_of
+from tripweave.operators.graphs import Adjacency, both_ways, contracted, groups_after, loops, nodes_of
 from tripweave.operators.rows import totals
-from tripweave.operators.skew import HotKeys
+from tripweave.operators.skew import with_group_sum
 from tripweave.workspace import checkpointed, fixed_partitions, spilled
 
 
-def find_communities(nodes: DataFrame, links: DataFrame, resolution: float = 1.0, sweeps: int = 4) -> DataFrame:
+def find_communities(nodes: DataFrame, links: DataFrame, resolution: float = 1.0, sweeps: int = 2) -> DataFrame:
     """Each `node` with the `lowest` node of its community and the community's `size`.
 
     The `weight` of a link is its share of the network that it belongs to, so separate networks of any
     sizes can be divided in one run. A higher `resolution` gives smaller communities. Nodes move between
-    communities for up to `sweeps` sweeps; then each community becomes one node, until none merge any more.
+    communities for `sweeps` sweeps; then each community becomes one node, until none merge any more.
     """
     links = spilled(links.select("src", "dst", (F.col("weight") / 2).alias("weight")))
     ties = both_ways(links).unionByName(loops(nodes_of(links)).withColumn("weight", F.lit(0.0)))
@@ -36,35 +36,29 @@ def _move_nodes(ties: Adjacency, resolution: float, sweeps: int) -> DataFrame:
     degrees = ties.links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     members = degrees.withColumn("leader", F.col("node"))
     with_volumes = members.withColumn("volume", F.col("degree"))
-    for sweep in range(sweeps):
-        members = checkpointed(_sweep(ties, with_volumes, resolution, upwards=sweep % 2 == 1))
-        if members.where("restless").isEmpty():
-            break
-        volumes = members.groupBy("leader").agg(F.sum("degree").alias("volume"))
-        with_volumes = HotKeys(members, ["leader"]).join(members.drop("restless"), volumes)
+    for _ in range(sweeps):
+        members = checkpointed(_sweep(ties, members, with_volumes, resolution))
+        with_volumes = with_group_sum(members, "leader", "degree", "volume", row_id="node")
     return members
 
 
-def _sweep(ties: Adjacency, members: DataFrame, resolution: float, upwards: bool) -> DataFrame:
-    """Move every node to the neighbouring community that raises modularity most.
+def _sweep(ties: Adjacency, members: DataFrame, with_volumes: DataFrame, resolution: float) -> DataFrame:
+    """Move each node to the neighbouring community that raises modularity most, if that one is the larger.
 
-    All nodes move at once, so two could swap places forever. Each sweep therefore allows moves in only one
-    direction of a fixed, scrambled order of the communities.
+    All nodes move at once. Without that condition they would swap places, or join a community just as its
+    members leave it. A node whose best choice is smaller waits; its second best would spoil the result.
     """
-    options = (
-        ties.follow(members.drop("degree"))
-        .groupBy(F.col("dst").alias("node"), F.col("leader").alias("option"))
-        .agg(F.sum(F.when(is_loop(), 0.0).otherwise(F.col("weight"))).alias("pull"), F.max("volume").alias("volume"))
-        .join(members.select("node", "degree", "leader").hint("merge"), "node")
-    )
-    stays = F.col("option") == F.col("leader")
-    volume_of_others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    # Rounded, so that the order in which doubles were summed cannot decide a tie.
-    gain = F.rint(1e9 * (F.col("pull") / F.col("degree") - resolution * volume_of_others))
-    choice = F.struct(gain, stays.alias("stays"), "option")
-    is_allowed = stays | ((F.xxhash64("option") > F.xxhash64("leader")) == upwards)
-    return options.groupBy("node").agg(
-        F.max("degree").alias("degree"),
-        F.max(F.when(is_allowed, choice))["option"].alias("leader"),
-        (~F.max(choice)["stays"]).alias("restless"),
+    # Both are rounded, so that the order in which doubles were summed cannot decide a tie.
+    gain = f"rint(1e9 * (pull / degree - {resolution:e} * (volume - if(option = leader, degree, 0))))"
+    size = "struct(rint(1e12 * volume) AS volume, option)"
+    return (
+        ties.follow(with_volumes.drop("degree"))
+        .withColumnsRenamed({"dst": "node", "leader": "option"})
+        .groupBy("node", "option")
+        .agg(F.expr("sum(if(src = node, 0, weight)) AS pull"), F.expr("max(volume) AS volume"))
+        .join(members.hint("merge"), "node")
+        .selectExpr("node", "degree", f"{gain} AS gain", "option = leader AS stays", f"{size} AS size")
+        .groupBy("node", "degree")
+        .agg(F.expr("max(struct(gain, stays, size)).size AS best"), F.expr("max(size) FILTER (WHERE stays) AS own"))
+        .selectExpr("node", "degree", "greatest(best, own).option AS leader")
     )

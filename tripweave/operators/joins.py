@@ -29,13 +29,6 @@ class KeyJoin:
         return self._stations.join(trips, self._how, self._on)
 
 
-class MicroBatchKeyJoin(KeyJoin):
-    """A `KeyJoin` for one cached micro-batch after another, each of which meets only its own stations."""
-
-    def pair(self, trips: DataFrame) -> DataFrame:
-        return self._stations.narrowed_to(trips, self._on).join(trips, self._how, self._on)
-
-
 class PositionJoin:
     """Pairs the i-th trip by `order` with the i-th station by `row_id`, whatever their codes.
 
@@ -52,12 +45,12 @@ class PositionJoin:
     def pair(self, trips: DataFrame) -> DataFrame:
         """The columns of both sides and their common `pos`, one row per pair."""
         (most_trips,) = totals(trips.groupBy(*self._within).count(), F.zeroifnull(F.max("count")))
-        stations, blocks = self._stations, blocks_for(most_trips)
-        if not stations.is_broadcast and most_trips < stations.size.rows:
-            stations = Lookup(stations.table.where(F.col("pos") < most_trips), ["pos"])
-        if blocks and not self._within:
-            return stations.join(first_rows(trips, self._order, stations.size.rows))
-        return stations.join(with_position(trips, self._order, within=self._within, blocks=blocks))
+        stations, most_pairs = self._stations, min(most_trips, self._stations.size.rows)
+        if not stations.is_broadcast and most_pairs < stations.size.rows:
+            stations = Lookup(stations.table.where(F.col("pos") < most_pairs), ["pos"])
+        if not self._within:
+            return stations.join(first_rows(trips, self._order, most_pairs))
+        return stations.join(with_position(trips, self._order, within=self._within, blocks=blocks_for(most_trips)))
 
 
 def _numbered(stations: DataFrame) -> DataFrame:
@@ -65,4 +58,4 @@ def _numbered(stations: DataFrame) -> DataFrame:
     first, last, count = totals(stations, F.min("row_id"), F.max("row_id"), F.count("*"))
     if (first, last) == (0, count - 1):
         return stations.withColumn("pos", F.col("row_id"))
-    return checkpointed(with_position(stations, ["row_id"], blocks=blocks_for(count)))
+    return checkpointed(with_position(stations, ["row_id"]))

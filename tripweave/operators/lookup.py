@@ -16,6 +16,8 @@ BROADCAST_LIMIT = "spark.tripweave.broadcastLimit"
 
 _DEFAULT_LIMIT = "128m"
 _BYTES_PER_FIELD = 8
+# Facts are few if there is less than one for so many rows of the table.
+_ROWS_PER_FEW_FACTS = 4
 
 
 class Size(NamedTuple):
@@ -54,8 +56,9 @@ class Lookup:
     """A table that facts are joined to by key, measured once and usable for any number of joins.
 
     Within the `broadcast_limit` it is broadcast, and the facts are not shuffled at all. Beyond it, both
-    sides are shuffled and the facts' hot keys are spread over several tasks. A stream cannot be searched
-    for hot keys, so join it after aggregating it, or one micro-batch at a time.
+    sides are shuffled and the facts' hot keys are spread over several tasks. Facts that are far fewer than
+    the table's rows, as in a micro-batch, meet only their part of it. A stream cannot be sampled for any of
+    this, so join it after aggregating it, or one micro-batch at a time.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -65,12 +68,8 @@ class Lookup:
         self.is_broadcast = self.size.bytes <= broadcast_limit(table.sparkSession)
 
     def narrowed_to(self, facts: DataFrame, on: Sequence[str] | None = None) -> Self:
-        """A lookup that joins `facts` just as this one does, but is smaller if they have few keys.
-
-        A micro-batch needs little of a large table. Picking that out with a broadcast of its keys spares it
-        a shuffle of the whole table.
-        """
-        if self.is_broadcast:
+        """A lookup of just the rows that `facts` match, if a broadcast of their keys can pick those out."""
+        if self.is_broadcast or broadcast_limit(self.table.sparkSession) < 0:
             return self
         needed = Lookup(checkpointed(facts.select(*(on or self._keys)).toDF(*self._keys).distinct()), self._keys)
         return type(self)(checkpointed(needed.join(self.table, "semi")), self._keys) if needed.is_broadcast else self
@@ -90,9 +89,14 @@ class Lookup:
 
     def _join(self, facts: DataFrame, how: str, on: list[str], prefix: str, sampled: DataFrame) -> DataFrame:
         key_names = dict(zip(self._keys, on, strict=True))
-        table = self.table.toDF(*(key_names.get(column, prefix + column) for column in self.table.columns))
+        names = [key_names.get(column, prefix + column) for column in self.table.columns]
         if self.is_broadcast:
-            return facts.join(F.broadcast(table), on, how)
+            return facts.join(F.broadcast(self.table.toDF(*names)), on, how)
         if facts.isStreaming:
-            return facts.join(table.hint("merge"), on, how)
-        return HotKeys(sampled, on).join(facts, table, how)
+            return facts.join(self.table.toDF(*names).hint("merge"), on, how)
+        hot_keys = HotKeys(sampled, on)
+        are_few = hot_keys.estimated_rows * _ROWS_PER_FEW_FACTS < self.size.rows
+        needed = self.narrowed_to(sampled, on) if are_few else self
+        if needed.is_broadcast:
+            return needed._join(facts, how, on, prefix, sampled)
+        return hot_keys.join(facts, needed.table.toDF(*names), how)

@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -12,21 +12,27 @@ SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _TASKS_PER_SHARE = 4
+_PARTS_PER_GROUP = 4096
 
 
 class HotKeys:
     """The keys of `rows` that would each fill half of an average shuffle partition, or more.
 
     There are at most twice as many as there are partitions. They are estimated from a sample, which affects
-    speed and never results. Tables that are salted together must have the same types in the key columns.
+    speed and never results. So is `estimated_rows`, the number of all rows.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        # A hash depends on its input's type, so the keys of any other table are cast to those of `rows`.
+        typed_keys = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+        key_hash = f"xxhash64({', '.join(typed_keys)})"
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_sampled, commonest = _commonest_in_sample(rows.selectExpr(f"{key_hash} AS key"), 2 * partitions)
         cases = [
             f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {tasks}"
-            for tasks, hashes in _hashes_by_tasks(rows.selectExpr(f"{key_hash} AS key")).items()
+            for tasks, hashes in _hashes_by_tasks(commonest, share=n_sampled / partitions).items()
         ]
+        self.estimated_rows = n_sampled / _SAMPLE_FRACTION
         self._tasks = F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
         self.shuffle_keys = [*keys, SALT] if cases else list(keys)
 
@@ -57,17 +63,28 @@ class HotKeys:
         return spread_facts.join(self.repeat(side).hint("merge"), self.shuffle_keys, how).drop(SALT)
 
 
-def _hashes_by_tasks(hashed: DataFrame) -> dict[int, list[int]]:
-    """The hot values of `key`, by the number of tasks that each needs, rounded up to a power of two."""
-    partitions = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if partitions == 1:
-        return {}
+def with_group_sum(rows: DataFrame, key: str, value: str, name: str, row_id: str) -> DataFrame:
+    """Add the sum of `value` over each row's group by a non-null `key`, without a search for hot keys.
+
+    Every group is summed in parts by `row_id`, and each part hands the total back to its own rows.
+    """
+    parted = rows.withColumn(SALT, F.expr(f"pmod(xxhash64(`{row_id}`), {_PARTS_PER_GROUP})"))
+    sums = parted.groupBy(key, SALT).agg(F.sum(F.sum(value)).over(Window.partitionBy(key)).alias(name))
+    return parted.join(sums.hint("merge"), [key, SALT]).drop(SALT)
+
+
+def _commonest_in_sample(hashed: DataFrame, how_many: int) -> tuple[int, dict[int, int]]:
+    """The size of a sample, and its commonest values of `key` with their counts."""
     # A hash is never null, so the null key of the rollup is the size of the whole sample.
     counts = hashed.sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
-    sampled = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(2 * partitions + 1))
-    share = sampled.pop(None, 0) / partitions
+    commonest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(how_many + 1))
+    return commonest.pop(None, 0), commonest
+
+
+def _hashes_by_tasks(counts: dict[int, int], share: float) -> dict[int, list[int]]:
+    """The hashes with half a partition's `share` or more, by the power of two of tasks that each needs."""
     hot = defaultdict(list)
-    for key, count in sampled.items():
+    for key, count in counts.items():
         if count >= max(share / 2, _MIN_SAMPLED_ROWS):
             hot[2 ** math.ceil(math.log2(_TASKS_PER_SHARE * count / share))].append(key)
     return hot

@@ -61,7 +61,7 @@ def system_sample(trips: DataFrame, stations: DataFrame, size: int = 100, seed:
     group = F.struct("system_id").alias("group")
     per_code = trips.groupBy(F.col(START).alias(CODE)).count()
     systems = station_lookup(stations, "system_id")
-    sizes = systems.join(per_code, "left").groupBy(group).agg(F.sum("count").alias("group_trips"))
+    sizes = per_code.join(systems.table, CODE, "left").groupBy(group).agg(F.sum("count").alias("group_trips"))
     sized = Lookup(checkpointed(sizes), ["group"]).join(systems.join(trips, "left", [START]).select("*", group))
 
     lot = F.xxhash64(F.lit(seed), "trip_id")

@@ -50,9 +50,9 @@ class _StationAggregate(AggregateJob):
         return self._table.log.has(label)
 
     def _store(self, changed: DataFrame, label: str) -> None:
+        # The join may read the rows twice, and the state must be updated only once.
         with cached(changed):
-            stations = self._stations.narrowed_to(changed, self._code)
-            self._table.upsert(stations.join(changed, "left", self._code), label)
+            self._table.upsert(self._stations.join(changed, "left", self._code), label)
 
 
 class HourlyDepartures(_StationAggregate):
@@ -127,8 +127,7 @@ class SystemLoad(MicroBatchJob):
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         counts = rows.groupBy(START, "step").agg(F.count("*").alias("n_trips"))
-        systems = self._systems.narrowed_to(rows, [START])
-        self._counts.append(systems.join(counts, "left", [START]), label)
+        self._counts.append(self._systems.join(counts, "left", [START]), label)
         windows = (
             self._counts_of_touched_windows(label)
             .groupBy("system_id", "window_start")
