@@ -49,6 +49,10 @@ def test_no_task_gets_all_rows_of_a_hot_key(facts, names, as_if_large):
     assert largest_task_share(Lookup(names, ["code"]).join(facts, "left")) < 0.3
 
 
+def test_a_hot_key_that_lies_in_one_input_partition_is_split_too(facts, names, as_if_large):
+    assert largest_task_share(Lookup(names, ["code"]).join(facts.coalesce(1), "left")) < 0.3
+
+
 def test_a_few_facts_meet_only_their_part_of_a_large_table(spark, configure):
     configure({BROADCAST_LIMIT: "1k"})
     large = Lookup(spark.range(1000).selectExpr("int(id) AS code", "id * id AS square"), ["code"])

@@ -23,6 +23,8 @@ from tripweave.workspace import checkpointed
 ID_BLOCKS = (40, 16)
 SECOND_BLOCKS = (16,)
 MICROSECOND_BLOCKS = (32,)
+# The top 12 bits of a 64-bit hash cut a group into 4,096 even blocks.
+HASH_BLOCKS = (52,)
 
 # Up to this many first rows are found by merging the first rows of every task.
 _FEW_ROWS = 100

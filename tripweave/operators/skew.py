@@ -44,8 +44,10 @@ class HotKeys:
         """Complete the `shuffle_keys`, so that they divide the rows of each hot key among its tasks."""
         if self._tasks is None:
             return facts
-        # The input partition also separates identical rows, and unlike a random number it survives a retry.
-        return facts.withColumn(SALT, F.spark_partition_id() % self._tasks)
+        # A row's values divide the rows of one input partition, and that partition divides identical rows.
+        # Unlike a random number, both survive a retry.
+        hashable = (F.col(f"`{name}`") for name, kind in facts.dtypes if "map<" not in kind)
+        return facts.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._tasks))
 
     def repeat(self, side: DataFrame) -> DataFrame:
         """Repeat each row for all the `shuffle_keys` that `spread` can give to its key."""
