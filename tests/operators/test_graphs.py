@@ -47,8 +47,30 @@ def test_communities_are_the_cliques_of_a_ring(spark):
     assert_same_rows(found, [(node, clique[0], 5) for clique in cliques for node in clique] + [(20, 20, 1)])
 
 
-def test_the_links_of_a_hub_are_followed_by_several_tasks(spark, as_if_large):
+def test_the_links_of_a_hub_are_followed_by_several_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tripweave.workspace._MOST_ROWS_PER_TASK", 2_500)
     links = spark.range(0, 20_000, numPartitions=16).selectExpr("int(if(id % 4 > 0, 0, id)) AS src", "int(id) AS dst")
     followed = Adjacency(links).follow(node_table(spark, range(20_000)))
     assert followed.count() == 20_000
     assert largest_task_share(followed) < 0.5
+
+
+def test_a_hop_joins_only_the_nodes_that_fell_to_their_links(spark, monkeypatch):
+    follow, followed = Adjacency.follow, []
+
+    def follow_and_note(adjacency, states):
+        followed.append(rows_of(follow(adjacency, states).where("src <> dst").select("src")))
+        return follow(adjacency, states)
+
+    monkeypatch.setattr(Adjacency, "follow", follow_and_note)
+    shortest_paths(link_table(spark, {(stop, stop + 1): 1 for stop in range(3)}, "cost int"), node_table(spark, [0]))
+    assert followed == [[(0,)], [(1,)], [(2,)], []]
+
+
+def test_a_loop_leaves_the_settings_of_its_caller_alone(spark, configure):
+    configure({"spark.tripweave.trial": "on"})
+    before = spark.conf.getAll
+    with Adjacency(link_table(spark, {(1, 2): 1}, "cost int")) as adjacency:
+        assert spark.conf.getAll == before
+        own = adjacency.follow(node_table(spark, [1])).sparkSession.conf
+        assert (own.get("spark.sql.adaptive.enabled"), own.get("spark.tripweave.trial")) == ("false", "on")

@@ -8,6 +8,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import numbered, station, trip, write_dataset
 from tripweave.plans import network
+from tripweave.sources.dataset import read_tables
 
 
 @pytest.fixture
@@ -56,17 +57,23 @@ def test_ride_times_follow_median_routes_from_each_systems_busiest_station(spark
 
 
 @pytest.mark.parametrize("data_dir", ["sample_dir"], indirect=True)
-def test_zones_are_nearly_as_good_as_those_from_moving_one_station_at_a_time(spark, data_dir, stations, links):
+def test_zones_keep_half_their_traffic_and_rival_those_of_sequential_moves(spark, data_dir, stations, links):
     networks = defaultdict(dict)
     for (start, end), durations in links.items():
         if (system := stations[start].system_id) is not None and system == stations[end].system_id:
             networks[system][start, end] = len(durations)
-    zones = dict(rows_of(network.station_communities(spark, data_dir).select("station_code", "zone")))
+    found = network.station_communities(spark, data_dir)
+    unmerged = network.service_zones(*read_tables(spark, data_dir, "trips", "stations"), min_share=0)
+    zones, communities = (dict(rows_of(result.select("station_code", "zone"))) for result in (found, unmerged))
+    traffic = found.where("n_trips > 0").selectExpr("zone", "n_trips", "rint(n_trips * zone_share) AS inside")
+    assert all(2 * inside >= total for _, total, inside in rows_of(traffic.groupBy("zone").sum("n_trips", "inside")))
 
     def quality(divide):
         return sum(sum(net.values()) * brute_force.modularity(net, divide(net)) for net in networks.values())
 
-    assert quality(lambda _: zones) >= 0.9 * quality(brute_force.louvain)
+    assert quality(lambda _: communities) >= 0.9 * quality(brute_force.louvain)
+    # Zones of the highest modularity keep under half of their traffic, so merging them must cost some of it.
+    assert quality(lambda _: zones) >= 0.8 * quality(brute_force.louvain)
 
 
 def test_zones_follow_the_trips_but_never_cross_systems(spark, tmp_path):

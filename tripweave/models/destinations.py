@@ -11,7 +11,7 @@ from tripweave.operators.rows import top_per_key
 from tripweave.operators.stations import station_per_code
 from tripweave.schemas import CODE, END, ROUTE, START
 from tripweave.sources.dataset import read_tables
-from tripweave.workspace import checkpointed
+from tripweave.workspace import checkpointed, spilled
 
 GUESSES = 3
 
@@ -23,12 +23,9 @@ def likely_destinations(trips: DataFrame, stations: DataFrame, count: int = GUES
     those of all systems.
     """
     starts = checkpointed(station_per_code(stations, "system_id").withColumnRenamed(CODE, START))
-    routes = checkpointed(
-        trips.groupBy(*ROUTE)
-        .agg(F.count("*").alias("weight"))
-        .join(starts, START)
-        .join(starts.select(F.col(START).alias(END)), END, "semi")
-    )
+    known = Lookup(starts, [START])
+    ridden = spilled(trips.groupBy(*ROUTE).agg(F.count("*").alias("weight")))
+    routes = checkpointed(known.join(known.join(ridden, "semi", [END])))
     of_station = _commonest(routes, START, count, "of_station")
     of_system = Lookup(checkpointed(_commonest(routes, "system_id", count, "of_system")), ["system_id"])
     arrivals = routes.groupBy(END).agg(F.sum("weight").alias("weight"))

@@ -3,43 +3,74 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.graphs import Adjacency, both_ways, contracted, groups_after, loops, nodes_of
-from tripweave.operators.rows import totals
+from tripweave.operators.graphs import Adjacency, both_ways, contracted, groups_after, is_loop, loops, nodes_of
+from tripweave.operators.lookup import Lookup
 from tripweave.operators.skew import with_group_sum
-from tripweave.workspace import checkpointed, fixed_partitions, spilled
+from tripweave.workspace import spilled
 
 
-def find_communities(nodes: DataFrame, links: DataFrame, resolution: float = 1.0, sweeps: int = 2) -> DataFrame:
+def find_communities(nodes: DataFrame, links: DataFrame, resolution: float = 1.0, min_share: float = 0.0) -> DataFrame:
     """Each `node` with the `lowest` node of its community and the community's `size`.
 
     The `weight` of a link is its share of the network that it belongs to, so separate networks of any
     sizes can be divided in one run. A higher `resolution` gives smaller communities. Nodes move between
-    communities for `sweeps` sweeps; then each community becomes one node, until none merge any more.
+    communities until none moves; then each community becomes one node, until none merge any more. Last,
+    communities that keep less than `min_share` of their weight are merged with neighbours, until none is left.
     """
     links = spilled(links.select("src", "dst", (F.col("weight") / 2).alias("weight")))
     ties = both_ways(links).unionByName(loops(nodes_of(links)).withColumn("weight", F.lit(0.0)))
     contractions = []
     while True:
-        ties = ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        with fixed_partitions(links), Adjacency(ties) as adjacency:
-            members = _move_nodes(adjacency, resolution, sweeps)
-            n_nodes, n_communities = totals(members, F.count("*"), F.count_distinct("leader"))
-        if n_communities == n_nodes:
-            return groups_after(nodes, contractions)
+        with Adjacency(_summed(ties)) as adjacency:
+            members = _move_nodes(adjacency, resolution)
+        if members is None:
+            return groups_after(nodes, contractions + _merge_leaky(adjacency.links, min_share))
         contractions.append(members)
-        links = adjacency.links
-        ties = contracted(links, members)
+        ties = contracted(adjacency.links, members)
 
 
-def _move_nodes(ties: Adjacency, resolution: float, sweeps: int) -> DataFrame:
-    """Each `node` with the `leader` that names its community, starting from one community per node."""
+def _summed(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _merge_leaky(ties: DataFrame, min_share: float) -> list[DataFrame]:
+    """The contractions after which the loop of every node has `min_share` of the node's weight.
+
+    A node that has less picks the neighbour that costs the least modularity, a leaky one if it can, as that mends
+    two at once. Two leaky nodes merge only if they pick each other, or chains of picks would swallow whole towns.
+    """
+    is_leaky = F.sum(F.when(is_loop(), F.col("weight"))) < (min_share - 1e-12) * F.sum("weight")
+    gain = F.rint(1e12 * (F.col("weight") - F.col("src_volume") * F.col("dst_volume")))
+    appeal = F.struct((F.col("src_leaks") & F.col("dst_leaks")).alias("both_leak"), gain, "src", "dst")
+    contractions = []
+    while True:
+        nodes = spilled(ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("volume"), is_leaky.alias("leaks")))
+        if nodes.where("leaks").isEmpty():
+            return contractions
+        pairs = Lookup(nodes, ["node"]).join_each(ties.where("src < dst"), {"src_": ["src"], "dst_": ["dst"]})
+        pickers = F.array_compact(F.array(*(F.when(F.col(f"{end}_leaks"), F.col(end)) for end in ("src", "dst"))))
+        picks = pairs.withColumn("node", F.explode(pickers)).groupBy("node").agg(F.max(appeal).alias("pair"))
+        agreed = picks.groupBy("pair").agg(F.max("node").alias("node"), F.count("*").alias("votes"))
+        moves = agreed.where("votes = 2 OR NOT pair.both_leak")
+        leader = F.expr("coalesce(if(node = pair.src, pair.dst, pair.src), node) AS leader")
+        contractions.append(spilled(nodes.join(moves, "node", "left").select("node", leader)))
+        ties = spilled(_summed(contracted(ties, contractions[-1])))
+
+
+def _move_nodes(ties: Adjacency, resolution: float) -> DataFrame | None:
+    """Each `node` with the `leader` that names its community, or None if every node stays by itself.
+
+    Nodes move only to larger communities, so the largest one that changes always grows, and the sweeps end.
+    """
     degrees = ties.links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = degrees.withColumn("leader", F.col("node"))
+    members = alone = degrees.withColumn("leader", F.col("node"))
     with_volumes = members.withColumn("volume", F.col("degree"))
-    for _ in range(sweeps):
-        members = checkpointed(_sweep(ties, members, with_volumes, resolution))
+    while True:
+        swept = spilled(_sweep(ties, members, with_volumes, resolution))
+        if swept.where("leader <> previous").isEmpty():
+            return None if members is alone else members
+        members = swept.drop("previous")
         with_volumes = with_group_sum(members, "leader", "degree", "volume", row_id="node")
-    return members
 
 
 def _sweep(ties: Adjacency, members: DataFrame, with_volumes: DataFrame, resolution: float) -> DataFrame:
@@ -60,5 +91,5 @@ def _sweep(ties: Adjacency, members: DataFrame, with_volumes: DataFrame, resolut
         .selectExpr("node", "degree", f"{gain} AS gain", "option = leader AS stays", f"{size} AS size")
         .groupBy("node", "degree")
         .agg(F.expr("max(struct(gain, stays, size)).size AS best"), F.expr("max(size) FILTER (WHERE stays) AS own"))
-        .selectExpr("node", "degree", "greatest(best, own).option AS leader")
+        .selectExpr("node", "degree", "greatest(best, own).option AS leader", "own.option AS previous")
     )

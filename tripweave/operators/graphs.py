@@ -4,6 +4,7 @@ Each loop runs until its answer is reached, and writes its state to the shared f
 a few totals ever leave the executors.
 """
 
+from collections.abc import Sequence
 from itertools import count
 from typing import Self
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.skew import HotKeys
-from tripweave.workspace import checkpointed, fixed_partitions, spilled
+from tripweave.workspace import checkpointed, for_loop, in_session, spilled
 
 
 def nodes_of(links: DataFrame) -> DataFrame:
@@ -41,12 +42,12 @@ class Adjacency:
 
     In a `with` block the links are cached, partitioned and sorted for the join, so only the states move. The
     algorithms give every node a loop, which carries its own state through the join. A plan of several steps
-    then grows by one join a step instead of doubling.
+    then grows by one join a step instead of doubling. `links` and all results are in a session of the loop's own.
     """
 
-    def __init__(self, links: DataFrame) -> None:
-        self.links = spilled(links)
-        self._hubs = HotKeys(self.links, ["src"])
+    def __init__(self, links: DataFrame, also_by: Sequence[str] = ()) -> None:
+        self.links = for_loop(spilled(links))
+        self._hubs = HotKeys(self.links, ["src", *also_by])
         keys = self._hubs.shuffle_keys
         self._sorted = self._hubs.spread(self.links).repartition(*keys).sortWithinPartitions(*keys)
 
@@ -58,7 +59,7 @@ class Adjacency:
         self._sorted.unpersist()
 
     def follow(self, states: DataFrame) -> DataFrame:
-        """The links that leave each `node` of `states`, with that node's other columns."""
+        """The links that leave each `node` of `states` and match its `also_by` columns, with its other columns."""
         return self._hubs.join_spread(self._sorted, states.withColumnRenamed("node", "src"))
 
 
@@ -74,12 +75,11 @@ def groups_after(nodes: DataFrame, contractions: list[DataFrame]) -> DataFrame:
     # Later contractions are smaller, so composing from the last keeps all but the final joins small.
     members = None
     for step in reversed([nodes.withColumn("leader", F.col("node")), *contractions]):
-        step = step.select("node", "leader")
+        step = in_session(step.select("node", "leader"), nodes.sparkSession)
         if members is not None:
-            onward = members.select(F.col("node").alias("leader"), F.col("leader").alias("onward"))
-            step = step.join(onward, "leader", "left").select("node", F.coalesce("onward", "leader").alias("leader"))
+            onward = Lookup(members.toDF("leader", "onward"), ["leader"])
+            step = spilled(onward.join(step, "left").select("node", F.coalesce("onward", "leader").alias("leader")))
         members = step
-    members = spilled(members)
     groups = members.groupBy("leader").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return Lookup(groups, ["leader"]).join(members).select("node", "lowest", "size")
 
@@ -98,9 +98,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return groups_after(nodes, contractions)
         ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("src", "dst"))
         least = F.min(F.least(*ends))["node"]
-        with fixed_partitions(links):
-            leaders = checkpointed(links.groupBy(F.col("src").alias("node")).agg(least.alias("leader")))
-            links = spilled(_without_loops(contracted(links, leaders)))
+        links = for_loop(links)
+        leaders = spilled(links.groupBy(F.col("src").alias("node")).agg(least.alias("leader")))
+        links = spilled(_without_loops(contracted(links, leaders)))
         contractions.append(leaders)
 
 
@@ -117,13 +117,14 @@ def shortest_paths(links: DataFrame, origins: DataFrame, hops_per_plan: int = 4)
     stays = loops(nodes_of(links).union(origins).distinct()).withColumn("cost", F.lit(0))
     best = F.min(F.col("total") + F.col("cost"))
     has_fallen = ~best.eqNullSafe(F.min(F.when(is_loop(), F.col("total"))))
-    is_offered = F.col("fell") | is_loop()
+    # Every node follows its own loop, and only one that fell is joined to its other links as well.
+    ways = F.explode(F.when(F.col("fell"), F.lit([True, False])).otherwise(F.lit([True])))
 
     reached = origins.select("node", F.lit(0).cast("long").alias("total"), F.lit(True).alias("fell"))
-    with fixed_partitions(links), Adjacency(moves.unionByName(stays)) as adjacency:
+    with Adjacency(moves.unionByName(stays).withColumn("stays", is_loop()), also_by=["stays"]) as adjacency:
         while not reached.where("fell").isEmpty():
             for _ in range(hops_per_plan):
-                offers = adjacency.follow(reached).where(is_offered).groupBy(F.col("dst").alias("node"))
+                offers = adjacency.follow(reached.withColumn("stays", ways)).groupBy(F.col("dst").alias("node"))
                 reached = offers.agg(best.alias("total"), has_fallen.alias("fell"))
             reached = checkpointed(reached)
-    return reached.drop("fell")
+    return in_session(reached.drop("fell"), links.sparkSession)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripweave.operators.graphs import Adjacency, loops, nodes_of
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import totals
-from tripweave.workspace import checkpointed, fixed_partitions, spilled
+from tripweave.workspace import checkpointed, in_session, spilled
 
 
 class _Estimate(NamedTuple):
@@ -40,9 +40,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, s
     shares = outgoing.join(links).select("src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
     # The loops have no share; they only carry each node's own columns along.
     entries = shares.unionByName(loops(nodes_of(links)), allowMissingColumns=True)
-    with fixed_partitions(links), Adjacency(entries) as matrix:
+    with Adjacency(entries) as matrix:
         solution = _solve(matrix, tolerance, steps_per_plan)
-    return solution.nodes.select("node", (F.col("x") / solution.x_sum).alias("score"))
+    return in_session(solution.nodes, links.sparkSession).select("node", (F.col("x") / solution.x_sum).alias("score"))
 
 
 def _solve(matrix: Adjacency, tolerance: float, steps_per_plan: int) -> _Estimate:

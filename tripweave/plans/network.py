@@ -48,22 +48,19 @@ def times_from_hubs(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return timed.select(CODE, F.col("ride_sec").eqNullSafe(0).alias("is_hub"), "ride_sec")
 
 
-def service_zones(trips: DataFrame, stations: DataFrame, resolution: float = 1.0) -> DataFrame:
+def service_zones(trips: DataFrame, stations: DataFrame, resolution: float = 1.0, min_share: float = 0.5) -> DataFrame:
     """Divide each system into zones whose stations mostly exchange bikes with one another.
 
     One row per station of a system. A `zone` is named after its lowest code. `n_trips` counts the trips to
     and from other stations of the system, and `zone_share` is the part of them that stays in the zone.
+    Over all stations of a zone, that part is at least `min_share`.
     """
     members = checkpointed(station_per_code(stations, "system_id").where(F.isnotnull("system_id")))
-    links = spilled(
-        route_links(trips)
-        .where(~is_loop())
-        .join(members.withColumnRenamed(CODE, "src"), "src")
-        .join(members.withColumnRenamed(CODE, "dst"), ["dst", "system_id"])
-    )
+    routes = Lookup(members, [CODE]).join_each(spilled(route_links(trips).where(~is_loop())), _LINK_ENDS)
+    links = routes.where("src_system_id = dst_system_id").withColumnRenamed("src_system_id", "system_id")
     system_trips = Lookup(links.groupBy("system_id").agg(F.sum("weight").alias("system_trips")), ["system_id"])
     shares = system_trips.join(links).withColumn("weight", F.col("weight") / F.col("system_trips"))
-    communities = find_communities(members.select(F.col(CODE).alias("node")), shares, resolution)
+    communities = find_communities(members.select(F.col(CODE).alias("node")), shares, resolution, min_share)
     zones = spilled(communities.withColumnsRenamed({"node": CODE, "lowest": "zone", "size": "zone_size"}))
     return (
         members.join(zones, CODE)
@@ -74,10 +71,9 @@ def service_zones(trips: DataFrame, stations: DataFrame, resolution: float = 1.0
 
 def _between(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links between two different codes that are both among `nodes`."""
-    links = links.where(~is_loop())
-    for end in ("src", "dst"):
-        links = links.join(nodes.withColumnRenamed("node", end), end, "semi")
-    return links
+    known = Lookup(nodes.withColumn("is_known", F.lit(True)), ["node"])
+    marked = known.join_each(spilled(links.where(~is_loop())), _LINK_ENDS)
+    return marked.where("src_is_known AND dst_is_known").select(*links.columns)
 
 
 def _zone_traffic(links: DataFrame, zones: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": False,
     # Inferring filters is slow on long chains of joins, and finds none there.
     "spark.sql.constraintPropagation.enabled": False,
-    # This lets the equal steps of one plan share their compiled code.
+    # These let equal steps share their compiled code, within one plan and between sessions.
     "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.artifact.isolation.enabled": False,
 }
 
 
@@ -76,14 +77,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def fixed_partitions(rows: DataFrame) -> Iterator[None]:
-    """Plan the passes of a loop once, with a number of partitions that suits its largest table, `rows`."""
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, planned from here on under the settings of another session of the application."""
+    # A union belongs to the session of its left side, and the optimizer drops that side as empty.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
+def for_loop(rows: DataFrame) -> DataFrame:
+    """A loop's largest table in a session of its own, which plans each pass once, in partitions that suit it.
+
+    Whatever is derived from the table stays in that session, until `in_session` hands it back.
+    """
     spark, count = rows.sparkSession, rows.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_ROWS_PER_TASK))
     partitions = max(1, busy_cores, math.ceil(count / _MOST_ROWS_PER_TASK))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions, **_LOOP_SETTINGS}):
-        yield
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed_since_start, **_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
+        session.conf.set(name, value)
+    return in_session(rows, session)
 
 
 @contextmanager
