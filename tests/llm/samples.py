@@ -34,7 +34,8 @@ def with_clashes(rows, *names):
 
 def stored(data_dir, name, *columns):
     """Rows of a sample table as tuples, read without Spark."""
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    values = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()
+    return list(zip(*values, strict=True))
 
 
 def same_rows(result, expected):

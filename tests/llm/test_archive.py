@@ -62,12 +62,12 @@ def test_small_payloads_can_be_exempt_from_revisits(spark):
     assert records.where(warc.header_field("WARC-Type") == "revisit").count() == 2
 
 
-@pytest.mark.parametrize("damage", ["SELECT address, binary('altered') AS payload FROM {0}", "SELECT * FROM {0} LIMIT 0"])
+@pytest.mark.parametrize("damage", [lambda rows: rows.withColumn("payload", rows.address), lambda rows: rows.limit(0)])
 def test_an_altered_or_missing_payload_is_reported(spark, tmp_path, damage):
     archive = WebArchive(spark, f"{tmp_path}/intact")
     archive.write(warc.page_records(table(spark, ROWS[:2], PAGES)))
     archive.heads().write.parquet(f"{tmp_path}/damaged/heads")
-    spark.sql(damage.format("{payloads}"), payloads=archive.payloads()).write.parquet(f"{tmp_path}/damaged/payloads")
+    damage(archive.payloads()).write.parquet(f"{tmp_path}/damaged/payloads")
     with pytest.raises(Exception, match="no intact payload"):
         WebArchive(spark, f"{tmp_path}/damaged").read().collect()
 

@@ -52,7 +52,8 @@ def test_odd_rows_have_their_defined_results(spark):
     clean = list(enumerate(ODD_TEXTS))
     documents = with_clashes(table(spark, clean + dirty), "text_key", "item_id", "document")
     benchmark = with_clashes(table(spark, items, ITEMS), "window", "doc_id")
-    expected = [(doc_id, False, None) for doc_id, _ in clean] + [(None, True, 4), (20, True, None), *[(21, True, None)] * 2]
+    expected = [(doc_id, False, None) for doc_id, _ in clean]
+    expected += [(None, True, 4), (20, True, None), *[(21, True, None)] * 2]
     same_rows(contamination(documents, benchmark).select("doc_id", "contaminated", "item_id"), expected)
     same_rows(drop_contaminated(documents, benchmark), [(*row, "clash", "clash", "clash") for row in clean])
 
@@ -68,5 +69,6 @@ def test_the_report_finds_exactly_the_documents_with_thirteen_tokens_of_an_item(
         return {tuple(tokens[i : i + 13]) for i in range(len(tokens) - 12)}
 
     known = set().union(*(runs(text) for (text,) in stored(sample_dir, "benchmark", "text")))
-    expected = [(doc_id, bool(runs(text) & known)) for doc_id, text in stored(sample_dir, "documents", "doc_id", "text")]
+    documents = stored(sample_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, bool(runs(text) & known)) for doc_id, text in documents]
     same_rows(contamination_report(spark, sample_dir).select("doc_id", "contaminated"), expected)

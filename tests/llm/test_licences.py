@@ -54,7 +54,8 @@ def test_rules_name_only_known_sentences_and_categories():
 
 def test_odd_rows_have_their_defined_results(spark):
     tie = "Released under the MIT License. Licensed under Apache-2.0."
-    rows = [*enumerate(ODD_TEXTS), (None, tie), (20, tie), (20, tie), (21, f"{tie} {prose(1, 80_000)}\nLicensed under CC BY-NC")]
+    rows = [*enumerate(ODD_TEXTS), (None, tie), (20, tie), (20, tie)]
+    rows += [(21, f"{tie} {prose(1, 80_000)}\nLicensed under CC BY-NC")]
     scanned = with_licences(with_clashes(table(spark, rows), "licence", "licences"))
     expected = [(i, None, None) for i in range(len(ODD_TEXTS))] + [(i, "MIT", "permissive") for i in (None, 20, 20)]
     same_rows(scanned.select("doc_id", "licence", "licence_category"), [*expected, (21, "CC-BY-NC", "non-commercial")])

@@ -30,7 +30,7 @@ def brute_force_targets(rows):
 
 def check_usage(usage, rows):
     sizes, targets = brute_force_targets(rows)
-    assert Counter((row.doc_id, row.size) for row in usage) == Counter((doc_id, size_of(text)) for doc_id, text, _ in rows)
+    assert Counter(row[:2] for row in usage) == Counter((doc_id, size_of(text)) for doc_id, text, _ in rows)
     by_source = defaultdict(list)
     for row in usage:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
@@ -59,11 +59,13 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark, as_if_larg
 
 def test_every_prefix_of_the_mix_holds_the_sources_in_proportion(spark):
     rows = [(i, prose(i, 10), "abc"[i % 3]) for i in range(300)] + [(300, prose(0, 100_000), "c")]
-    mixed = plan_mix(table(spark, rows, DOCUMENTS), named_weights({"a": 3, "b": 1}), budget=2000).mixed_documents().collect()
+    mix = plan_mix(table(spark, rows, DOCUMENTS), named_weights({"a": 3, "b": 1}), budget=2000)
+    mixed = mix.mixed_documents().collect()
     assert Counter((row.source, row.epoch) for row in mixed) == {("a", 0): 100, ("a", 1): 50, ("b", 0): 50}
     leads = accumulate(1 if row.source == "a" else -3 for row in mixed)
     assert max(map(abs, leads)) <= 3
-    assert [row.doc_id for row in mixed if row.source == "b"] != sorted(row.doc_id for row in mixed if row.source == "b")
+    served = [row.doc_id for row in mixed if row.source == "b"]
+    assert served != sorted(served)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])

@@ -96,4 +96,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_report_matches_brute_force(spark, sample_dir):
-    same_rows(near_duplicate_report(spark, sample_dir), brute_force(stored(sample_dir, "documents", "doc_id", "text"), 4))
+    documents = stored(sample_dir, "documents", "doc_id", "text")
+    same_rows(near_duplicate_report(spark, sample_dir), brute_force(documents, 4))

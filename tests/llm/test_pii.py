@@ -11,7 +11,7 @@ from tests.llm.samples import ODD_TEXTS, prose, same_rows, stored, table, with_c
 from tripweave.llm.pii import mask_personal_data, personal_data_report, with_personal_data
 from tripweave.llm.pii_parsers import SELF_EVIDENT_KINDS, Scanner, redacted
 
-PIECES = ["a", "@", ".", "-", " ", "+", "(", ")", "é", "0", "25", "256", "1.2", "x.y", "4111", "1111", "4111111111111111"]
+PIECES = [*"a@.- +()é0", "25", "256", "1.2", "x.y", "4111", "1111", "4111111111111111"]
 
 
 def digits(text):
@@ -32,7 +32,9 @@ FORMS = {
 
 
 def brute_force(text):
-    spans = [(kind, *m.span()) for kind, (form, is_valid) in FORMS.items() for m in re.finditer(form, text) if is_valid(m[0])]
+    spans = []
+    for kind, (form, is_valid) in FORMS.items():
+        spans += [(kind, *match.span()) for match in re.finditer(form, text) if is_valid(match[0])]
     return sorted(spans, key=lambda span: span[1])
 
 

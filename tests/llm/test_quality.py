@@ -36,7 +36,7 @@ def test_covering_recovers_a_conjunction_and_a_second_rule_despite_noise(spark):
     generator = random.Random(0)
     points = [[float(generator.randint(0, 9)) for _ in "xyz"] + [generator.random()] for _ in range(3000)]
     truth = [(x > 4 and y <= 3) or z > 8 for x, y, z, _ in points]
-    rows = [(*point, is_bad, is_bad != (generator.random() < 0.02)) for point, is_bad in zip(points, truth, strict=True)]
+    rows = [(*point, bad, bad != (generator.random() < 0.02)) for point, bad in zip(points, truth, strict=True)]
     examples = table(spark, rows, "x double, y double, z double, noise double, truth boolean, label boolean")
     learned = learn_decision_list(examples, ["x", "y", "z", "noise"], "label")
     assert examples.where(learned.first_match().isNotNull() != F.col("truth")).count() <= 15
@@ -57,7 +57,8 @@ def test_learned_rules_hold_on_documents_whose_labels_were_withheld(spark, sampl
 
 def test_odd_rows_and_labels_have_their_defined_results(spark):
     good = [(i, prose(i, 40)) for i in range(10, 30)] + [(10, prose(10, 40)), (None, prose(1, 40))]
-    bad = [(i, prose(i, 40).replace(" ", " | ")) for i in range(30, 45)] + [(None, "| " + prose(2, 40).replace(" ", " | "))]
+    bad = [(i, prose(i, 40).replace(" ", " | ")) for i in range(30, 45)]
+    bad += [(None, "| " + prose(2, 40).replace(" ", " | "))]
     labels = [(i, int(i < 30)) for i in range(10, 42)] + [(10, 1), (None, 0), (11, None), (12, 7), (999, 0)]
     documents = with_clashes(table(spark, [*enumerate(ODD_TEXTS), *good, *bad]), "kept", "quality", "document")
     expected = [(*row, "clash", "clash", "clash") for row in good]
@@ -66,7 +67,8 @@ def test_odd_rows_and_labels_have_their_defined_results(spark):
 
 def test_empty_tables(spark):
     assert drop_low_quality(table(spark, []), table(spark, [(1, 0)], LABELS)).collect() == []
-    same_rows(drop_low_quality(numbered(spark, [prose(1, 20), prose(1, 19)]), table(spark, [], LABELS)), [(0, prose(1, 20))])
+    documents = numbered(spark, [prose(1, 20), prose(1, 19)])
+    same_rows(drop_low_quality(documents, table(spark, [], LABELS)), [(0, prose(1, 20))])
 
 
 def test_the_report_matches_brute_force(spark, sample_dir):

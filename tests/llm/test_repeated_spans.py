@@ -54,8 +54,9 @@ def test_later_buckets_are_sorted_right_with_the_pointers_of_earlier_ones():
 @pytest.mark.parametrize("length", [8, 13, 50])
 def test_texts_of_few_letters_match_brute_force(spark, length):
     generator = random.Random(length)
-    pieces = ["".join(generator.choices("ab\0é", k=generator.randint(1, 40))) for _ in range(12)] + ["a" * 90, "ab" * 60]
-    rows = [(generator.randint(-50, 150), "".join(generator.choices(pieces, k=generator.randint(0, 9)))) for _ in range(200)]
+    pieces = ["".join(generator.choices("ab\0é", k=generator.randint(1, 40))) for _ in range(12)]
+    pieces += ["a" * 90, "ab" * 60]
+    rows = [(generator.randint(-50, 150), "".join(generator.choices(pieces, k=i % 10))) for i in range(200)]
     check(table(spark, rows), rows, length, block_bytes=500)
 
 
@@ -75,7 +76,7 @@ def test_a_common_phrase_and_a_large_group_of_copies_lose_nothing(spark):
 
 def test_a_crowded_anchor_is_dealt_to_all_shards():
     search, block = RepeatSearch(50, n_shards=16), (pa.scalar(0),)
-    texts = [f"{prose(i, 3)} {'common phrase of some forty bytes in all'} {prose(i + 5000, 3)}".encode() for i in range(3000)]
+    texts = [f"{prose(i, 3)} a common phrase of forty bytes in total {prose(i + 5000, 3)}".encode() for i in range(3000)]
     documents = pa.table({"doc_id": range(len(texts)), "content": texts})
     anchors = search.list_anchors(block, documents)
     shared = [search.find_shared_anchors((anchors["receiver"][i],), anchors[i : i + 1]) for i in range(len(anchors))]

@@ -50,7 +50,8 @@ def test_words_of_another_language_are_learned_despite_odd_labels(spark):
     labels = [(i, int(i % 5 == 0)) for i in range(80)] + [(0, 1), (None, 1), (81, None), (82, 9), (100, 0)]
     documents = with_clashes(numbered(spark, texts), "is_toxic")
     model = train_toxicity_model(documents, with_clashes(table(spark, labels, LABELS), "text"))
-    assert sorted(row.doc_id for row in model.score(documents).where("score >= 0.5").collect()) == list(range(0, 100, 5))
+    flagged = model.score(documents).where("score >= 0.5").collect()
+    assert sorted(row.doc_id for row in flagged) == list(range(0, 100, 5))
     assert train_toxicity_model(documents, table(spark, [], LABELS)) == ToxicityModel()
 
 

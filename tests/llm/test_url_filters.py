@@ -19,9 +19,10 @@ def canonical(target):
 
 
 def test_odd_urls_are_split_and_judged_like_brute_force(spark):
-    urls = [None, "", "example.com/en/", "://", "http:///en/", "x://com", "x://com/", "http://a.NET/es/", "http://planet/es/"]
+    urls = [None, "", "example.com/en/", "://", "http:///en/", "x://com", "x://com/", "http://a.NET/es/"]
+    urls += ["http://planet/es/", "http://.net/fr/"]
     urls += ["http://Ä.net/fr/\nx?y#z", "http://net?/es/", "http://a.example.com/EN/", "http://example.com:80/en/"]
-    urls += ["http://a.www.example.com/en/1", "http://awww.example.com/en/2", "a://b.org/?c=d://net/es/", "http://.net/fr/"]
+    urls += ["http://a.www.example.com/en/1", "http://awww.example.com/en/2", "a://b.org/?c=d://net/es/"]
     urls += ["http://" + "a." * 20_000 + "net/es/" + "b" * 100_000]
     rows = [(i, url, None) for i, url in enumerate(urls)] + [(None, urls[7], ""), (7, urls[7], "<link " * 50_000)]
     pages = with_clashes(table(spark, rows, PAGES), "host", "verdict", "address")
@@ -56,13 +57,15 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(spark, as_if_large):
 
 
 def test_an_allow_wins_a_tie_between_rules(spark):
-    rules = rule_table(spark, [UrlRule("block", "A.org", "/"), UrlRule("allow", "a.org", "/"), UrlRule("block", None, "/x")])
-    same_rows(filter_urls(table(spark, [(1, "http://a.org/x", "")], PAGES), rules).select("rule", "verdict"), [("a.org/", "allow")])
+    rules = [UrlRule("block", "A.org", "/"), UrlRule("allow", "a.org", "/"), UrlRule("block", None, "/x")]
+    judged = filter_urls(table(spark, [(1, "http://a.org/x", "")], PAGES), rule_table(spark, rules))
+    same_rows(judged.select("rule", "verdict"), [("a.org/", "allow")])
 
 
 def test_empty_tables(spark):
     assert filter_urls(table(spark, [], PAGES), rule_table(spark, STANDARD_RULES)).collect() == []
-    same_rows(filter_urls(table(spark, [(1, "x://net/es/a", "")], PAGES), rule_table(spark, [])).select("verdict"), [("allow",)])
+    judged = filter_urls(table(spark, [(1, "x://net/es/a", "")], PAGES), rule_table(spark, []))
+    same_rows(judged.select("verdict"), [("allow",)])
 
 
 def test_the_report_matches_brute_force(spark, sample_dir):

@@ -28,7 +28,8 @@ class WebArchive:
         Repeated records stay repeated, a null payload stays null, and no records make an empty archive. Only the
         payloads that occur more than once are brought together, and those are compared byte for byte.
         """
-        addressed = records.select("head", "payload", "is_inline", warc.content_address(F.col("payload")).alias("address"))
+        address = warc.content_address(F.col("payload")).alias("address")
+        addressed = records.select("head", "payload", "is_inline", address)
         self._store(addressed.drop("payload"), "heads")
         repeated = self.heads().dropna(subset="address").groupBy("address").count().where("count > 1")
         shared = Lookup(spilled(repeated.select("address")), ["address"])

@@ -130,8 +130,8 @@ def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
     """A bit for each half of every `window` hash, in 32 MB at most. A fuller filter only lets more windows pass."""
     size = min(_MOST_FILTER_BITS, _BITS_PER_WINDOW << count.bit_length())
     bits = windows.select(F.explode(F.array("window", F.shiftright("window", 32))).alias("half"))
-    words = bits.groupBy(F.expr(f"shiftright(half & {size - 1}, 6)")).agg(F.expr("bit_or(shiftleft(1L, int(half & 63)))"))
-    indices, values = words.toArrow().columns
+    words = bits.groupBy(F.expr(f"shiftright(half & {size - 1}, 6)"))
+    indices, values = words.agg(F.expr("bit_or(shiftleft(1L, int(half & 63)))")).toArrow().columns
     bloom = np.zeros(size // 64, "<i8")
     bloom[indices.to_numpy()] = values.to_numpy()
     return bloom.view(np.uint8)

@@ -30,7 +30,7 @@ class _CharacterMap(dict):
 
 def _plain(character: str) -> str:
     """A character as a reader takes it: lower-case Latin if it looks so, a space if it is no part of a word."""
-    if unicodedata.category(character) == "Cf" or "̀" <= character <= "ͯ":
+    if unicodedata.category(character) == "Cf" or "\u0300" <= character <= "\u036f":
         return ""
     parts = (_HOMOGLYPHS.get(part) or part.lower()[0] for part in unicodedata.normalize("NFKC", character))
     return "".join(part if part in "@$" or unicodedata.category(part)[0] in "LMN" else " " for part in parts)

@@ -3,7 +3,9 @@
 from typing import NamedTuple
 
 # From the least to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "no-derivatives", "non-commercial", "reserved")
+CATEGORIES = (
+    "public-domain", "permissive", "weak-copyleft", "copyleft", "no-derivatives", "non-commercial", "reserved",
+)
 
 # Every known sentence holds one of these, so any other sentence is unknown without a closer look.
 KEYWORDS = (
@@ -31,7 +33,7 @@ SENTENCES = {
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_condition": r"the above copyright notice and this permission notice shall be included",
     "isc_name": rf"{_GRANT}isc",
-    "isc_permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "isc_permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or",
     "as_is": r"provided (?:\w+ ){0,8}as is (?:\w+ ){0,6}warrant(?:y|ies)",
     "no_liability": r"in no event (?:shall|will) (?:\w+ ){1,10}liable",
     "bsd2_name": rf"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
@@ -45,7 +47,7 @@ SENTENCES = {
     "zlib_origin": r"the origin of this software must not be misrepresented",
     "zlib_marking": r"altered source versions must be plainly marked as such",
     "apache2_grant": rf"(?:{_GRANT}|licenses this file to you under the )apache (?:software )?{_VERSION}2",
-    "mpl2_grant": rf"(?:{_GRANT}|subject to the terms of the (?=mozilla public license))(?:mozilla public|mpl) {_VERSION}2",
+    "mpl2_grant": rf"(?:{_GRANT}|subject to the terms of the )(?:mozilla public|mpl) {_VERSION}2",
     "epl2_grant": rf"{_GRANT}(?:eclipse public|epl) {_VERSION}2",
     "agpl3_grant": rf"{_GRANT}(?:gnu )?(?:affero general public license|agpl) ?{_VERSION}3",
     "lgpl2_grant": rf"{_LGPL} ?{_VERSION}2 1",

@@ -72,7 +72,8 @@ def _rule_pattern(rule: LicenceRule) -> str:
 def _findings(sequence: Column, rules: Sequence[LicenceRule]) -> Column:
     rewritten = sequence
     for rule in rules:
-        rewritten = F.regexp_replace(rewritten, _rule_pattern(rule), f"[{CATEGORIES.index(rule.category)}{rule.licence}]")
+        entry = f"[{CATEGORIES.index(rule.category)}{rule.licence}]"
+        rewritten = F.regexp_replace(rewritten, _rule_pattern(rule), entry)
 
     def record(ranked: Column) -> Column:
         strictest = F.array_max(ranked)

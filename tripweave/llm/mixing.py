@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 from tripweave.llm.columns import text_or_empty, words_of
 from tripweave.llm.corpus import read_corpus
 from tripweave.operators.lookup import Lookup
-from tripweave.operators.ordering import with_sum_before
+from tripweave.operators.ordering import HASH_BLOCKS, with_sum_before
 from tripweave.operators.rows import totals
 from tripweave.workspace import spilled
 
 STANDARD_WEIGHTS = (5, 2, 1)
 
-# Shuffle keys are uniform 64-bit hashes, so their top 12 bits cut a source into 4,096 even blocks.
-_SHUFFLE_BLOCKS = (52,)
-
 # Adds a `weight` to a table with one row per `source` and its `source_size`.
 Weighting = Callable[[DataFrame], DataFrame]
 
@@ -98,7 +95,7 @@ def plan_mix(
     # Within a struct, a null source equals itself in a join.
     queue = F.struct("source").alias("queue")
     targets = Lookup(sources.select(queue, "source_size", _target(sources, budget, max_epochs)), ["queue"])
-    served = with_sum_before(sized, ["source"], ["shuffle_key"], F.col("size"), "served", _SHUFFLE_BLOCKS)
+    served = with_sum_before(sized, ["source"], ["shuffle_key"], F.col("size"), "served", HASH_BLOCKS)
     queued = spilled(targets.join(served.select("*", queue)).withColumn("row_no", F.monotonically_increasing_id()))
 
     start = F.col("epoch") * F.col("source_size") + F.col("served")

@@ -31,7 +31,7 @@ _PIVOTS_PER_CELL = 8
 def near_duplicate_classes(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = 512
 ) -> DataFrame:
-    """Group the texts that are `similarity` to one another, directly or through others.
+    """Group the texts that `similarity` links to one another, directly or through others.
 
     Each input row gives its `doc_id`, its `n_shingles`, the smallest id in its group as `component_id`, and whether
     it is `kept` for having that id. `tile_weight` is about how many texts a task compares at a time; it does not
@@ -111,10 +111,11 @@ def _first_tiles(cells: DataFrame, tile_weight: int) -> DataFrame:
 def _open_members(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that have enough shingles in common with other components of their cell to link to one."""
     sets = members.select("cell", "doc_id", "label", "text").mapInArrow(similarity.list_shingles, SHINGLES)
-    shingles = sets.select("cell", "doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    bridges = shingles.groupBy("cell", "shingle").agg((F.min("label") < F.max("label")).alias("bridges")).where("bridges")
-    bridging = Lookup(spilled(bridges.drop("bridges")), ["cell", "shingle"]).join(shingles, "semi")
-    counts = bridging.groupBy("cell", "doc_id", "size").count()
+    size = F.size("shingles").alias("size")
+    shingles = sets.select("cell", "doc_id", "label", size, F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("cell", "shingle").agg((F.min("label") < F.max("label")).alias("differ"))
+    bridges = Lookup(spilled(holders.where("differ").drop("differ")), ["cell", "shingle"])
+    counts = bridges.join(shingles, "semi").groupBy("cell", "doc_id", "size").count()
     hopeful = counts.where(similarity.reaches(F.col("count"), F.col("size").cast("long"))).select("cell", "doc_id")
     return Lookup(spilled(hopeful), ["cell", "doc_id"]).join(members, "semi")
 
@@ -126,7 +127,8 @@ def _remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     cells = components.groupBy("cell").agg(F.max(F.struct("load", "label")).alias("core"), F.sum("load").alias("load"))
     placed = Lookup(spilled(cells.where("core.load < load")), ["cell"]).join(members)
     in_core = F.col("label") == F.col("core.label")
-    n_core, n_outer = F.ceil(F.col("core.load") / tile_weight), F.ceil((F.col("load") - F.col("core.load")) / tile_weight)
+    n_core = F.ceil(F.col("core.load") / tile_weight)
+    n_outer = F.ceil((F.col("load") - F.col("core.load")) / tile_weight)
     chunk = F.when(in_core, n_outer + _chunk_among(n_core)).otherwise(_chunk_among(n_outer))
     partners = F.sequence(F.lit(0), n_outer + F.when(in_core, 0).otherwise(n_core) - 1)
     tile = F.xxhash64("cell", F.least(chunk, "partner"), F.greatest(chunk, "partner"))

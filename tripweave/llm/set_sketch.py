@@ -67,7 +67,8 @@ class SetSketcher:
             np.minimum.at(minima.ravel(), (owners * width + registers).ravel(), points.ravel())
             # An element whose series has passed all minima of its set can change nothing any more.
             goes_on = np.flatnonzero(points[-1] < minima.max(axis=1)[owners])
-            elements, owners, reached, drawn = elements[goes_on], owners[goes_on], points[-1][goes_on], drawn + len(draws)
+            elements, owners, reached = elements[goes_on], owners[goes_on], points[-1][goes_on]
+            drawn += len(draws)
         return np.clip(np.floor(1 - np.log(minima) / math.log(_BASE)), 0, 255).astype(np.uint8)
 
     def band_keys(self, registers: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from tripweave.llm.arrays import GOLDEN, Ragged, encoded_words, offsets_of, rang
 NUMBER, UNIT, NAME = 1, 2, 3
 
 # A number with its separators, a unit sign, one Chinese or Japanese character, or a run of other letters.
-_TOKEN = re.compile(r"[^\W\d_぀-鿿]+|\d+(?:[.,]\d+)*|[$€£¥%°぀-鿿]")
+_TOKEN = re.compile(r"[^\W\d_\u3040-\u9fff]+|\d+(?:[.,]\d+)*|[$€£¥%°\u3040-\u9fff]")
 
 # English number words, units, and common words that are capitalised at the start of a sentence and name nothing.
 _NUMBER_WORDS = """

@@ -61,7 +61,7 @@ class ToxicityModel:
 
         def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             matcher = LexiconMatcher(weights, exceptions, accent_blind=SEED_TERMS)
-            record = pa.struct([("n_words", pa.int64()), ("term_weight", pa.float64()), ("terms", pa.list_(pa.string()))])
+            record = pa.struct({"n_words": pa.int64(), "term_weight": pa.float64(), "terms": pa.list_(pa.string())})
             for texts in batches:
                 yield pa.array([matcher.match(text.as_py()) for text in texts], record)
 

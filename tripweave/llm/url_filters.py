@@ -50,7 +50,8 @@ _CONVENTIONAL_VARIANTS = r"^(?:(?:www|m)\.(?=[^/?]+\.))?([^?]*?)(?:/index\.html?
 def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
     """A short list of rules as the table that `filter_urls` takes."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<verdict: string, host: string, path: string>>")))
+    typed = rows.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(typed))
 
 
 def filter_urls(

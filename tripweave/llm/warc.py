@@ -62,7 +62,8 @@ def page_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z", mi
     loaded = pages.select("page_id", "url", payload.alias("payload"), content_address(payload).alias("address"))
     loaded = loaded.withColumn("record_id", _record_id())
     latest = F.max(F.struct("page_id", "record_id")).alias("original")
-    groups = loaded.where(F.length("payload") >= min_revisit_bytes).groupBy("address").agg(latest, F.count("*").alias("n"))
+    eligible = loaded.where(F.length("payload") >= min_revisit_bytes)
+    groups = eligible.groupBy("address").agg(latest, F.count("*").alias("n"))
     paired = Lookup(spilled(groups.where("n > 1").drop("n")), ["address"]).join(loaded, "left")
     is_revisit = F.isnotnull("original.page_id") & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
     return paired.select(_head(is_revisit, captured_at).alias("head"), "payload", (~is_revisit).alias("is_inline"))
