@@ -37,7 +37,7 @@ _MATCHES = "n_words long, term_weight double, terms array<string>"
 _BATCH_BYTES = 8 << 20
 # Added to every length, so that one term does not weigh without limit in a text of a few words.
 _SMOOTHING_WORDS = 20
-_MIN_TOXIC_DOCUMENTS, _MIN_PRECISION, _STANDARD_ERRORS = 3, 0.75, 2.5
+_MIN_TOXIC_DOCUMENTS, _MIN_PRECISION, _STANDARD_ERRORS = 2, 0.75, 2.5
 _BINS_PER_DOUBLING = 8
 _FOLDS = 5
 
