@@ -13,8 +13,11 @@ from tripweave.schemas import CODE, START
 from tripweave.sources.dataset import read_tables
 from tripweave.workspace import checkpointed
 
+HALF_LIFE_DAYS = 21
+
 # A station's weekend share starts from that of all stations, as if from this many trips.
 _PRIOR_TRIPS = 10
+_LEAST_SHARE_OF_DAYS = 0.01
 
 
 def daily_departures(trips: DataFrame) -> DataFrame:
@@ -22,28 +25,32 @@ def daily_departures(trips: DataFrame) -> DataFrame:
     return trips.groupBy(F.col(START).alias(CODE), "day").agg(F.count("*").alias("n_trips"))
 
 
-def daily_forecast(daily: DataFrame, first_day: datetime.date, days: int = 7, weeks: int = 4) -> DataFrame:
+def daily_forecast(
+    daily: DataFrame, first_day: datetime.date, days: int = 7, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Forecast `days` days for each station in some `daily_departures`.
 
-    A station keeps its mean of the last `weeks` weeks, divided between weekdays and weekends. A quiet
-    station divides it more like all stations do, as its own few trips say little.
+    A station keeps its mean over all its history, in which a day counts half for every `half_life_days` of
+    its age, divided between weekdays and weekends. A quiet station divides it more like all stations do, as
+    its own few trips say little.
     """
-    recent = F.when(F.col("day") >= first_day - datetime.timedelta(weeks=weeks), F.col("n_trips"))
-    on_weekend = F.when(is_weekend("day"), recent)
-    sums = [F.zeroifnull(F.sum(recent)).alias("n_recent"), F.zeroifnull(F.sum(on_weekend)).alias("n_weekend")]
+    weight = F.pow(0.5, F.datediff(F.lit(first_day), "day") / half_life_days)
+
+    def weighted(value: Column, name: str, weekend_name: str) -> list[Column]:
+        terms = {name: weight * value, weekend_name: F.when(is_weekend("day"), weight * value)}
+        return [F.zeroifnull(F.sum(term)).alias(alias) for alias, term in terms.items()]
+
+    sums = weighted(F.col("n_trips"), "n_recent", "n_weekend")
     # Days on which nobody rode anywhere are gaps in the data, and are left out of the means.
-    overall = totals(
-        daily,
-        *sums,
-        F.count_distinct(F.when(recent > 0, F.col("day"))).alias("open_days"),
-        F.count_distinct(F.when(on_weekend > 0, F.col("day"))).alias("weekend_days"),
-    )
-    usual_share = overall.n_weekend / max(overall.n_recent, 1)
+    open_days = daily.groupBy("day").agg(F.sum("n_trips").alias("n_trips"))
+    overall = totals(open_days, *sums, *weighted(F.lit(1), "open_days", "weekend_days"))
+    usual_share = overall.n_weekend / (overall.n_recent or 1)
     weekend_share = (F.col("n_weekend") + _PRIOR_TRIPS * usual_share) / (F.col("n_recent") + _PRIOR_TRIPS)
 
-    def per_day(share: Column, n_days: int) -> Column:
-        """A kind of day that the history lacks is taken to be an average day."""
-        return F.col("n_recent") * (share / n_days if n_days else 1 / max(overall.open_days, 1))
+    def per_day(share: Column, n_days: float) -> Column:
+        """A kind of day that the history all but lacks is taken to be an average day."""
+        is_known = n_days > _LEAST_SHARE_OF_DAYS * overall.open_days
+        return F.col("n_recent") * share / n_days if is_known else F.col("n_recent") / (overall.open_days or 1)
 
     on_weekends = per_day(weekend_share, overall.weekend_days)
     on_weekdays = per_day(1 - weekend_share, overall.open_days - overall.weekend_days)
@@ -58,7 +65,10 @@ def daily_forecast(daily: DataFrame, first_day: datetime.date, days: int = 7, we
 
 
 def forecast_station_demand(
-    spark: SparkSession, data_dir: str, first_test_day: datetime.date = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    first_test_day: datetime.date = HOLDOUT_START,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast a week of departures from a dataset's earlier trips, next to those that really happened."""
     trips, stations = read_tables(spark, data_dir, "trips", "stations")
@@ -66,7 +76,7 @@ def forecast_station_demand(
     history = checkpointed(daily_departures(training).join(known_codes(stations), CODE, "semi"))
     actual = daily_departures(test).withColumnRenamed("day", "forecast_day")
     return (
-        daily_forecast(history, first_test_day)
+        daily_forecast(history, first_test_day, half_life_days=half_life_days)
         .join(actual, [CODE, "forecast_day"], "left")
         .select(CODE, "forecast_day", F.zeroifnull("n_trips").alias("actual_trips"), "forecast_trips")
     )

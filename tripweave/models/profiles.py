@@ -13,6 +13,8 @@ from tripweave.sources.dataset import read_tables
 from tripweave.workspace import checkpointed
 
 _ATTEMPTS = 10
+# Spark wants a limit. k-means always converges, so this one is never reached.
+_UNLIMITED = 2**31 - 1
 
 
 def hourly_profiles(trips: DataFrame, stations: DataFrame, min_trips: int) -> DataFrame:
@@ -29,18 +31,18 @@ def hourly_profiles(trips: DataFrame, stations: DataFrame, min_trips: int) -> Da
 
 
 def station_kinds(trips: DataFrame, stations: DataFrame, kinds: int = 4, min_trips: int = 50) -> DataFrame:
-    """Cluster the `hourly_profiles` by k-means. `cluster_no` counts from 0."""
+    """Cluster the `hourly_profiles` by k-means, until no centre moves. `cluster_no` counts from 0."""
     profiles = checkpointed(hourly_profiles(trips, stations, min_trips))
     possible = profiles.select("profile").distinct().limit(kinds).count()
     if possible < 2:
         return profiles.select(CODE, "n_trips", F.lit(0).alias("cluster_no"))
-    k_means = KMeans(k=possible, maxIter=100, tol=1e-5, featuresCol="profile", predictionCol="cluster_no")
+    k_means = KMeans(k=possible, maxIter=_UNLIMITED, tol=1e-5, featuresCol="profile", predictionCol="cluster_no")
     # An unlucky start can leave a cluster empty; another seed then fills it.
     for seed in range(_ATTEMPTS):
         model = k_means.setSeed(seed).fit(profiles)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(profiles).drop("profile")
+            return model.transform(profiles).drop("profile")
+    raise RuntimeError(f"k-means left one of {possible} clusters empty from each of {_ATTEMPTS} starts")
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

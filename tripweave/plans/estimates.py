@@ -4,23 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.dates import day_of
-from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import top_per_key
 from tripweave.operators.stations import station_lookup, with_start_station
 from tripweave.operators.trips import dated_trips
 from tripweave.schemas import CODE, END, ROUTE, START, TRIP
 from tripweave.sources.dataset import read_table, read_tables
 from tripweave.sources.tables import write_table
-from tripweave.workspace import checkpointed, scratch_folder
+from tripweave.workspace import scratch_folder
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 # The reciprocal of the greatest rank error.
 _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
-# Only trips expected within twice a sample's size and this many places more are sorted. By the Chernoff
-# bound, the chance that they are too few is below 1e-43.
-_SPARE_PLACES = 200
 
 
 def weekly_route_sketches(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -62,13 +58,9 @@ def system_sample(trips: DataFrame, stations: DataFrame, size: int = 100, seed:
     per_code = trips.groupBy(F.col(START).alias(CODE)).count()
     systems = station_lookup(stations, "system_id")
     sizes = per_code.join(systems.table, CODE, "left").groupBy(group).agg(F.sum("count").alias("group_trips"))
-    sized = Lookup(checkpointed(sizes), ["group"]).join(systems.join(trips, "left", [START]).select("*", group))
-
     lot = F.xxhash64(F.lit(seed), "trip_id")
-    expected_place = (lot / 2.0**64 + 0.5) * F.col("group_trips")
-    contenders = sized.where(expected_place <= 2 * size + _SPARE_PLACES)
-    drawn = top_per_key(contenders, ["system_id"], [lot, "trip_id"], size)
-    return drawn.select("trip_id", *TRIP.names, "system_id", "group_trips")
+    drawn = top_per_key(systems.join(trips, "left", [START]), ["system_id"], [lot, "trip_id"], size)
+    return drawn.select("*", group).join(sizes, "group").select("trip_id", *TRIP.names, "system_id", "group_trips")
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
