@@ -6,23 +6,30 @@ import pytest
 
 from tests.comparison import plan_of
 from tripweave.models.duration import predict_trip_duration
+from tripweave.operators.formats import QuotedLine
 from tripweave.plans import enrichment, exports, output_topic, parsing, station_reports, usage
+from tripweave.sources.dataset import read_tables
 
 JIT_LIMIT_BYTES = 8000
 
 
+def quoted_lines(spark, data_dir):
+    """The plan that `export_quoted_csv` runs before it returns."""
+    return exports.enriched_lines(*read_tables(spark, data_dir, "trips", "stations"), QuotedLine())
+
+
 @pytest.mark.parametrize(
     "job",
     [
         enrichment.enrich_both_ends,
         enrichment.enrich_utc_times,
         exports.avro_encode_by_name,
-        exports.export_quoted_csv,
         exports.format_csv_plain,
         output_topic.enriched_topic_census,
         parsing.parse_enriched_lines,
         parsing.parse_trip_lines,
         predict_trip_duration,
+        quoted_lines,
         usage.peak_bikes_in_use,
     ],
 )

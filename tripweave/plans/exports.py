@@ -15,7 +15,7 @@ from tripweave.plans.enrichment import INNER_KEY_JOIN_SQL, LEFT_KEY_JOIN_SQL, ke
 from tripweave.schemas import ENRICHED, START, STATION, TRIP
 from tripweave.sources.dataset import read_registry, read_tables
 from tripweave.sources.registry import ENRICHED_SUBJECT, SchemaRegistry
-from tripweave.workspace import scratch_folder
+from tripweave.workspace import scratch_folder, spilled
 
 _PAIR_ID = ("trip_id", "row_id")
 
@@ -27,9 +27,12 @@ def enriched_lines(trips: DataFrame, stations: DataFrame, line: RecordFormat) ->
 
 
 def enriched_records(trips: DataFrame, stations: DataFrame, schema: AvroSchema) -> Split:
-    """`trip_id`, `row_id` and the Avro `body` of each enriched trip, and the rows that the schema refuses."""
+    """`trip_id`, `row_id` and the Avro `body` of each enriched trip, and the rows that the schema refuses.
+
+    The pairs are stored, so that both results come from one join.
+    """
     record = AvroRecord(schema)
-    pairs = KeyJoin(record.prewrite(stations), "left").pair(trips)
+    pairs = spilled(KeyJoin(record.prewrite(stations), "left").pair(trips))
     kept, refused = conform_by_name(pairs, schema, other_columns(pairs, ENRICHED))
     return Split(record.write(kept, "body").select(*_PAIR_ID, "body"), refused)
 
@@ -70,7 +73,7 @@ def format_csv_plain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_quoted_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export a dataset's enriched trips to a new `folder` of headerless CSV files that read back without loss."""
-    lines = enriched_lines(*read_tables(spark, data_dir, "trips", "stations"), QuotedLine())
+    lines = spilled(enriched_lines(*read_tables(spark, data_dir, "trips", "stations"), QuotedLine()))
     lines.select("csv_line").write.text(folder or scratch_folder(spark, "quoted-csv"))
     return lines
 
@@ -85,7 +88,7 @@ def conform_to_schema(
 ) -> DataFrame:
     """Conform a dataset's enriched trips to a schema by position. Rows it refuses go to `folder`."""
     schema = read_registry(spark, data_dir).get(subject, version_no)
-    kept, refused = conform_by_position(key_join_inner(spark, data_dir), schema, _PAIR_ID, strict)
+    kept, refused = conform_by_position(spilled(key_join_inner(spark, data_dir)), schema, _PAIR_ID, strict)
     refused.write.parquet(folder or scratch_folder(spark, "refused-trips"))
     return kept.drop(*_PAIR_ID)
 
