@@ -204,3 +204,21 @@ def louvain(weights: dict[tuple, int]) -> dict:
         contracted[community[a], community[b]] += weight
     onward = louvain(contracted)
     return {node: onward[community[node]] for node in ties}
+
+
+def merge_leaky(weights, zones):
+    """Merge zones that keep under half of their traffic: with one another if both agree, else into a sound one."""
+    zones, total = {node: zones[node] for link in weights for node in link}, 2 * sum(weights.values())
+    while True:
+        ties = defaultdict(Counter)
+        for (a, b), weight in weights.items():
+            ties[zones[a]][zones[b]] += weight
+            ties[zones[b]][zones[a]] += weight
+        leaky = {zone for zone in ties if 2 * ties[zone][zone] < ties[zone].total()}
+        if not leaky:
+            return zones
+        gains = {(a, b): total * ties[a][b] - ties[a].total() * ties[b].total() for a in leaky for b in ties[a]}
+        picks = {a: max((b in leaky, gains[a, b], b) for b in ties[a] if b != a)[2] for a in leaky}
+        leaders = {a: min(a, b) if b in leaky else b for a, b in picks.items() if picks.get(b, a) == a}
+        merged = {node: leaders.get(zone, zone) for node, zone in zones.items()}
+        zones = {node: min(other for other in merged if merged[other] == leader) for node, leader in merged.items()}

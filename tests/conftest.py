@@ -24,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest sample dataset with enough trips to train on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -7,14 +7,29 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.made_up import frame, line, numbered, station, trip, write_files
 from tripweave.functions.dates import DAY_SEC
+from tripweave.plans import loads
 from tripweave.plans.loads import Backfill, DistinctTrips, EnrichedTrips
 from tripweave.sources.tables import KeyedTable
+from tripweave.sources.text_files import read_lines
 
 FIRST_DAY, SECOND_DAY = datetime.date(2024, 10, 15), datetime.date(2024, 10, 16)
 UNDATED = ("junk", 1, "", 2, 300, 1)
 NO_STATION = (None,) * 8
 
 
+@pytest.fixture
+def scans(monkeypatch):
+    """The names of the files that each scan was told to open; None for all."""
+    asked = []
+
+    def read_and_note(*arguments, names=None, **options):
+        asked.append(names and sorted(names))
+        return read_lines(*arguments, names=names, **options)
+
+    monkeypatch.setattr(loads, "read_lines", read_and_note)
+    return asked
+
+
 def test_a_backfill_of_some_days_leaves_the_others_alone(spark, tmp_path):
     lines = ["header", line(trip(1)), line(trip(9)), line(trip(1, at=DAY_SEC)), line(UNDATED), "cut,1"]
     folder = write_files(tmp_path / "files", {"2024-10.csv": lines})
@@ -34,6 +49,27 @@ def test_a_backfill_of_some_days_leaves_the_others_alone(spark, tmp_path):
     assert_same_rows(backfill.set_aside().select("line_text"), [("cut,1",)])
 
 
+def test_a_rerun_opens_only_the_files_that_can_hold_its_days(spark, tmp_path, scans):
+    first_day, second_day = ["header", line(trip(1))], ["header", line(trip(1, at=DAY_SEC))]
+    folder = write_files(tmp_path / "files", {"a.csv": first_day, "b.csv": second_day, "c.csv": second_day})
+    backfill, stations = Backfill(spark, str(tmp_path / "table")), frame(spark, "stations", numbered([station(1)]))
+    backfill.run(folder, stations)
+    backfill.run(folder, stations, [FIRST_DAY])
+    write_files(tmp_path / "files", {"c.csv": first_day * 2, "d.csv": second_day})
+    backfill.run(folder, stations, [FIRST_DAY])
+
+    assert scans == [None, ["a.csv"], ["c.csv", "d.csv"], ["a.csv", "c.csv"]]
+    assert_same_rows(backfill.read().select("trip_day"), [(FIRST_DAY,)] * 3 + [(SECOND_DAY,)] * 2)
+
+
+def test_many_new_files_are_merged_in_steps(spark, tmp_path, monkeypatch, scans):
+    monkeypatch.setattr(loads, "_NAMES_PER_SCAN", 2)
+    table = DistinctTrips(spark, str(tmp_path / "table"))
+    table.merge_folder(write_files(tmp_path / "files", {name: ["header", line(trip())] for name in "abc"}))
+    assert scans == [["a", "b"], ["c"]]
+    assert_same_rows(table.read(), [(*trip(), "a", 3, 3)])
+
+
 def test_a_file_name_is_loaded_once_and_a_copy_counts_as_another_file(spark, tmp_path):
     table = DistinctTrips(spark, str(tmp_path / "table"))
     lines = ["header", line(trip(1)), line(trip(1)) + ",extra", "broken"]

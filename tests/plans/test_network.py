@@ -72,8 +72,8 @@ def test_zones_keep_half_their_traffic_and_rival_those_of_sequential_moves(spark
         return sum(sum(net.values()) * brute_force.modularity(net, divide(net)) for net in networks.values())
 
     assert quality(lambda _: communities) >= 0.9 * quality(brute_force.louvain)
-    # Zones of the highest modularity keep under half of their traffic, so merging them must cost some of it.
-    assert quality(lambda _: zones) >= 0.8 * quality(brute_force.louvain)
+    for net in networks.values():
+        assert brute_force.merge_leaky(net, communities).items() <= zones.items()
 
 
 def test_zones_follow_the_trips_but_never_cross_systems(spark, tmp_path):

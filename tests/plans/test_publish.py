@@ -1,6 +1,6 @@
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import write_files
 from tripweave.plans.publish import publish_files, publish_sample, with_batch_no
 from tripweave.sources.tables import BatchTable
@@ -41,3 +41,23 @@ def test_a_sample_takes_the_first_lines_of_each_file_of_the_last_month(spark, tm
 def test_an_empty_batch_size_is_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         with_batch_no(spark.range(1).toDF("pos"), 0)
+
+
+def test_a_sample_can_go_out_batch_by_batch(spark, tmp_path, topic):
+    lines = read_lines(spark, write_files(tmp_path / "files", {"2024-11.csv": ["h", *"abcde"]}))
+    publish_sample(lines, str(tmp_path / "sample"), topic, batch_size=2, pause_sec=0)
+    deliveries = as_text(spark.read.parquet(topic.path)).selectExpr("int(left(batch, 8))", "msg_offset", "msg_value")
+    assert_same_rows(deliveries, [(1 + offset // 2, offset, text) for offset, text in enumerate("abcde")])
+
+
+def test_equal_keys_share_a_partition_and_keep_their_order_across_runs(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), "trip", partitions=3)
+    for first in (0, 60):
+        lines = ["header", *(f"{pos % 25},{pos}" for pos in range(first, first + 60))]
+        publish_files(spark, write_files(tmp_path / str(first), {"a.csv": lines}), topic, first_pos=first)
+    records = sorted(rows_of(topic.read(spark).select(header("pos", "int"), "msg_key", "msg_partition", "msg_offset")))
+    assert [pos for pos, *_ in records] == list(range(120))
+    assert len({(key, partition) for _, key, partition, _ in records}) == 25
+    for wanted in range(3):
+        offsets = [offset for _, _, partition, offset in records if partition == wanted]
+        assert offsets == list(range(max(offsets) + 1))

@@ -1,11 +1,13 @@
 import datetime
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import frame
-from tripweave.sources.tables import BatchTable, DailyTable, KeyedTable, write_split, write_table
+from tripweave.sources import filesystem
+from tripweave.sources.tables import BatchTable, KeyedTable, PartitionedTable, write_split, write_table
 
 ROW = "key string, value int"
 DATED_ROW = "day date, value int"
@@ -53,14 +55,50 @@ def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_pat
 
 
 def test_replacing_some_days_leaves_the_others(spark, tmp_path):
-    table = DailyTable(spark, str(tmp_path), DATED_ROW, "day")
+    table = PartitionedTable(spark, str(tmp_path), DATED_ROW, "day")
     table.replace(frame(spark, DATED_ROW, [(MONDAY, 1), (TUESDAY, 1), (WEDNESDAY, 1), (None, 1)]))
-    table.replace(frame(spark, DATED_ROW, [(MONDAY, 2), (TUESDAY, 2)]), days=[TUESDAY, WEDNESDAY])
+    table.replace(frame(spark, DATED_ROW, [(MONDAY, 2), (TUESDAY, 2)]), [TUESDAY, WEDNESDAY])
     assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2), (None, 1)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("day", "value"), rows_of(table.read()))
     table.replace(frame(spark, DATED_ROW, [(WEDNESDAY, 3)]))
     assert_same_rows(table.read(), [(WEDNESDAY, 3)])
 
 
+@pytest.mark.parametrize("failing_rename", range(1, 7))
+def test_a_replacement_that_breaks_off_at_any_step_can_be_repeated(spark, tmp_path, monkeypatch, failing_rename):
+    table = PartitionedTable(spark, str(tmp_path), DATED_ROW, "day")
+    table.append(frame(spark, DATED_ROW, [(MONDAY, 1), (TUESDAY, 1), (WEDNESDAY, 1)]))
+    rows, rename, calls = frame(spark, DATED_ROW, [(MONDAY, 2), (TUESDAY, 2)]), filesystem.rename, count(1)
+
+    def rename_or_fail(*arguments):
+        if next(calls) == failing_rename:
+            raise ConnectionError
+        rename(*arguments)
+
+    monkeypatch.setattr(filesystem, "rename", rename_or_fail)
+    with pytest.raises(ConnectionError):
+        table.replace(rows, [MONDAY, TUESDAY], "rerun")
+    table.replace(rows, [MONDAY, TUESDAY], "rerun")
+    assert_same_rows(table.read(), [(MONDAY, 2), (TUESDAY, 2), (WEDNESDAY, 1)])
+
+
+def test_a_partition_can_be_read_as_it_was_before_an_append(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), DATED_ROW, "day")
+    for value, label in enumerate(["first", "second", "second"]):
+        table.append(frame(spark, DATED_ROW, [(MONDAY, value), (TUESDAY, value)]), label)
+    assert_same_rows(table.read([MONDAY, WEDNESDAY]), [(MONDAY, 0), (MONDAY, 1)])
+    assert_same_rows(table.read([MONDAY], before="second"), [(MONDAY, 0)])
+
+
+def test_a_withdrawn_batch_is_hidden_and_keeps_its_number(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), ROW)
+    for label in ("kept", "withdrawn"):
+        table.append(frame(spark, ROW, [(label, 1)]), label)
+    table.withdraw("withdrawn")
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(str(tmp_path)).drop("batch")) == [("kept", 1)]
+    assert table.next_number() == 3
+
+
 def test_a_split_puts_each_row_in_exactly_one_table(spark, tmp_path):
     rows = frame(spark, ROW, [("a", 1), ("b", 0), ("c", None)])
     kept, set_aside = write_split(rows, F.col("value") > 0, str(tmp_path / "split"), ("good", "bad"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.made_up import frame
+from tests.made_up import deliver, frame, record
 from tripweave.schemas import TOPIC_RECORD
 from tripweave.sources.topics import FolderTopic, KafkaTopic, header, header_map, open_topic
 
@@ -18,7 +18,7 @@ MESSAGE = "pos bigint, msg_key string, msg_value string"
 @pytest.fixture
 def connector(spark, monkeypatch):
     """Records what is asked of the connector, and answers every read with one record."""
-    seen = SimpleNamespace(options=None, sent=None)
+    seen = SimpleNamespace(options=None, sent=None, senders=None)
     answer = spark.sql(
         """SELECT X'6B' AS key, X'76' AS value, 'trip' AS topic, 3 AS partition, 9L AS offset,
                   current_timestamp() AS timestamp, 0 AS timestampType,
@@ -29,11 +29,15 @@ def connector(spark, monkeypatch):
         seen.options = given
         return self
 
+    def save(self):
+        rows = rows_of(self._df.withColumn("sender", F.spark_partition_id()))
+        seen.sent, seen.senders = [row[:-1] for row in rows], [row[-1] for row in rows]
+
     for interface in (DataFrameReader, DataStreamReader, DataFrameWriter):
         monkeypatch.setattr(interface, "options", options)
     for reader in (DataFrameReader, DataStreamReader):
         monkeypatch.setattr(reader, "load", lambda self: answer)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda self: setattr(seen, "sent", rows_of(self._df)))
+    monkeypatch.setattr(DataFrameWriter, "save", save)
     return seen
 
 
@@ -85,10 +89,27 @@ def test_kafka_gets_unkeyed_bytes_without_a_partition(spark, connector):
     assert connector.sent == [(None, "é".encode(), None, None)]
 
 
-def test_each_kafka_partition_gets_one_ordered_slice(spark, connector):
-    messages = frame(spark, MESSAGE, [(pos, "k", f"{pos:02d}") for pos in reversed(range(40))])
-    KafkaTopic("a:9092", "trip", partitions=2).append_in_order(messages)
-    _, values, _, partitions = zip(*connector.sent, strict=True)
-    assert list(values) == [b"%02d" % pos for pos in range(40)]
-    assert list(partitions) == sorted(partitions)
-    assert set(partitions) == {0, 1}
+def test_kafka_gets_each_key_in_order_from_one_of_many_senders(spark, connector, as_if_large):
+    messages = frame(spark, MESSAGE, [(pos, str(pos % 20), f"{pos:02d}") for pos in reversed(range(80))])
+    KafkaTopic("a:9092", "trip").append_in_order(messages)
+    keys, values, _, partitions = zip(*connector.sent, strict=True)
+    assert set(partitions) == {None}
+    assert len(set(connector.senders)) > 1
+    assert len(set(zip(keys, connector.senders, strict=True))) == 20
+    pairs = list(zip(keys, values, strict=True))
+    assert sorted(pairs, key=lambda pair: pair[0]) == sorted(pairs)
+
+
+def test_a_total_order_on_kafka_takes_one_sender(spark, connector):
+    messages = frame(spark, MESSAGE, [(pos, str(pos), f"{pos:02d}") for pos in reversed(range(40))])
+    KafkaTopic("a:9092", "trip").append_in_order(messages, total_order=True)
+    assert [(value, partition) for _, value, _, partition in connector.sent] == [(b"%02d" % n, None) for n in range(40)]
+    assert set(connector.senders) == {0}
+
+
+def test_no_offset_is_repeated_after_the_files_of_another_writer(spark, tmp_path):
+    topic = deliver(tmp_path, [record(offset, b"old", partition=offset // 3) for offset in (0, 1, 2, 9)])
+    topic.append_in_order(frame(spark, MESSAGE, [(pos, "k", "new") for pos in range(3)]))
+    FolderTopic(topic.path, "trip", partitions=4).append_in_order(frame(spark, MESSAGE, [(0, "a", "keyed")]))
+    topic.append(spark.range(40).select(F.lit("unordered").alias("msg_value")))
+    assert topic.read(spark).select("msg_partition", "msg_offset").distinct().count() == 48

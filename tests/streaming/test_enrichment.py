@@ -1,5 +1,7 @@
 """The records here are made up, and some are broken on purpose."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,9 +10,10 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import REGISTRY, deliver, frame, line, moment, numbered, record, station, trip, write_files
 from tripweave.operators.lookup import BROADCAST_LIMIT
 from tripweave.schemas import ENRICHED
+from tripweave.sources import topics
 from tripweave.sources.stations import FixedStations, StationFolder
 from tripweave.sources.tables import BatchTable
-from tripweave.sources.topics import FolderTopic
+from tripweave.sources.topics import FolderTopic, KafkaTopic
 from tripweave.streaming.enrichment import Enrichment, Join, OnMalformed, Rules
 from tripweave.streaming.jobs import stop_gracefully
 from tripweave.streaming.outputs import AvroOutput, CsvOutput, TableOutput
@@ -73,6 +76,69 @@ def test_batches_by_send_time_do_not_depend_on_delivery(spark, csv_job, inbox, t
     assert_same_rows(job.malformed.read().select("msg_offset", "msg_value"), [(5, b"takes no number")])
 
 
+def test_an_interval_split_over_runs_and_a_retry_equals_one_delivery(spark, csv_job, inbox, target, drain_with_retry):
+    job = csv_job(join=Join.POSITION, batch_seconds=10)
+    drain_with_retry(job, deliver(inbox, [record(0, TRIPS[0], sent=1)], [record(1, TRIPS[1], sent=11)]))
+    job.drain(deliver(inbox, [record(2, TRIPS[2], sent=2)]))
+    assert_published(spark, target, [(0, ALPHA), (2, BETA), (1, ALPHA)])
+
+    untouched = rows_of(target.read(spark))
+    job.drain(deliver(inbox, [record(3, TRIPS[3], sent=21)]))
+    assert_published(spark, target, [(0, ALPHA), (2, BETA), (1, ALPHA), (3, ALPHA)])
+    assert set(untouched) < set(rows_of(target.read(spark)))
+
+
+def test_a_backlog_is_published_in_saved_steps_of_whole_intervals(spark, csv_job, inbox, target, monkeypatch):
+    append, labels = FolderTopic.append, []
+
+    def append_and_fail_once(topic, messages, label):
+        append(topic, messages, label)
+        labels.append(label[-5:])
+        if len(labels) == 2:
+            raise ConnectionError
+
+    monkeypatch.setattr("tripweave.streaming.intervals.paced_records", lambda _: 1)
+    monkeypatch.setattr(FolderTopic, "append", append_and_fail_once)
+    job = csv_job(join=Join.POSITION, batch_seconds=10)
+    with pytest.raises(ConnectionError):
+        job.drain(deliver(inbox, [record(place, TRIPS[place], sent) for place, sent in enumerate([1, 2, 11])]))
+    job.drain(deliver(inbox, [record(3, TRIPS[3], sent=12)]))
+    assert labels == ["step1", "step2", "step2"]
+    assert_published(spark, target, [(0, ALPHA), (1, BETA), (2, ALPHA), (3, BETA)])
+
+
+def test_an_interval_fails_whole_and_is_reported_once_across_runs(spark, csv_job, inbox, target):
+    job = csv_job(on_malformed=OnMalformed.FAIL_BATCH, batch_seconds=10)
+    job.drain(deliver(inbox, [record(0, b"cut", sent=1), record(1, TRIPS[1], sent=11), record(2, TRIPS[3], sent=21)]))
+    job.drain(deliver(inbox, [record(3, TRIPS[0], sent=2)], [record(4, b"cut", sent=12)]))
+    assert_published(spark, target, [(3, ALPHA)])
+    reports = job.batch_reports.read().select("batch_start", "n_records", "n_malformed")
+    assert_same_rows(reports, [(moment(0), 2, 1), (moment(10), 2, 1), (moment(20), 1, 0)])
+
+
+def test_kafka_refuses_records_for_an_interval_that_it_has_sent(spark, folder, stations, inbox, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "append", lambda *_: None)
+    job = Enrichment(spark, folder, stations, CsvOutput(KafkaTopic("a:9092", "out")), Rules(batch_seconds=10))
+    job.drain(deliver(inbox, RECORDS[:1]))
+    with pytest.raises(RuntimeError, match="cannot take back"):
+        job.drain(deliver(inbox, RECORDS[1:]))
+
+
+@pytest.mark.parametrize("bytes_per_core", [1, 2**28])
+def test_the_pace_never_decides_which_trips_fail(spark, csv_job, inbox, target, monkeypatch, bytes_per_core):
+    monkeypatch.setattr(topics, "_PACED_BYTES_PER_CORE", bytes_per_core)
+    job = csv_job(on_malformed=OnMalformed.FAIL_BATCH)
+    job.drain(replace(deliver(inbox, RECORDS[:1], [record(1, b"cut")]), max_per_trigger=None))
+    assert_published(spark, target, [])
+    assert_same_rows(job.batch_reports.read().select("n_records", "n_malformed"), [(2, 1)])
+
+
+def test_positions_restart_at_each_trigger_of_a_live_stream(spark, csv_job, inbox, target):
+    deliveries = (deliver(inbox, records) for records in (RECORDS[:1], RECORDS[1:3], RECORDS[3:]))
+    csv_job(join=Join.POSITION).keep_up_with(deliveries, replace(deliver(inbox), max_per_trigger=None), every_sec=0.1)
+    assert_published(spark, target, [(0, ALPHA), (1, ALPHA), (2, BETA), (3, ALPHA)])
+
+
 def test_batches_by_send_time_cannot_be_closed_on_a_live_topic(csv_job, inbox):
     with pytest.raises(ValueError, match="pending work"):
         csv_job(batch_seconds=10).start(deliver(inbox), every_sec=10)
@@ -117,13 +183,15 @@ def test_a_stream_can_stop_at_the_first_malformed_record(spark, csv_job, inbox,
     assert_published(spark, target, [(0, ALPHA)])
 
 
-def test_a_live_stream_takes_up_a_new_export_without_a_restart(spark, folder, inbox, tmp_path):
+@pytest.mark.parametrize("name", ["a.csv", "town/a.csv"])
+def test_a_live_stream_takes_up_a_new_export_without_a_restart(spark, folder, inbox, tmp_path, name):
     export, table = tmp_path / "stations", BatchTable(spark, str(tmp_path / "trips"))
-    stations = StationFolder(spark, write_files(export, {"a.csv": [line(station(1, "before"))]}))
+    (export / "town").mkdir(parents=True)
+    stations = StationFolder(spark, write_files(export, {name: [line(station(1, "before"))]}))
     query = Enrichment(spark, folder, stations, TableOutput(table)).start(deliver(inbox, RECORDS[:1]), every_sec=0.1)
     try:
         query.processAllAvailable()
-        write_files(export, {"a.csv": [line(station(1, "afterwards"))]})
+        write_files(export, {name: [line(station(1, "afterwards"))]})
         deliver(inbox, RECORDS[3:])
         while len(table.batches()) < 2:
             query.processAllAvailable()

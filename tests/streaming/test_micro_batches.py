@@ -8,7 +8,7 @@ from tripweave.schemas import STATION_UPDATE
 from tripweave.sources.dataset import read_table
 from tripweave.sources.tables import stream_table
 from tripweave.sources.topics import FolderTopic
-from tripweave.streaming import conversion, monitoring, routing, station_activity, station_feed
+from tripweave.streaming import conversion, drift, monitoring, routing, station_activity, station_feed
 
 TABLES = odd_tables()
 
@@ -21,6 +21,7 @@ def topic(inbox):
 @pytest.mark.parametrize(
     ("kind", "tables", "statement"),
     [
+        (drift.DurationDrift, ["trips", "stations"], drift.DURATION_DRIFT_SQL),
         (monitoring.LateTrips, [], monitoring.LATE_TRIPS_SQL),
         (monitoring.PreviewLog, ["stations"], monitoring.BATCH_PREVIEWS_SQL),
         (routing.DeadLetterSplit, [], routing.DEAD_LETTERS_SQL),
@@ -37,6 +38,13 @@ def test_three_deliveries_equal_one(spark, odd_dir, folder, topic, drain_with_re
     assert_matches_sql(job.read(), odd_dir, statement)
 
 
+@pytest.mark.parametrize("order", [(2, 1, 0), (0, 2, 1)])
+def test_late_trips_do_not_depend_on_the_order_of_the_files(spark, odd_dir, folder, inbox, drain_with_retry, order):
+    job, thirds = monitoring.LateTrips(spark, folder, block_size=64), in_thirds(TABLES["trip_topic"])
+    drain_with_retry(job, deliver(inbox, *(thirds[third] for third in order)), failing_batch=3)
+    assert_matches_sql(job.read(), odd_dir, monitoring.LATE_TRIPS_SQL)
+
+
 def test_a_restarted_archive_adds_only_new_records(spark, odd_dir, folder, inbox):
     for delivery in in_thirds(TABLES["trip_topic"]):
         routing.TextArchive(spark, folder).drain(deliver(inbox, delivery))

@@ -4,12 +4,21 @@ import datetime
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import REGISTRY, deliver, frame, in_thirds, moment, numbered, odd_tables, record, station, trip
-from tripweave.streaming.monitoring import DeliveryMatch, HeavyStations, stream_delivery_match, stream_heavy_stations
+from tripweave.functions.dates import DAY_SEC
+from tripweave.streaming.monitoring import (
+    DeliveryMatch,
+    HeavyStations,
+    LateTrips,
+    stream_delivery_match,
+    stream_heavy_stations,
+)
 from tripweave.streaming.routing import Deduplication, stream_dedupe_trips
-from tripweave.streaming.station_activity import StationBalance, StationBursts
+from tripweave.streaming.station_activity import StationBalance, StationBursts, SystemLoad
 
 
 def assert_each_trip_once(result, data_dir):
@@ -84,3 +93,19 @@ def test_matches_do_not_depend_on_which_topic_delivers_first(spark, odd_dir, fol
     job = DeliveryMatch(spark, folder, outputs, REGISTRY.family())
     drain_with_retry(job, deliver(tmp_path / "inputs", *in_thirds(tables["trip_topic"])))
     assert_same_rows(job.read(), expected_matches(odd_dir))
+
+
+@pytest.mark.parametrize("kind", [StationBursts, SystemLoad, DeliveryMatch, LateTrips])
+def test_a_micro_batch_opens_no_state_that_it_cannot_affect(spark, tmp_path, inbox, kind):
+    arguments = {
+        SystemLoad: [frame(spark, "stations", numbered([station(1)]))],
+        DeliveryMatch: [deliver(tmp_path / "outputs"), REGISTRY.family()],
+    }
+    job = kind(spark, str(tmp_path / "job"), *arguments.get(kind, []))
+    job.drain(deliver(inbox, [record(0, trip())]))
+    state = [*tmp_path.glob("job/*/day=*/*/*.parquet"), *tmp_path.glob("job/*/block=*/*/*.parquet")]
+    for path in state:
+        path.write_bytes(b"corrupted on purpose, so that opening it fails the stream")
+    job.drain(deliver(inbox, [record(1, trip(at=3 * DAY_SEC), sent=3 * DAY_SEC)]))
+    assert state
+    assert job.paced

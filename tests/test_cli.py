@@ -67,6 +67,20 @@ def test_a_sample_can_be_followed(run, stored):
     assert_same_rows(stored("station_code", "net_bikes"), [(1, -1), (2, 1)])
 
 
+def test_a_fed_stream_logs_each_batch_as_it_was_sent(run, stored):
+    run("feed --files {0}/files --stations {0}/stations --batch-size 2 --job-folder {0}/job --out {0}/out")
+    log = stored("batch_no", "first_offset", "last_offset", "n_records", "n_unmatched", "n_published")
+    assert_same_rows(log, [(0, 0, 1, 2, 0, 2), (1, 2, 2, 1, 1, 0)])
+
+
+def test_a_streamed_table_can_be_compacted(run, stored):
+    run("publish --files {0}/files --topic {0}/trip --partitions 2")
+    run("enrich --topic {0}/trip --stations {0}/stations --format table --batch-seconds 10 " + OUTPUT)
+    run("compact --enriched {0}/enriched --table {0}/table")
+    run("export compact --table {0}/table --out {0}/out")
+    assert_same_rows(stored("name"), [("Dock 1",), ("Dock 2",)])
+
+
 def test_a_saved_model_scores_a_topic(run, stored):
     run("publish --files {0}/files --topic {0}/trip")
     run("train membership --trips {0}/data/trips.parquet --stations {0}/stations --model {0}/model")

@@ -15,7 +15,7 @@ from tripweave.plans import (
     trip_quality,
     usage,
 )
-from tripweave.streaming import conversion, monitoring, routing, station_activity, station_feed, strict
+from tripweave.streaming import conversion, drift, monitoring, routing, station_activity, station_feed, strict
 
 STATEMENTS = {
     code_suggestions.suggest_station_codes: code_suggestions.CODE_SUGGESTIONS_SQL,
@@ -23,6 +23,7 @@ STATEMENTS = {
     delivery.reconcile_files_topic: delivery.LINE_DIFFERENCES_SQL,
     delivery.topic_offset_audit: delivery.PARTITION_HEALTH_SQL,
     delivery.trip_file_report: delivery.FILE_CHECKS_SQL,
+    drift.stream_duration_drift: drift.DURATION_DRIFT_SQL,
     enrichment.enrich_both_ends: enrichment.TRIP_DISTANCES_SQL,
     enrichment.enrich_utc_times: enrichment.UTC_TIMES_SQL,
     enrichment.key_join_inner: enrichment.INNER_KEY_JOIN_SQL,

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from tripweave.cli import commands
 from tripweave.cli.reports import REPORTS
+from tripweave.plans.compaction import ROWS_PER_FILE
 from tripweave.plans.publish import BATCH_SIZE, SAMPLE_SIZE
 from tripweave.sources.registry import ENRICHED_SUBJECT
 from tripweave.streaming.enrichment import PREVIEW_ROWS, Join, OnMalformed
@@ -38,12 +39,17 @@ def build_parser() -> ArgumentParser:
     publish = command(commands.publish, _add_publishing, _add_batch_size)
     publish.add_argument("--no-header", action="store_true", help="the files have no header line")
     publish.add_argument("--audit", help="table that lists every record sent")
+    publish.add_argument("--total-order", action="store_true", help="keep the order between keys, with one sender")
 
     command(commands.republish, _add_files, _add_topic)
 
     sample = command(commands.sample, _add_publishing, _add_batch_size)
     sample.add_argument("--out", required=True, help="new folder for the sample files")
     sample.add_argument("--size", type=int, default=SAMPLE_SIZE, help="lines per file (default: %(default)s)")
+    sample.add_argument("--pause", type=float, metavar="SEC", help="send batch by batch, with this pause after each")
+
+    feed = command(commands.feed, _add_files, _add_stations, _add_batch_size, _add_result)
+    feed.add_argument("--job-folder", required=True, help="new folder for both topics and the stream's tables")
 
     enrich = command(commands.enrich, _add_topic, _add_stations, _add_output, _add_trigger)
     enrich.add_argument("--join", type=Join, choices=Join, default=Join.KEY, help="default: %(default)s")
@@ -58,6 +64,8 @@ def build_parser() -> ArgumentParser:
     follow = command(commands.follow, _add_topic, _add_trigger, _add_result)
     follow.add_argument("job", choices=commands.STREAMS, metavar="job", help="one of the jobs below")
     follow.add_argument("--updates", help="Parquet table of station changes")
+    follow.add_argument("--trips", help="Parquet table of the trip history")
+    follow.add_argument("--files", help="folder of trip files")
     follow.add_argument("--model", help="folder of a saved model")
     _add_stations(follow, required=False)
     _add_output(follow, required=False)
@@ -66,6 +74,10 @@ def build_parser() -> ArgumentParser:
     backfill = command(commands.backfill, _add_files, _add_stations, _add_table)
     backfill.add_argument("--days", type=datetime.date.fromisoformat, nargs="+", metavar="YYYY-MM-DD")
 
+    compact = command(commands.compact, _add_table)
+    compact.add_argument("--enriched", required=True, help="folder that the stream writes its table to")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="default: %(default)s")
+
     command(commands.merge_files, _add_files, _add_table)
 
     refresh = command(commands.refresh, _add_stations, _add_table)
@@ -125,7 +137,7 @@ def _add_topic(command: ArgumentParser) -> None:
 def _add_publishing(command: ArgumentParser) -> None:
     _add_files(command)
     _add_topic(command)
-    command.add_argument("--partitions", type=int, default=1, help="partitions of the Kafka input topic")
+    command.add_argument("--partitions", type=int, default=1, help="partitions of a topic that is kept in a folder")
 
 
 def _add_batch_size(command: ArgumentParser) -> None:

@@ -11,6 +11,7 @@ from tripweave.models.anomalies import AnomalyModel, train_anomaly_model
 from tripweave.models.duration import train_duration_model
 from tripweave.models.membership import MembershipModel, train_membership_model
 from tripweave.operators.stations import station_places, station_zones
+from tripweave.plans.compaction import CompactedTrips
 from tripweave.plans.loads import Backfill, DistinctTrips, EnrichedTrips
 from tripweave.plans.publish import publish_files, publish_lost_lines, publish_sample
 from tripweave.plans.station_changes import StationTable
@@ -19,12 +20,14 @@ from tripweave.sources.registry import SchemaRegistry
 from tripweave.sources.stations import StationFolder
 from tripweave.sources.tables import BatchTable, stream_table
 from tripweave.sources.text_files import read_lines
-from tripweave.sources.topics import ENRICHED_TOPIC, TRIP_TOPIC, Topic, open_topic
-from tripweave.streaming import conversion, mending, monitoring, routing, station_activity, station_feed
+from tripweave.sources.topics import ENRICHED_TOPIC, TRIP_TOPIC, FolderTopic, Topic, open_topic
+from tripweave.streaming import conversion, drift, mending, monitoring, routing, station_activity, station_feed
+from tripweave.streaming.catching_up import CurrentTrips
 from tripweave.streaming.chain import run_chain
 from tripweave.streaming.enrichment import PREVIEW_ROWS, Enrichment, Rules
+from tripweave.streaming.feeding import LoggedEnrichment
 from tripweave.streaming.jobs import StreamJob, stop_gracefully
-from tripweave.streaming.outputs import AvroOutput, CsvOutput
+from tripweave.streaming.outputs import AvroOutput, CsvOutput, Output, TableOutput
 from tripweave.streaming.scoring import Scoring
 from tripweave.workspace import checkpointed
 
@@ -83,6 +86,8 @@ class Inputs:
             query.awaitTermination()
         elif not query.awaitTermination(self.args.stop_after):
             stop_gracefully(query)
+            return
+        job.finish()
 
     def deliver(self, result: DataFrame) -> None:
         """Store a result where `--out` says, or else show its first rows."""
@@ -96,12 +101,17 @@ class Inputs:
         return open_topic(address, default_name, self.args.max_per_trigger, self.args.partitions, options)
 
 
-OUTPUTS = {"csv": CsvOutput, "avro": AvroOutput}
+OUTPUTS: dict[str, Callable[[Inputs], Output]] = {
+    "csv": lambda given: CsvOutput(given.output_topic(), given.schema()),
+    "avro": lambda given: AvroOutput(given.output_topic(), given.schema()),
+    "table": lambda given: TableOutput(BatchTable(given.spark, given.args.enriched)),
+}
 
 TRAINERS = {"duration": train_duration_model, "membership": train_membership_model, "anomalies": train_anomaly_model}
 
 STORED_TABLES = {
     "backfill": Backfill,
+    "compact": CompactedTrips,
     "merge-files": DistinctTrips,
     "merge-stations": StationTable,
     "refresh": EnrichedTrips,
@@ -117,6 +127,7 @@ STREAMS: dict[str, tuple[type[StreamJob], Callable[[Inputs], list]]] = {
     "upgrade": (conversion.SchemaUpgrade, lambda given: [given.output_topic(), given.schema(), given.writers()]),
     "as-of": (station_feed.AsOfEnrichment, lambda given: [given.stations(), given.table("updates", STATION_UPDATE)]),
     "park": (station_feed.TripParking, lambda given: [given.stations(), given.update_stream()]),
+    "catch-up": (CurrentTrips, lambda given: [given.required("files"), given.stations()]),
     "hourly": (station_activity.HourlyDepartures, lambda given: [given.stations()]),
     "balance": (station_activity.StationBalance, lambda given: [given.stations()]),
     "load": (station_activity.SystemLoad, lambda given: [given.stations()]),
@@ -125,6 +136,7 @@ STREAMS: dict[str, tuple[type[StreamJob], Callable[[Inputs], list]]] = {
     "late": (monitoring.LateTrips, lambda given: []),
     "heavy": (monitoring.HeavyStations, lambda given: []),
     "delivery": (monitoring.DeliveryMatch, lambda given: [given.output_topic(), given.writers()]),
+    "drift": (drift.DurationDrift, lambda given: [given.table("trips", TRIP_ROW), given.stations()]),
     "membership": (Scoring, lambda given: [given.membership_model()]),
     "anomalies": (Scoring, lambda given: [given.anomaly_model()]),
 }
@@ -134,7 +146,8 @@ def publish(given: Inputs) -> None:
     """Publish the lines of trip files to the input topic."""
     args = given.args
     audit = BatchTable(given.spark, args.audit) if args.audit else None
-    publish_files(given.spark, args.files, given.input_topic(), audit, args.batch_size, skip_header=not args.no_header)
+    options = {"skip_header": not args.no_header, "total_order": args.total_order}
+    publish_files(given.spark, args.files, given.input_topic(), audit, args.batch_size, **options)
 
 
 def republish(given: Inputs) -> None:
@@ -146,7 +159,17 @@ def republish(given: Inputs) -> None:
 def sample(given: Inputs) -> None:
     """Write the first lines of the last month's files to a folder, and publish them."""
     args = given.args
-    publish_sample(read_lines(given.spark, args.files), args.out, given.input_topic(), args.size, args.batch_size)
+    lines = read_lines(given.spark, args.files)
+    publish_sample(lines, args.out, given.input_topic(), args.size, args.batch_size, args.pause)
+
+
+def feed(given: Inputs) -> None:
+    """Send trip files batch by batch to a running enrichment, through topics in a folder, and show its log."""
+    spark, folder = given.spark, given.args.job_folder
+    trips, enriched = (FolderTopic.create(spark, f"{folder}/{name}", name) for name in (TRIP_TOPIC, ENRICHED_TOPIC))
+    lines = read_lines(spark, given.args.files, skip_header=True)
+    log = LoggedEnrichment(spark, folder, given.stations(), enriched).feed(lines, trips, given.args.batch_size)
+    given.deliver(log.orderBy("batch_no"))
 
 
 def enrich(given: Inputs) -> None:
@@ -159,8 +182,7 @@ def enrich(given: Inputs) -> None:
         preview_rows=args.preview,
         show_previews=True,
     )
-    output = OUTPUTS[args.format](given.output_topic(), given.schema())
-    job = Enrichment(given.spark, args.job_folder, given.station_folder(), output, rules)
+    job = Enrichment(given.spark, args.job_folder, given.station_folder(), OUTPUTS[args.format](given), rules)
     if args.replay:
         job.rewind()
     given.run(job)
@@ -195,6 +217,12 @@ def backfill(given: Inputs) -> None:
     Backfill(given.spark, given.args.table).run(given.args.files, given.stations(), given.args.days)
 
 
+def compact(given: Inputs) -> None:
+    """Rewrite what `enrich --format table` has added since the last run into few large files by day."""
+    args = given.args
+    CompactedTrips(given.spark, args.table).compact(BatchTable(given.spark, args.enriched), args.rows_per_file)
+
+
 def merge_files(given: Inputs) -> None:
     """Merge the new files of a folder into a table of distinct trips."""
     DistinctTrips(given.spark, given.args.table).merge_folder(given.args.files)
@@ -217,7 +245,7 @@ def merge_stations(given: Inputs) -> None:
 
 
 def export(given: Inputs) -> None:
-    """Show or store the current rows of a table that a backfill, merge or refresh keeps."""
+    """Show or store the current rows of a table that a backfill, compaction, merge or refresh keeps."""
     given.deliver(STORED_TABLES[given.args.kept_by](given.spark, given.args.table).read())
 
 

@@ -20,7 +20,7 @@ from tripweave.plans import (
     trip_quality,
     usage,
 )
-from tripweave.streaming import conversion, mending, monitoring, routing, station_activity, station_feed, strict
+from tripweave.streaming import conversion, drift, mending, monitoring, routing, station_activity, station_feed, strict
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
@@ -34,6 +34,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         delivery.trip_file_report,
         demand.forecast_station_demand,
         destinations.predict_destination,
+        drift.stream_duration_drift,
         duration.predict_trip_duration,
         enrichment.enrich_both_ends,
         enrichment.enrich_utc_times,

@@ -47,6 +47,12 @@ def day_of(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / DAY_SEC).cast("int"))
 
 
+def days_around(seconds: Column, reach_sec: int) -> Column:
+    """An array of the days that have a moment within `reach_sec` of some seconds since the epoch."""
+    first, last = (F.unix_date(day_of(seconds + shift)) for shift in (-reach_sec, reach_sec))
+    return F.transform(F.sequence(first, last), lambda number: F.date_from_unix_date(number))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return day_of(F.unix_seconds(instant))

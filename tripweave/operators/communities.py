@@ -44,7 +44,8 @@ def _merge_leaky(ties: DataFrame, min_share: float) -> list[DataFrame]:
     appeal = F.struct((F.col("src_leaks") & F.col("dst_leaks")).alias("both_leak"), gain, "src", "dst")
     contractions = []
     while True:
-        nodes = spilled(ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("volume"), is_leaky.alias("leaks")))
+        by_node = ties.groupBy(F.col("src").alias("node"))
+        nodes = spilled(by_node.agg(F.sum("weight").alias("volume"), is_leaky.alias("leaks")))
         if nodes.where("leaks").isEmpty():
             return contractions
         pairs = Lookup(nodes, ["node"]).join_each(ties.where("src < dst"), {"src_": ["src"], "dst_": ["dst"]})

@@ -29,6 +29,11 @@ def totals(rows: DataFrame, *aggregates: Column) -> Row:
     return rows.agg(*aggregates).collect()[0]
 
 
+def distinct_values(rows: DataFrame, column: Column | str) -> list:
+    """The sorted non-null values of a column that can have only few, such as the days of a batch."""
+    return sorted(value for (value,) in rows.select(column).dropna().distinct().collect())
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(operator.or_, conditions, F.lit(False))

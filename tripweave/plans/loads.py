@@ -12,23 +12,28 @@ from tripweave.operators.lines import is_well_formed, parse_lines, rejection_rea
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.stations import station_per_code, with_start_station
 from tripweave.schemas import CODE, ENRICHED, FILE_LINE, START, STATION, TRIP, ddl
-from tripweave.sources.tables import BatchTable, DailyTable, KeyedTable, new_label
-from tripweave.sources.text_files import list_files, read_lines
-from tripweave.workspace import checkpointed
+from tripweave.sources.tables import BatchTable, KeyedTable, PartitionedTable, new_label
+from tripweave.sources.text_files import file_versions, list_files, read_lines
+from tripweave.workspace import checkpointed, spilled
 
 _REJECTED_LINE = f"{FILE_LINE}, reason string"
+_FILE_DAY = "file_name string, version bigint, trip_day date"
+# The most file names that one scan is told to open.
+_NAMES_PER_SCAN = 10_000
 
 
 class Backfill:
     """Enriched trips from the trip files, stored by start day. Trips with unreadable dates have a null day.
 
     The lines that are set aside are a partition of each day, so that one pass and one commit write both.
+    The table remembers which days each file holds, so a rerun of some days opens only the files that matter.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        layout = f"trip_day date, outcome string, {ddl(ENRICHED)}, line struct<{_REJECTED_LINE}>"
-        self._table = DailyTable(spark, folder, layout, "trip_day", also_by=["outcome"])
+        layout = f"trip_day date, outcome string, {ddl(ENRICHED)}, file_name string, line struct<{_REJECTED_LINE}>"
+        self._table = PartitionedTable(spark, folder, layout, "trip_day", also_by=["outcome"])
+        self._file_days = BatchTable(spark, f"{folder}/_files", _FILE_DAY)
 
     def read(self) -> DataFrame:
         """One row per trip and station row."""
@@ -40,7 +45,9 @@ class Backfill:
 
     def run(self, folder: str, stations: DataFrame, days: Collection[datetime.date] | None = None) -> None:
         """Enrich a folder of trip files by station code; replace the whole table, or only some days."""
-        lines = read_lines(self._spark, folder, skip_header=True)
+        versions = spilled(file_versions(self._spark, folder))
+        names = None if days is None else self._files_holding(days, folder, versions)
+        lines = read_lines(self._spark, folder, skip_header=True, names=names)
         if days is not None:
             lines = lines.where(F.substring("line_text", 1, 10).isin([day.isoformat() for day in days]))
         code = F.when(is_well_formed(), F.col(START))
@@ -52,7 +59,31 @@ class Backfill:
         day = wall_clock("start_date").cast("date").alias("trip_day")
         outcome = F.when(F.isnull("row_id"), "set_aside").otherwise("enriched").alias("outcome")
         line = F.when(F.isnull("row_id"), rejected).alias("line")
-        self._table.replace(pairs.select(day, outcome, *ENRICHED.names, line), days)
+        self._table.replace(pairs.select(day, outcome, *ENRICHED.names, "file_name", line), days)
+        if days is None:
+            self._file_days.append(_with_days(versions, self._table.read()))
+
+    def _files_holding(self, days: Collection[datetime.date], folder: str, versions: DataFrame) -> list[str] | None:
+        """The files with lines of some days. Files that are new or changed are first read to learn their days."""
+        version = ["file_name", "version"]
+        known = self._file_days.read(self._file_days.batches()[-1:]).join(versions, version, "semi")
+        unknown = versions.join(known, version, "anti")
+        if (names := _names_unless_many(unknown)) != []:
+            lines = parse_lines(read_lines(self._spark, folder, skip_header=True, names=names), "line_text")
+            dated = lines.withColumn("trip_day", wall_clock("start_date").cast("date"))
+            self._file_days.append(known.unionByName(_with_days(unknown, dated)))
+            known = self._file_days.read(self._file_days.batches()[-1:])
+        return _names_unless_many(known.where(F.col("trip_day").isin(list(days))))
+
+
+def _with_days(versions: DataFrame, lines: DataFrame) -> DataFrame:
+    return versions.join(lines.select("file_name", "trip_day").distinct(), "file_name", "left")
+
+
+def _names_unless_many(files: DataFrame) -> list[str] | None:
+    """The names of some files, or None if they are so many that all files had better be read."""
+    names = [name for (name,) in files.select("file_name").distinct().take(_NAMES_PER_SCAN + 1)]
+    return names if len(names) <= _NAMES_PER_SCAN else None
 
 
 class DistinctTrips:
@@ -82,10 +113,12 @@ class DistinctTrips:
         return self._of_finished_loads(self._malformed)
 
     def merge_folder(self, folder: str) -> None:
-        """Load the new text files of a folder. Files that were loaded before are not opened."""
-        new = list_files(self._spark, folder).join(self.loaded_files(), "file_name", "anti")
-        if names := [row.file_name for row in new.collect()]:
+        """Load the new text files of a folder, in steps that are each saved. Other files are not opened."""
+        new = spilled(list_files(self._spark, folder).join(self.loaded_files(), "file_name", "anti"))
+        remaining = new
+        while names := [name for (name,) in remaining.orderBy("file_name").take(_NAMES_PER_SCAN)]:
             self.merge(read_lines(self._spark, folder, names=names))
+            remaining = new.where(F.col("file_name") > names[-1])
 
     def merge(self, lines: DataFrame) -> None:
         """Load the new files among `lines`, skipping the first line of each."""

@@ -1,5 +1,9 @@
 """Publishing trip files to the input topic."""
 
+import math
+import time
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +15,8 @@ from tripweave.plans.delivery import line_differences
 from tripweave.sources.dataset import read_table, trip_topic
 from tripweave.sources.tables import BatchTable
 from tripweave.sources.text_files import read_lines, write_lines
-from tripweave.sources.topics import TRIP_TOPIC, FolderTopic, Topic, as_text, header, header_map
-from tripweave.workspace import checkpointed, scratch_folder
+from tripweave.sources.topics import TRIP_TOPIC, FolderTopic, Topic, as_text, header, header_map, requested_partition
+from tripweave.workspace import checkpointed, scratch_folder, spilled
 
 SAMPLE_SIZE = 100
 BATCH_SIZE = 10
@@ -32,14 +36,31 @@ def publish_files(
     audit: BatchTable | None = None,
     batch_size: int = BATCH_SIZE,
     skip_header: bool = True,
+    total_order: bool = False,
+    first_pos: int = 0,
 ) -> None:
     """Append the lines of a folder of text files to a topic, unchanged and by file name and line.
 
-    Each record is keyed by the line's first field and carries its `batch_no` as a header. `audit` gets a
-    row for each record that was sent.
+    Each record is keyed by the line's first field, and equal keys stay together and in order; `total_order` keeps
+    the order between keys too. Its headers are its `batch_no` and its `pos`, counted from `first_pos`. `audit`
+    gets a row for each record that was sent.
     """
     lines = with_batch_no(read_lines(spark, folder, skip_header=skip_header), batch_size)
-    _publish(lines.withColumn("headers", header_map({"batch_no": F.col("batch_no")})), topic, audit)
+    headers = header_map({"batch_no": F.col("batch_no"), "pos": F.col("pos") + first_pos})
+    sent = topic.append_in_order(lines.select("pos", *_key_and_value(), headers.alias("headers")), total_order)
+    if audit is not None:
+        requested = requested_partition().alias("requested_partition")
+        audit.append(as_text(sent).select("msg_key", "msg_value", F.lit(topic.name).alias("topic"), requested))
+
+
+def publish_batches(lines: DataFrame, topic: Topic, batch_size: int = BATCH_SIZE) -> Iterator[int]:
+    """Send lines with a dense `pos` as one delivery per batch, and yield the number of each once it is sent."""
+    optional = ["headers"] if "headers" in lines.columns else []
+    messages = spilled(with_batch_no(lines.select("pos", *_key_and_value(), *optional), batch_size))
+    for batch_no in range(math.ceil(messages.count() / batch_size)):
+        batch = messages.where(F.col("batch_no") == batch_no)
+        topic.append_in_order(batch.withColumn("pos", F.col("pos") - batch_no * batch_size), total_order=True)
+        yield batch_no
 
 
 def head_sample(lines: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
@@ -56,13 +77,26 @@ def head_sample(lines: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
 
 
 def publish_sample(
-    lines: DataFrame, folder: str, topic: Topic, size: int = SAMPLE_SIZE, batch_size: int = BATCH_SIZE
+    lines: DataFrame,
+    folder: str,
+    topic: Topic,
+    size: int = SAMPLE_SIZE,
+    batch_size: int = BATCH_SIZE,
+    pause_sec: float | None = None,
 ) -> None:
-    """Write the `head_sample` to a new folder of headerless files, and publish it for a trial run."""
+    """Write the `head_sample` to a new folder of headerless files, and publish it for a trial run.
+
+    With `pause_sec`, it goes out `batch_size` lines at a time, so that a running stream can be watched at work.
+    """
     sample = checkpointed(with_batch_no(head_sample(lines, size), batch_size))
     write_lines(sample, folder)
     origin = header_map({name: F.col(name) for name in ("file_name", "pos", "batch_no")})
-    _publish(with_position(sample.withColumn("headers", origin).drop("pos"), ["file_name", "line_no"]), topic)
+    numbered = with_position(sample.withColumn("headers", origin).drop("pos"), ["file_name", "line_no"])
+    if pause_sec is None:
+        topic.append_in_order(numbered.select("pos", *_key_and_value(), "headers"), total_order=True)
+    else:
+        for _ in publish_batches(numbered, topic, batch_size):
+            time.sleep(pause_sec)
 
 
 def publish_lost_lines(lines: DataFrame, records: DataFrame, topic: Topic) -> None:
@@ -79,15 +113,6 @@ def _key_and_value() -> tuple[Column, Column]:
     return first_field("line_text").alias("msg_key"), F.col("line_text").alias("msg_value")
 
 
-def _publish(lines: DataFrame, topic: Topic, audit: BatchTable | None = None) -> None:
-    key, value = _key_and_value()
-    topic.append_in_order(lines.select("pos", key, value, "headers"))
-    if audit is not None:
-        # The job requests no partition; where a record goes is up to the topic.
-        requested = F.lit(None).cast("int").alias("requested_partition")
-        audit.append(lines.select(key, value, F.lit(topic.name).alias("topic"), requested))
-
-
 def publish_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a trial sample of a dataset's trip files to a new topic, and read the topic back."""
     folder = scratch_folder(spark, "trip-sample")

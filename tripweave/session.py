@@ -19,8 +19,14 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tripweave").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Numbering lines takes two passes that cut the files alike, but by default splits follow the live executors.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    return spark

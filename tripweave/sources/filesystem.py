@@ -19,13 +19,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
-def fingerprint(spark: SparkSession, folder: str) -> set[tuple[str, int, int]]:
-    """The name, size and modification time of each entry of a folder, to notice that it changed."""
-    system, path = _open(spark, folder)
-    entries = system.listStatus(path)
-    return {(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries}
-
-
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files below a folder."""
     system, path = _open(spark, folder)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tripweave.functions.text import parse_value
 from tripweave.operators.rows import with_computed
 from tripweave.schemas import STATION, STATION_ROW
-from tripweave.sources import filesystem
 from tripweave.sources.tables import BatchTable
-from tripweave.sources.text_files import read_lines
+from tripweave.sources.text_files import folder_version, read_lines
 
 _CSV_OPTIONS = {
     "quote": '"',
@@ -59,7 +58,7 @@ class FixedStations:
 
 
 class StationFolder:
-    """A station CSV folder that is read again whenever its files have changed."""
+    """A station CSV folder that is read again whenever a file in it, or in a subfolder, has changed."""
 
     def __init__(self, spark: SparkSession, folder: str, header: bool = False) -> None:
         self._spark = spark
@@ -69,7 +68,7 @@ class StationFolder:
         self._stations = None
 
     def current(self) -> DataFrame:
-        state = filesystem.fingerprint(self._spark, self._folder)
+        state = folder_version(self._spark, self._folder)
         if state != self._read_at:
             self._stations = read_station_csv(self._spark, self._folder, self._header)
             self._read_at = state

@@ -1,11 +1,10 @@
 """Parquet sinks that a job can add to, update and retry safely.
 
 Spark writes each batch to a hidden folder, which is then renamed, so readers see all of a batch or none.
-Nothing is ever overwritten or removed. A table has one writer at a time, and needs a file system with
-atomic renames, such as HDFS.
+Nothing is ever overwritten or removed; what is replaced stays under a hidden name. A table has one writer at a
+time, and needs a file system with atomic renames, such as HDFS.
 """
 
-import datetime
 import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
@@ -21,7 +20,7 @@ from pyspark.sql.types import StructType
 from tripweave.operators.rows import Split, first_per_key, no_rows
 from tripweave.sources import filesystem
 
-_BATCH_FOLDER = re.compile(r"batch=([0-9]+)_(.+)")
+_BATCH_FOLDER = re.compile(r"(?:batch=|_withdrawn-)([0-9]+)_(.+)")
 # A batch labelled with this prefix and a number replaces the earlier batches from that number on.
 _REPLACES = "replaces-from-"
 
@@ -70,8 +69,11 @@ class BatchTable:
 
     def batches(self) -> list[Batch]:
         """All batches, oldest first."""
-        matches = filter(None, map(_BATCH_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path)))
-        return sorted(Batch(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches)
+        return self._listing()[0]
+
+    def next_number(self) -> int:
+        """The number of the next batch. That of a withdrawn batch is not used again."""
+        return self._listing()[1]
 
     def batches_before(self, label: str) -> list[Batch]:
         """What the writer of `label` first found, so that a retry starts from the same state."""
@@ -92,19 +94,25 @@ class BatchTable:
         return any(batch.label == label for batch in self.batches())
 
     @contextmanager
-    def new_batch(self, label: str) -> Iterator[str]:
+    def new_batch(self, label: str, number: int | None = None) -> Iterator[str]:
         """A folder to write to, which becomes a batch unless the block fails."""
         pending = f"{self.path}/_pending-{new_label()}"
         yield pending
-        number = max((batch.number for batch in self.batches()), default=0) + 1
-        filesystem.rename(self.spark, pending, f"{self.path}/batch={number:08d}_{label}")
+        filesystem.rename(self.spark, pending, f"{self.path}/batch={number or self.next_number():08d}_{label}")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`, unless a batch with this label is there already."""
-        if label is None or not self.has(label):
-            with self.new_batch(label or new_label()) as folder:
+        batches, number = self._listing()
+        if all(batch.label != label for batch in batches):
+            with self.new_batch(label or new_label(), number) as folder:
                 rows.write.parquet(folder)
 
+    def withdraw(self, label: str) -> None:
+        """Hide the batch with this label, if there is one, from all readers."""
+        for batch in self.batches():
+            if batch.label == label:
+                filesystem.rename(self.spark, batch.path, f"{self.path}/_withdrawn-{batch.number:08d}_{label}")
+
     def append_any(self, rows: DataFrame, label: str | None = None) -> None:
         """Like `append`, for rows that are seldom there: it writes no empty batch."""
         if not rows.isEmpty():
@@ -122,6 +130,12 @@ class BatchTable:
         """The rows of one batch; none if it was not written."""
         return self.read([batch for batch in self.batches() if batch.label == label])
 
+    def _listing(self) -> tuple[list[Batch], int]:
+        matches = list(filter(None, map(_BATCH_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))))
+        visible = (match for match in matches if not match[0].startswith("_"))
+        batches = sorted(Batch(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in visible)
+        return batches, max((int(match[1]) for match in matches), default=0) + 1
+
 
 class KeyedTable:
     """A table with one row per key. An upsert writes only its own rows, and the latest row of a key wins.
@@ -166,34 +180,90 @@ class KeyedTable:
         return unchanged.unionByName(changed)
 
 
-class DailyTable:
-    """A table partitioned by a date column and then `also_by` others, in which a write replaces whole days."""
+class PartitionedTable:
+    """A plain Parquet table that is partitioned by a date or integer `column`, and then `also_by` others.
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, day_column: str, also_by: Sequence[str] = ()
-    ) -> None:
-        self.log = BatchTable(spark, path, schema)
-        self._day_column = day_column
-        self._partitioning = [day_column, *also_by]
-
-    def replace(self, rows: DataFrame, days: Collection[datetime.date] | None = None) -> None:
-        """Replace the whole table, or only the given days; a day without rows becomes empty."""
-        if days is not None:
-            rows = rows.where(F.col(self._day_column).isin(list(days)))
-        with self.log.new_batch(f"{_REPLACES}1" if days is None else new_label()) as folder:
-            # Rebalancing gives a small day one file and splits a large day over several tasks.
-            rows.hint("rebalance", *self._partitioning).write.partitionBy(*self._partitioning).parquet(folder)
-            for day in days or ():
-                filesystem.make_folder(self.log.spark, f"{folder}/{self._day_column}={day}")
+    A job reads, extends or replaces single partitions without listing or opening the rest. Within a partition,
+    each write is a `batch` by number. A write is staged whole before its partitions are moved into place, so if
+    that breaks off, the next use of the table finishes it. Writing a label twice has the effect of once.
+    """
 
-    def read(self) -> DataFrame:
-        """Each day as the latest write that covered it left it."""
-        spark = self.log.spark
-        table, seen = self.log.read([]), set()
-        for batch in reversed(self.log.live_batches()):
-            days = {name for name in filesystem.list_names(spark, batch.path) if "=" in name} - seen
-            if days:
-                reader = spark.read.schema(self.log.schema).option("basePath", batch.path)
-                table = table.unionByName(reader.parquet(*(f"{batch.path}/{day}" for day in sorted(days))))
-                seen |= days
-        return table
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str, also_by: Sequence[str] = ()) -> None:
+        self.spark = spark
+        self.path = path
+        self._schema = schema
+        self._column = column
+        self._also_by = list(also_by)
+        self._log = BatchTable(spark, f"{path}/_log")
+
+    def has(self, label: str) -> bool:
+        """Whether a write has taken place."""
+        return self._log.has(label)
+
+    def labels(self) -> list[str]:
+        """The labels of all writes, oldest first."""
+        return [batch.label for batch in self._finished_writes()]
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows to their partitions."""
+        self._write(self._balanced(rows), label, replaced=())
+
+    def replace(
+        self, rows: DataFrame, values: Collection | None = None, label: str | None = None, rows_per_file: int = 0
+    ) -> None:
+        """Replace the whole table, or only the partitions of some `values`; one without rows becomes empty.
+
+        With `rows_per_file`, the rows stay in their tasks, and each task fills one file after another.
+        """
+        self._finished_writes()
+        if values is not None:
+            # As text, because PySpark cannot pass on a date before the year 1000.
+            rows = rows.where(F.col(self._column).cast("string").isin(list(map(str, values))))
+        replaced = self._partitions(self.path) if values is None else self._names(values)
+        self._write(rows if rows_per_file else self._balanced(rows), label, replaced, rows_per_file)
+
+    def read(self, values: Collection | None = None, before: str | None = None) -> DataFrame:
+        """All partitions, or those of some `values`. `before` leaves out what that label and later ones appended."""
+        writes = self._finished_writes()
+        names = self._partitions(self.path)
+        if values is not None:
+            names &= self._names(values)
+        limit = next((write.number for write in writes if write.label == before), None)
+        if not names or limit == 1:
+            return no_rows(self.spark, self._schema)
+        reader = self.spark.read.schema(f"{self._schema}, batch int").option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+        earlier = rows if limit is None else rows.where(F.col("batch") < limit)
+        return earlier.select(*StructType.fromDDL(self._schema).names)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """A small partition gets one file, and a large one is split over several tasks."""
+        return rows.hint("rebalance", self._column, *self._also_by)
+
+    def _write(self, rows: DataFrame, label: str | None, replaced: Collection[str], rows_per_file: int = 0) -> None:
+        if all(write.label != label for write in self._finished_writes()):
+            with self._log.new_batch(label or new_label()) as folder:
+                writer = rows.write.partitionBy(self._column, *self._also_by)
+                writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/new")
+                for name in replaced:
+                    filesystem.make_folder(self.spark, f"{folder}/due/{name}")
+            self._finished_writes()
+
+    def _finished_writes(self) -> list[Batch]:
+        """All writes, after taking whatever steps of the last one are still open."""
+        writes = self._log.batches()
+        for write in writes[-1:]:
+            if due := self._partitions(f"{write.path}/due"):
+                for name in due & self._partitions(self.path):
+                    filesystem.rename(self.spark, f"{self.path}/{name}", f"{write.path}/due/{name}/rows")
+                filesystem.rename(self.spark, f"{write.path}/due", f"{write.path}/replaced")
+            for name in self._partitions(f"{write.path}/new"):
+                filesystem.make_folder(self.spark, f"{self.path}/{name}")
+                filesystem.rename(self.spark, f"{write.path}/new/{name}", f"{self.path}/{name}/batch={write.number}")
+        return writes
+
+    def _names(self, values: Collection) -> set[str]:
+        return {f"{self._column}={value}" for value in values}
+
+    def _partitions(self, folder: str) -> set[str]:
+        return {name for name in filesystem.list_names(self.spark, folder) if name.startswith(f"{self._column}=")}

@@ -2,12 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.text import BYTE_ORDER_MARK
 from tripweave.operators.lookup import Lookup
-from tripweave.operators.rows import failing_unless
+from tripweave.operators.rows import failing_unless, totals
 from tripweave.sources import filesystem
 from tripweave.workspace import checkpointed
 
@@ -29,9 +29,9 @@ def read_lines(
 
     Files are read in parallel splits. A first pass counts the lines of each split, which is all that is
     needed to number the lines where they are, without sorting or shuffling them. If the files are cut
-    differently by the time the result is read, the job fails rather than give wrong numbers.
+    differently by the time the result is read, the job fails rather than give wrong numbers. Where
+    executors come and go, `spark.sql.files.minPartitionNum` keeps the cuts alike; `build_session` sets it.
     """
-    _pin_split_size(spark)
     depth = filesystem.folder_depth(spark, folder)
     files = spark.read.option("recursiveFileLookup", "true").text(folder)
     if names is not None:
@@ -58,9 +58,26 @@ def read_lines(
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` of each file that `read_lines` would read, without opening any."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return file_versions(spark, folder).select("file_name")
+
+
+def file_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file_name` below a folder, with a `version` that changes with its size or modification time."""
     name = _file_name(F.col("_metadata.file_path"), filesystem.folder_depth(spark, folder))
-    return files.select(name.alias("file_name")).distinct()
+    return _listing(spark, folder).groupBy(name.alias("file_name")).agg(_version())
+
+
+def folder_version(spark: SparkSession, folder: str) -> Row:
+    """A value that changes whenever a file at any depth below a folder comes, goes or is rewritten."""
+    return totals(_listing(spark, folder).coalesce(1), _version())
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+
+
+def _version() -> Column:
+    return F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("version")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -83,12 +100,6 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     )
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Both passes must cut the files alike, but by default splits follow the number of live executors."""
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-
-
 def _numbered_splits(lines: DataFrame, depth: int, skip_header: bool) -> DataFrame:
     """One row per split, with what to add to the `read_no` of its lines to get `line_no` and `pos`.
 

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.text import utf8_text
+from tripweave.operators.ordering import with_position
 from tripweave.operators.rows import totals
 from tripweave.schemas import RECORD_ID, TOPIC_RECORD
 from tripweave.sources import filesystem
-from tripweave.sources.tables import BatchTable, stream_table
+from tripweave.sources.tables import BatchTable, new_label, stream_table
 
 TRIP_TOPIC = "trip"
 ENRICHED_TOPIC = "enriched_trip"
@@ -30,6 +31,13 @@ _RECORDS_PER_TASK = 1_000_000
 _SENDER_TIME = 0
 # `monotonically_increasing_id` keeps a row's number within its task in the low 33 bits.
 _ROW_IN_TASK = 2**33 - 1
+# Marks the batches of a folder that continue each partition by itself, and so need not hold the highest offset.
+_KEYED = "keyed-"
+
+
+def paced_records(spark: SparkSession) -> int:
+    """How many records the cluster's cores can hold at a time."""
+    return _PACED_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def header_map(values: dict[str, Column]) -> Column:
@@ -58,17 +66,23 @@ def as_text(records: DataFrame) -> DataFrame:
     return records.withColumns({name: utf8_text(name) for name in ("msg_key", "msg_value")})
 
 
+def requested_partition() -> Column:
+    """The partition that is asked for with every message: none, so that its key decides."""
+    return F.lit(None).cast("int")
+
+
 def _optional(messages: DataFrame, name: str, data_type: str) -> Column:
     return (F.col(name) if name in messages.columns else F.lit(None)).cast(data_type)
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet. `max_per_trigger` counts files."""
+    """A topic kept as Parquet. `max_per_trigger` counts files, and keyed messages go to one of `partitions`."""
 
     path: str
     name: str
     max_per_trigger: int | None = None
+    partitions: int = 1
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, name: str) -> Self:
@@ -92,33 +106,64 @@ class FolderTopic:
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         """Add messages in no particular order, once per label. Each writing task is a partition."""
         place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        self._append(messages, F.spark_partition_id(), place, label)
+        self._append(messages, F.spark_partition_id(), place + self._next_offset(messages.sparkSession), label)
 
-    def append_in_order(self, messages: DataFrame) -> None:
-        """Add messages to partition 0 in the order of their dense `pos`, after the last offset."""
-        self._append(messages, F.lit(0), F.col("pos"), label=None)
+    def append_in_order(self, messages: DataFrame, total_order: bool = False) -> DataFrame:
+        """Add messages to the partitions of their keys, after each one's last offset, and return them as stored.
 
-    def _append(self, messages: DataFrame, partition: Column, place: Column, label: str | None) -> None:
-        table = BatchTable(messages.sparkSession, self.path, TOPIC_RECORD)
+        Every partition is in the order of the messages' dense `pos`, whether or not `total_order` asks for that.
+        """
+        spark = messages.sparkSession
+        if self.partitions == 1:
+            label = new_label()
+            self._append(messages, F.lit(0), F.col("pos") + self._next_offset(spark), label)
+        else:
+            label = _KEYED + new_label()
+            filesystem.make_folder(spark, self.path)
+            ends = dict(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+            starts = F.array(*(F.lit(ends.get(partition, 0)).cast("long") for partition in range(self.partitions)))
+            keyed = messages.withColumn("_partition", F.pmod(F.hash(F.col("msg_key").cast("binary")), self.partitions))
+            placed = with_position(keyed, ["pos"], "_place", within=["_partition"])
+            self._append(placed, F.col("_partition"), F.col("_place") + starts[F.col("_partition")], label)
+        return self._table(spark).read_batch(label)
+
+    def withdraw(self, spark: SparkSession, label: str) -> bool:
+        """Take back what was appended under a label, and tell whether this kind of topic can."""
+        self._table(spark).withdraw(label)
+        return True
+
+    def _table(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, self.path, TOPIC_RECORD)
+
+    def _append(self, messages: DataFrame, partition: Column, offset: Column, label: str | None) -> None:
         records = messages.select(
             F.lit(self.name).alias("topic"),
             partition.alias("msg_partition"),
-            (place + _next_offset(table)).cast("long").alias("msg_offset"),
+            offset.cast("long").alias("msg_offset"),
             _optional(messages, "msg_key", "binary").alias("msg_key"),
             F.col("msg_value").cast("binary"),
             F.current_timestamp().alias("msg_time"),
             F.lit(_SENDER_TIME).alias("time_type"),
             _optional(messages, "headers", "map<string, string>").alias("headers"),
         )
-        table.append(records, label)
+        self._table(messages.sparkSession).append(records, label)
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        """One more than any record's offset. Only the latest batches and the files of other writers can hold that."""
+        names = filesystem.list_names(spark, self.path)
+        foreign = [f"{self.path}/{name}" for name in names if not name.startswith(("batch=", "_", "."))]
+        highest = _highest_offset(spark, foreign) if foreign else -1
+        for batch in reversed(self._table(spark).batches()):
+            last = _highest_offset(spark, [batch.path])
+            highest = max(highest, last)
+            if last >= 0 and not batch.label.startswith(_KEYED):
+                break
+        return highest + 1
 
 
-def _next_offset(table: BatchTable) -> int:
-    for batch in reversed(table.batches()):
-        (last,) = totals(table.read([batch]), F.max("msg_offset"))
-        if last is not None:
-            return last + 1
-    return 0
+def _highest_offset(spark: SparkSession, paths: list[str]) -> int:
+    records = spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(*paths)
+    return totals(records, F.greatest(F.max("msg_offset"), F.lit(-1)))[0]
 
 
 @dataclass(frozen=True)
@@ -132,7 +177,6 @@ class KafkaTopic:
     servers: str
     name: str
     max_per_trigger: int | None = None
-    partitions: int = 1
     options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -145,21 +189,26 @@ class KafkaTopic:
         if self.max_per_trigger:
             options["maxOffsetsPerTrigger"] = self.max_per_trigger
         elif paced:
-            options["maxOffsetsPerTrigger"] = _PACED_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+            options["maxOffsetsPerTrigger"] = paced_records(spark)
         return _from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame, label: str | None = None) -> None:
         """Add messages in no particular order. Kafka cannot tell whether a label was sent before."""
-        self._send(messages, partition=F.lit(None).cast("int"))
+        self._send(messages)
 
-    def append_in_order(self, messages: DataFrame) -> None:
-        """Add messages in the order of `pos`: each of the topic's partitions gets one consecutive slice.
+    def append_in_order(self, messages: DataFrame, total_order: bool = False) -> DataFrame:
+        """Add messages from all tasks at once, those of each key in the order of `pos`, and return them.
 
-        Kafka keeps the order of one sender to one partition only, so the topic's partitions set how many
-        tasks can send.
+        Kafka keeps only the order of a single sender. So `total_order`, which also keeps the order between the
+        keys of a partition, sends everything from one task and suits small loads.
         """
-        slices = messages.repartitionByRange(self.partitions, "pos").sortWithinPartitions("pos")
-        self._send(slices, partition=F.spark_partition_id())
+        senders = messages.repartition(1) if total_order else messages.repartition("msg_key")
+        self._send(senders.sortWithinPartitions("pos"))
+        return messages
+
+    def withdraw(self, spark: SparkSession, label: str) -> bool:
+        """Kafka cannot take messages back."""
+        return False
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -173,12 +222,12 @@ class KafkaTopic:
             **self._connection(),
         }
 
-    def _send(self, messages: DataFrame, partition: Column) -> None:
+    def _send(self, messages: DataFrame) -> None:
         records = messages.select(
             _optional(messages, "msg_key", "binary").alias("key"),
             F.col("msg_value").cast("binary").alias("value"),
             F.map_entries(_optional(messages, "headers", "map<string, binary>")).alias("headers"),
-            partition.alias("partition"),
+            requested_partition().alias("partition"),
         )
         records.write.format("kafka").options(**self._connection(), topic=self.name).mode("append").save()
 
@@ -212,6 +261,6 @@ def open_topic(
     """The topic at `kafka://host:port[,host:port][/name]`, or the one in the folder `address`."""
     url = urlsplit(address)
     if url.scheme != "kafka":
-        return FolderTopic(address, default_name, max_per_trigger)
+        return FolderTopic(address, default_name, max_per_trigger, partitions)
     name = url.path.strip("/") or default_name
-    return KafkaTopic(url.netloc, name, max_per_trigger, partitions, options or {})
+    return KafkaTopic(url.netloc, name, max_per_trigger, options or {})

@@ -19,6 +19,7 @@ from tripweave.sources import filesystem
 from tripweave.sources.stations import StationList
 from tripweave.sources.tables import BatchTable
 from tripweave.sources.topics import Topic
+from tripweave.streaming.intervals import IntervalBuffer
 from tripweave.streaming.jobs import MicroBatchJob
 from tripweave.streaming.outputs import Output
 from tripweave.workspace import cached, checkpointed
@@ -50,8 +51,8 @@ class OnMalformed(StrEnum):
 class Rules:
     """How trips are enriched.
 
-    A batch is whatever one micro-batch delivers. With `batch_seconds`, it is instead all pending records
-    that were sent in one interval of that length, however they are delivered.
+    A batch is all that is pending at a trigger, up to the topic's `max_per_trigger`. With `batch_seconds`, it is
+    instead all records that were sent in one interval of that length, in whatever micro-batches or runs they come.
     """
 
     join: Join = Join.KEY
@@ -76,7 +77,9 @@ class Enrichment(MicroBatchJob):
         self, spark: SparkSession, folder: str, stations: StationList, output: Output, rules: Rules = Rules()
     ) -> None:
         super().__init__(spark, folder)
-        self.paced = rules.join != Join.POSITION and rules.batch_seconds is None
+        # The size of the cluster must never decide which trips are paired, or which fail together.
+        batches_matter = rules.join == Join.POSITION or rules.on_malformed == OnMalformed.FAIL_BATCH
+        self.paced = bool(rules.batch_seconds) or not batches_matter
         self.malformed = BatchTable(spark, f"{folder}/malformed", DEAD_LETTER)
         self.misfits = BatchTable(spark, f"{folder}/misfits")
         self.previews = BatchTable(spark, f"{folder}/previews")
@@ -88,23 +91,35 @@ class Enrichment(MicroBatchJob):
         self._join: KeyJoin | PositionJoin | None = None
 
     def start(self, source: Topic, every_sec: float | None = None) -> StreamingQuery:
-        if self._rules.batch_seconds:
-            # Senders' clocks can fall while offsets rise, so any pending record may belong to any interval.
-            if every_sec is not None:
-                raise ValueError("batches by send time need a run that finishes the pending work and stops")
-            source = replace(source, max_per_trigger=None)
+        if self._rules.batch_seconds and every_sec is not None:
+            raise ValueError("batches by send time need a run that finishes the pending work and stops")
         return super().start(source, every_sec)
 
+    def finish(self) -> None:
+        """Publish the batches by send time, which the stream itself only gathers."""
+        if self._rules.batch_seconds:
+            self._intervals().release(self._publish_intervals, self._withdraw)
+
     def rewind(self) -> None:
         """Let the next run start again at the earliest record, and so append everything once more."""
         filesystem.make_folder(self.spark, f"{self.folder}/progress/{self._pass_no() + 1}")
 
     def transform(self, records: DataFrame) -> DataFrame:
-        seconds = self._rules.batch_seconds
-        batch_start = interval_start("msg_time", seconds) if seconds else F.current_timestamp()
-        return parse_trip_records(records).withColumn("batch_start", batch_start)
+        if self._rules.batch_seconds:
+            return records
+        return parse_trip_records(records).withColumn("batch_start", F.current_timestamp())
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
+        if self._rules.batch_seconds:
+            self._intervals().take_in(rows, label)
+        else:
+            self._publish(rows, label)
+
+    def _publish_intervals(self, records: DataFrame, label: str) -> None:
+        batch_start = interval_start("msg_time", self._rules.batch_seconds)
+        self._publish(parse_trip_records(records).withColumn("batch_start", batch_start), label)
+
+    def _publish(self, rows: DataFrame, label: str) -> None:
         join = self._current_join()
         with cached(rows):
             pairs = join.pair(self._admitted_trips(rows, label))
@@ -115,7 +130,21 @@ class Enrichment(MicroBatchJob):
                 self.misfits.append_any(misfits, label)
                 if self._rules.preview_rows:
                     self._preview(admitted, label)
-        logger.info("published micro-batch %s", label)
+            self._after_publishing(rows, label)
+        logger.info("published %s", label)
+
+    def _after_publishing(self, parsed: DataFrame, label: str) -> None:
+        """Lets a subclass look at a batch while its records are still cached."""
+
+    def _withdraw(self, label: str) -> bool:
+        if not self._output.withdraw(self.spark, label):
+            return False
+        for table in (self.malformed, self.misfits, self.previews, self.batch_reports):
+            table.withdraw(label)
+        return True
+
+    def _intervals(self) -> IntervalBuffer:
+        return IntervalBuffer(self.spark, f"{self.folder}/intervals/{self._pass_no()}", self._rules.batch_seconds)
 
     def _pass_no(self) -> int:
         passes = filesystem.list_names(self.spark, f"{self.folder}/progress")

@@ -1,6 +1,8 @@
 """What all stream jobs share: starting, resuming and stopping, and writing each micro-batch exactly once."""
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,8 +20,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class StreamJob(ABC):
     """Follows a topic. Progress and tables are kept in `folder`, so a new run resumes where the last ended."""
 
-    # Whether a long backlog is worked off in several micro-batches. Jobs that compare each micro-batch with
-    # the earlier ones do less work if they take all of it at once.
+    # Whether a long backlog is worked off in several micro-batches. Only a job whose result depends on where
+    # they are cut has to do without that.
     paced = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -41,6 +43,27 @@ class StreamJob(ABC):
     def drain(self, source: Topic) -> None:
         """Process the pending records of `source`, and return when they are written."""
         self.start(source).awaitTermination()
+        self.finish()
+
+    def finish(self) -> None:
+        """Do whatever has to wait until all pending records are in. Most jobs have nothing left by then."""
+
+    def keep_up_with(self, deliveries: Iterable[object], source: Topic, every_sec: float) -> None:
+        """Run one stream while `deliveries` sends to `source`, and stop it when the last delivery is processed.
+
+        Each step of the iteration must send some records, and is taken once the stream has finished the last.
+        """
+        query = self.start(source, every_sec)
+        try:
+            reached = _reached(query)
+            for _ in deliveries:
+                while query.isActive and _reached(query) == reached:
+                    query.awaitTermination(_POLL_SEC)
+                if not query.isActive:
+                    raise query.exception() or RuntimeError("the stream was stopped before the last delivery")
+                reached = _reached(query)
+        finally:
+            query.stop()
 
     @abstractmethod
     def _writer(self, rows: DataFrame) -> DataStreamWriter: ...
@@ -105,6 +128,13 @@ class AggregateJob(MicroBatchJob):
         return settings
 
 
+def _reached(query: StreamingQuery) -> list:
+    """Where the stream's finished micro-batches end in each source that has given it records."""
+    progress = query.lastProgress
+    sources = json.loads(progress.json)["sources"] if progress else []
+    return [source["endOffset"] for source in sources if source["endOffset"] is not None]
+
+
 def stop_gracefully(query: StreamingQuery) -> None:
     """Stop a stream once it has finished a trigger: the one under way, or its first."""
     last_seen = query.lastProgress

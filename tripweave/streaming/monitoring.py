@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from tripweave import sql_parts as sql
 from tripweave.avro_schemas import AvroSchema
-from tripweave.functions.dates import DAY_SEC, HOUR_SEC, MICROS, interval_start
+from tripweave.functions.dates import DAY_SEC, HOUR_SEC, MICROS, day_of, days_around, interval_start, utc_day
 from tripweave.operators.formats import PlainLine
 from tripweave.operators.joins import KeyJoin
 from tripweave.operators.lines import trip_records
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.ordering import with_max_before
-from tripweave.operators.rows import failing_unless, top_per_key, totals
+from tripweave.operators.rows import distinct_values, top_per_key, totals
 from tripweave.operators.temporal import with_events_after
 from tripweave.operators.trips import dated_trips
 from tripweave.plans.output_topic import carried_trips
 from tripweave.schemas import RECORD_ID, RECORD_ID_DDL, START, TRIP, ddl
 from tripweave.sources.dataset import enriched_topic, read_registry, read_table, trip_topic
-from tripweave.sources.tables import BatchTable, KeyedTable
+from tripweave.sources.tables import BatchTable, KeyedTable, PartitionedTable
 from tripweave.sources.topics import Topic
 from tripweave.streaming.enrichment import PREVIEW_ROWS
 from tripweave.streaming.jobs import BATCH_SECONDS, MicroBatchJob
@@ -29,6 +29,9 @@ _PAIR_ORDER = (*RECORD_ID, "row_id")
 _PREVIEW = f"batch_start timestamp, {RECORD_ID_DDL}, row_id bigint, n_lines bigint, msg_value string"
 _LATE_TRIP = f"{RECORD_ID_DDL}, {START} int, started_at timestamp, high_mark timestamp, behind_sec bigint"
 _DELIVERY = f"{RECORD_ID_DDL}, n_outputs bigint, delay_ms bigint"
+_SEEN_TRIP = f"block bigint, {RECORD_ID_DDL}, {START} int, start_sec bigint"
+_MARK = f"block bigint, {RECORD_ID_DDL}, start_sec bigint"
+_EVENT = f"day date, {ddl(TRIP)}, time_us bigint, {RECORD_ID_DDL}"
 
 
 class PreviewLog(MicroBatchJob):
@@ -72,20 +75,20 @@ class PreviewLog(MicroBatchJob):
 
 
 class LateTrips(MicroBatchJob):
-    """Appends to `late` the trips that began over `limit_sec` before an earlier record's of their partition.
+    """Keeps in `late` the trips that began over `limit_sec` before an earlier record's of their partition.
 
-    Trips that claim to begin over `limit_sec` after they were sent have a wrong clock and are ignored. One
-    mark per partition, its highest offset and start so far, stands in for the earlier micro-batches. These
-    must follow the offsets, as a topic's do; the stream fails rather than misjudge a record that does not.
+    Trips that claim to begin over `limit_sec` after they were sent have a wrong clock and are ignored. Trips are
+    stored in blocks of `block_size` offsets, and one mark per partition and block, its highest offset and start,
+    stands in for them. Only a micro-batch that goes back in offsets opens blocks, to judge them again from there.
     """
 
-    paced = False
-
-    def __init__(self, spark: SparkSession, folder: str, limit_sec: int = DAY_SEC) -> None:
+    def __init__(self, spark: SparkSession, folder: str, limit_sec: int = DAY_SEC, block_size: int = 2**22) -> None:
         super().__init__(spark, folder)
-        self.late = BatchTable(spark, f"{folder}/late", _LATE_TRIP)
-        self._marks = BatchTable(spark, f"{folder}/marks", f"{RECORD_ID_DDL}, start_sec bigint")
+        self.late = KeyedTable(spark, f"{folder}/late", _LATE_TRIP, RECORD_ID)
+        self._trips = PartitionedTable(spark, f"{folder}/trips", _SEEN_TRIP, "block")
+        self._marks = BatchTable(spark, f"{folder}/marks", _MARK)
         self._limit_sec = limit_sec
+        self._block_size = block_size
 
     def read(self) -> DataFrame:
         """The late trips so far."""
@@ -93,33 +96,36 @@ class LateTrips(MicroBatchJob):
 
     def transform(self, records: DataFrame) -> DataFrame:
         is_credible = F.col("start_sec") <= F.unix_seconds("msg_time") + self._limit_sec
-        return dated_trips(trip_records(records)).where(is_credible).select(*RECORD_ID, START, "start_sec")
+        block = F.expr(f"msg_offset div {self._block_size:d}").alias("block")
+        return dated_trips(trip_records(records)).where(is_credible).select(block, *RECORD_ID, START, "start_sec")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        marks = self._marks.read(self._marks.batches_before(label)[-1:])
         with cached(rows):
-            marks_and_trips = marks.unionByName(rows, allowMissingColumns=True)
-            self._marks.append(self._raised_marks(marks_and_trips), label)
-            scanned = with_max_before(marks_and_trips, ["msg_partition"], ["msg_offset"], F.col("start_sec"), "mark")
-            judged = scanned.select(
+            in_play = rows.unionByName(self._history_for(rows, label), allowMissingColumns=True)
+            highest = (F.max(name).alias(name) for name in ("msg_offset", "start_sec"))
+            self._trips.append(rows, label)
+            self._marks.append(in_play.groupBy("block", "msg_partition").agg(*highest), label)
+            scanned = with_max_before(in_play, ["msg_partition"], ["msg_offset"], F.col("start_sec"), "mark")
+            judged = scanned.where(F.isnotnull(START)).select(
                 *RECORD_ID,
                 START,
                 F.timestamp_seconds("start_sec").alias("started_at"),
                 F.timestamp_seconds("mark").alias("high_mark"),
                 (F.col("mark") - F.col("start_sec")).alias("behind_sec"),
             )
-            self.late.append(judged.where(F.col("behind_sec") > self._limit_sec), label)
+            # More records can only raise a mark, so a trip that was late stays late.
+            self.late.upsert(judged.where(F.col("behind_sec") > self._limit_sec), label)
 
-    @staticmethod
-    def _raised_marks(marks_and_trips: DataFrame) -> DataFrame:
-        offset, is_mark = F.col("msg_offset"), F.isnull(START)
-        raised = marks_and_trips.groupBy("msg_partition").agg(
-            F.max(offset).alias("msg_offset"),
-            F.max("start_sec").alias("start_sec"),
-            (F.min(F.when(~is_mark, offset)) <= F.max(F.when(is_mark, offset))).alias("goes_back"),
-        )
-        complaint = F.format_string("partition %d was delivered out of offset order", "msg_partition")
-        return failing_unless(raised, ~F.col("goes_back").eqNullSafe(True), complaint).drop("goes_back")
+    def _history_for(self, rows: DataFrame, label: str) -> DataFrame:
+        """The marks of the blocks that end before all new trips of their partition, and the trips of the others."""
+        marks = self._marks.read(self._marks.batches_before(label)[-1:])
+        lowest = rows.groupBy("msg_partition").agg(F.min("msg_offset").alias("lowest"))
+        block = ["block", "msg_partition"]
+        reopened = marks.join(lowest, "msg_partition").where("msg_offset >= lowest").select(*block)
+        if not (numbers := distinct_values(reopened, "block")):
+            return marks
+        trips = Lookup(reopened, block).join(self._trips.read(numbers, before=label), "semi")
+        return trips.unionByName(marks.join(reopened, block, "anti"), allowMissingColumns=True)
 
 
 class HeavyStations(MicroBatchJob):
@@ -165,20 +171,18 @@ class HeavyStations(MicroBatchJob):
 class DeliveryMatch(MicroBatchJob):
     """For each trip record of the input topic, how often and how soon the `output` topic got the same trip.
 
-    An output counts if it was sent 0 to `within_sec` after the input. Both topics are logged, and every
+    An output counts if it was sent 0 to `within_sec` after the input. Both topics are logged by day, and every
     micro-batch matches anew the inputs that its records can affect, so no record is ever too late.
     """
 
-    paced = False
-
     def __init__(
         self, spark: SparkSession, folder: str, output: Topic, writers: Sequence[AvroSchema], within_sec: int = HOUR_SEC
     ) -> None:
         super().__init__(spark, folder)
         self._output = output
         self._writers = writers
-        self._span_us = within_sec * MICROS
-        self._events = BatchTable(spark, f"{folder}/events", f"{ddl(TRIP)}, time_us bigint, {RECORD_ID_DDL}")
+        self._within_sec = within_sec
+        self._events = PartitionedTable(spark, f"{folder}/events", _EVENT, "day")
         self._matches = KeyedTable(spark, f"{folder}/matches", _DELIVERY, RECORD_ID)
 
     def read(self) -> DataFrame:
@@ -187,34 +191,31 @@ class DeliveryMatch(MicroBatchJob):
 
     def transform(self, records: DataFrame) -> DataFrame:
         """Both topics as one stream of events, in which only the inputs have a record id."""
-        event = [*TRIP.names, F.unix_micros("msg_time").alias("time_us")]
+        event = [utc_day("msg_time").alias("day"), *TRIP.names, F.unix_micros("msg_time").alias("time_us")]
         inputs = trip_records(records).select(*event, *RECORD_ID)
-        outputs = carried_trips(self._output.read_stream(self.spark), self._writers).where("has_trip")
+        outputs = carried_trips(self._output.read_stream(self.spark, self.paced), self._writers).where("has_trip")
         return inputs.unionByName(outputs.select(*event), allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        self._events.append(rows, label)
-        events, is_input = self._events_in_play(label), F.isnotnull("msg_offset")
-        inputs, outputs = events.where(is_input), events.where(~is_input)
-        matched = with_events_after(inputs, outputs, TRIP.names, "time_us", self._span_us)
-        delay = F.expr("(first_event - time_us) div 1000").alias("delay_ms")
-        self._matches.upsert(matched.select(*RECORD_ID, F.col("n_events").alias("n_outputs"), delay), label)
-
-    def _events_in_play(self, label: str) -> DataFrame:
-        """A micro-batch's events, the earlier inputs that it can affect, and all outputs of those inputs."""
-        added = self._events.read_batch(label)
-        earlier = self._events.batches_before(label)
-        if not earlier:
-            return added
-        time = F.col("time_us")
-        first, last = totals(added, F.min(time), F.max(time))
-        if first is None:
-            return added
-        in_reach = self._events.read(earlier).where(
-            time.between(first - self._span_us, last + self._span_us) & (F.isnull("msg_offset") | (time <= last))
-        )
-        touched = Lookup(added.select(*TRIP.names).distinct(), TRIP.names)
-        return added.unionByName(touched.join(in_reach, "semi"))
+        with cached(rows):
+            self._events.append(rows, label)
+            events, is_input = rows.unionByName(self._earlier_in_play(rows, label)), F.isnotnull("msg_offset")
+            inputs, outputs = events.where(is_input), events.where(~is_input)
+            matched = with_events_after(inputs, outputs, TRIP.names, "time_us", self._within_sec * MICROS)
+            delay = F.expr("(first_event - time_us) div 1000").alias("delay_ms")
+            self._matches.upsert(matched.select(*RECORD_ID, F.col("n_events").alias("n_outputs"), delay), label)
+
+    def _earlier_in_play(self, added: DataFrame, label: str) -> DataFrame:
+        """The earlier inputs that a micro-batch can affect and all their outputs, from the days around it."""
+        if self._events.labels() == [label]:
+            return added.limit(0)
+        second = F.unix_seconds(F.timestamp_micros("time_us"))
+        days = distinct_values(added, F.explode(days_around(second, self._within_sec)))
+        # An input whose outputs may lie on other days is too far from all new events to be affected.
+        awaited_days = F.filter(days_around(second, self._within_sec), lambda day: day >= F.col("day"))
+        is_complete = F.isnull("msg_offset") | F.forall(awaited_days, lambda day: day.isin(list(map(str, days))))
+        nearby = self._events.read(days, before=label).where(is_complete)
+        return Lookup(added.select(*TRIP.names).distinct(), TRIP.names).join(nearby, "semi")
 
 
 def stream_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripweave.avro_schemas import AvroSchema
 from tripweave.operators.conform import conform_by_name, conform_by_position
@@ -32,6 +32,10 @@ class Output(ABC):
     def write(self, admitted: DataFrame, label: str) -> None:
         """Append the admitted pairs of the micro-batch `label`."""
 
+    def withdraw(self, spark: SparkSession, label: str) -> bool:
+        """Take back whatever was written under `label`, and tell whether this sink can."""
+        return False
+
 
 class _TopicOutput(Output):
     def __init__(self, topic: Topic, value_format: RecordFormat, headers: dict[str, Column] | None) -> None:
@@ -48,6 +52,9 @@ class _TopicOutput(Output):
     def write(self, admitted: DataFrame, label: str) -> None:
         self._topic.append(self.as_written(admitted), label)
 
+    def withdraw(self, spark: SparkSession, label: str) -> bool:
+        return self._topic.withdraw(spark, label)
+
 
 class CsvOutput(_TopicOutput):
     """Unkeyed plain lines. With a `schema`, only the pairs that conform to it by position are written."""
@@ -88,3 +95,7 @@ class TableOutput(Output):
 
     def write(self, admitted: DataFrame, label: str) -> None:
         self._table.append(admitted.withColumns(self._extra), label)
+
+    def withdraw(self, spark: SparkSession, label: str) -> bool:
+        self._table.withdraw(label)
+        return True

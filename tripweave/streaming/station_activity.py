@@ -8,26 +8,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave import sql_parts as sql
-from tripweave.functions.dates import HOUR_SEC, floor_to
+from tripweave.functions.dates import HOUR_SEC, day_of, days_around, floor_to
 from tripweave.operators.lines import trip_records
 from tripweave.operators.lookup import Lookup
-from tripweave.operators.rows import totals
+from tripweave.operators.rows import distinct_values
 from tripweave.operators.stations import station_lookup
 from tripweave.operators.trips import dated_trips
 from tripweave.schemas import CODE, END, START
 from tripweave.sources.dataset import read_table, trip_topic
-from tripweave.sources.tables import BatchTable, KeyedTable
+from tripweave.sources.tables import KeyedTable, PartitionedTable
 from tripweave.streaming.jobs import AggregateJob, MicroBatchJob
-from tripweave.workspace import cached, checkpointed, scratch_folder
+from tripweave.workspace import cached, scratch_folder, spilled
 
 _RIDERS = "n_trips bigint, n_member_trips bigint"
 _HOUR = f"{START} int, hour_start timestamp, name string, {_RIDERS}, total_duration_sec bigint"
 _BALANCE = (
     f"{CODE} int, n_departures bigint, n_arrivals bigint, net_bikes bigint, last_msg_time timestamp, capacity int"
 )
-_STEP_COUNT = f"system_id string, {START} int, step bigint, n_trips bigint"
+_STEP_COUNT = f"day date, system_id string, {START} int, step bigint, n_trips bigint"
 _LOAD_WINDOW = "system_id string, window_start timestamp, n_trips bigint, n_stations bigint"
-_BURST = f"{START} int, first_sec bigint, last_sec bigint, {_RIDERS}"
+_BURST = f"day date, {START} int, first_sec bigint, last_sec bigint, {_RIDERS}"
 
 
 class _StationAggregate(AggregateJob):
@@ -101,12 +101,10 @@ class StationBalance(_StationAggregate):
 class SystemLoad(MicroBatchJob):
     """The trips received and stations heard from per system, in windows of `steps` steps of send time.
 
-    A micro-batch adds its counts per station and step to a log, and the windows it touches are worked out
-    again from the log. That counts distinct stations exactly without holding a system's stations as a set.
+    A micro-batch adds its counts per station and step to a log by day, and the windows it touches are worked out
+    again from their days. That counts distinct stations exactly without holding a system's stations as a set.
     """
 
-    paced = False
-
     def __init__(
         self, spark: SparkSession, folder: str, stations: DataFrame, step_sec: int = 900, steps: int = 4
     ) -> None:
@@ -114,7 +112,7 @@ class SystemLoad(MicroBatchJob):
         self._systems = station_lookup(stations, "system_id")
         self._step_sec = step_sec
         self._steps = steps
-        self._counts = BatchTable(spark, f"{folder}/counts", _STEP_COUNT)
+        self._counts = PartitionedTable(spark, f"{folder}/counts", _STEP_COUNT, "day")
         self._windows = KeyedTable(spark, f"{folder}/windows", _LOAD_WINDOW, ["system_id", "window_start"])
 
     def read(self) -> DataFrame:
@@ -126,28 +124,19 @@ class SystemLoad(MicroBatchJob):
         return trip_records(records).select(START, step.alias("step"))
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        counts = rows.groupBy(START, "step").agg(F.count("*").alias("n_trips"))
-        self._counts.append(self._systems.join(counts, "left", [START]), label)
+        counts = rows.groupBy(day_of(F.col("step")).alias("day"), START, "step").agg(F.count("*").alias("n_trips"))
+        added = spilled(self._systems.join(counts, "left", [START]))
+        self._counts.append(added, label)
+        days = distinct_values(added, F.explode(days_around(F.col("step"), self._step_sec * (self._steps - 1))))
+        touched = Lookup(self._in_windows(added).select("window_start").distinct(), ["window_start"])
+        earlier = touched.join(self._in_windows(self._counts.read(days, before=label)), "semi")
         windows = (
-            self._counts_of_touched_windows(label)
+            earlier.unionByName(self._in_windows(added))
             .groupBy("system_id", "window_start")
             .agg(F.sum("n_trips").alias("n_trips"), F.count_distinct(START).alias("n_stations"))
         )
         self._windows.upsert(windows, label)
 
-    def _counts_of_touched_windows(self, label: str) -> DataFrame:
-        added = self._in_windows(self._counts.read_batch(label))
-        earlier = self._counts.batches_before(label)
-        if not earlier:
-            return added
-        first, last = totals(added, F.min("step"), F.max("step"))
-        if first is None:
-            return added
-        reach = self._step_sec * (self._steps - 1)
-        nearby = self._counts.read(earlier).where(F.col("step").between(first - reach, last + reach))
-        touched = Lookup(added.select("window_start").distinct(), ["window_start"])
-        return added.unionByName(touched.join(self._in_windows(nearby), "semi"))
-
     def _in_windows(self, counts: DataFrame) -> DataFrame:
         starts = (F.timestamp_seconds(F.col("step") - back * self._step_sec) for back in range(self._steps))
         return counts.withColumn("window_start", F.explode(F.array(*starts)))
@@ -156,20 +145,19 @@ class SystemLoad(MicroBatchJob):
 class StationBursts(MicroBatchJob):
     """Each station's departures, grouped into bursts that quiet spells of over `gap_sec` separate.
 
-    A micro-batch is merged with the stored bursts near it, so a late trip can join two bursts into one.
-    Spark's session windows would need a watermark for that, or else rewrite all bursts every time.
+    Bursts are stored by day, cut at midnight. A micro-batch is merged with those of its own days, so a late trip
+    can join two bursts into one. Spark's session windows would need a watermark for that, or else rewrite all
+    bursts every time.
     """
 
-    paced = False
-
     def __init__(self, spark: SparkSession, folder: str, gap_sec: int = 600) -> None:
         super().__init__(spark, folder)
         self._gap_sec = gap_sec
-        self._bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, [START, "first_sec"])
+        self._bursts = PartitionedTable(spark, f"{folder}/bursts", _BURST, "day")
 
     def read(self) -> DataFrame:
-        """One row per burst."""
-        return self._stored().select(
+        """One row per burst, joined up across midnight."""
+        return self._as_bursts(self._bursts.read(), [START]).select(
             START,
             F.timestamp_seconds("first_sec").alias("burst_start"),
             F.timestamp_seconds("last_sec").alias("burst_end"),
@@ -182,8 +170,9 @@ class StationBursts(MicroBatchJob):
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         # The trips of one slot are too close to be apart, so even the busiest station has one row per slot.
-        spells = (
-            rows.groupBy(START, F.floor(F.col("start_sec") / self._gap_sec).alias("slot"))
+        slot = F.floor(F.col("start_sec") / self._gap_sec).alias("slot")
+        spells = spilled(
+            rows.groupBy(day_of(F.col("start_sec")).alias("day"), START, slot)
             .agg(
                 F.min("start_sec").alias("first_sec"),
                 F.max("start_sec").alias("last_sec"),
@@ -192,33 +181,17 @@ class StationBursts(MicroBatchJob):
             )
             .drop("slot")
         )
-        if not self._bursts.log.batches():
-            self._bursts.upsert(self._as_bursts(spells), label)
-            return
-        spells = checkpointed(spells)
-        near = checkpointed(self._stored_near(spells))
-        merged = self._as_bursts(spells.unionByName(near))
-        # A stored burst that now begins earlier is overwritten by its bare key, which marks it as gone.
-        self._bursts.upsert(merged.join(near.select(START, "first_sec"), [START, "first_sec"], "full"), label)
-
-    def _stored(self) -> DataFrame:
-        return self._bursts.read().where(F.isnotnull("n_trips"))
-
-    def _stored_near(self, spells: DataFrame) -> DataFrame:
-        reaches = spells.groupBy(START).agg(
-            (F.min("first_sec") - self._gap_sec).alias("since"), (F.max("last_sec") + self._gap_sec).alias("until")
-        )
-        overlaps = (F.col("last_sec") >= F.col("since")) & (F.col("first_sec") <= F.col("until"))
-        return Lookup(reaches, [START]).join(self._stored()).where(overlaps).drop("since", "until")
+        days = distinct_values(spells, "day")
+        self._bursts.replace(self._as_bursts(spells.unionByName(self._bursts.read(days)), ["day", START]), days, label)
 
-    def _as_bursts(self, spells: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy(START).orderBy("first_sec", "last_sec")
+    def _as_bursts(self, spells: DataFrame, keys: list[str]) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy("first_sec", "last_sec")
         reached = F.max("last_sec").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opens_burst = reached.isNull() | (F.col("first_sec") > reached + self._gap_sec)
         return (
             spells.withColumn("opening", F.when(opens_burst, F.col("first_sec")))
             .withColumn("first_sec", F.max("opening").over(in_time))
-            .groupBy(START, "first_sec")
+            .groupBy(*keys, "first_sec")
             .agg(
                 F.max("last_sec").alias("last_sec"),
                 F.sum("n_trips").alias("n_trips"),
