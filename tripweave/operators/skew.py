@@ -1,6 +1,7 @@
 """Finding the keys that would overload one task, and spreading their rows over several."""
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -46,7 +47,7 @@ class HotKeys:
             return facts
         # A row's values divide the rows of one input partition, and that partition divides identical rows.
         # Unlike a random number, both survive a retry.
-        hashable = (F.col(f"`{name}`") for name, kind in facts.dtypes if "map<" not in kind)
+        hashable = (F.col(f"`{name}`") for name, kind in facts.dtypes if not re.search(r"map<|\bvariant\b", kind))
         return facts.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._tasks))
 
     def repeat(self, side: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tripweave.schemas import START
 from tripweave.sources.dataset import read_tables, trip_topic
 from tripweave.sources.tables import KeyedTable, PartitionedTable
 from tripweave.streaming.jobs import MicroBatchJob
-from tripweave.workspace import scratch_folder, spilled
+from tripweave.workspace import checkpointed, scratch_folder, spilled
 
 # The system is wrapped in a struct, in which a null matches itself in a join.
 _HISTOGRAM = "msg_day date, system struct<system_id: string>, duration_sec int, n bigint"
@@ -44,11 +44,11 @@ class DurationDrift(MicroBatchJob):
         return trip_records(records).select(utc_day("msg_time").alias("msg_day"), START, "duration_sec")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        added = spilled(self._counted(rows, "msg_day"))
+        added = checkpointed(self._counted(rows, "msg_day"))
         days = distinct_values(added, "msg_day")
         counts = added.unionByName(self._counts.read(days)).groupBy("msg_day", "system", "duration_sec")
         self._counts.replace(counts.agg(F.sum("n").alias("n")), days, label)
-        self._drift.upsert(self._gaps(spilled(self._counts.read(days))), label)
+        self._drift.upsert(self._gaps(checkpointed(self._counts.read(days))), label)
 
     def _counted(self, trips: DataFrame, *keys: str) -> DataFrame:
         placed = self._systems.join(trips.where("duration_sec > 0"), "left", [START])

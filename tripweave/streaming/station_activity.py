@@ -18,7 +18,7 @@ from tripweave.schemas import CODE, END, START
 from tripweave.sources.dataset import read_table, trip_topic
 from tripweave.sources.tables import KeyedTable, PartitionedTable
 from tripweave.streaming.jobs import AggregateJob, MicroBatchJob
-from tripweave.workspace import cached, scratch_folder, spilled
+from tripweave.workspace import cached, checkpointed, scratch_folder
 
 _RIDERS = "n_trips bigint, n_member_trips bigint"
 _HOUR = f"{START} int, hour_start timestamp, name string, {_RIDERS}, total_duration_sec bigint"
@@ -125,7 +125,7 @@ class SystemLoad(MicroBatchJob):
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         counts = rows.groupBy(day_of(F.col("step")).alias("day"), START, "step").agg(F.count("*").alias("n_trips"))
-        added = spilled(self._systems.join(counts, "left", [START]))
+        added = checkpointed(self._systems.join(counts, "left", [START]))
         self._counts.append(added, label)
         days = distinct_values(added, F.explode(days_around(F.col("step"), self._step_sec * (self._steps - 1))))
         touched = Lookup(self._in_windows(added).select("window_start").distinct(), ["window_start"])
@@ -171,7 +171,7 @@ class StationBursts(MicroBatchJob):
     def write_batch(self, rows: DataFrame, label: str) -> None:
         # The trips of one slot are too close to be apart, so even the busiest station has one row per slot.
         slot = F.floor(F.col("start_sec") / self._gap_sec).alias("slot")
-        spells = spilled(
+        spells = checkpointed(
             rows.groupBy(day_of(F.col("start_sec")).alias("day"), START, slot)
             .agg(
                 F.min("start_sec").alias("first_sec"),
