@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripweave import sql_parts as sql
 from tripweave.avro_schemas import AvroSchema
-from tripweave.functions.dates import DAY_SEC, HOUR_SEC, MICROS, day_of, days_around, interval_start, utc_day
+from tripweave.functions.dates import DAY_SEC, HOUR_SEC, MICROS, days_around, interval_start, utc_day
 from tripweave.operators.formats import PlainLine
 from tripweave.operators.joins import KeyJoin
 from tripweave.operators.lines import trip_records
