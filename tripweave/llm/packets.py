@@ -1,15 +1,18 @@
 """Shuffling very many tiny records without a row for each.
 
-A task joins all its records for one `receiver` into one binary value. Nothing here costs time per packet, so even
-with one record to a packet, as on the largest inputs, this is no slower than plain rows.
+A task joins all its records for one `receiver` into one binary value. Large packets are compressed. Small ones cost
+no time per packet, so even with one record each, as on the largest inputs, this is no slower than plain rows.
 """
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from tripweave.llm.arrays import Ragged, bytes_of, changes
 
-PACKET = "receiver long, sender long, records binary"
+PACKET = "receiver long, sender long, is_compressed boolean, records binary"
+
+_WORTH_COMPRESSING = 1024
 
 
 def pack(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
@@ -18,13 +21,21 @@ def pack(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     receivers = receivers[order].astype(np.int64)
     starts = np.flatnonzero(changes(receivers))
     joined = Ragged(records.take(order).view(np.uint8), np.append(starts, len(order)) * records.itemsize)
-    senders = np.full(len(starts), sender, np.int64)
-    return pa.table({"receiver": receivers[starts], "sender": senders, "records": joined.to_binary_array()})
+    values, is_compressed = joined.to_binary_array(), records.nbytes > _WORTH_COMPRESSING * len(starts)
+    if is_compressed:
+        values = pa.array(map(zstandard.ZstdCompressor(level=1).compress, values.to_pylist()), pa.binary())
+    columns = {"sender": np.full(len(starts), sender), "is_compressed": np.full(len(starts), is_compressed)}
+    return pa.table({"receiver": receivers[starts], **columns, "records": values})
 
 
 def unpack(packets: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of some packets, and the sender of each."""
     if not packets.num_rows:
         return np.empty(0, record), np.empty(0, np.int64)
-    joined = bytes_of(packets["records"])
-    return joined.values.view(record), np.repeat(packets["sender"].to_numpy(), joined.sizes // record.itemsize)
+    is_compressed = packets["is_compressed"].to_numpy()
+    compressed = packets.filter(is_compressed)
+    restored = pa.array(map(zstandard.ZstdDecompressor().decompress, compressed["records"].to_pylist()), pa.binary())
+    compressed = compressed.drop_columns("records").append_column(packets.field("records"), restored)
+    plain = pa.concat_tables([packets.filter(~is_compressed), compressed])
+    joined = bytes_of(plain["records"])
+    return joined.values.view(record), np.repeat(plain["sender"].to_numpy(), joined.sizes // record.itemsize)

@@ -39,8 +39,8 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 50, block_bytes
     without an id neither loses nor removes anything. A long text is handled whole, in one block. An empty table
     gives no rows, and other columns play no part.
     """
-    if not 8 <= min_bytes <= 1000:
-        raise ValueError(f"min_bytes must lie between 8 and 1000, not {min_bytes}")
+    if not 8 <= min_bytes <= 256:
+        raise ValueError(f"min_bytes must lie between 8 and 256, not {min_bytes}")
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("content"))
     (size,) = totals(texts, F.zeroifnull(F.sum(F.length("content") + _BYTES_PER_ROW)))
     n_blocks = max(math.ceil(size / block_bytes), 2 * documents.sparkSession.sparkContext.defaultParallelism)

@@ -17,7 +17,8 @@ _SHARED_ANCHOR = np.dtype([("fingerprint", "u4"), ("is_crowded", "?")])
 _REPEAT = np.dtype([("start", "u4"), ("n_windows", "u1")])
 
 _MAX_COUNT = 255
-_CROWD = 1024
+# An anchor with this many segments is crowded. Fewer always fit into one suffix sort.
+_CROWD = 1 << 12
 _WINDOWS_PER_STEP = 1 << 15
 _BYTES_PER_SORT = 1 << 18
 
@@ -123,7 +124,7 @@ class RepeatSearch:
     @property
     def _most_windows(self) -> int:
         """How many anchor positions a window has, which is also the most windows in a segment."""
-        return min(self.length // 2 + 2, self.length - 7, _MAX_COUNT)
+        return min(self.length // 2 + 2, self.length - 7)
 
     @property
     def _width(self) -> int:
