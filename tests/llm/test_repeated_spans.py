@@ -76,7 +76,8 @@ def test_a_common_phrase_and_a_large_group_of_copies_lose_nothing(spark):
 
 def test_a_crowded_anchor_is_dealt_to_all_shards():
     search, block = RepeatSearch(50, n_shards=16), (pa.scalar(0),)
-    texts = [f"{prose(i, 3)} a common phrase of forty bytes in total {prose(i + 5000, 3)}".encode() for i in range(3000)]
+    phrase = "common phrase of some forty bytes in all"
+    texts = [f"{prose(i, 3)} {phrase} {prose(i + 5000, 3)}".encode() for i in range(3000)]
     documents = pa.table({"doc_id": range(len(texts)), "content": texts})
     anchors = search.list_anchors(block, documents)
     shared = [search.find_shared_anchors((anchors["receiver"][i],), anchors[i : i + 1]) for i in range(len(anchors))]

@@ -16,7 +16,7 @@ split by window, so neither a group of copies nor a common phrase overloads a ta
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.llm.corpus import read_corpus
@@ -41,12 +41,13 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 50, block_bytes
     """
     if not 8 <= min_bytes <= 256:
         raise ValueError(f"min_bytes must lie between 8 and 256, not {min_bytes}")
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("content"))
+    content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
+    texts = documents.select(F.col("doc_id").cast("long"), content)
     (size,) = totals(texts, F.zeroifnull(F.sum(F.length("content") + _BYTES_PER_ROW)))
     n_blocks = max(math.ceil(size / block_bytes), 2 * documents.sparkSession.sparkContext.defaultParallelism)
     search = RepeatSearch(min_bytes, n_shards=n_blocks)
 
-    def blocks():
+    def blocks() -> GroupedData:
         return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "content"), F.lit(n_blocks))).groupBy("block")
 
     anchors = blocks().applyInArrow(lambda key, rows: search.list_anchors(key, rows), PACKET)

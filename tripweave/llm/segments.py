@@ -50,7 +50,8 @@ class RepeatSearch:
         anchors = np.empty(len(firsts), _ANCHOR)
         anchors["fingerprint"] = segments.key[firsts]
         anchors["count"] = np.minimum(np.diff(firsts, append=len(segments.key)), _MAX_COUNT)
-        anchors["in_several"] = np.minimum.reduceat(segments.doc_id, firsts) < np.maximum.reduceat(segments.doc_id, firsts)
+        first_ids, last_ids = (extreme.reduceat(segments.doc_id, firsts) for extreme in (np.minimum, np.maximum))
+        anchors["in_several"] = first_ids < last_ids
         return pack(anchors, segments.key[firsts] >> 32, block[0].as_py())
 
     def find_shared_anchors(self, shard: tuple[pa.Scalar], packets: pa.Table) -> pa.Table:
@@ -62,7 +63,8 @@ class RepeatSearch:
         is_shared = anchors["in_several"] | (np.bincount(group)[group] > 1)
         load = np.bincount(group, np.where(anchors["count"] == _MAX_COUNT, _CROWD, anchors["count"].astype(int)))
         shared = np.empty(is_shared.sum(), _SHARED_ANCHOR)
-        shared["fingerprint"], shared["is_crowded"] = anchors["fingerprint"][is_shared], load[group[is_shared]] >= _CROWD
+        shared["fingerprint"] = anchors["fingerprint"][is_shared]
+        shared["is_crowded"] = load[group[is_shared]] >= _CROWD
         return pack(shared, blocks[is_shared], shard[0].as_py())
 
     def send_segments(self, block: tuple[pa.Scalar], documents: pa.Table, packets: pa.Table) -> pa.Table:
@@ -117,9 +119,11 @@ class RepeatSearch:
         is_kept = np.repeat(np.arange(2 * len(rows) + 1) % 2 == 0, _alternating_runs(starts, ends, len(texts.values)))
         first_spans = np.searchsorted(rows, np.arange(len(texts.offsets)))
         kept = Ragged(texts.values[is_kept], texts.offsets - offsets_of(ends - starts)[first_spans])
-        bounds = pa.StructArray.from_arrays([starts - texts.offsets[rows], ends - texts.offsets[rows]], ["start", "end"])
+        origins = texts.offsets[rows]
+        bounds = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         spans = pa.ListArray.from_arrays(first_spans.astype(np.int32), bounds)
-        return pa.table({"doc_id": documents["doc_id"], "n_bytes": texts.sizes, "spans": spans, "kept": kept.to_binary_array()})
+        results = {"n_bytes": texts.sizes, "spans": spans, "kept": kept.to_binary_array()}
+        return pa.table({"doc_id": documents["doc_id"], **results})
 
     @property
     def _most_windows(self) -> int:
