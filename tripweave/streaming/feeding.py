@@ -17,7 +17,7 @@ from tripweave.streaming.outputs import CsvOutput
 
 _COUNTS = ("n_records", "n_malformed", "n_unmatched", "n_published")
 _LOG = ", ".join(f"{name} bigint" for name in ("batch_no", "first_offset", "last_offset", *_COUNTS))
-_TRIGGER_SEC = 0.05
+_TRIGGER_SEC = 0.2
 
 logger = logging.getLogger(__name__)
 
