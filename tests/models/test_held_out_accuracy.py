@@ -9,7 +9,8 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
-from tripweave.models.demand import forecast_station_demand
+from tests.made_up import frame
+from tripweave.models.demand import daily_forecast, forecast_station_demand
 from tripweave.models.destinations import predict_destination
 from tripweave.models.duration import predict_trip_duration
 from tripweave.models.features import HOLDOUT_START
@@ -85,3 +86,10 @@ def test_members_score_higher_than_casual_riders(spark, data_dir, has_patterns):
         assert area_under_curve >= 0.75
         share = len(members) / (len(members) + len(casual))
         assert np.concatenate([casual, members]).mean() == pytest.approx(share, abs=0.05)
+
+
+def test_old_trips_count_in_a_forecast_but_less_than_recent_ones(spark):
+    first_day = datetime.date(2024, 11, 4)
+    daily = [(code, first_day - datetime.timedelta(weeks=age), 100) for code, age in ((1, 1), (2, 7))]
+    forecast = daily_forecast(frame(spark, "station_code int, day date, n_trips bigint", daily), first_day, days=1)
+    assert dict(rows_of(forecast.drop("forecast_day"))) == pytest.approx({1: 80, 2: 20})

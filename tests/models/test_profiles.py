@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
@@ -29,3 +30,10 @@ def test_equal_profiles_are_one_kind(spark):
     stations = frame(spark, "stations", numbered([station(1), station(2), station(2)]))
     kinds = station_kinds(frame(spark, "trips", numbered(trips)), stations, min_trips=1)
     assert_same_rows(kinds, [(1, 1, 0), (2, 2, 0)])
+
+
+def test_a_cluster_that_stays_empty_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("tripweave.models.profiles._ATTEMPTS", 1)
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [9, 0, 9, 9])
+    with pytest.raises(RuntimeError, match="empty"):
+        cluster_station_profiles(spark, sample_dir)
