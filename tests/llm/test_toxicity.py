@@ -45,7 +45,7 @@ def test_odd_rows_have_their_defined_scores(spark):
     assert ToxicityModel().score(table(spark, [])).collect() == []
 
 
-def test_words_of_another_language_are_learned_despite_odd_labels(spark):
+def test_words_of_another_language_are_learned_despite_odd_labels(spark, as_if_large):
     texts = [prose(i, 60) + " größnarr" * (i % 5 == 0) for i in range(100)] + [None]
     labels = [(i, int(i % 5 == 0)) for i in range(80)] + [(0, 1), (None, 1), (81, None), (82, 9), (100, 0)]
     documents = with_clashes(numbered(spark, texts), "is_toxic")

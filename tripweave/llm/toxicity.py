@@ -19,6 +19,7 @@ from tripweave.llm.corpus import read_corpus
 from tripweave.llm.lexicon import Folder, LexiconMatcher
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import totals
+from tripweave.workspace import spilled
 
 # Common English insults by weight, and everyday phrases in which such words insult nobody.
 _INSULTS = {
@@ -78,7 +79,11 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_terms: int
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("is_toxic")).distinct()
     texts = documents.select("doc_id", text_or_empty().alias("text"))
-    examples = Lookup(known, ["doc_id"]).join(texts).select("text", "is_toxic")
+    labelled = Lookup(known, ["doc_id"])
+    examples = labelled.join(texts).select("text", "is_toxic")
+    if not labelled.is_broadcast:
+        # The examples are read three times, and a join that shuffles all texts should run only once.
+        examples = spilled(examples)
     (base_rate,) = totals(examples, F.avg(F.col("is_toxic").cast("int")))
     if base_rate in (None, 0, 1):
         return ToxicityModel()
