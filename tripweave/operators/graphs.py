@@ -15,6 +15,8 @@ from tripweave.operators.lookup import Lookup
 from tripweave.operators.skew import HotKeys
 from tripweave.workspace import checkpointed, for_loop, in_session, spilled
 
+_PASSES_PER_ORDER = 3
+
 
 def nodes_of(links: DataFrame) -> DataFrame:
     """Each `node` that a link touches."""
@@ -89,15 +91,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     In each pass every node joins its neighbour of least hash, and the joined nodes become one. The graph
     shrinks by a constant factor, so even a long chain takes a logarithmic number of passes (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). An order is kept for a few passes, in
+    which a star of any size collapses. The first is that of the nodes themselves, which suits shallow trees.
     """
     contractions = []
     links = spilled(_without_loops(both_ways(links.select("src", "dst"))))
-    for seed in count():
+    for pass_no in count():
         if links.isEmpty():
             return groups_after(nodes, contractions)
+        seed = pass_no // _PASSES_PER_ORDER
         ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("src", "dst"))
-        least = F.min(F.least(*ends))["node"]
+        least = F.min(F.least(*ends))["node"] if seed else F.min(F.least("src", "dst"))
         links = for_loop(links)
         leaders = spilled(links.groupBy(F.col("src").alias("node")).agg(least.alias("leader")))
         links = spilled(_without_loops(contracted(links, leaders)))
