@@ -140,7 +140,9 @@ def _chunk_among(n_chunks: Column) -> Column:
 
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    grouped = tiles.select("tile", "label", "text").groupBy("tile")
+    # Tiles cost far more than their bytes suggest, so adaptive execution must not merge their partitions.
+    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = tiles.select("tile", "label", "text").repartition(partitions, "tile").groupBy("tile")
     return grouped.applyInArrow(lambda tile: similarity.link_tile(tile), LINK)
 
 

@@ -6,9 +6,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from tripweave.llm.arrays import small_batches
+from tripweave.llm.arrays import Ragged, changes, offsets_of, ranges, small_batches
 from tripweave.llm.set_sketch import JointLikelihood, SetSketcher, shingle_sets
 
 SKETCH = "doc_id long, n_shingles long, set_digest binary, registers binary"
@@ -16,7 +17,7 @@ SHINGLES = "cell long, doc_id long, label long, shingles array<long>"
 LINK = "src long, dst long"
 
 _BATCH_BYTES = 1 << 20
-_ROWS_PER_STRIP = 64
+_ROWS_PER_STRIP = 32
 # A pair goes unverified only if its estimate is e^18 times as likely as the threshold: six standard errors below it.
 _DECISIVE_LOG_RATIO = 18.0
 
@@ -52,8 +53,8 @@ class Similarity:
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """`LINK` rows that connect the `label`s of all similar texts in a tile, at most one per label.
 
-        Texts that share a band are estimated, and verified on their full sets in order of their estimates. A pair
-        that is connected by then is skipped, so a dense group costs about one verification per member.
+        Texts that share a band are estimated, and verified on their full sets unless the estimate rules them out.
+        A pair that is connected by then is skipped, so a dense group costs about one verification per member.
         """
         sets = shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
         sizes, registers = sets.sizes, self.sketcher.sketch(sets)
@@ -64,23 +65,28 @@ class Similarity:
             strip = slice(first, first + _ROWS_PER_STRIP)
             collide = (bands[:, strip, None] == bands[:, None, first:]).any(axis=0)
             pairs = first + np.argwhere(np.triu(collide & (groups[strip, None] != groups[first:])))
-            for left, right in self._plausible(pairs, registers, sizes).tolist():
-                if groups[left] != groups[right] and self._are_similar(sets.row(left), sets.row(right)):
-                    lower, higher = sorted((groups[left], groups[right]))
-                    groups[groups == higher] = lower
+            lefts, rights = self._plausible(pairs, registers, sizes).T
+            for left in lefts[changes(lefts)]:
+                partners = rights[lefts == left]
+                similar = self._verified(sets, left, partners[groups[partners] != groups[left]])
+                merged = groups[np.append(similar, left)]
+                groups[np.isin(groups, merged)] = merged.min()
         links = np.unique(np.column_stack((labels, groups))[labels != groups], axis=0)
         return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
     def _plausible(self, pairs: np.ndarray, registers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The pairs that may reach the threshold, the most similar first."""
+        """The pairs that may reach the threshold."""
         pairs = pairs[self.reaches(sizes[pairs].min(axis=1), sizes[pairs].max(axis=1))]
         left, right = pairs.T
         likelihood = JointLikelihood(registers[left], registers[right], sizes[left], sizes[right])
         estimates = likelihood.estimate()
         doubt = likelihood.log_at(estimates) - likelihood.log_at(self.threshold)
-        is_plausible = (estimates >= self.threshold) | (doubt < _DECISIVE_LOG_RATIO)
-        return pairs[is_plausible][np.argsort(-estimates[is_plausible])]
+        return pairs[(estimates >= self.threshold) | (doubt < _DECISIVE_LOG_RATIO)]
 
-    def _are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
-        shared = int(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
-        return self.reaches(shared, len(left) + len(right) - shared)
+    def _verified(self, sets: Ragged, row: int, partners: np.ndarray) -> np.ndarray:
+        """The partners whose full sets are similar to that of `row`."""
+        own, sizes = sets.row(row), sets.sizes[partners]
+        theirs = sets.values[ranges(sets.offsets[partners], sizes)]
+        is_shared = pc.is_in(theirs, pa.array(own)).to_numpy(zero_copy_only=False)
+        shared = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
+        return partners[self.reaches(shared, len(own) + sizes - shared)]
