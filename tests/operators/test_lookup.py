@@ -85,3 +85,11 @@ def test_the_limit_is_a_size(spark, configure):
     configure({BROADCAST_LIMIT: "plenty"})
     with pytest.raises(ValueError, match="plenty"):
         broadcast_limit(spark)
+
+
+def test_the_default_limit_follows_the_smallest_heap(spark, monkeypatch):
+    settings = {"spark.driver.memory": "64g", "spark.executor.memory": "640"}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default="10m": settings.get(name, default))
+    assert broadcast_limit(spark) == 128 * 2**20
+    monkeypatch.setattr("tripweave.operators.lookup.is_local", lambda _: False)
+    assert broadcast_limit(spark) == 20 * 2**20

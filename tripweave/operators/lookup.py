@@ -10,11 +10,13 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tripweave.operators.rows import totals
 from tripweave.operators.skew import HotKeys
-from tripweave.workspace import checkpointed
+from tripweave.workspace import checkpointed, is_local
 
 BROADCAST_LIMIT = "spark.tripweave.broadcastLimit"
 
-_DEFAULT_LIMIT = "128m"
+_DEFAULT_LIMIT = 128 * 2**20
+# A broadcast is held several times over while it is built, and one plan may have several.
+_HEAP_PER_BROADCAST = 32
 _BYTES_PER_FIELD = 8
 # Facts are few if there is less than one for so many rows of the table.
 _ROWS_PER_FEW_FACTS = 4
@@ -30,15 +32,23 @@ class Size(NamedTuple):
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size that is broadcast, in bytes; negative if the session broadcasts nothing.
 
-    It is higher than Spark's own threshold, which has to allow for estimates from compressed files.
+    By default it is a 32nd of the smallest heap, up to 128 MB. That is higher than Spark's own threshold, which
+    has to allow for estimates from compressed files.
     """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    setting = spark.conf.get(BROADCAST_LIMIT, _DEFAULT_LIMIT)
-    size = re.fullmatch(r"(-?[0-9]+)([kmg]?)b?", setting.lower())
+    if (setting := spark.conf.get(BROADCAST_LIMIT, None)) is not None:
+        return _bytes(setting)
+    processes = ["driver"] if is_local(spark) else ["driver", "executor"]
+    heaps = (_bytes(spark.conf.get(f"spark.{process}.memory", "1g"), default_unit="m") for process in processes)
+    return min(_DEFAULT_LIMIT, min(heaps) // _HEAP_PER_BROADCAST)
+
+
+def _bytes(setting: str, default_unit: str = "b") -> int:
+    size = re.fullmatch(r"(-?[0-9]+)([bkmgt]?)b?", setting.lower())
     if size is None:
-        raise ValueError(f"{BROADCAST_LIMIT} must be a size such as {_DEFAULT_LIMIT}, not {setting!r}")
-    return int(size[1]) * 1024 ** ["", "k", "m", "g"].index(size[2])
+        raise ValueError(f"expected a size such as 128m, not {setting!r}")
+    return int(size[1]) * 1024 ** "bkmgt".index(size[2] or default_unit)
 
 
 def measure(rows: DataFrame) -> Size:
