@@ -49,7 +49,7 @@ class StreamJob(ABC):
         """Do whatever has to wait until all pending records are in. Most jobs have nothing left by then."""
 
     def keep_up_with(self, deliveries: Iterable[object], source: Topic, every_sec: float) -> None:
-        """Run one stream while `deliveries` sends to `source`, and stop it when the last delivery is processed.
+        """Run a new stream while `deliveries` fills an empty `source`, and stop it when all is processed.
 
         Each step of the iteration must send some records, and is taken once the stream has finished the last.
         """
