@@ -3,6 +3,8 @@
 The statistics of a text are array expressions over its own row, so no text and no word is ever shuffled.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,35 +81,46 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _counts(text: Column) -> Column:
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
-    def record(words: Column, lines: Column) -> Column:
+    def record(parts: Column) -> Column:
+        words, lines = parts.words, parts.lines
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": matches(r"[#*$%&|<>]"),
-            "n_capitals": matches(r"\p{Lu}"),
-            "n_non_letters": matches(r"[^\p{L}\x20\x09-\x0D]"),
+            "n_symbols": F.regexp_count(parts.unusual, F.lit(r"[#*$%&|<>]")),
+            "n_capitals": F.regexp_count(parts.unusual, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(parts.unusual, F.lit(r"\P{L}")),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, let(_windows(words), _words_in_repeats)).otherwise(0),
+            "n_repeat_words": F.when(_may_repeat(words), _words_in_repeats(words)).otherwise(0),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words_of(text), lambda words: let(worded_lines, lambda lines: record(words, lines)))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # Taking out the commonest characters leaves little for the counts by character class to scan.
+    unusual = F.regexp_replace(text, f"[{string.ascii_lowercase}{string.whitespace}]+", "")
+    return let(F.struct(words_of(text).alias("words"), lines.alias("lines"), unusual.alias("unusual")), record)
+
 
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have the same hash. Hashes of 1, 2, 4 and 8 words are each made from two of the last."""
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    def widened(hashes: Column, step: int) -> Column:
+        def pair_up(bound: Column) -> Column:
+            count = F.size(bound) - step
+            return F.zip_with(F.slice(bound, 1, count), F.slice(bound, step + 1, count), lambda a, b: F.xxhash64(a, b))
 
+        return let(hashes, pair_up)
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words the repeated windows cover. Sorting brings equal windows together; most texts need none."""
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < REPEAT_WINDOW:
+        hashes, width = widened(hashes, min(width, REPEAT_WINDOW - width)), 2 * width
+    return F.when(F.size(words) > REPEAT_WINDOW, F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW)
+
+
+def _words_in_repeats(words: Column) -> Column:
+    """How many words the repeated windows cover. Sorting brings equal windows together."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -119,9 +132,11 @@ def _words_in_repeats(windows: Column) -> Column:
         gains = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    numbered = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+    def window_at(start: Column) -> Column:
+        return F.struct(F.slice(words, start, REPEAT_WINDOW).alias("window"), start.alias("start"))
+
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window_at)
+    return let(let(F.sort_array(windows), repeated_starts), covered)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
