@@ -10,7 +10,7 @@ from tripweave.operators.ordering import blocks_for, first_rows, with_position
 from tripweave.operators.rows import totals
 from tripweave.operators.stations import with_code
 from tripweave.schemas import CODE, START
-from tripweave.workspace import checkpointed
+from tripweave.workspace import checkpointed, spilled
 
 
 class KeyJoin:
@@ -28,6 +28,10 @@ class KeyJoin:
         """The columns of both sides, one row per pair."""
         return self._stations.join(trips, self._how, self._on)
 
+    def pair_for_reuse(self, trips: DataFrame) -> DataFrame:
+        """Pairs for several outputs. They are stored if the join shuffles; a broadcast is cheaper to repeat."""
+        return self.pair(trips) if self.is_cheap_to_repeat else spilled(self.pair(trips))
+
 
 class PositionJoin:
     """Pairs the i-th trip by `order` with the i-th station by `row_id`, whatever their codes.

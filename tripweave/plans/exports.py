@@ -11,7 +11,7 @@ from tripweave.operators.conform import conform_by_name, conform_by_position, po
 from tripweave.operators.formats import AvroRecord, PlainLine, QuotedLine, RecordFormat
 from tripweave.operators.joins import KeyJoin
 from tripweave.operators.rows import Split, any_of, other_columns
-from tripweave.plans.enrichment import INNER_KEY_JOIN_SQL, LEFT_KEY_JOIN_SQL, key_join_inner
+from tripweave.plans.enrichment import INNER_KEY_JOIN_SQL, LEFT_KEY_JOIN_SQL
 from tripweave.schemas import ENRICHED, START, STATION, TRIP
 from tripweave.sources.dataset import read_registry, read_tables
 from tripweave.sources.registry import ENRICHED_SUBJECT, SchemaRegistry
@@ -27,12 +27,9 @@ def enriched_lines(trips: DataFrame, stations: DataFrame, line: RecordFormat) ->
 
 
 def enriched_records(trips: DataFrame, stations: DataFrame, schema: AvroSchema) -> Split:
-    """`trip_id`, `row_id` and the Avro `body` of each enriched trip, and the rows that the schema refuses.
-
-    The pairs are stored, so that both results come from one join.
-    """
+    """`trip_id`, `row_id` and the Avro `body` of each enriched trip, and the rows that the schema refuses."""
     record = AvroRecord(schema)
-    pairs = spilled(KeyJoin(record.prewrite(stations), "left").pair(trips))
+    pairs = KeyJoin(record.prewrite(stations), "left").pair_for_reuse(trips)
     kept, refused = conform_by_name(pairs, schema, other_columns(pairs, ENRICHED))
     return Split(record.write(kept, "body").select(*_PAIR_ID, "body"), refused)
 
@@ -88,7 +85,9 @@ def conform_to_schema(
 ) -> DataFrame:
     """Conform a dataset's enriched trips to a schema by position. Rows it refuses go to `folder`."""
     schema = read_registry(spark, data_dir).get(subject, version_no)
-    kept, refused = conform_by_position(spilled(key_join_inner(spark, data_dir)), schema, _PAIR_ID, strict)
+    trips, stations = read_tables(spark, data_dir, "trips", "stations")
+    pairs = KeyJoin(stations).pair_for_reuse(trips).select(*_PAIR_ID, *ENRICHED.names)
+    kept, refused = conform_by_position(pairs, schema, _PAIR_ID, strict)
     refused.write.parquet(folder or scratch_folder(spark, "refused-trips"))
     return kept.drop(*_PAIR_ID)
 
