@@ -2,6 +2,7 @@ import re
 
 from tests.llm.samples import ODD_TEXTS, numbered, prose, same_rows, stored, table, with_clashes
 from tripweave.llm.decontamination import contamination, contamination_report, drop_contaminated
+from tripweave.operators.lookup import Lookup
 
 ITEMS = "item_id long, text string"
 
@@ -58,6 +59,33 @@ def test_odd_rows_have_their_defined_results(spark):
     same_rows(drop_contaminated(documents, benchmark), [(*row, "clash", "clash", "clash") for row in clean])
 
 
+def test_texts_with_the_same_windows_are_told_apart_by_their_slots(spark):
+    texts = [
+        question("Mei", "Karim", "5", "6", "km"),
+        question("Mei", "Karim", "5", "6", "km", later_names=("Olga", "Paul", "Rita")),
+        f"{prose(1, 9)} {question('Mei', 'Karim', '5', '6', 'km')}",
+    ]
+    assert [row.contaminated for row in verdicts(spark, texts, [(7, question())])] == [True, False, True]
+
+
+def test_a_phrase_of_many_items_and_many_documents_does_not_pair_them_all(spark, monkeypatch):
+    preamble, stock_phrase = prose(0, 14), prose(0, 10)
+    items = [(i, f"{preamble} {prose(i, 20)}") for i in range(1, 201)]
+    texts = [f"{stock_phrase} {prose(1000 + i, 5 + i)} {stock_phrase}" for i in range(150)]
+    texts += [f"{prose(2000 + i, 5 + i)} {preamble}" for i in range(150)] + [items[41][1]]
+    join, sizes = Lookup.join, []
+
+    def counted_join(*arguments):
+        joined = join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(Lookup, "join", counted_join)
+    found = [(row.n_items, row.item_id, row.matched_tokens) for row in verdicts(spark, texts, items)]
+    assert found == [(0, None, 0)] * 150 + [(200, 1, 14)] * 150 + [(200, 42, 34)]
+    assert max(sizes) < len(texts) * len(items) / 10
+
+
 def test_empty_tables(spark):
     assert verdicts(spark, [], [(1, question())]) == []
     assert [row.contaminated for row in verdicts(spark, [question()], [])] == [False]

@@ -4,8 +4,11 @@ Items and documents become templates, and their windows are joined by hash. Wind
 counts if its slots are consistent: what the item calls by one name or number, the document does too. Windows are
 also joined word for word, which finds copies whose letter case was changed.
 
-A Bloom filter of bounded size keeps the windows that no item has from ever becoming rows, and copies of a text are
-matched once. The work per text grows with the number of items that share its windows, not with the corpus.
+A Bloom filter of bounded size keeps the windows that no item has from ever becoming rows. A phrase that many items
+and many documents share never pairs them all, because one text is matched on behalf of all that are alike:
+
+1. Texts with the same set of item windows are screened together: could these cover enough of any item at all?
+2. Of those that pass, texts whose windows lie at the same distances and have the same slots are checked together.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.arrays import small_batches
@@ -25,6 +28,8 @@ from tripweave.operators.rows import totals
 from tripweave.workspace import spilled
 
 _WINDOW = "text_key long, n_tokens long, width long, position long, window long, slots array<long>"
+_ITEM = ["item_text_key", "item_id", "n_tokens", "width"]
+_FINDINGS = ["item_id", "matched_tokens", "coverage", "reparameterised"]
 _BATCH_BYTES = 8 << 20
 _BITS_PER_WINDOW, _MOST_FILTER_BITS = 256, 1 << 28
 
@@ -79,22 +84,52 @@ def _text_key() -> Column:
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, evidence: Evidence) -> Lookup:
     """The findings for each contaminated `text_key`."""
+    index = Lookup(_item_windows(benchmark, evidence), ["window"])
+    found = _shared_windows(documents, index.table, evidence)
+
+    def hits_per(kind: str, texts: DataFrame) -> DataFrame:
+        examples = spilled(texts.groupBy(kind).agg(F.min("text_key").alias("text_key")))
+        return index.join(Lookup(examples, ["text_key"]).join(found))
+
+    profiles = spilled(_profiles(found))
+    reach = hits_per("window_set", profiles).groupBy("window_set", *_ITEM).agg(_starts())
+    suspicious = spilled(_covering_enough(reach, evidence).select("window_set").distinct())
+    suspects = Lookup(suspicious, ["window_set"]).join(profiles, "semi")
+
+    best = F.min(F.struct(-F.col("matched_tokens"), *_FINDINGS))
+    leaks = _item_leaks(hits_per("layout", suspects), evidence).groupBy("layout")
+    findings = spilled(leaks.agg(F.count("*").alias("n_items"), *(best[name].alias(name) for name in _FINDINGS)))
+    per_text = Lookup(findings, ["layout"]).join(profiles).select("text_key", "n_items", *_FINDINGS)
+    return Lookup(per_text, ["text_key"])
+
+
+def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each `window` of each distinct `_ITEM`, with its `item_position` and `item_slots`."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     all_widths = range(evidence.min_fixed, evidence.window + 1)
     indexed = _windows(items, all_widths, evidence.min_fixed, lambda hashes: np.arange(len(hashes)))
     indexed = indexed.where(F.col("width") == F.least("n_tokens", F.lit(evidence.window)))
     indexed = indexed.join(items.select(_text_key(), "item_id").hint("merge"), "text_key")
-    indexed = spilled(indexed.withColumnsRenamed({name: f"item_{name}" for name in ("text_key", "position", "slots")}))
-    n_windows, widths = totals(indexed, F.count("*"), F.collect_set("width"))
+    return spilled(indexed.withColumnsRenamed({name: f"item_{name}" for name in ("text_key", "position", "slots")}))
 
+
+def _shared_windows(documents: DataFrame, indexed: DataFrame, evidence: Evidence) -> DataFrame:
+    """The windows of each distinct text that some item has too."""
+    n_windows, widths = totals(indexed, F.count("*"), F.collect_set("width"))
     bits = documents.sparkSession.sparkContext.broadcast(_bloom_filter(indexed, n_windows))
-    found = _windows(documents, widths, evidence.min_fixed, lambda hashes: _passing(bits.value, hashes))
-    found = spilled(found.select("text_key", "position", "window", "slots").distinct())
-    leaks = _item_leaks(Lookup(indexed, ["window"]).join(found), evidence)
-    findings = ["item_id", "matched_tokens", "coverage", "reparameterised"]
-    best = F.min(F.struct(-F.col("matched_tokens"), *findings)).alias("best")
-    per_text = leaks.groupBy("text_key").agg(F.count("*").alias("n_items"), best)
-    return Lookup(spilled(per_text.select("text_key", "n_items", *(f"best.{name}" for name in findings))), ["text_key"])
+    passed = _windows(documents, widths, evidence.min_fixed, lambda hashes: _passing(bits.value, hashes))
+    passed = spilled(passed.select("text_key", "position", "window", "slots").distinct())
+    return spilled(Lookup(indexed.select("window").distinct(), ["window"]).join(passed, "semi"))
+
+
+def _profiles(found: DataFrame) -> DataFrame:
+    """Two hashes per text: its `window_set`, and the `layout` of those windows with their distances and slots."""
+    offset = F.col("position") - F.min("position").over(Window.partitionBy("text_key"))
+    placed = found.select("text_key", "window", F.xxhash64(offset, "window", "slots").alias("layout"))
+    per_window = placed.groupBy("text_key", "window").agg(F.bit_xor("layout").alias("layout"))
+    return per_window.groupBy("text_key").agg(
+        F.bit_xor(F.xxhash64("window")).alias("window_set"), F.bit_xor("layout").alias("layout")
+    )
 
 
 def _windows(
@@ -149,23 +184,31 @@ def _passing(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _item_leaks(hits: DataFrame, evidence: Evidence) -> DataFrame:
-    """From pairs of equal windows, each text and item whose consistent matches cover enough of the item."""
-    pair = ["text_key", "item_text_key", "item_id", "n_tokens", "width"]
+    """From pairs of equal windows, each `layout` and item whose consistent matches cover enough of the item."""
     shift = F.col("position") - F.col("item_position")
-    matches = hits.groupBy(*pair, shift, F.size("slots") > 0).agg(
-        F.collect_set("item_position").alias("starts"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("bindings"),
+    matches = hits.groupBy("layout", *_ITEM, shift, F.size("slots") > 0).agg(
+        _starts(), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("bindings")
     )
     # With one-to-one bindings, there are no more of them than distinct values on either side.
     n_values = F.least(*(F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_slots", "slots")))
     consistent = matches.where(n_values >= evidence.min_consistency * F.size("bindings"))
-    merged = consistent.groupBy(*pair).agg(
+    merged = consistent.groupBy("layout", *_ITEM).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("starts")))).alias("starts"),
         F.bool_or(F.exists("bindings", lambda binding: binding.item_slots != binding.slots)).alias("reparameterised"),
     )
+    return _covering_enough(merged, evidence)
+
+
+def _starts() -> Column:
+    """Where a group's windows start in their item, which has no more positions than tokens."""
+    return F.sort_array(F.collect_set("item_position")).alias("starts")
+
+
+def _covering_enough(matches: DataFrame, evidence: Evidence) -> DataFrame:
+    """The rows whose windows at `starts` cover enough of their item, with those `matched_tokens` and `coverage`."""
     gains = F.transform("starts", lambda start, i: F.least(start - F.get("starts", i - 1), "width"))
     matched = F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
-    measured = merged.withColumns({"matched_tokens": matched, "coverage": matched / F.col("n_tokens")})
+    measured = matches.withColumns({"matched_tokens": matched, "coverage": matched / F.col("n_tokens")})
     return measured.where(F.col("matched_tokens") >= F.least("n_tokens", F.lit(evidence.min_tokens)))
 
 
