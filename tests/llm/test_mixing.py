@@ -68,6 +68,13 @@ def test_every_prefix_of_the_mix_holds_the_sources_in_proportion(spark):
     assert served != sorted(served)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_long_document_at_the_target_gives_way_to_the_longest_that_fits(spark, seed):
+    rows = [(i, prose(i, 1000), None) for i in range(200)] + [(200, prose(200, 400), None), (201, "short", None)]
+    mixed = plan_mix(table(spark, rows, DOCUMENTS), cycling_weights(), budget=2500, seed=seed).mixed_documents()
+    assert [(row.mix_offset, size_of(row.text)) for row in mixed.collect()] == [(0, 1000), (1000, 1000), (2000, 400)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_no_words_make_an_empty_mix(spark, rows):
     mix = plan_mix(table(spark, rows, DOCUMENTS), cycling_weights())

@@ -5,6 +5,9 @@ virtual finish time is the words that its source has served up to its end, divid
 all queues by that time interleaves them so that every prefix of the mix holds the sources in proportion, and the
 mix ends at the budget (Demers, Keshav and Shenker, "Analysis and simulation of a fair queueing algorithm", 1989).
 
+A long document that straddles its source's target would leave that source far from it, whether it is taken or not.
+So the longest waiting document that still fits is served before it.
+
 The mix is planned on sizes alone. All running totals are taken in blocks, so no source is summed by one task.
 """
 
@@ -18,7 +21,7 @@ from tripweave.llm.columns import text_or_empty, words_of
 from tripweave.llm.corpus import read_corpus
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.ordering import HASH_BLOCKS, with_sum_before
-from tripweave.operators.rows import totals
+from tripweave.operators.rows import first_per_key, totals
 from tripweave.workspace import spilled
 
 STANDARD_WEIGHTS = (5, 2, 1)
@@ -83,7 +86,8 @@ def plan_mix(
 
     Sources share the budget by weight, but none gets more than `max_epochs` times its size; what it cannot take
     is shared among the others. Documents are used whole, so each source ends within one document of its target,
-    and the mix never exceeds the budget. The same rows and `seed` give the same mix, however they are partitioned.
+    and much nearer if their sizes vary. The mix never exceeds the budget. The same rows and `seed` give the same
+    mix, however they are partitioned.
 
     The null source is a source like any other. A text without words, or a null one, has size 0 and is never used.
     Repeated rows and rows without an id count as separate documents. Equal finish times go by source. An empty
@@ -98,16 +102,29 @@ def plan_mix(
     served = with_sum_before(sized, ["source"], ["shuffle_key"], F.col("size"), "served", HASH_BLOCKS)
     queued = spilled(targets.join(served.select("*", queue)).withColumn("row_no", F.monotonically_increasing_id()))
 
-    start = F.col("epoch") * F.col("source_size") + F.col("served")
-    last_epoch = F.floor(F.col("target") / F.col("source_size")).cast("int")
-    uses = queued.where("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    timed = uses.where(start < F.col("target")).withColumn("finish", (start + F.col("size")) / F.col("target"))
-    timed = timed.select("row_no", "doc_id", "source", "shuffle_key", "size", "epoch", "finish")
+    finish = ((F.col("start") + F.col("size")) / F.col("target")).alias("finish")
+    timed = _uses(queued).select("row_no", "doc_id", "source", "shuffle_key", "size", "epoch", finish)
     ordered = _in_order(timed, ["finish", "source", "epoch", "shuffle_key"], F.col("size"), "mix_offset")
     limit = totals(sources, F.zeroifnull(F.sum("source_size")))[0] if budget is None else budget
     return Mix(documents, seed, queued, ordered.where(F.col("mix_offset") + F.col("size") <= limit))
 
 
+def _uses(queued: DataFrame) -> DataFrame:
+    """Each use of a document that begins within its source's target: its `epoch`, and the words before as `start`."""
+    size, start, target = F.col("size"), F.col("start"), F.col("target")
+    last_epoch = F.floor(target / F.col("source_size")).cast("int")
+    uses = queued.where(size > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    uses = uses.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("served"))
+
+    straddling = spilled(uses.where((start < target) & (start + size > target)).withColumn("reached", start))
+    waiting = Lookup(straddling.select("queue", "reached"), ["queue"]).join(uses.where(start > target))
+    fitting = first_per_key(waiting.where(F.col("reached") + size <= target), ["queue"], [size.desc(), start])
+    # A queue has at most two rows here, and the one that fits is the shorter.
+    before = F.sum(size).over(Window.partitionBy("queue").orderBy(size)) - size
+    closing = straddling.unionByName(fitting).withColumn("start", F.col("reached") + before).drop("reached")
+    return uses.where(start + size <= target).unionByName(closing.where(start < target))
+
+
 def _shuffle_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("shuffle_key")
 
