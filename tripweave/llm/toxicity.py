@@ -17,6 +17,7 @@ from tripweave.llm.arrays import small_batches
 from tripweave.llm.columns import text_or_empty, with_fields
 from tripweave.llm.corpus import read_corpus
 from tripweave.llm.lexicon import Folder, LexiconMatcher
+from tripweave.llm.near_duplicates import near_duplicate_classes
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import totals
 from tripweave.workspace import spilled
@@ -74,16 +75,13 @@ class ToxicityModel:
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_terms: int = 20_000) -> ToxicityModel:
     """Extend the seed lexicon from all documents whose `toxic` label is 0 or 1, and fit the cut between them.
 
-    `max_terms` bounds the size of the model, which every task receives. A label counts once however often it is
-    repeated, and rows without an id teach nothing. Unless both labels occur, the result is the seed model.
+    A group of near copies is one example, its first. Otherwise every word of a much copied toxic text would pass
+    for an insult. `max_terms` bounds the size of the model, which every task receives.
+
+    A label counts once however often it is repeated, and rows without an id teach nothing. Unless both labels
+    occur, the result is the seed model.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("is_toxic")).distinct()
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
-    labelled = Lookup(known, ["doc_id"])
-    examples = labelled.join(texts).select("text", "is_toxic")
-    if not labelled.is_broadcast:
-        # The examples are read three times, and a join that shuffles all texts should run only once.
-        examples = spilled(examples)
+    examples = _distinct_examples(documents, labels)
     (base_rate,) = totals(examples, F.avg(F.col("is_toxic").cast("int")))
     if base_rate in (None, 0, 1):
         return ToxicityModel()
@@ -91,6 +89,18 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_terms: int
     return replace(model, half_density=_best_cut(model.score(examples)) or model.half_density)
 
 
+def _distinct_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `text` of each labelled document that is no near copy of an earlier one, and whether it `is_toxic`."""
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
+    labelled = Lookup(spilled(known.distinct()), ["doc_id"])
+    examples = labelled.join(documents.select("doc_id", text_or_empty().alias("text")))
+    if not labelled.is_broadcast:
+        # The examples are read several times, and a join that shuffles all texts should run only once.
+        examples = spilled(examples)
+    copies = spilled(near_duplicate_classes(examples).where("NOT kept").select("doc_id"))
+    return Lookup(copies, ["doc_id"]).join(examples, "anti").select("text", "is_toxic")
+
+
 def _telling_words(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
     """Words weighted by a lower confidence bound on how much likelier they make it that a document is toxic."""
     partial_counts = examples.mapInArrow(_count_words, "word string, n_toxic long, n_documents long")
