@@ -3,8 +3,13 @@
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    """Looked up by its full name, a class takes one call to the JVM instead of one for each package."""
+    return getattr(spark._jvm, name)
+
+
 def _open(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -14,8 +19,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(path):
         return []
     # A long-running stream leaves thousands of entries, so they cross over from the JVM as one string.
-    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-    listing = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    entries = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(entries).mkString("\0")
     return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
