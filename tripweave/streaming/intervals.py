@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.dates import day_of, floor_to
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.ordering import SECOND_BLOCKS, with_sum_before
-from tripweave.operators.rows import distinct_values
+from tripweave.operators.rows import distinct_values, totals
 from tripweave.schemas import RECORD_ID, RECORD_ID_DDL
 from tripweave.sources.tables import BatchTable, PartitionedTable
 from tripweave.sources.topics import paced_records
@@ -67,7 +67,11 @@ class IntervalBuffer:
     @staticmethod
     def _steps(due: DataFrame) -> list:
         """The first and last interval of each step, and its days."""
+        bounds = F.min("interval_sec"), F.max("interval_sec"), F.collect_set(day_of(F.col("interval_sec")))
+        pace = paced_records(due.sparkSession)
+        n_due, *whole = totals(due, F.zeroifnull(F.sum("n_records")), *bounds)
+        if n_due <= pace:
+            return [whole] if n_due else []
         counted = with_sum_before(due, [], ["interval_sec"], F.col("n_records"), "n_before", SECOND_BLOCKS)
-        steps = counted.groupBy(F.floor(F.col("n_before") / paced_records(due.sparkSession)).alias("step"))
-        bounds = steps.agg(F.min("interval_sec"), F.max("interval_sec"), F.collect_set(day_of(F.col("interval_sec"))))
-        return sorted(bounds.drop("step").collect())
+        steps = counted.groupBy(F.floor(F.col("n_before") / pace).alias("step")).agg(*bounds)
+        return sorted(steps.drop("step").collect())
