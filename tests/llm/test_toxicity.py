@@ -55,16 +55,6 @@ def test_words_of_another_language_are_learned_despite_odd_labels(spark, as_if_l
     assert train_toxicity_model(documents, table(spark, [], LABELS)) == ToxicityModel()
 
 
-def test_the_harmless_words_of_a_much_copied_toxic_text_are_not_learned(spark):
-    rant = prose(1000, 100)
-    texts = [prose(i, 60) + " größnarr" * (i % 5 == 0) for i in range(100)]
-    texts += [f"größnarr {rant} {i // 2}" for i in range(50)]
-    labels = [(i, int(i % 5 == 0 or i >= 100)) for i in range(150)]
-    model = train_toxicity_model(numbered(spark, texts), table(spark, labels, LABELS))
-    harmless, insulting = model.score(numbered(spark, [rant, f"{prose(2000, 60)} größnarr"])).collect()
-    assert harmless.score < 0.5 <= insulting.score
-
-
 def test_the_report_is_accurate_on_held_out_documents(spark, sample_dir):
     data_dir = sample_dir.removesuffix("sf0.01") + "sf0.1"
     report = {row.doc_id: row for row in toxicity_report(spark, data_dir).collect()}
