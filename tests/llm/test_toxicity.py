@@ -55,6 +55,19 @@ def test_words_of_another_language_are_learned_despite_odd_labels(spark, as_if_l
     assert train_toxicity_model(documents, table(spark, [], LABELS)) == ToxicityModel()
 
 
+def test_a_much_copied_toxic_text_does_not_teach_its_harmless_words(spark):
+    # Made up for the test: one insulting text, copied exactly and with a word of each copy changed.
+    harmless = prose(1000, 120).split()
+    edited = (" ".join([*harmless[: i % 120], f"edit{i}", *harmless[i % 120 + 1 :]]) for i in range(600))
+    copies = [f"{text} größnarr" for text in [" ".join(harmless)] * 300 + list(edited)]
+    texts = [prose(i, 60) + " größnarr" * (i % 5 == 0) for i in range(200)] + copies
+    labels = [(i, int("größnarr" in text)) for i, text in enumerate(texts)]
+    model = train_toxicity_model(numbered(spark, texts), table(spark, labels, LABELS))
+    assert model.weights.keys() - SEED_TERMS.keys() >= {"größnarr"}
+    clean, toxic = model.score(numbered(spark, [" ".join(harmless), f"{prose(2000, 60)} größnarr"])).collect()
+    assert clean.score < 0.5 <= toxic.score
+
+
 def test_the_report_is_accurate_on_held_out_documents(spark, sample_dir):
     data_dir = sample_dir.removesuffix("sf0.01") + "sf0.1"
     report = {row.doc_id: row for row in toxicity_report(spark, data_dir).collect()}

@@ -1,7 +1,8 @@
 """Toxicity scoring with a weighted lexicon, matched by Aho-Corasick in folded text and normalised by length.
 
 The lexicon starts from a few English insults and is extended with the words, in any language, that labelled toxic
-documents have and others lack. Scoring needs no shuffle.
+documents have and others lack. A text and its near copies count as one example, or a much copied insult would turn
+all its harmless words into terms. Scoring needs no shuffle.
 """
 
 from collections import Counter
@@ -9,14 +10,16 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm.arrays import small_batches
+from tripweave.llm.arrays import Ragged, small_batches
 from tripweave.llm.columns import text_or_empty, with_fields
 from tripweave.llm.corpus import read_corpus
 from tripweave.llm.lexicon import Folder, LexiconMatcher
+from tripweave.llm.set_sketch import SetSketcher, shingle_sets
 from tripweave.operators.lookup import Lookup
 from tripweave.operators.rows import totals
 from tripweave.workspace import spilled
@@ -35,7 +38,9 @@ EXCEPTIONS = (
 )
 
 _MATCHES = "n_words long, term_weight double, terms array<string>"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES, _SKETCH_BATCH_BYTES = 8 << 20, 1 << 20
+# Texts with 80% of their shingles in common share one of these bands 99 times in 100.
+_SHINGLE_WORDS, _COPY_SKETCHER = 5, SetSketcher(bands=12, band_size=5)
 # Added to every length, so that one term does not weigh without limit in a text of a few words.
 _SMOOTHING_WORDS = 20
 _MIN_TOXIC_DOCUMENTS, _MIN_PRECISION, _STANDARD_ERRORS = 2, 0.75, 2.5
@@ -75,15 +80,14 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_terms: int
     """Extend the seed lexicon from all documents whose `toxic` label is 0 or 1, and fit the cut between them.
 
     `max_terms` bounds the size of the model, which every task receives. A label counts once however often it is
-    repeated, and rows without an id teach nothing. Unless both labels occur, the result is the seed model.
+    repeated, and rows without an id teach nothing. Among exact or near copies with the same label, the rows with
+    the smallest id speak for all. Unless both labels occur, the result is the seed model.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("is_toxic")).distinct()
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
-    labelled = Lookup(known, ["doc_id"])
-    examples = labelled.join(texts).select("text", "is_toxic")
-    if not labelled.is_broadcast:
-        # The examples are read three times, and a join that shuffles all texts should run only once.
-        examples = spilled(examples)
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    labelled = _joined_once(Lookup(known, ["doc_id"]), texts, "inner")
+    copies = Lookup(_later_copies(labelled), ["doc_id", "is_toxic"])
+    examples = _joined_once(copies, labelled, "anti").select("text", "is_toxic")
     (base_rate,) = totals(examples, F.avg(F.col("is_toxic").cast("int")))
     if base_rate in (None, 0, 1):
         return ToxicityModel()
@@ -91,6 +95,32 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_terms: int
     return replace(model, half_density=_best_cut(model.score(examples)) or model.half_density)
 
 
+def _joined_once(lookup: Lookup, texts: DataFrame, how: str) -> DataFrame:
+    """A join that will be read several times. It is stored if repeating it would shuffle the texts again."""
+    joined = lookup.join(texts, how)
+    return joined if lookup.is_broadcast else spilled(joined)
+
+
+def _later_copies(labelled: DataFrame) -> DataFrame:
+    """The `doc_id` and `is_toxic` of each example that shares a sketch band with an earlier one of its label.
+
+    Bands are not verified on the texts, so no text is shuffled: a false match only costs one example.
+    """
+    sketches = spilled(labelled.mapInArrow(_sketch_bands, "doc_id long, is_toxic boolean, bands array<long>"))
+    buckets = F.transform("bands", lambda key, band: F.xxhash64("is_toxic", band, key))
+    banded = sketches.select("doc_id", "is_toxic", F.explode(buckets).alias("bucket"))
+    extents = banded.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    shared = Lookup(spilled(extents.where("first_id < last_id").drop("last_id")), ["bucket"])
+    return spilled(shared.join(banded).where("doc_id > first_id").select("doc_id", "is_toxic").distinct())
+
+
+def _sketch_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, _SKETCH_BATCH_BYTES):
+        keys = _COPY_SKETCHER.band_keys(_COPY_SKETCHER.sketch(shingle_sets(batch["text"], _SHINGLE_WORDS)))
+        bands = Ragged(keys.T.ravel(), _COPY_SKETCHER.bands * np.arange(len(batch) + 1))
+        yield batch.select(["doc_id", "is_toxic"]).append_column("bands", bands.to_list_array())
+
+
 def _telling_words(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
     """Words weighted by a lower confidence bound on how much likelier they make it that a document is toxic."""
     partial_counts = examples.mapInArrow(_count_words, "word string, n_toxic long, n_documents long")
