@@ -3,6 +3,7 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import prose, same_rows, stored, table, with_clashes
 from tripweave.llm import warc
@@ -57,6 +58,18 @@ def test_records_return_byte_for_byte_through_files_and_the_archive(spark, tmp_p
     assert sum(map(len, files)) == sum(map(len, expected))
 
 
+def test_revisits_from_files_get_the_payload_that_they_refer_to(spark, tmp_path, as_if_large):
+    page_id = warc.header_field(warc.PAGE_ID).cast("long")
+    records = warc.page_records(table(spark, ROWS, PAGES))
+    warc.write_warc_files(records.where(~page_id.eqNullSafe(3)), f"{tmp_path}/files")
+    archive = WebArchive(spark, f"{tmp_path}/archive")
+    archive.write(warc.read_warc_files(spark, f"{tmp_path}/files"))
+
+    orphan = (2, None)
+    expected = [(row[0], row[2]) for row in ROWS if row[0] not in (2, 3)]
+    same_rows(archive.read().select(page_id, F.col("payload").cast("string")), [orphan, *expected])
+
+
 def test_small_payloads_can_be_exempt_from_revisits(spark):
     records = warc.page_records(table(spark, ROWS[:5], PAGES), min_revisit_bytes=1)
     assert records.where(warc.header_field("WARC-Type") == "revisit").count() == 2

@@ -41,8 +41,12 @@ class WebArchive:
             raise ValueError(f"different payloads share a digest in {self.folder}")
 
     def read(self) -> DataFrame:
-        """The stored records, each with its full payload. A payload that is missing or altered fails the job."""
-        heads, address = self.heads(), F.col("address")
+        """The stored records, each with its full payload. A payload that is missing or altered fails the job.
+
+        A revisit that was stored without a payload, as those from WARC files are, gets that of the record which it
+        refers to. If that record is not in the archive, its payload stays null.
+        """
+        heads, address = _with_revisited_addresses(self.heads()), F.col("address")
         intact = F.when(warc.content_address(F.col("payload")) == address, F.col("payload"))
         payloads = self.payloads().select("address", intact.alias("payload"))
         joined = HotKeys(heads, ["address"]).join(heads, payloads, "left")
@@ -61,6 +65,18 @@ class WebArchive:
         rows.write.parquet(f"{self.folder}/{table}", compression="zstd")
 
 
+def _with_revisited_addresses(heads: DataFrame) -> DataFrame:
+    """Give each revisit without an `address` that of the record which it names, unless that id is ambiguous."""
+    is_open = F.isnull("address") & F.col("is_inline").eqNullSafe(False)
+    revisits = heads.where(is_open).select("head", "is_inline", warc.header_field("WARC-Refers-To").alias("record_id"))
+    if revisits.isEmpty():
+        return heads
+    named = heads.dropna(subset="address").groupBy(warc.header_field("WARC-Record-ID").alias("record_id"))
+    originals = named.agg(F.when(F.min("address") == F.max("address"), F.min("address")).alias("address"))
+    resolved = Lookup(spilled(originals), ["record_id"]).join(revisits, "left").drop("record_id")
+    return heads.where(~is_open).unionByName(resolved)
+
+
 def _damage_report(address: Column) -> Column:
     return F.raise_error(F.concat(F.lit("the archive has no intact payload with the SHA-256 "), F.hex(address)))
 

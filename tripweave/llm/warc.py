@@ -114,7 +114,7 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of plain or gzipped WARC files of under 2 GB each. A malformed file fails the job.
 
-    A file does not hold the payload of a revisit, so here that payload is null.
+    A file does not hold the payload of a revisit, so here that payload is null. A `WebArchive` fills it in.
     """
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(_split_files, RECORD)
 
