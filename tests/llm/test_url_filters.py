@@ -62,6 +62,16 @@ def test_an_allow_wins_a_tie_between_rules(spark):
     same_rows(judged.select("rule", "verdict"), [("a.org/", "allow")])
 
 
+def test_a_site_with_many_rules_and_many_pages_is_judged_without_pairing_them(spark):
+    # 50,000 rules and pages of one site would make 2.5 billion pairs.
+    ids = spark.range(50_000)
+    verdict = "IF(id % 3 = 0, 'block', 'allow')"
+    rules = ids.selectExpr(f"{verdict} AS verdict", "'big.org' AS host", "concat('/', id) AS path")
+    pages = ids.selectExpr("id AS page_id", "concat('http://a.big.org/', id, '/x') AS url", "'' AS html")
+    judged = filter_urls(pages, rules).withColumnRenamed("page_id", "id")
+    assert judged.where(f"rule = concat('big.org/', id) AND verdict = {verdict}").count() == 50_000
+
+
 def test_empty_tables(spark):
     assert filter_urls(table(spark, [], PAGES), rule_table(spark, STANDARD_RULES)).collect() == []
     judged = filter_urls(table(spark, [(1, "x://net/es/a", "")], PAGES), rule_table(spark, []))

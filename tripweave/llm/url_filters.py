@@ -15,6 +15,7 @@ from tripweave.llm.columns import ascii_lower, text_or_empty
 from tripweave.llm.corpus import read_corpus
 from tripweave.operators.graphs import connected_components, nodes_of
 from tripweave.operators.lookup import Lookup
+from tripweave.operators.rows import totals
 from tripweave.workspace import spilled
 
 ALLOW, BLOCK = "allow", "block"
@@ -136,17 +137,30 @@ def _resolved(target: Column, base: Column) -> Column:
 
 
 def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each address with its longest fitting `rule` and that rule's verdict, `ruled`, by a join on host suffixes."""
-    host = F.regexp_extract("address", "^([^/?]*)([^?]*)", 1)
-    path = F.regexp_extract("address", "^([^/?]*)([^?]*)", 2)
-    known = rules.select(ascii_lower(F.col("host")).alias("suffix"), F.col("path").alias("prefix"), "verdict").dropna()
-    most_labels = known.agg(F.max(F.size(F.split("suffix", r"\.")))).collect()[0][0] or 1
-    suffixes = F.array_distinct(F.array(*(F.substring_index(host, ".", -n) for n in range(1, most_labels + 1))))
-    offers = Lookup(known, ["suffix"]).join(addresses.withColumn("suffix", F.explode(suffixes)), "left")
+    """Each address with its longest fitting `rule` and that rule's verdict, `ruled`."""
+    known = rules.select(ascii_lower(F.col("host")).alias("suffix"), F.col("path").alias("prefix"), "verdict")
+    known = spilled(known.dropna().distinct())
+    offers = Lookup(known, ["suffix", "prefix"]).join(_rule_keys(addresses, known))
     rule = F.concat("suffix", "prefix")
     offer = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), F.col("verdict").alias("ruled"))
-    best = offers.groupBy("address").agg(F.max(F.when(path.startswith(F.col("prefix")), offer)).alias("best"))
-    return best.select("address", "best.rule", "best.ruled")
+    best = offers.groupBy("address").agg(F.max(offer).alias("best")).select("address", "best.rule", "best.ruled")
+    return addresses.join(best.hint("merge"), "address", "left")
+
+
+def _rule_keys(addresses: DataFrame, known: DataFrame) -> DataFrame:
+    """Each host `suffix` and path `prefix` under which an address may have a rule.
+
+    A path is cut only at the lengths that the rules of its host have. So an address has at most one key per suffix
+    and place in its path, however many rules its site has.
+    """
+    most_labels = totals(known, F.max(F.size(F.split("suffix", r"\."))))[0] or 1
+    host, path = (F.regexp_extract("address", "^([^/?]*)([^?]*)", part) for part in (1, 2))
+    suffixes = F.array_distinct(F.array(*(F.substring_index(host, ".", -n) for n in range(1, most_labels + 1))))
+    suffixed = addresses.select("address", path.alias("path"), F.explode(suffixes).alias("suffix"))
+    lengths = known.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    cuts = Lookup(lengths, ["suffix"]).join(suffixed).withColumn("cut", F.explode("lengths"))
+    fitting = cuts.where(F.col("cut") <= F.length("path"))
+    return fitting.select("address", "suffix", F.left("path", "cut").alias("prefix"))
 
 
 def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
